@@ -41,6 +41,10 @@ def autocorrelations(values: ColumnOrName, max_lag: Column) -> Column:
         mean = F.try_divide(total(series), F.size(series))
         return bound(mean, lambda level: F.transform(series, lambda value: value - level))
 
+    def from_first(series: Column) -> Column:
+        """Removing the level first keeps the mean precise when the level is far larger than the variation."""
+        return F.transform(series, lambda value: value.cast("double") - F.get(series, 0))
+
     def lagged_products(centred: Column) -> Column:
         def at_lag(lag: Column) -> Column:
             return F.aggregate(
@@ -51,7 +55,7 @@ def autocorrelations(values: ColumnOrName, max_lag: Column) -> Column:
 
         return F.transform(F.sequence(F.lit(0), max_lag), at_lag)
 
-    products = bound(bound(values, centre), lagged_products)
+    products = bound(bound(bound(values, from_first), centre), lagged_products)
     return bound(products, lambda sums: F.transform(sums, lambda value: F.try_divide(value, F.get(sums, 0))))
 
 

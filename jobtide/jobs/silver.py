@@ -43,9 +43,9 @@ class Silver(NamedTuple):
     def partition_counts(self) -> DataFrame:
         """The rows in each partition of each table."""
 
-        def counted(name: str, table: Table) -> DataFrame:
+        def counted(name: str, table: Table, rows: DataFrame) -> DataFrame:
             folders = F.array(*table.partition_by)
-            counts = table.read().groupBy(*table.partition_by).agg(F.count("*").alias("row_count"))
+            counts = rows.groupBy(*table.partition_by).agg(F.count("*").alias("row_count"))
             return counts.select(
                 F.lit(name).alias("table_name"),
                 F.get(folders, 0).alias("first_partition"),
@@ -53,7 +53,7 @@ class Silver(NamedTuple):
                 "row_count",
             )
 
-        return reduce(DataFrame.unionByName, map(counted, TABLE_NAMES, self))
+        return reduce(DataFrame.unionByName, map(counted, TABLE_NAMES, self, self.read()))
 
 
 def build_star_schema(spark: SparkSession, bronze: Location, mapping: Location, silver: Location) -> DataFrame:
@@ -99,6 +99,21 @@ def catalog_silver(spark: SparkSession, silver: Location, database: str = DEFAUL
     return reduce(DataFrame.unionByName, map(described, TABLE_NAMES, tables))
 
 
+def merge_reissues(spark: SparkSession, reissues: Location, mapping: Location, silver: Location) -> DataFrame:
+    """Merge a table of republished or new deliveries into the fact and both dimensions.
+
+    A municipality takes the state of its latest delivery. An occupation has no one true industry, so it
+    keeps the smallest, as in a rebuild. The result counts the partitions afterwards.
+    """
+    dictionary = Dictionary.from_documents(read_documents(spark, mapping))
+    dictionary.require(fact.CODED_COLUMNS)
+    deliveries, tables = Table.open(spark, reissues).read(), Silver.open(spark, silver)
+    merge_latest(tables.location, deliveries, LOCATION, dictionary)
+    merge_smallest(tables.occupation, deliveries, OCCUPATION, dictionary)
+    apply_reissues(tables.fact, deliveries, dictionary)
+    return tables.partition_counts()
+
+
 def apply_reissues(stored_fact: Table, reissues: DataFrame, dictionary: Dictionary) -> set[Partition]:
     """Replace or add whole deliveries in the fact, and give the months that were rewritten.
 
@@ -112,7 +127,7 @@ def apply_reissues(stored_fact: Table, reissues: DataFrame, dictionary: Dictiona
     return touched
 
 
-def merge_dimension(stored: Table, deliveries: DataFrame, dimension: Dimension, dictionary: Dictionary) -> DataFrame:
+def merge_latest(stored: Table, deliveries: DataFrame, dimension: Dimension, dictionary: Dictionary) -> DataFrame:
     """Give each key the codes of its latest delivery, and report its `change_kind`. Nothing is deleted."""
     same_attributes = F.struct(*dimension.attributes) == F.struct(*(f"codes.{name}" for name in dimension.attributes))
     change_kind = F.when(F.isnull("codes"), "inserted").when(same_attributes, "unchanged").otherwise("updated")
@@ -124,3 +139,12 @@ def merge_dimension(stored: Table, deliveries: DataFrame, dimension: Dimension,
     differing = compared.where(~F.struct(*dimension.labels).eqNullSafe(F.col("codes")))
     stored.upsert(dimensions.to_stored(differing, dimension, dictionary), [dimension.key])
     return compared.select(dimension.key, "change_kind")
+
+
+def merge_smallest(stored: Table, movements: DataFrame, dimension: Dimension, dictionary: Dictionary) -> None:
+    """Keep each key's smallest codes, as a rebuild would. A minimum ignores order, repeats and replays."""
+    rank = dimensions.nulls_last(list(dimension.labels))
+    held = stored.read().select(dimension.key, "codes.*").select(dimension.key, rank.alias("held"))
+    offered = dimensions.kept_codes(movements, dimension).join(held, dimension.key, "left")
+    smaller = offered.where(F.isnull("held") | (rank < F.col("held")))
+    stored.upsert(dimensions.to_stored(smaller, dimension, dictionary), [dimension.key])

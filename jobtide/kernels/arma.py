@@ -160,7 +160,7 @@ def _autocovariances(ar: np.ndarray, ma: np.ndarray, sar: np.ndarray, sma: np.nd
 
 
 def _undifference(changes: np.ndarray, recent: np.ndarray) -> np.ndarray:
-    levels = np.concatenate([recent, changes])
+    levels = np.concatenate([recent - recent[0], changes])
     for month in range(MEMORY, len(levels)):
         levels[month] += levels[month - 1] + levels[month - SEASON] - levels[month - MEMORY]
-    return levels[MEMORY:]
+    return levels[MEMORY:] + recent[0]

@@ -15,6 +15,8 @@ NEGLIGIBLE_ERROR = 1e-12
 
 def fit_and_predict(panel: Panel, horizon: int) -> dict:
     """The weights with the least squared one-step error, found from the best of a grid, and their forecast."""
+    origin = panel.values[0]
+    panel = Panel(panel.values - origin, panel.lengths)
 
     def cost(series: np.ndarray, weights: np.ndarray) -> np.ndarray:
         sse = _smooth(panel.take(series), *np.ascontiguousarray(weights.T))[0]
@@ -25,7 +27,7 @@ def fit_and_predict(panel: Panel, horizon: int) -> dict:
     sse, level, trend, season = _smooth(panel, *best.T)
     ahead = np.arange(1, horizon + 1)[:, None]
     mean = level + ahead * trend + season[(panel.lengths + ahead - 1) % SEASON, np.arange(count)]
-    return {**dict(zip(WEIGHTS, best.T)), "sse": sse, "mean": list(mean.T)}
+    return {**dict(zip(WEIGHTS, best.T)), "sse": sse, "mean": list((origin + mean).T)}
 
 
 def _smooth(panel: Panel, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray) -> tuple[np.ndarray, ...]:

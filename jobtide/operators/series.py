@@ -156,5 +156,5 @@ def _index_in_ranges(dated: DataFrame, spec: SeriesSpec, order: Sequence[Column]
         F.max("latest").over(series).alias("last_date"),
     )
     position = (F.col("serial") + F.col("offset")).cast("int")
-    placed = join_on_keys(numbered, offsets, [*spec.keys, "part"])
+    placed = join_on_keys(numbered, offsets, [*spec.keys, "part"], "left")
     return placed.select(*dated.columns, position.alias("pos"), "length", "last_date")

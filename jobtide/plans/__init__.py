@@ -4,3 +4,21 @@ A query that writes tables or files does so in a new folder under `spark.checkpo
 reads back from there. Where SQL can state a query's result, a DuckDB statement of the same name lies beside
 it; see `jobtide.plans.statements`.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    modules = [import_module(f"{__name__}.{topic.name}.queries") for topic in pkgutil.iter_modules(__path__) if topic.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -15,7 +15,7 @@ from jobtide.sources.json_dictionaries import write_documents
 from jobtide.sources.tables import Table
 
 REGIONAL_HIRING_QUERY = """
-    SELECT CAST(f.ano AS INT) AS ano, l.regiao, f.graudeinstrucao,
+    SELECT CAST(f.ano AS INT) AS ano, coalesce(l.long_labels.regiao, l.regiao) AS regiao, f.graudeinstrucao,
            sum(f.admissoes) AS admissoes,
            sum(f.admissoes) - sum(f.desligamentos) AS saldo,
            count(DISTINCT l.localizacao_id) AS municipalities
@@ -114,7 +114,7 @@ def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, target = Dataset(spark, data_dir), Workspace(spark, "dim_location_upsert") / LOCATION.table_name
     dictionary = data.sheet_dictionary()
     stored = silver.write_dimension(data["movements"], LOCATION, dictionary, target)
-    changes = silver.merge_dimension(stored, data["movement_reissues"], LOCATION, dictionary)
+    changes = silver.merge_latest(stored, data["movement_reissues"], LOCATION, dictionary)
     merged = dimensions.from_stored(stored.read(), LOCATION)
     return merged.join(changes, LOCATION.key, "left").fillna({"change_kind": "unchanged"})
 

@@ -1,7 +1,8 @@
 """Independent statements of the queries' results in DuckDB SQL, for checking them.
 
-`<topic>/<name>.sql` states what the query `<name>` returns, over views named after the dataset's tables. A
-statement may read the relations in `shared/`, which are put before it as common table expressions.
+`<topic>/<name>.sql` states what the query `<name>` returns, over views named after the dataset's tables.
+The statements aim to be obviously right, not fast. They may use the shorthands below and read the relations
+in `shared/`, which are put before them as common table expressions.
 """
 
 import re
@@ -10,40 +11,47 @@ from pathlib import Path
 PLANS = Path(__file__).parent
 SHARED = PLANS / "shared"
 
-# How text is read, for use in a statement as whole(x), amount(x), truncated(x) and month_of(x).
-_COMMA_NUMBER = "regexp_full_match({0}, ' *[+-]?([0-9]+[.,]?[0-9]*|[.,][0-9]+) *')"
-READINGS = {
-    "whole": "CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({0}) AS BIGINT) END",
-    "is_amount": _COMMA_NUMBER,
-    "amount": f"CASE WHEN {_COMMA_NUMBER} THEN nullif(TRY_CAST(replace({{0}}, ',', '.') AS DOUBLE), 'inf') END",
-    "truncated": (
-        f"CASE WHEN {_COMMA_NUMBER} THEN TRY_CAST("
-        "regexp_extract({0}, '-') || '0' || regexp_extract({0}, '^[ +-]*([0-9]*)', 1) AS BIGINT) END"
-    ),
-    "month_of": (
-        "CASE WHEN regexp_full_match({0}::VARCHAR, '[1-9][0-9]{{3}}(0[1-9]|1[0-2])') "
-        "THEN try_strptime({0}::VARCHAR, '%Y%m')::DATE END"
-    ),
+# What a call such as whole(municipio) stands for; @ is its argument.
+SHORTHANDS = {
+    "whole": "CASE WHEN regexp_full_match(@, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim(@) AS BIGINT) END",
+    "amount": """CASE WHEN is_amount(@) AND isfinite(TRY_CAST(replace(@, ',', '.') AS DOUBLE))
+        THEN TRY_CAST(replace(@, ',', '.') AS DOUBLE) END""",
+    "truncated": """CASE WHEN is_amount(@)
+        THEN TRY_CAST(regexp_extract(@, '-') || '0' || regexp_extract(@, '^[ +-]*([0-9]*)', 1) AS BIGINT) END""",
+    "is_amount": "regexp_full_match(@, ' *[+-]?([0-9]+[.,]?[0-9]*|[.,][0-9]+) *')",
+    "month_of": """CASE WHEN regexp_full_match(@::VARCHAR, '[1-9][0-9]{3}(0[1-9]|1[0-2])')
+        THEN try_strptime(@::VARCHAR, '%Y%m')::DATE END""",
+    "folded": """strip_accents(translate(
+        replace(replace(replace(replace(replace(@, 'ß', 'ss'), 'æ', 'ae'), 'Æ', 'AE'), 'œ', 'oe'), 'Œ', 'OE'),
+        'øØªº–‘’“”' || chr(160), 'oOao-' || chr(39) || chr(39) || '"" '))""",
+    "field": "nullif(fields[list_position(names, @)], '')",
+    "sheet_label": "SELECT label_text FROM sheet_labels WHERE domain_name = '@' AND code_text = @",
+    "document_label": "SELECT label_text FROM document_labels WHERE domain_name = '@' AND code_text = @",
 }
 
 
 def all_statements() -> dict[str, str]:
     """Each statement as one self-contained SELECT, by the name of its query."""
-    return {path.stem: _complete(path.read_text("utf-8")) for path in sorted(PLANS.glob("*/*.sql")) if path.parent != SHARED}
+    paths = (path for path in sorted(PLANS.glob("*/*.sql")) if path.parent != SHARED)
+    return {path.stem: _with_relations(_read(path)) for path in paths}
 
 
-def _complete(statement: str) -> str:
-    if relations := ",\n".join(f"{name} AS (\n{text})" for name, text in _shared_relations(statement).items()):
-        statement = f"WITH {relations}\nSELECT * FROM (\n{statement})"
-    call = rf"\b({'|'.join(READINGS)})\(([^()]+)\)"
-    return re.sub(call, lambda match: f"({READINGS[match[1]].format(match[2])})", statement)
+def _read(path: Path) -> str:
+    text = path.read_text("utf-8")
+    for name, meaning in SHORTHANDS.items():
+        text = re.sub(rf"\b{name}\(([^()]+)\)", "(" + meaning.replace("@", r"\1") + ")", text)
+    return text
 
 
-def _shared_relations(statement: str) -> dict[str, str]:
+def _with_relations(statement: str) -> str:
+    relations = ",\n".join(f"{name} AS (\n{text})" for name, text in _relations_of(statement).items())
+    return f"WITH {relations}\nSELECT * FROM (\n{statement})" if relations else statement
+
+
+def _relations_of(statement: str) -> dict[str, str]:
     """The shared relations that `statement` reads, each after those that it reads itself."""
     relations = {}
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
         if (path := SHARED / f"{name}.sql").exists():
-            text = path.read_text("utf-8")
-            relations |= _shared_relations(text) | {name: text}
+            relations |= _relations_of(_read(path)) | {name: _read(path)}
     return relations

@@ -86,6 +86,7 @@ class Table:
         return not any(map(self.file_sizes, self.partition_folders().values()))
 
     def read(self) -> DataFrame:
+        _finish_pending_moves(self.root)
         return self.spark.read.schema(self.schema).parquet(self.root.uri)
 
     def write(self, rows: DataFrame, clustered: bool = False, mode: str = "append") -> None:
@@ -101,6 +102,7 @@ class Table:
 
     def append(self, rows: DataFrame, name: str | None = None, clustered: bool = False) -> None:
         """Add all of `rows` or none. An append with a `name` happens once, however often it is repeated."""
+        _finish_pending_moves(self.root)
         if name is None or not (self.root / f"_applied/{name}.json").exists():
             with self.change(name=name) as staged:
                 staged.write(rows, clustered)
@@ -187,14 +189,13 @@ class Table:
         (self.root / DECLARATION).write_bytes(json.dumps(declared).encode())
 
 
-def _finish_pending_moves(root: SharedPath) -> None:
-    """Carry out every saved list of moves. Targets are new names, so one that exists marks a move as done."""
+def move_unless_done(source: SharedPath, target: SharedPath) -> None:
+    """Every target is a new name, so one that exists shows that an earlier attempt made this move."""
+    if not target.exists():
+        source.move_to(target)
 
-    def move(paths: Sequence[str]) -> None:
-        source, target = (root / path for path in paths)
-        if not target.exists():
-            source.move_to(target)
 
+def _finish_pending_moves(root: SharedPath) -> None:
     if not (root / "_pending").exists():
         return
     for name in (root / "_pending").entries():
@@ -202,8 +203,8 @@ def _finish_pending_moves(root: SharedPath) -> None:
             pending = root / f"_pending/{name}"
             moves = json.loads(pending.read_bytes())
             with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-                list(pool.map(move, moves["retire"]))
-                list(pool.map(move, moves["install"]))
+                for phase in ("retire", "install"):
+                    list(pool.map(lambda move: move_unless_done(root / move[0], root / move[1]), moves[phase]))
             pending.move_to(root / f"_applied/{name}")
 
 
