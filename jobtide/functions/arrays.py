@@ -1,91 +1,33 @@
 """Arithmetic on one series held as an array, evaluated in the JVM without a join or a shuffle."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from jobtide.functions.common import ColumnOrName, as_column
 
 
-def bound(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once. Inside a lambda it would be evaluated for each element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def total(values: ColumnOrName) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda running, value: running + value)
+    """The sum of the elements, in their own type; null for an empty array."""
+    return F.aggregate(drop_first(values, 1), F.get(values, 0), lambda running, value: running + value)
 
 
 def drop_first(values: ColumnOrName, count: int) -> Column:
     return F.slice(values, count + 1, F.size(values))
 
 
+def take_last(values: ColumnOrName, count: int) -> Column:
+    return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
+
+
 def difference(values: ColumnOrName, *lags: int) -> Column:
     """`values` as doubles, differenced at each of `lags` in turn. Each lag shortens it by that many."""
-    result = as_column(values).cast("array<double>")
-    for lag in lags:
-        result = _lag_difference(result, lag)
-    return result
+
+    def at_lag(series: Column, lag: Column) -> Column:
+        return F.transform(F.slice(series, lag + 1, F.size(series)), lambda value, at: value - F.get(series, at))
+
+    return F.aggregate(F.lit(list(lags)), as_column(values).cast("array<double>"), at_lag)
 
 
 def mean_absolute_error(actual: Column, predicted: Column) -> Column:
     errors = F.zip_with(actual, predicted, lambda seen, guess: F.abs(seen.cast("double") - guess))
     return F.try_divide(total(errors), F.size(actual))
-
-
-def autocorrelations(values: ColumnOrName, max_lag: Column) -> Column:
-    """The sample autocorrelation at lags 0 to `max_lag`, about one mean and over the full sum of squares."""
-
-    def centre(series: Column) -> Column:
-        mean = F.try_divide(total(series), F.size(series))
-        return bound(mean, lambda level: F.transform(series, lambda value: value - level))
-
-    def from_first(series: Column) -> Column:
-        """Removing the level first keeps the mean precise when the level is far larger than the variation."""
-        return F.transform(series, lambda value: value.cast("double") - F.get(series, 0))
-
-    def lagged_products(centred: Column) -> Column:
-        def at_lag(lag: Column) -> Column:
-            return F.aggregate(
-                F.sequence(lag, F.size(centred) - 1),
-                F.lit(0.0),
-                lambda running, at: running + F.get(centred, at) * F.get(centred, at - lag),
-            )
-
-        return F.transform(F.sequence(F.lit(0), max_lag), at_lag)
-
-    products = bound(bound(bound(values, from_first), centre), lagged_products)
-    return bound(products, lambda sums: F.transform(sums, lambda value: F.try_divide(value, F.get(sums, 0))))
-
-
-def partial_autocorrelations(correlations: Column) -> Column:
-    """The partial autocorrelations for autocorrelations that start at lag 0 (Durbin, 1960)."""
-
-    def recursion(r: Column) -> Column:
-        def next_order(state: Column, correlation: Column) -> Column:
-            weights = state["weights"]
-            explained = total(F.transform(weights, lambda weight, at: weight * F.get(r, F.size(weights) - at)))
-
-            def extended(last: Column) -> Column:
-                earlier = F.zip_with(weights, F.reverse(weights), lambda own, mirror: own - last * mirror)
-                return F.struct(
-                    F.concat(earlier, F.array(last)).alias("weights"),
-                    (state["variance"] * (1 - last * last)).alias("variance"),
-                    F.concat(state["partials"], F.array(last)).alias("partials"),
-                )
-
-            return bound(F.try_divide(correlation - explained, state["variance"]), extended)
-
-        start = F.struct(F.array(), F.lit(1.0), F.array(F.lit(1.0))).cast(
-            "struct<weights: array<double>, variance: double, partials: array<double>>"
-        )
-        return F.aggregate(drop_first(r, 1), start, next_order, lambda state: state["partials"])
-
-    return bound(correlations, recursion)
-
-
-def _lag_difference(values: Column, lag: int) -> Column:
-    return bound(
-        values, lambda series: F.transform(drop_first(series, lag), lambda value, at: value - F.get(series, at))
-    )

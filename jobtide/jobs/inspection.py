@@ -27,7 +27,7 @@ def crawl_raw_files(spark: SparkSession, layout: Layout, source: Location, name:
         raise ValueError(f"{source} has over {MAX_CRAWLED_COLUMNS} header names; do its files lack headers?")
 
     types = {column.column_name: column.data_type for column in columns if column.column_name not in DELIVERY}
-    text = records(blocks, list(types), lambda field: F.lower(field), layout.separator).select("record.*", *DELIVERY)
+    text = records(blocks, list(types), lambda field: F.lower(field), layout.separator, keep=DELIVERY)
     cast_columns(text, types).createOrReplaceTempView(name)
 
     described = [{**column.asDict(), "is_partition": False} for column in columns if column.column_name in types]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import balances, forecasting
-from jobtide.operators.movements import conform_legacy
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import SeriesSet
 from jobtide.sources.history import read_history, write_history
@@ -15,7 +14,7 @@ NATION = SeriesSpec()
 
 def write_legacy_history(spark: SparkSession, legacy_bronze: Location, history_file: Location) -> None:
     """Sum the legacy years into the history file, so that forecasts need not scan them again."""
-    write_history(balances.monthly_totals(conform_legacy(Table.open(spark, legacy_bronze).read())), history_file)
+    write_history(balances.legacy_totals(Table.open(spark, legacy_bronze).read()), history_file)
 
 
 def national_series(history: DataFrame, current: DataFrame) -> SeriesSet:

@@ -72,8 +72,7 @@ def write_star(movements: DataFrame, dictionary: Dictionary, silver: Location) -
 
 
 def write_fact(movements: DataFrame, dictionary: Dictionary, target: Location) -> Table:
-    """The rows are gathered by month while they are still short codes, and labelled after that shuffle."""
-    rows = fact.build_fact(movements.hint("rebalance", "competenciamov"), dictionary)
+    rows = fact.build_fact(fact.gather_months(movements), dictionary)
     return Table.overwrite(rows, target, fact.PARTITION_BY, clustered=True)
 
 

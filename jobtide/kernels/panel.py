@@ -1,7 +1,7 @@
 """Carries batches of series between Spark and NumPy.
 
-A task receives many series in one Arrow batch and works on them side by side, so the Python loops run over
-months and never over series.
+A task receives many series in one Arrow batch and works on them side by side, so that a recursion over
+months costs one Python loop for the whole batch.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructField, StructType
 
 from jobtide.functions.common import as_column
 
+Kernel = Callable[..., dict]
+
 PANEL_CELLS = 1 << 19
 
 
@@ -37,37 +39,38 @@ class Panel(NamedTuple):
         return Panel(self.values[: lengths.max()].take(series, axis=1), lengths)
 
     def unpadded(self) -> list[np.ndarray]:
-        return [column[:length] for column, length in zip(self.values.T, self.lengths)]
+        return [column[: int(length)] for column, length in zip(self.values.T, self.lengths)]
 
 
-def with_kernel(
-    frame: DataFrame, name: str, kernel: Callable[..., dict], schema: str, *inputs: Column | str
-) -> DataFrame:
+def with_kernel(frame: DataFrame, name: str, kernel: Kernel, schema: str, *inputs: Column | str) -> DataFrame:
     """Add the struct column `name`, with the fields that `kernel(panel, *one_value_per_series)` returns.
 
     The first input is the series as an array. Where it is null the kernel is not run, and every field of
     the struct is null.
     """
     fields, passed = StructType.fromDDL(schema), [field for field in frame.schema if field.name != name]
-    arrow_fields, kept = list(to_arrow_type(fields)), len(passed)
+    result_type, kept = to_arrow_type(fields), len(passed)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = _apply(kernel, *(column.to_pandas() for column in batch.columns[kept:])).reindex(columns=fields.names)
-            arrays = [pa.array(found[field.name].astype(object), field.type, from_pandas=True) for field in arrow_fields]
-            yield batch.select(range(kept)).append_column(name, pa.StructArray.from_arrays(arrays, fields=arrow_fields))
+            result = _apply(kernel, result_type, *(column.to_pandas() for column in batch.columns[kept:]))
+            yield batch.select(range(kept)).append_column(name, result)
 
     named = (as_column(column).alias(f"_input_{at}") for at, column in enumerate(inputs))
     return frame.select("*", *named).drop(name).mapInArrow(run, StructType([*passed, StructField(name, fields)]))
 
 
-def _apply(kernel: Callable[..., dict], series: pd.Series, *arguments: pd.Series) -> pd.DataFrame:
-    results = [pd.DataFrame()]
+def _apply(kernel: Kernel, result_type: pa.StructType, series: pd.Series, *arguments: pd.Series) -> pa.StructArray:
+    columns = {field.name: [None] * len(series) for field in result_type}
     for rows in _similar_lengths(series.dropna().map(len)):
+        # Padding and rejected search points divide by zero or overflow; neither reaches a result.
         with np.errstate(all="ignore"):
             found = kernel(Panel.of(list(series[rows])), *(argument[rows].to_numpy() for argument in arguments))
-        results.append(pd.DataFrame(found, index=rows, dtype=object))
-    return pd.concat(results).reindex(series.index)
+        for name, values in found.items():
+            for row, value in zip(rows, values):
+                columns[name][row] = value
+    arrays = [pa.array(columns[field.name], field.type) for field in result_type]
+    return pa.StructArray.from_arrays(arrays, fields=list(result_type))
 
 
 def _similar_lengths(lengths: pd.Series) -> Iterator[pd.Index]:

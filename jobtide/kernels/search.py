@@ -11,7 +11,8 @@ import numpy as np
 
 Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-MAX_STEPS = 200
+MAX_STEPS = 40
+MAX_RESTARTS = 40
 MIN_GAIN = 1e-4
 DERIVATIVE_STEP = 1e-3
 LONGEST_MOVE = 0.5
@@ -43,11 +44,13 @@ def minimise(cost: Cost, starts: np.ndarray, low: float, high: float) -> np.ndar
         points[problems[better]], costs[problems[better]] = found[better], found_costs[better]
         return problems[gain > MIN_GAIN]
 
-    unconfirmed = active
-    for _ in range(MAX_STEPS):
-        active = advance(active, _newton_candidates(cost, active, points[active], costs[active], low, high))
-        if not len(active):
-            active = unconfirmed = advance(unconfirmed, points[unconfirmed, None] + nudges)
+    for _ in range(MAX_RESTARTS):
+        moving = active
+        for _ in range(MAX_STEPS):
+            moving = advance(moving, _newton_candidates(cost, moving, points[moving], costs[moving], low, high))
+            if not len(moving):
+                break
+        active = advance(active, points[active, None] + nudges)
         if not len(active):
             break
     return points

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.movements import MONTH, totals
+from jobtide.functions.numbers import whole_number
+from jobtide.layouts import CURRENT
+from jobtide.operators.columns import without_null_keys
+from jobtide.operators.movements import MONTH, conform_legacy, tally, totals
+
+# The numeric keys by which a balance can be split, with the bronze column that each is read from.
+AREAS = {"uf": "uf", "localizacao_id": "municipio"}
 
 BALANCE_QUERY = """
     SELECT data_movimentacao, sum(admissoes) - sum(desligamentos) AS saldo
@@ -18,9 +24,21 @@ def query_monthly_balance(spark: SparkSession, fact: str) -> DataFrame:
     return spark.sql(BALANCE_QUERY, args={"fact": fact})
 
 
-def monthly_totals(flagged: DataFrame, *keys: str) -> DataFrame:
-    """Hires, dismissals and balance per key and valid month, from fact rows or conformed movements."""
-    return flagged.groupBy(*keys, MONTH).agg(*totals()).dropna(subset=MONTH)
+def legacy_totals(legacy: DataFrame, *keys: str) -> DataFrame:
+    """The totals of the legacy layout per valid month and any `keys` from `AREAS`."""
+    return without_null_keys(conform_legacy(legacy).groupBy("layout", *keys, MONTH).agg(*totals()), [MONTH], "saldo")
+
+
+def current_totals(movements: DataFrame, *keys: str) -> DataFrame:
+    """The same for the current layout. Codes are read as numbers per group of rows, not per row."""
+    numbers = (whole_number(AREAS[key]).alias(key) for key in keys)
+    by_text = tally(movements, *(AREAS[key] for key in keys)).withColumn("layout", F.lit(CURRENT.name))
+    return without_null_keys(by_text.groupBy("layout", *numbers, MONTH).agg(*totals()), [MONTH], "saldo")
+
+
+def union_history(legacy: DataFrame, movements: DataFrame, *keys: str) -> DataFrame:
+    """The monthly totals of both layouts, stacked. A month that occurs in both keeps both rows."""
+    return legacy_totals(legacy, *keys).unionByName(current_totals(movements, *keys))
 
 
 def consolidate(history: DataFrame, current: DataFrame) -> DataFrame:

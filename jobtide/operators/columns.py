@@ -17,9 +17,8 @@ class ColumnMapping(NamedTuple):
     data_type: str
 
 
-def convert(value: Column, data_type: str) -> Column:
-    """`value` read as `data_type` by this library's rules; what does not fit becomes null."""
-    text = value.cast("string")
+def convert(text: Column, data_type: str) -> Column:
+    """`text` read as `data_type` by this library's rules; what does not fit becomes null."""
     if data_type in ("bigint", "long", "int"):
         return whole_number(text, data_type)
     if data_type == "double":
@@ -31,7 +30,7 @@ def convert(value: Column, data_type: str) -> Column:
 
 def cast_columns(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert the named text columns in place."""
-    return frame.withColumns({name: convert(F.col(quoted(name)), to) for name, to in types.items()})
+    return frame.withColumns({name: convert(F.col(quoted(name)), to) for name, to in types.items() if to != "string"})
 
 
 def apply_mapping(frame: DataFrame, mappings: Iterable[ColumnMapping]) -> DataFrame:
@@ -45,6 +44,15 @@ def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"Required columns are absent: {', '.join(absent)}")
 
 
+def without_null_keys(groups: DataFrame, keys: Iterable[str], measure: str) -> DataFrame:
+    """Drop the groups that have a null key, after they have been aggregated.
+
+    Naming a `measure`, which is never null, keeps the optimiser from moving the filter down to the rows,
+    where it would parse every key once more just to test it.
+    """
+    return groups.dropna(subset=[*keys, measure])
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in a `groupBy`."""
     renamed = {key: f"_right_{key}" for key in keys}

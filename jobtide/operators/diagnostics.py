@@ -5,9 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.arrays import autocorrelations, difference, drop_first, partial_autocorrelations, total
-from jobtide.kernels import unit_root
+from jobtide.functions.arrays import difference, drop_first
+from jobtide.kernels import correlation, unit_root
 from jobtide.kernels.arma import SEASON
+from jobtide.kernels.panel import Kernel
 from jobtide.operators.series_set import Analysis, SeriesSet
 
 # Two-sided normal quantiles, and the 5% point of the Dickey-Fuller statistic with a constant.
@@ -59,24 +60,23 @@ def differencing_order(series: SeriesSet, min_months: int = 60, max_differences:
 def autocorrelation(series: SeriesSet) -> Analysis:
     """The autocorrelation of each whole series at every lag from 1, with flat 95% and 99% bands."""
     series = _sampled(series, skip=0)
-    rows = _by_lag(series, autocorrelations("sample", F.col("m") - 1)).where(F.col("lag_no") > 0)
+    rows = _by_lag(series, correlation.autocorrelations, F.col("m") - 1).where(F.col("lag_no") > 0)
     bands = {"band_95": Z_95 / F.sqrt("n"), "band_99": Z_99 / F.sqrt("n")}
     return series.analysis(rows.select(*series.spec.keys, "lag_no", "n", "coefficient").withColumns(bands))
 
 
 def acf(series: SeriesSet, lags: int = 40, skip: int = WARM_UP) -> Analysis:
-    """The autocorrelation of the `m` values after the first `skip`, with 95% bands after Bartlett (1946)."""
+    """The autocorrelation of the `m` values after the first `skip`, with 95% bands that widen with the lag."""
     series = _sampled(series, skip)
-    rows = _by_lag(series, autocorrelations("sample", F.least(F.lit(lags), F.col("m") - 1)))
-    earlier = F.transform(F.slice("coefficients", 2, F.col("lag_no") - 1), lambda r: r * r)
-    return series.analysis(_with_band(series, rows, 1 + 2 * total(earlier)))
+    rows = _by_lag(series, correlation.autocorrelations, F.least(F.lit(lags), F.col("m") - 1))
+    return series.analysis(_with_band(series, rows, F.get("chart.variance_factors", "lag_no")))
 
 
 def pacf(series: SeriesSet, lags: int = 40, skip: int = WARM_UP) -> Analysis:
     """The partial autocorrelation of the `m` values after the first `skip`, at lags below half of `m`."""
     series = _sampled(series, skip)
-    max_lag = F.least(F.lit(lags), F.shiftright(F.col("m") - 1, 1))
-    rows = _by_lag(series, partial_autocorrelations(autocorrelations("sample", max_lag)))
+    max_lag = F.least(F.lit(lags), F.floor((F.col("m") - 1) / 2))
+    rows = _by_lag(series, correlation.partial_autocorrelations, max_lag)
     return series.analysis(_with_band(series, rows, F.lit(1.0)))
 
 
@@ -135,10 +135,9 @@ def _sampled(series: SeriesSet, skip: int) -> SeriesSet:
     return sampled.at_least(skip + 2).flag("flat", F.array_min("sample") == F.array_max("sample"))
 
 
-def _by_lag(series: SeriesSet, coefficients: Column) -> DataFrame:
-    """The outer form of the explode keeps the optimiser from computing the array again to test its size."""
-    computed = series.usable().with_columns(coefficients=coefficients).frame
-    return computed.select("*", F.posexplode_outer("coefficients").alias("lag_no", "coefficient"))
+def _by_lag(series: SeriesSet, kernel: Kernel, max_lag: Column) -> DataFrame:
+    charted = series.usable().with_kernel("chart", kernel, correlation.SCHEMA, "sample", max_lag)
+    return charted.frame.select("*", F.posexplode("chart.coefficients").alias("lag_no", "coefficient"))
 
 
 def _with_band(series: SeriesSet, rows: DataFrame, variance_factor: Column) -> DataFrame:

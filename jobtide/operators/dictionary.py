@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.common import look_up
 from jobtide.functions.text import blank_as_null
-from jobtide.runtime import BROADCAST_BYTES, ROW_OVERHEAD_BYTES
+from jobtide.runtime import BROADCAST_BYTES, ROW_OVERHEAD_BYTES, materialize
 from jobtide.sources.json_dictionaries import document_in_force, parse_documents
 
 INLINE_CODES = 32
@@ -85,6 +85,9 @@ class Dictionary:
 
     def _measure(self, domains: Iterable[str]) -> dict[str, DomainSize]:
         domains = list(domains)
+        if not self._sizes:
+            # From here on the entries are a snapshot, so what is broadcast is what was measured.
+            self.entries = materialize(self.entries)
         if unmeasured := {domain: ABSENT for domain in domains if domain not in self._sizes}:
             entry_bytes = F.octet_length(F.concat_ws("", "code_text", "label_text")) + ROW_OVERHEAD_BYTES
             sizes = self._of(unmeasured).groupBy("domain_name").agg(F.count("code_text"), F.sum(entry_bytes))

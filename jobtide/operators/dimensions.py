@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.numbers import whole_number
 from jobtide.layouts import DELIVERY
+from jobtide.operators.columns import without_null_keys
 from jobtide.operators.dictionary import Dictionary
 
 FOLDER_NAME_BYTES = 230
@@ -67,9 +68,13 @@ def smallest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
 
 
 def code_variants(movements: DataFrame, dimension: Dimension, *also: str) -> DataFrame:
-    """Each set of codes that occurs with a key, and its `row_count`."""
+    """Each set of codes that occurs with a key, and its `row_count`.
+
+    Counting needs only a hash table, whereas taking a minimum of text would sort all the movements.
+    """
     variants = movements.groupBy(*dimension.labels, *also).agg(F.count("*").alias("row_count"))
-    return variants.withColumn(dimension.key, whole_number(dimension.code)).dropna(subset=dimension.key)
+    keyed = variants.withColumn(dimension.key, whole_number(dimension.code))
+    return without_null_keys(keyed, [dimension.key], "row_count")
 
 
 def kept_codes(movements: DataFrame, dimension: Dimension) -> DataFrame:

@@ -13,8 +13,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.arrays import autocorrelations, difference, drop_first, mean_absolute_error, total
-from jobtide.kernels import arma, smoothing
+from jobtide.functions.arrays import difference, drop_first, mean_absolute_error, take_last, total
+from jobtide.kernels import arma, correlation, smoothing
 from jobtide.kernels.arma import COEFFICIENTS, MEMORY, SEASON
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import Analysis, SeriesSet
@@ -107,14 +107,13 @@ def annual_outlook(series: SeriesSet, years: int = 2) -> DataFrame:
     last_month = F.try_element_at("dates", F.lit(-1))
     rest_of_year = SEASON - F.month(last_month)
     predicted = _predict(with_model(modellable(dense)), F.col("n"), F.col("n") + rest_of_year + SEASON * years)
-    latest = F.slice("values", F.greatest(F.col("n") - SEASON + 1, F.lit(1)), SEASON)
     in_year = F.slice("predicted.mean", rest_of_year + SEASON * (F.col("ahead") - 1) + 1, SEASON)
     return predicted.frame.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(years)))).select(
         *series.spec.keys,
         (F.year(last_month) + F.col("ahead")).alias("ano"),
         "status",
         "active_months",
-        F.aggregate(drop_first(latest, 1), F.get(latest, 0), lambda a, b: a + b).alias(f"{series.spec.value}_last_12m"),
+        total(take_last("values", SEASON)).alias(f"{series.spec.value}_last_12m"),
         total(in_year).alias("previsao"),
         *COEFFICIENTS,
     )
@@ -161,7 +160,7 @@ def rolling_evaluation(series: SeriesSet, held_out: Sequence[int] = (36, 24, 12)
             *series.spec.keys,
             F.col("n").alias("train_months"),
             F.get("dates", "n").alias("first_month"),
-            mean_absolute_error(F.col("actual"), F.slice("values", -SEASON, SEASON)).alias("naive_mae"),
+            mean_absolute_error(F.col("actual"), take_last("values", SEASON)).alias("naive_mae"),
             mean_absolute_error(F.col("actual"), F.col("predicted.mean")).alias("model_mae"),
             *COEFFICIENTS,
         )
@@ -195,23 +194,24 @@ def order_selection(series: SeriesSet) -> Analysis:
 
 def residual_check(series: SeriesSet) -> Analysis:
     """Whether each fitted model leaves correlated errors, and the month that surprised it most."""
-    series, size = modellable(series), F.col("n") - MEMORY
-    correlations = drop_first(autocorrelations("errors.residuals", F.lit(LJUNG_BOX_LAGS)), 1)
-    ljung_box = total(F.transform(correlations, lambda r, at: r * r / (size - at - 1))) * size * (size + 2)
-    worst = F.array_min(F.transform("errors.residuals", lambda error, at: F.struct(-F.abs(error), at.alias("at"))))
-    return series.analysis(
-        with_model(series.usable())
-        .with_kernel("errors", arma.residuals, "residuals array<double>", _changes("values"), *COEFFICIENTS)
-        .with_columns(ljung_box=ljung_box)
-        .frame.select(
-            *series.spec.keys,
-            size.alias("m"),
-            *COEFFICIENTS,
-            "ljung_box",
-            (F.col("ljung_box") <= LJUNG_BOX_LIMIT).alias("adequate"),
-            F.get("dates", worst["at"] + MEMORY).alias("worst_month"),
-        )
+    series, size, errors = modellable(series), F.col("n") - MEMORY, F.col("filtered.residuals")
+    filtered = with_model(series.usable()).with_kernel(
+        "filtered", arma.residuals, "residuals array<double>", _changes("values"), *COEFFICIENTS
+    )
+    charted = filtered.with_kernel(
+        "chart", correlation.autocorrelations, correlation.SCHEMA, errors, F.lit(LJUNG_BOX_LAGS)
+    )
+    terms = F.transform(drop_first("chart.coefficients", 1), lambda r, at: r * r / (size - at - 1))
+    worst = F.array_min(F.transform(errors, lambda error, at: F.struct(-F.abs(error), at.alias("at"))))
+    rows = charted.frame.withColumn("ljung_box", total(terms) * size * (size + 2)).select(
+        *series.spec.keys,
+        size.alias("m"),
+        *COEFFICIENTS,
+        "ljung_box",
+        (F.col("ljung_box") <= LJUNG_BOX_LIMIT).alias("adequate"),
+        F.get("dates", worst["at"] + MEMORY).alias("worst_month"),
     )
+    return series.analysis(rows)
 
 
 def holt_winters(series: SeriesSet, horizon: int = HORIZON) -> Analysis:
@@ -235,7 +235,7 @@ def _predict(fitted: SeriesSet, start: Column, stop: Column, name: str = "predic
     """
     known = F.slice("values", 1, F.greatest(start, F.lit(0)))
     changes = SeriesSet.if_ok(F.when(F.size(known) > MEMORY, _changes(known)))
-    inputs = changes, F.slice(known, -MEMORY, MEMORY), stop - F.size(known), *COEFFICIENTS
+    inputs = changes, take_last(known, MEMORY), stop - F.size(known), *COEFFICIENTS
     return fitted.with_kernel(name, arma.predict, "mean array<double>, std_error array<double>", *inputs)
 
 

@@ -60,11 +60,11 @@ def starting_pay_percentiles(
     """
     pay = F.when(F.col("salario") > 0, F.col("salario"))
     summary = F.percentile_approx(pay, [percent / 100 for percent in percents], int(1 / rank_error))
+    estimates = (F.get("pays", at).alias(f"p{percent}") for at, percent in enumerate(percents))
     return (
         conformed.where(F.col("admissoes") == 1)
         .groupBy(F.year(MONTH).alias("ano"), "uf")
         .agg(F.count(pay).alias("paid_hires"), summary.alias("pays"))
-        .where(F.col("paid_hires") > 0)
-        .dropna(subset="ano")
-        .select("ano", "uf", "paid_hires", *(F.get("pays", at).alias(f"p{percent}") for at, percent in enumerate(percents)))
+        .dropna(subset=["ano", "pays"])
+        .select("ano", "uf", "paid_hires", *estimates)
     )

@@ -9,7 +9,7 @@ from jobtide.functions.common import look_up
 from jobtide.functions.numbers import whole_number
 from jobtide.functions.text import header_to_name, strip_accents
 from jobtide.layouts import DELIVERY, LAYOUTS, SOURCE_PATH, Layout
-from jobtide.operators.columns import ColumnMapping, apply_mapping
+from jobtide.operators.columns import cast_columns
 from jobtide.runtime import materialize
 from jobtide.sources.delimited import body_lines, header_fields, records, split_fields
 
@@ -44,8 +44,8 @@ def bronze_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
         name = header_to_name(header)
         return F.coalesce(look_up(name, layout.header_aliases), name)
 
-    text = records(blocks, list(layout.columns), name_of, layout.separator).select("record.*", *DELIVERY, SOURCE_PATH)
-    return apply_mapping(text, (ColumnMapping(name, name, layout.columns.get(name, "string")) for name in text.columns))
+    text = records(blocks, list(layout.columns), name_of, layout.separator, keep=[*DELIVERY, SOURCE_PATH])
+    return cast_columns(text, layout.columns)
 
 
 def audit(blocks: DataFrame, separator: str = ";") -> Audit:
@@ -58,6 +58,7 @@ def audit(blocks: DataFrame, separator: str = ";") -> Audit:
     def is_malformed(line: Column) -> Column:
         return (line["line_text"] != "") & (line["fields"] != F.col("header_fields"))
 
+    placed_bytes = F.concat(F.format_string("%d:", "block_no").cast("binary"), "header_bytes", "body_bytes")
     summaries = materialize(
         blocks.withColumns({"lines": body_lines(), "header_fields": F.size(header_fields(separator))}).select(
             "file_path",
@@ -66,7 +67,7 @@ def audit(blocks: DataFrame, separator: str = ";") -> Audit:
             (F.size("lines") - 1).alias("line_ends"),
             F.size(F.array_remove("lines", "")).alias("records"),
             F.filter(F.transform("lines", describe), is_malformed).alias("malformed"),
-            F.sha2(F.concat(F.format_string("%d:", "block_no").cast("binary"), "header_bytes", "body_bytes"), 256).alias("digest"),
+            F.sha2(placed_bytes, 256).alias("digest"),
         )
     )
     return Audit(_audited_files(summaries), _malformed_lines(summaries))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import month_from_text, month_index
 from jobtide.functions.numbers import whole_number
 from jobtide.functions.text import blank_as_null
+from jobtide.operators.columns import join_on_keys, without_null_keys
 from jobtide.operators.dictionary import Dictionary
 from jobtide.operators.dimensions import LOCATION, OCCUPATION, Dimension, kept_codes
 from jobtide.operators.movements import CONTRACT_FORMS, COUNTS, MONTH, is_hire, tally, totals, with_flags
 from jobtide.operators.series import SEASON, SeriesSpec
 from jobtide.operators.series_set import SeriesSet
+from jobtide.runtime import materialize
 
 GEOGRAPHY = ("regiao", "uf", "localizacao_id")
 GEOGRAPHY_LEVELS = ("municipality", "state", "region", "nation")
@@ -51,7 +53,7 @@ def top_occupations(movements: DataFrame, dictionary: Dictionary, places: int =
     """The occupations that gained most and lost most jobs in each state and year."""
     key = ["ano", "uf", "cbo2002ocupacao"]
     named = movements.where(blank_as_null("uf").isNotNull() & blank_as_null("cbo2002ocupacao").isNotNull())
-    yearly = tally(named, "uf", "cbo2002ocupacao").groupBy(*key).agg(*totals()).dropna(subset="ano")
+    yearly = tally(named, "uf", "cbo2002ocupacao").groupBy(*key).agg(*totals()).dropna()
     ranking = Window.partitionBy("ano", "uf", "direction").orderBy(F.abs("saldo").desc(), "cbo2002ocupacao")
     ranked = (
         yearly.where(F.col("saldo") != 0)
@@ -96,12 +98,12 @@ def dismissal_reasons(movements: DataFrame, dictionary: Dictionary) -> DataFrame
 def contract_form_shares(conformed: DataFrame) -> DataFrame:
     """Per month, the share of hires under each form of contract among those flagged, and their mean hours."""
     shares = (F.avg(F.col(form).cast("int")).alias(f"{form}_share") for form in CONTRACT_FORMS)
-    return (
+    monthly = (
         conformed.where(F.col("admissoes") == 1)
         .groupBy(MONTH)
         .agg(F.count("*").alias("admissoes"), *shares, F.avg("horascontratuais").alias("mean_hours"))
-        .dropna(subset=MONTH)
     )
+    return without_null_keys(monthly, [MONTH], "admissoes")
 
 
 def running_balance(monthly: DataFrame, spec: SeriesSpec) -> DataFrame:
@@ -131,7 +133,7 @@ def late_report_revisions(movements: DataFrame) -> DataFrame:
         .groupBy("competenciamov", "competenciadec")
         .agg(F.count("*").alias("row_count"), late.alias("flagged_late"), *totals())
         .withColumns({MONTH: month_from_text("competenciamov"), "declared_month": month_from_text("competenciadec")})
-        .dropna(subset=[MONTH, "declared_month"])
+        .dropna()
     )
     known = F.sum("saldo").over(Window.partitionBy(MONTH).orderBy("declared_month"))
     return pairs.select(
@@ -152,22 +154,23 @@ def occupation_breadth(conformed: DataFrame) -> DataFrame:
     The count is exact. Its shuffle holds one row per municipality, year and occupation, which is less than
     one sketch per municipality and year would be.
     """
-    coded = (F.col("localizacao_id") > 0) & (F.col("ocupacao_id") > 0)
+    hires = conformed.where(F.col("admissoes") == 1).withColumn("ano", F.year(MONTH))
     return (
-        conformed.where((F.col("admissoes") == 1) & coded)
-        .groupBy("localizacao_id", F.year(MONTH).alias("ano"))
-        .agg(F.count("*").alias("admissoes"), F.count_distinct("ocupacao_id").alias("occupations"))
-        .dropna(subset="ano")
+        hires.groupBy("localizacao_id", "ano", "ocupacao_id")
+        .agg(F.count_if((F.col("localizacao_id") > 0) & (F.col("ocupacao_id") > 0) & (F.col("ano") > 0)).alias("coded"))
+        .where(F.col("coded") > 0)
+        .groupBy("localizacao_id", "ano")
+        .agg(F.sum("coded").alias("admissoes"), F.count("*").alias("occupations"))
     )
 
 
-def frequent_job_markets(conformed: DataFrame, one_in: int = 1000) -> DataFrame:
+def frequent_job_markets(movements: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs of municipality and occupation that hold at least one in `one_in` of all such movements.
 
-    The counts are exact, and the total reuses the same shuffle.
+    The counts are exact: they combine before the shuffle, and their number is bounded by the code lists.
     """
-    pair = ["localizacao_id", "ocupacao_id"]
-    counts = conformed.groupBy(*pair).agg(F.count("*").alias("estimated_rows")).dropna(subset=pair)
+    pair = (whole_number(dimension.code).alias(dimension.key) for dimension in (LOCATION, OCCUPATION))
+    counts = materialize(movements.groupBy(*pair).agg(F.count("*").alias("estimated_rows")).dropna())
     with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return with_total.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
 
@@ -175,7 +178,7 @@ def frequent_job_markets(conformed: DataFrame, one_in: int = 1000) -> DataFrame:
 def _through(movements: DataFrame, dimension: Dimension) -> DataFrame:
     """Monthly totals per dimension key, with the key's kept codes; these are null for rows without a key."""
     counted = tally(movements, dimension.code).withColumn(dimension.key, whole_number(dimension.code))
-    return counted.drop(dimension.code).join(kept_codes(movements, dimension), dimension.key, "left")
+    return join_on_keys(counted.drop(dimension.code), kept_codes(movements, dimension), [dimension.key], "left")
 
 
 def _merge_by_label(by_code: DataFrame, dictionary: Dictionary, keys: list[str], coded: list[str]) -> DataFrame:

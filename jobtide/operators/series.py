@@ -109,8 +109,10 @@ def extend_calendar(indexed: DataFrame, spec: SeriesSpec, horizon: int) -> DataF
 
 
 def align_forecast(rows: DataFrame, predictions: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Put predictions, one per series and date, beside the rows of that date; null where there is none."""
-    return join_on_keys(rows, predictions, [*spec.keys, spec.period], "left")
+    """Put predictions, one per series and month, beside the rows of that month; null where there is none."""
+    month = F.trunc(spec.period, "month")
+    by_month = predictions.withColumn("_month", month).drop(spec.period)
+    return join_on_keys(rows.withColumn("_month", month), by_month, [*spec.keys, "_month"], "left").drop("_month")
 
 
 def health(rows: DataFrame, spec: SeriesSpec) -> DataFrame:

@@ -4,7 +4,6 @@ Rows are reduced to one per series and month before any are gathered. A series'
 by the calendar, however many rows stand behind it.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from jobtide.functions.dates import month_index
-from jobtide.kernels.panel import with_kernel
+from jobtide.kernels.panel import Kernel, with_kernel
 from jobtide.operators.series import SeriesSpec
 from jobtide.runtime import materialize, task_slots
 
@@ -91,15 +90,10 @@ class SeriesSet:
     def if_ok(value: Column) -> Column:
         return F.when(F.col("status") == OK, value)
 
-    @staticmethod
-    def month_at(position: Column) -> Column:
-        """The first day of the month at `position` of a regular series, also beyond its end."""
-        return F.add_months(F.trunc(F.get("dates", 0), "month"), position)
-
     def with_columns(self, **columns: Column) -> "SeriesSet":
         return replace(self, frame=self.frame.withColumns(columns))
 
-    def with_kernel(self, name: str, kernel: Callable[..., dict], schema: str, *inputs: Column | str) -> "SeriesSet":
+    def with_kernel(self, name: str, kernel: Kernel, schema: str, *inputs: Column | str) -> "SeriesSet":
         return replace(self, frame=with_kernel(self.frame, name, kernel, schema, *inputs))
 
     def flag(self, reason: str, condition: Column) -> "SeriesSet":
@@ -121,7 +115,8 @@ class SeriesSet:
         """Back to one row per `pos`, from `start` until `horizon` months past the end, with month and value."""
         positions = F.sequence(F.lit(0) if start is None else start, F.col("n") + horizon - 1)
         rows = self.frame.where(F.col("n") > 0).withColumn("pos", F.explode(positions))
-        return rows.withColumns({self.spec.period: self.month_at(F.col("pos")), self.spec.value: F.get("values", "pos")})
+        month = F.add_months(F.trunc(F.get("dates", 0), "month"), F.col("pos"))
+        return rows.withColumns({self.spec.period: month, self.spec.value: F.get("values", "pos")})
 
 
 def _by_series(months: DataFrame, spec: SeriesSpec) -> GroupedData:

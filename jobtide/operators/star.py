@@ -57,10 +57,10 @@ def reconcile(movements: DataFrame, star: Star) -> DataFrame:
         .agg(F.count("*").alias("joined_rows"), *(F.count_if(test).alias(name) for name, test in unmatched.items()))
     )
     stacked = source.unionByName(stored, allowMissingColumns=True).unionByName(joined, allowMissingColumns=True)
-    figures = ("source_rows", "fact_rows", "joined_rows", *unmatched, *COUNTS)
+    row_counts = ("source_rows", "fact_rows", "joined_rows")
+    figures = (*row_counts, *unmatched, *COUNTS)
     months = materialize(stacked.groupBy(MONTH).agg(*(F.sum(F.zeroifnull(name)).alias(name) for name in figures)))
 
-    differing = months.where((F.col("source_rows") != F.col("fact_rows")) | (F.col("joined_rows") != F.col("fact_rows")))
-    if month := differing.first():
+    if month := months.where(F.least(*row_counts) != F.greatest(*row_counts)).first():
         raise ReconciliationError(f"Row counts differ: {month.asDict()}")
     return months

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every query by its name."""
-    modules = [import_module(f"{__name__}.{topic.name}.queries") for topic in pkgutil.iter_modules(__path__) if topic.ispkg]
+    topics = [entry.name for entry in pkgutil.iter_modules(__path__) if entry.ispkg]
+    modules = [import_module(f"{__name__}.{topic}.queries") for topic in topics]
     return {
         name: function
         for module in modules

@@ -22,21 +22,21 @@ def workbook_to_json_dictionary(spark: SparkSession, data_dir: str) -> DataFrame
     workbooks = run.tree("workbooks", Dataset(spark, data_dir)["code_workbooks"])
     mapping.convert_workbooks(spark, workbooks, run / "mapping")
     workbook_path = F.substr("file_path", F.lit(1), F.length("file_path") - len(mapping.DOCUMENT_SUFFIX))
-    return parse_documents(read_documents(spark, run / "mapping")).dropna(subset="code_text").withColumn("file_path", workbook_path)
+    return _entries(read_documents(spark, run / "mapping")).withColumn("file_path", workbook_path)
 
 
 def json_dictionary_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every JSON dictionary, and whether its document is the one `in_force`."""
     documents = Dataset(spark, data_dir)["code_documents"]
     in_force = F.col("file_path") == documents.agg(F.min("file_path")).scalar()
-    return parse_documents(documents).dropna(subset="code_text").withColumn("in_force", in_force)
+    return _entries(documents).withColumn("in_force", in_force)
 
 
 def json_dictionary_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the code sheets as one JSON dictionary with ASCII labels, and read the entries back."""
     folder = Workspace(spark, "json_dictionary_sink") / "mapping"
     mapping.publish_dictionary(Dataset(spark, data_dir)["code_sheets"], folder, "dictionary.json")
-    return parse_documents(read_documents(spark, folder)).dropna(subset="code_text").drop("file_path")
+    return _entries(read_documents(spark, folder)).drop("file_path")
 
 
 def dictionary_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,7 @@ def decode_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     movements = data["movements"].select("competenciamov", "saldomovimentacao", *ATTRIBUTES)
     return data.document_dictionary().decode(movements, {column: column for column in ATTRIBUTES})
+
+
+def _entries(documents: DataFrame) -> DataFrame:
+    return parse_documents(documents).dropna(subset="code_text")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.jobs import national
 from jobtide.operators import forecasting, series
-from jobtide.operators.balances import monthly_totals
+from jobtide.operators.balances import union_history
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import SeriesSet
 from jobtide.plans.dataset import MUNICIPALITIES, SEGMENTS, STATES, Dataset, Workspace, keep_skipped
@@ -60,7 +60,8 @@ def sarima_given_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame
 def align_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment's rows and future months with the standing model's forecast beside them, for a chart."""
     data = Dataset(spark, data_dir)
-    months = series.extend_calendar(series.index_series(data["segment_months"], SEGMENTS), SEGMENTS, forecasting.HORIZON)
+    indexed = series.index_series(data["segment_months"], SEGMENTS)
+    months = series.extend_calendar(indexed, SEGMENTS, forecasting.HORIZON)
     predictions = forecasting.forecast_from(data.segment_series(), STANDING_MODEL).rows
     return series.align_forecast(months, predictions.drop("horizon"), SEGMENTS)
 
@@ -90,4 +91,5 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly(spark: SparkSession, data_dir: str, spec: SeriesSpec) -> DataFrame:
-    return monthly_totals(Dataset(spark, data_dir).all_movements(), *spec.keys).dropna(subset=list(spec.keys))
+    data = Dataset(spark, data_dir)
+    return union_history(data["legacy_movements"], data["movements"], *spec.keys).dropna()

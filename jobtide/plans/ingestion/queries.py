@@ -7,7 +7,7 @@ from jobtide.jobs import bronze, compaction, inspection, landing, pipeline
 from jobtide.layouts import CURRENT, DELIVERY, LEGACY, Layout
 from jobtide.operators.columns import join_on_keys
 from jobtide.operators.movements import is_legacy_hire
-from jobtide.operators.raw_files import in_layout_folders
+from jobtide.operators.raw_files import audit, in_layout_folders
 from jobtide.plans.dataset import Dataset, Workspace
 from jobtide.sources import archives, catalog, delimited
 from jobtide.sources.json_dictionaries import write_documents
@@ -29,7 +29,16 @@ def land_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every 7z archive; one row per member, or a single row for an archive that is unreadable."""
     run = Workspace(spark, "unpack_archives")
-    return landing.unpack_archives(spark, run.tree("raw", Dataset(spark, data_dir)["landing_files"]), run / "uncompressed")
+    raw = run.tree("raw", Dataset(spark, data_dir)["landing_files"])
+    return landing.unpack_archives(spark, raw, run / "uncompressed")
+
+
+def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the monthly archives and audit the text inside; one row per member, with its record counts."""
+    run = Workspace(spark, "archive_extract")
+    raw = run.tree("raw", landing.select_source_files(Dataset(spark, data_dir)["landing_files"]))
+    files = archives.extracted_text_files(landing.unpack_archives(spark, raw, run / "uncompressed"))
+    return audit(delimited.read_blocks(in_layout_folders(files), run / "uncompressed")).files
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +127,16 @@ def archives_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     data, run = Dataset(spark, data_dir), Workspace(spark, "archives_to_forecast")
     source = run.tree("source", data["landing_files"])
     write_documents(data["code_documents"], run / "mapping")
-    return pipeline.run_to_forecast(spark, source, run / "mapping", run / "lake", run.database()).drop("pos", "backtest")
+    forecast = pipeline.run_to_forecast(spark, source, run / "mapping", run / "lake", run.database())
+    return forecast.drop("pos", "backtest")
 
 
 def _csv_to_bronze(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     job = f"{layout.name}_csv_to_bronze"
     run = Workspace(spark, job)
     source = run.tree("raw", Dataset(spark, data_dir).raw_files(layout))
-    return bronze.csv_to_bronze(spark, layout, job, source, run / "bronze", run.database()).select(layout.bronze_columns)
+    loaded = bronze.csv_to_bronze(spark, layout, job, source, run / "bronze", run.database())
+    return loaded.select(layout.bronze_columns)
 
 
 def _delivery_counts(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ grid AS (
     SELECT localizacao_id, unnest((SELECT * FROM calendar))::DATE AS data_movimentacao
     FROM (SELECT DISTINCT localizacao_id FROM sums))
 SELECT localizacao_id, data_movimentacao, saldo,
-    (sum(saldo) OVER (PARTITION BY localizacao_id, year(data_movimentacao) ORDER BY data_movimentacao))::BIGINT AS saldo_ytd,
-    CASE WHEN row_number() OVER in_order >= 12 THEN (sum(saldo) OVER (in_order ROWS 11 PRECEDING))::BIGINT END AS saldo_12m,
+    (sum(saldo) OVER (PARTITION BY localizacao_id, year(data_movimentacao) ORDER BY data_movimentacao))::BIGINT
+        AS saldo_ytd,
+    CASE WHEN row_number() OVER in_order >= 12 THEN (sum(saldo) OVER (in_order ROWS 11 PRECEDING))::BIGINT END
+        AS saldo_12m,
     saldo - lag(saldo, 12) OVER in_order AS seasonal_diff
 FROM (SELECT *, coalesce(change, 0)::BIGINT AS saldo FROM grid LEFT JOIN sums USING (localizacao_id, data_movimentacao))
 WINDOW in_order AS (PARTITION BY localizacao_id ORDER BY data_movimentacao)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import pay, reports
-from jobtide.operators.balances import monthly_totals
-from jobtide.operators.movements import conform_current
+from jobtide.operators.balances import current_totals
 from jobtide.plans.dataset import MUNICIPALITIES, Dataset
 
 
@@ -50,7 +49,7 @@ def contract_form_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipality_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every municipality's monthly balance with its year-to-date sum, 12-month sum and yearly change."""
-    monthly = monthly_totals(conform_current(Dataset(spark, data_dir)["movements"]), *MUNICIPALITIES.keys)
+    monthly = current_totals(Dataset(spark, data_dir)["movements"], *MUNICIPALITIES.keys)
     return reports.running_balance(monthly.dropna(), MUNICIPALITIES)
 
 
@@ -82,4 +81,4 @@ def approx_distinct_occupations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_job_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of municipality and occupation that each hold at least a thousandth of all movements."""
-    return reports.frequent_job_markets(conform_current(Dataset(spark, data_dir)["movements"]))
+    return reports.frequent_job_markets(Dataset(spark, data_dir)["movements"])

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.jobs import national
 from jobtide.operators import balances, diagnostics, series
 from jobtide.operators.forecasting import BACKTEST, HORIZON
-from jobtide.operators.movements import MONTH, conform_current
+from jobtide.operators.movements import MONTH
 from jobtide.operators.series_set import SeriesSet
 from jobtide.plans.dataset import SEGMENTS, Dataset, Workspace, keep_skipped
+from jobtide.runtime import materialize
 from jobtide.sources import history
 
 SLICES = {"diagnostics": (diagnostics.WARM_UP, None), "backtest": (BACKTEST.start, BACKTEST.stop)}
@@ -27,15 +28,17 @@ def history_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly balance of every state in both layouts, stacked."""
-    monthly = balances.monthly_totals(Dataset(spark, data_dir).all_movements(), "layout", "uf")
+    data = Dataset(spark, data_dir)
+    monthly = balances.union_history(data["legacy_movements"], data["movements"], "uf")
     return monthly.select("layout", "uf", MONTH, "saldo")
 
 
 def consolidated_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published legacy months and the current balance as one numbered series, with its yearly change."""
-    stacked = balances.consolidate(*_national_sources(spark, data_dir))
+    stacked = materialize(balances.consolidate(*_national_sources(spark, data_dir)))
     indexed = series.index_series(stacked, national.NATION, ties=["source_name"])
-    return series.seasonal_difference(indexed, national.NATION).select("pos", MONTH, "source_name", "saldo", "seasonal_diff")
+    differenced = series.seasonal_difference(indexed, national.NATION)
+    return differenced.select("pos", MONTH, "source_name", "saldo", "seasonal_diff")
 
 
 def national_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +124,7 @@ def _indexed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _national_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    current = balances.monthly_totals(conform_current(Dataset(spark, data_dir)["movements"]))
-    return history_csv_scan(spark, data_dir), current
+    return history_csv_scan(spark, data_dir), balances.current_totals(Dataset(spark, data_dir)["movements"])
 
 
 def _national_series(spark: SparkSession, data_dir: str) -> SeriesSet:

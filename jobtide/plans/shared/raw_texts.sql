@@ -5,7 +5,8 @@ FROM (
         regexp_split_to_array(
             CASE layout
                 WHEN 'current' THEN ltrim(decode(file_bytes), chr(65279))
-                ELSE array_to_string([chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(file_bytes), '..')], '')
+                ELSE array_to_string(
+                    [chr(('0x' || byte)::INT) FOR byte IN regexp_extract_all(hex(file_bytes), '..')], '')
             END, '\r?\n') AS lines
     FROM csv_files
     WHERE file_path LIKE 'legacy/%' OR file_path LIKE 'current/%')

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT *, true AS stays, false AS touched FROM movements ANTI JOIN movement_reissues USING (partition_0, partition_1)
+    SELECT *, true AS stays, false AS touched
+    FROM movements ANTI JOIN movement_reissues USING (partition_0, partition_1)
     UNION ALL
     SELECT *, false, true FROM movements SEMI JOIN movement_reissues USING (partition_0, partition_1)
     UNION ALL

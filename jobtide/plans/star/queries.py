@@ -123,7 +123,8 @@ def unified_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the movements of both layouts as one table by year and month, and read it back."""
     shared = Dataset(spark, data_dir).all_movements().drop(*CONTRACT_FORMS)
     target = Workspace(spark, "unified_movements") / "movements"
-    return Table.overwrite(shared.withColumns(date_parts(MONTH)), target, fact.PARTITION_BY).read().select(shared.columns)
+    stored = Table.overwrite(shared.withColumns(date_parts(MONTH)), target, fact.PARTITION_BY)
+    return stored.read().select(shared.columns)
 
 
 def _write_star(data: Dataset, run: Workspace) -> silver.Silver:

@@ -37,7 +37,8 @@ def stream_archives_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col(SOURCE_PATH).alias("file_path"))
         .agg(F.count("*").alias("records"), F.count_if(is_hire()).alias("admissoes"))
     )
-    return bronze.ledger.read().join(counts, "file_path", "left").fillna(0).withColumnRenamed("file_path", "archive_path")
+    archives = bronze.ledger.read().join(counts, "file_path", "left").fillna(0)
+    return archives.withColumnRenamed("file_path", "archive_path")
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from jobtide.runtime import materialize
 from jobtide.sources import sevenzip
-from jobtide.sources.files import rows_of, tasks_for
+from jobtide.sources.files import rows_of, task_count
 from jobtide.sources.storage import SharedPath, is_safe_relative, scratch_folder
 
 COPIES = "file_path string, size_bytes bigint, sha256 string"
@@ -26,7 +26,7 @@ MEMBERS = "file_path string, member_path string, status string, size_bytes bigin
 
 # An archive's members go into a folder of its name plus this suffix, so equal member names stay apart.
 FOLDER_SUFFIX = ".d"
-PACKED_BYTES_PER_TASK = 32 << 20
+TYPICAL_COMPRESSION = 8
 
 
 def is_archive() -> Column:
@@ -35,7 +35,7 @@ def is_archive() -> Column:
 
 def copy_files(manifest: DataFrame, source: SharedPath, target: SharedPath) -> DataFrame:
     """Copy the listed files to the same paths below `target`, and give the size and hash of each copy."""
-    return _for_each_file(manifest, _copy, source, target, COPIES, tasks_for(manifest))
+    return _for_each_file(manifest, _copy, source, target, COPIES, growth=1)
 
 
 def extract_archives(manifest: DataFrame, source: SharedPath, target: SharedPath) -> DataFrame:
@@ -43,7 +43,7 @@ def extract_archives(manifest: DataFrame, source: SharedPath, target: SharedPath
 
     An unreadable archive keeps none of its members and gives one row that names the `problem`.
     """
-    return _for_each_file(manifest, _extract, source, target, MEMBERS, tasks_for(manifest, PACKED_BYTES_PER_TASK))
+    return _for_each_file(manifest, _extract, source, target, MEMBERS, growth=TYPICAL_COMPRESSION)
 
 
 def extracted_text_files(members: DataFrame) -> DataFrame:
@@ -53,10 +53,11 @@ def extracted_text_files(members: DataFrame) -> DataFrame:
 
 
 def _for_each_file(
-    manifest: DataFrame, work: Callable[..., list[dict]], source: SharedPath, target: SharedPath, schema: str, tasks: int
+    manifest: DataFrame, work: Callable, source: SharedPath, target: SharedPath, schema: str, growth: int
 ) -> DataFrame:
     """Do the work now and keep its outcome, so that using the result never repeats the work."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    tasks = task_count(manifest.sparkSession, growth * (manifest.agg(F.sum("size_bytes")).first()[0] or 0))
     with scratch_folder(target) as drafts:
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +78,8 @@ def _copy(path: str, source: SharedPath, target: SharedPath, drafts: SharedPath)
 def _extract(path: str, source: SharedPath, target: SharedPath, drafts: SharedPath) -> list[dict]:
     try:
         with (source / path).open() as file:
-            written = {posixpath.normpath(name): _write_draft(content, drafts) for name, content in sevenzip.members(file)}
+            members = sevenzip.members(file)
+            written = {posixpath.normpath(name): _write_draft(content, drafts) for name, content in members}
         _check_member_paths(written)
     except sevenzip.UnreadableArchive as error:
         return [{"member_path": "", "status": "unreadable", "problem": str(error)}]

@@ -11,24 +11,24 @@ and `body_bytes`.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from jobtide.functions.text import decode_text, empty_as_null
-from jobtide.sources.files import tasks_for
+from jobtide.functions.text import decode_text
+from jobtide.sources.files import task_count
 from jobtide.sources.storage import Location, SharedPath
 
 BLOCK_BYTES = 4 << 20
-BLOCK_COLUMNS = ("block_no", "header_bytes", "body_bytes")
 
 
 def read_blocks(manifest: DataFrame, tree: Location, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The blocks of the listed files. Neighbouring paths share a task, so it writes to few partitions."""
+    """The blocks of the listed files."""
     root = SharedPath.of(manifest.sparkSession, tree)
-    last_block = F.greatest(F.ceil(F.col("size_bytes") / block_bytes) - 1, F.lit(0))
-    ranges = manifest.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
+    ranges = _spread_blocks(manifest, block_bytes)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -39,14 +39,12 @@ def read_blocks(manifest: DataFrame, tree: Location, block_bytes: int = BLOCK_BY
                 yield row.append_column("body_bytes", pa.array([body]))
 
     schema = StructType([*ranges.schema, *StructType.fromDDL("header_bytes binary, body_bytes binary")])
-    return ranges.repartitionByRange(tasks_for(manifest), "file_path", "block_no").mapInArrow(read, schema)
+    return ranges.mapInArrow(read, schema)
 
 
 def blocks_of_table(files: DataFrame) -> DataFrame:
     """One block for each row of a file table, whose files are small enough to be single values."""
-    # ISO-8859-1 has one character per byte, so a position in that text is a position in the bytes.
-    line_end = F.instr(F.decode("file_bytes", "ISO-8859-1"), "\n")
-    header_size = F.coalesce(F.nullifzero(line_end), F.length("file_bytes"))
+    header_size = F.octet_length(F.substring_index(F.col("file_bytes").cast("string"), "\n", 1)) + 1
     cut = {
         "block_no": F.lit(0).cast("bigint"),
         "header_bytes": F.substr("file_bytes", F.lit(1), "header_size"),
@@ -63,8 +61,7 @@ def header_fields(separator: str) -> Column:
 
 def body_lines() -> Column:
     """A block's lines, empty ones included. If the block ends in a line end, the last element is empty."""
-    body = decode_text("body_bytes", F.col("encoding"))
-    return F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.split(_body(), "\n")
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -72,24 +69,64 @@ def split_fields(line: Column, separator: str) -> Column:
 
 
 def records(
-    blocks: DataFrame, names: Sequence[str], name_of: Callable[[Column], Column], separator: str
+    blocks: DataFrame, names: Sequence[str], name_of: Callable[[Column], Column], separator: str, keep: Sequence[str]
 ) -> DataFrame:
-    """One row per non-empty line, with the file's columns and a `record` struct of the text under `names`.
+    """One row per non-empty line: the text under each of `names`, then the file's columns in `keep`.
 
     `name_of` turns a header field into a name; the first field of that name counts. Columns that a header
     lacks, fields that a line lacks and empty fields are null, and other fields are ignored.
+
+    The header is matched once per block, and Arrow cuts the block into columns. As Spark expressions, the
+    cut of a wide file makes more generated code than the JVM will compile, and takes twice as long.
     """
-    file_columns = [column for column in blocks.columns if column not in BLOCK_COLUMNS]
     wanted = F.lit(list(names)).cast("array<string>")
-    lines = (
-        blocks.withColumn("header", F.transform(header_fields(separator), name_of))
-        .withColumn("places", F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1))
-        .select(*file_columns, "places", F.explode_outer(body_lines()).alias("line"))
-        .where(F.col("line") != "")
-        .withColumn("fields", split_fields(F.col("line"), separator))
+    matched = blocks.withColumn("header", F.transform(header_fields(separator), name_of)).select(
+        F.transform(wanted, lambda name: F.array_position("header", name)).alias("places"), _body().alias("body"), *keep
     )
-    values = (empty_as_null(F.get("fields", F.get("places", at))).alias(name) for at, name in enumerate(names))
-    return lines.select(*file_columns, F.struct(*values).alias("record"))
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns, block_of_line = _cut_columns(batch["body"], batch["places"], separator)
+            kept = batch.select(list(keep)).take(block_of_line).columns
+            yield pa.record_batch([*columns, *kept], [*names, *keep])
+
+    text_fields = (StructField(name, StringType()) for name in names)
+    return matched.mapInArrow(cut, StructType([*text_fields, *(blocks.schema[name] for name in keep)]))
+
+
+def _body() -> Column:
+    return F.replace(decode_text("body_bytes", F.col("encoding")), F.lit("\r\n"), F.lit("\n"))
+
+
+def _cut_columns(bodies: pa.Array, places: pa.Array, separator: str) -> tuple[list[pa.Array], np.ndarray]:
+    """The wanted columns of all lines, and each line's block. `places` count from 1, with 0 for absent."""
+    by_block = pc.split_pattern(bodies, "\n")
+    filled = pc.not_equal(by_block.flatten(), "")
+    block_of_line = by_block.value_parent_indices().filter(filled).to_numpy()
+    by_line = pc.split_pattern(by_block.flatten().filter(filled), separator)
+    fields = pc.if_else(pc.equal(by_line.values, ""), None, by_line.values)
+    starts, widths = by_line.offsets.to_numpy()[:-1], by_line.value_lengths().to_numpy()
+    columns = []
+    for place_by_block in places.flatten().to_numpy().reshape(len(places), -1).T:
+        place = place_by_block[block_of_line]
+        columns.append(fields.take(pa.array(starts + place - 1, mask=(place == 0) | (place > widths))))
+    return columns, block_of_line
+
+
+def _spread_blocks(manifest: DataFrame, block_bytes: int) -> DataFrame:
+    """One row per block. Neighbouring paths share a task, so that each task writes to few partitions.
+
+    Ranges hold equally many rows, not bytes. Small files and the blocks of large ones therefore get ranges
+    of their own; otherwise one huge file among many small ones would fall into a single task.
+    """
+    is_large = F.col("size_bytes") > block_bytes
+    last_block = F.when(is_large, F.ceil(F.col("size_bytes") / block_bytes) - 1).otherwise(0)
+    blocks = manifest.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
+    spread = blocks.limit(0)
+    for large, size in manifest.groupBy(is_large).sum("size_bytes").collect():
+        tasks = task_count(manifest.sparkSession, size)
+        spread = spread.union(blocks.where(is_large == large).repartitionByRange(tasks, "file_path", "block_no"))
+    return spread
 
 
 def _read_block(file: BinaryIO, start: int, size: int) -> tuple[bytes, bytes]:

@@ -83,10 +83,9 @@ def write_files(files: DataFrame, tree: Location) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def tasks_for(manifest: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> int:
-    """How many tasks should share the work on the files of a manifest."""
-    size = manifest.agg(F.sum("size_bytes")).first()[0] or 0
-    return max(task_slots(manifest.sparkSession), size // bytes_per_task)
+def task_count(spark: SparkSession, size_bytes: int) -> int:
+    """How many tasks should share the work on files of this total size."""
+    return max(task_slots(spark), size_bytes // BYTES_PER_TASK)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -7,9 +7,11 @@ headers. Every checksum is verified, and memory use does not depend on the size
 import lzma
 import struct
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from enum import IntEnum
+from functools import partial
 from io import SEEK_END, BytesIO
 from typing import BinaryIO
 
@@ -176,8 +178,10 @@ def _read_files(header: _Header) -> list[tuple[str, bool]]:
 
 def _unpack(archive: BinaryIO, block: _Block) -> Iterator[Iterator[bytes]]:
     """The contents of a block's members, cut from its one stream."""
-    packed = _verified(_read_span(archive, block.offset, block.packed_size), block.packed_checksum)
-    stream = packed if block.method == STORED else _decompress(packed, block)
+    packed = partial(_read_span, archive, block.offset, block.packed_size)
+    if block.packed_checksum is not None:
+        deque(_verified(packed(), block.packed_checksum), maxlen=0)
+    stream = packed() if block.method == STORED else _decompress(packed(), block)
     unread = memoryview(b"")
 
     def take(size: int) -> Iterator[bytes]:
@@ -188,13 +192,8 @@ def _unpack(archive: BinaryIO, block: _Block) -> Iterator[Iterator[bytes]]:
             chunk, unread = unread[:size], unread[size:]
             size -= len(chunk)
             yield chunk
-        if is_last:
-            # The packed checksum is known only once the whole span has been read.
-            sum(map(len, packed))
 
-    for at, (size, checksum) in enumerate(block.members, 1):
-        is_last = at == len(block.members)
-        yield _verified(take(size), checksum)
+    return (_verified(take(size), checksum) for size, checksum in block.members)
 
 
 def _decompress(packed: Iterable[bytes], block: _Block) -> Iterator[bytes]:

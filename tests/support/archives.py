@@ -41,7 +41,8 @@ def unpack(spark, content: bytes) -> dict[str, bytes] | None:
         archive = _sevenz(spark).SevenZFile(_channel(spark, content))
         while entry := archive.getNextEntry():
             if not entry.isDirectory():
-                members[entry.getName()] = bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(archive.getInputStream(entry)))
+                stream = archive.getInputStream(entry)
+                members[entry.getName()] = bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
     except Py4JJavaError:
         return None
     return members

@@ -27,7 +27,12 @@ MONTHS = ["202001", "202002", "202012", "202103", "202206", "201912", "202013",
 LABELS = {"1": "Um/One: 100% = 'ß'", "2": "long " * 900, "3": "01", "0": "", "01": "Um/One: 100% = 'ß'", "x": " "}
 
 WORKBOOK = {
-    "uf": {1: ("Código", "Nome"), 2: (35, "São Paulo"), 3: (35.0, ["Sa", "\N{COMBINING TILDE}o ", "Æ"], "note"), 7: ("01", 5)},
+    "uf": {
+        1: ("Código", "Nome"),
+        2: (35, "São Paulo"),
+        3: (35.0, ["Sa", "\N{COMBINING TILDE}o ", "Æ"], "note"),
+        7: ("01", 5),
+    },
     "a & b": {2: (None, "no code"), 3: (" 1", "  "), 4: (None, None, "only a note"), 5: (2.5, None), 6: ("", "")},
     "header only": {1: ("Código", "Nome")},
 }
@@ -69,7 +74,9 @@ def _movements(chance, deliveries, size, months) -> list[dict]:
         "partition_0": ["2020"],
         "partition_1": deliveries,
     }
-    rows = [{column: values[int(chance.random() * len(values))] for column, values in choices.items()} for _ in range(size)]
+    rows = [
+        {column: values[int(chance.random() * len(values))] for column, values in choices.items()} for _ in range(size)
+    ]
     shared = dict.fromkeys(choices) | {"partition_0": "2020", "partition_1": "02"}
     newcomer = rows[0] | {"municipio": str(size), "uf": "1", "regiao": "2"}
     return rows + rows[:20] + [shared] * (size // 100) + [newcomer]
@@ -78,7 +85,9 @@ def _movements(chance, deliveries, size, months) -> list[dict]:
 def _legacy_movement(chance) -> dict:
     month = month_after(date(2016, 1, 1), chance.randrange(48))
     return {column: chance.choice([1, 1, 1, 2, 0, -1, None]) for column in LEGACY.columns} | {
-        "competencia_declarada": chance.choice([month.year * 100 + month.month] * 9 + [0, 201513, 2**40, -201501, None]),
+        "competencia_declarada": chance.choice(
+            [month.year * 100 + month.month] * 9 + [0, 201513, 2**40, -201501, None]
+        ),
         "salario_mensal": chance.choice(AMOUNTS),
         "tempo_emprego": chance.choice(AMOUNTS),
         "partition_0": str(month.year),
@@ -96,8 +105,9 @@ def _files(contents: dict[str, bytes]) -> list[dict]:
 
 def _csv_files() -> dict[str, bytes]:
     header = "Competência Declarada;Saldo Mov;Raça Cor;CNAE 2.0 Classe;Salário Mensal"
-    legacy = f'{header}\r\n201501; 01 ;2;7;"1,5\r\n\r\n   \r\n{header}\r\n201502;-1\r\n1;1;1;1;ç\x85\rx;1;1\r\n;;;;'.encode("latin-1")
-    current = "\N{BYTE ORDER MARK}COMPETÊNCIAMOV;extra;saldomovimentação;uf;UF\n202001;a;1; 07;8\n202001;a;1; 07;8\n#x\n"
+    lines = f'{header}\r\n201501; 01 ;2;7;"1,5\r\n\r\n   \r\n{header}\r\n201502;-1\r\n1;1;1;1;ç\x85\rx;1;1\r\n;;;;'
+    legacy = lines.encode("latin-1")
+    current = "\N{BYTE ORDER MARK}COMPETÊNCIAMOV;x;saldomovimentação;uf;UF\n" + "202001;a;1; 07;8\n" * 2 + "#\n"
     return {
         "legacy/2015/01/a.txt": legacy,
         "legacy/2015/01/_copy [1] 100%.txt": legacy,
@@ -113,8 +123,12 @@ def _csv_files() -> dict[str, bytes]:
 
 def _landing_files(spark) -> dict[str, bytes]:
     files = _csv_files()
-    years = "Competência Declarada;Saldo Mov\n" + "".join(f"201{at % 5 + 5}{at % 11 + 1:02};{at % 3}\n" for at in range(400))
-    legacy = pack(spark, {"a.txt": files["legacy/2015/01/a.txt"], "dir": None, "dir/_é.txt": years.encode("latin-1")}, "LZMA")
+    years = "Competência Declarada;Saldo Mov\n" + "".join(
+        f"201{at % 5 + 5}{at % 11 + 1:02};{at % 3}\n" for at in range(400)
+    )
+    legacy = pack(
+        spark, {"a.txt": files["legacy/2015/01/a.txt"], "dir": None, "dir/_é.txt": years.encode("latin-1")}, "LZMA"
+    )
     current = pack(spark, {"a.txt": files["current/2020/01/março.txt"], "empty.txt": b"", "note.md": b"x\n1\n"}, "COPY")
     return {
         "legacy/2015/REG_012015.7Z": legacy,
@@ -167,8 +181,17 @@ def _segment_months(chance) -> list[dict]:
 
 
 def _history_lines(chance) -> list[str | None]:
-    months = [f"{at},{month_after(date(2009, 1, 1), at)},0,0,{chance.randrange(-90, 90)}" for at in range(132) if at != 50]
-    damaged = ["1,2019-12-01 00:00:00,x,,+5,extra", "2,2019-02-30,1,1,0", "3,2019-03-01,1,1,1.0", '4,"2019-03-01', "", None]
+    months = [
+        f"{at},{month_after(date(2009, 1, 1), at)},0,0,{chance.randrange(-90, 90)}" for at in range(132) if at != 50
+    ]
+    damaged = [
+        "1,2019-12-01 00:00:00,x,,+5,extra",
+        "2,2019-02-30,1,1,0",
+        "3,2019-03-01,1,1,1.0",
+        '4,"2019-03-01',
+        "",
+        None,
+    ]
     return [",data_movimentacao,admissoes,desligamentos,saldo", *months, *damaged, "5,2019-03-17,1,1, 7 "]
 
 
@@ -183,6 +206,10 @@ def _code_sheets() -> list[dict]:
 
 def _code_documents() -> list[dict]:
     in_force = dict.fromkeys(CODED_COLUMNS, LABELS | {"-1": None})
-    older = {"uf": {"1": 'a "quoted\\" label', "0": None, "-1": None, "3": "01", "9": ""}, "empty": {}, "gone": {"1": "x"}}
+    older = {
+        "uf": {"1": 'a "quoted\\" label', "0": None, "-1": None, "3": "01", "9": ""},
+        "empty": {},
+        "gone": {"1": "x"},
+    }
     texts = {"m/a.json": json.dumps(in_force, indent=4), "m/b.json": json.dumps(older), "m/c.json": '{"uf": {"1": "cut'}
     return [{"file_path": path, "json_text": text} for path, text in texts.items()]

@@ -16,7 +16,10 @@ def national_series(data_dir: str) -> Series:
 
 def changes_by(data_dir: str, code: str) -> list[tuple[int, date, int]]:
     """The numeric code, month and sign of each movement of both layouts that has the first two."""
-    layouts = {"legacy_movements": ("competencia_declarada", "saldo_mov"), "movements": ("competenciamov", "saldomovimentacao")}
+    layouts = {
+        "legacy_movements": ("competencia_declarada", "saldo_mov"),
+        "movements": ("competenciamov", "saldomovimentacao"),
+    }
     return [
         (int(row[code]), date(*divmod(int(row[month]), 100), 1), 1 if str(row[sign]) == "1" else -1)
         for table, (month, sign) in layouts.items()

@@ -56,7 +56,9 @@ def on_calendar(changes) -> dict[object, Series]:
     months = sorted({month for series in sums.values() for month in series})
     span = (months[-1].year - months[0].year) * 12 + months[-1].month - months[0].month
     calendar = [month_after(months[0], at) for at in range(span + 1)]
-    return {key: Series(calendar, np.array([series[month] for month in calendar], float)) for key, series in sums.items()}
+    return {
+        key: Series(calendar, np.array([series[month] for month in calendar], float)) for key, series in sums.items()
+    }
 
 
 def autocorrelations(y, max_lag: int) -> list[float]:
@@ -87,7 +89,9 @@ def charts(y) -> dict[str, list[tuple]]:
 def unit_root_regression(y, lags: int, first: int) -> tuple[float, float] | None:
     """The t-ratio of the lagged level and the AIC, from position `first` on; None if degenerate."""
     y = y - y[0]
-    design = np.array([[1, y[t - 1], *(y[t - j] - y[t - j - 1] for j in range(1, lags + 1))] for t in range(first, len(y))])
+    design = np.array(
+        [[1, y[t - 1], *(y[t - j] - y[t - j - 1] for j in range(1, lags + 1))] for t in range(first, len(y))]
+    )
     target = np.diff(y)[first - 1 :]
     rows, size = design.shape
     if np.linalg.matrix_rank(np.column_stack([design, target])) <= size:

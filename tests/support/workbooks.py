@@ -22,12 +22,14 @@ def workbook(sheets: dict[str, dict[int, tuple]]) -> bytes:
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def row(number: int, values: tuple) -> str:
-        return f'<row r="{number}">{"".join(cell(f"{letter}{number}", value) for letter, value in zip("ABC", values))}</row>'
+        cells = "".join(cell(f"{letter}{number}", value) for letter, value in zip("ABC", values))
+        return f'<row r="{number}">{cells}</row>'
 
     parts, names, links = {}, "", f'<Relationship Id="text" Type="{LINKS}/sharedStrings" Target="/xl/text.xml"/>'
     for at, (name, rows) in enumerate(sheets.items()):
         target = f"worksheets/sheet{len(sheets) - at}.xml"
-        parts[f"xl/{target}"] = f"<worksheet {MAIN}><sheetData>{''.join(map(row, rows, rows.values()))}</sheetData></worksheet>"
+        body = "".join(map(row, rows, rows.values()))
+        parts[f"xl/{target}"] = f"<worksheet {MAIN}><sheetData>{body}</sheetData></worksheet>"
         names += f'<sheet name={quoteattr(name)} sheetId="{at + 1}" r:id="sheet{at}"/>'
         links += f'<Relationship Id="sheet{at}" Type="{LINKS}/worksheet" Target="{target}"/>'
     parts["xl/workbook.xml"] = f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets>{names}</sheets></workbook>'

@@ -32,7 +32,10 @@ def test_unpacking_agrees_with_another_reader(spark, data_dir):
 
 @pytest.mark.parametrize("method", ["COPY", "LZMA", "LZMA2"])
 def test_members_larger_than_a_chunk_come_back_in_chunks(spark, method):
-    files = {"noise": random.Random(1).randbytes(3 * sevenzip.CHUNK_BYTES // 2), "zeros": bytes(5 * sevenzip.CHUNK_BYTES)}
+    files = {
+        "noise": random.Random(1).randbytes(3 * sevenzip.CHUNK_BYTES // 2),
+        "zeros": bytes(5 * sevenzip.CHUNK_BYTES),
+    }
     archive = pack(spark, files | MEMBERS, method)
     assert read(archive) == files | FILES
     chunks = (len(chunk) for _, content in sevenzip.members(BytesIO(archive)) for chunk in content)
@@ -72,7 +75,12 @@ def test_zone_holds_only_whole_members_and_a_rerun_leaves_it_alone(spark, tmp_pa
 
 
 def test_landing_copies_new_and_changed_files_only(spark, tmp_path):
-    files = {"legacy/2009/old.7z": b"0", "legacy/2010/a.7z": b"1", "legacy/2010/b.7z": b"2", "current/2024/x/MOV.7z": b"3"}
+    files = {
+        "legacy/2009/old.7z": b"0",
+        "legacy/2010/a.7z": b"1",
+        "legacy/2010/b.7z": b"2",
+        "current/2024/x/MOV.7z": b"3",
+    }
     source, zone = write_tree(tmp_path / "source", files), tmp_path / "raw"
     landing.land_source_files(spark, source, str(zone))
     assert set(read_tree(zone)) == {"legacy/2010/a.7z", "legacy/2010/b.7z"}
@@ -80,7 +88,11 @@ def test_landing_copies_new_and_changed_files_only(spark, tmp_path):
     os.utime(zone / "legacy/2010/a.7z", (0, 0))
     write_tree(tmp_path / "source", {"legacy/2010/b.7z": b"corrected"})
     copies = landing.land_source_files(spark, source, str(zone), current_years=range(2020, 2025))
-    assert read_tree(zone) == {"legacy/2010/a.7z": b"1", "legacy/2010/b.7z": b"corrected", "current/2024/x/MOV.7z": b"3"}
+    assert read_tree(zone) == {
+        "legacy/2010/a.7z": b"1",
+        "legacy/2010/b.7z": b"corrected",
+        "current/2024/x/MOV.7z": b"3",
+    }
     assert sorted(copies.select("file_name", "size_bytes").collect()) == [("MOV.7z", 1), ("a.7z", 1), ("b.7z", 9)]
     assert (zone / "legacy/2010/a.7z").stat().st_mtime == 0
 
@@ -96,6 +108,8 @@ def test_deliveries_are_read_from_archive_paths(spark):
         "current/2020/202003/MOV202004.7z": ("2020", "03"),
         "legacy/2015/no month.7z": ("2015", "00"),
     }
-    members = spark.createDataFrame([(path, "a.txt", 1) for path in expected], ["archive_path", "member_path", "size_bytes"])
+    members = spark.createDataFrame(
+        [(path, "a.txt", 1) for path in expected], ["archive_path", "member_path", "size_bytes"]
+    )
     files = landing.delivered_text_files(members).collect()
     assert {row.source_path: (row.partition_0, row.partition_1) for row in files} == expected

@@ -5,6 +5,8 @@ from datetime import date
 import numpy as np
 import pytest
 
+from jobtide.kernels import correlation
+from jobtide.kernels.panel import Panel
 from jobtide.kernels.unit_root import p_value
 from jobtide.operators import diagnostics
 from jobtide.operators.series import SeriesSpec
@@ -57,6 +59,13 @@ def test_p_values_at_the_published_critical_points(statistic, expected):
     assert p_value(statistic) == pytest.approx(expected, rel=0.02)
 
 
+def test_correlations_of_a_straight_line():
+    line = Panel.of([[1, 2, 3, 4, 5]]), np.array([4])
+    assert correlation.autocorrelations(*line)["coefficients"][0] == pytest.approx([1, 0.4, -0.1, -0.4, -0.4])
+    partial = correlation.partial_autocorrelations(*line)["coefficients"][0]
+    assert partial[:3] == pytest.approx([1, 0.4, -0.309524], abs=1e-6)
+
+
 def test_noise_is_stationary_and_its_running_sum_is_not(spark):
     noise = np.random.default_rng(1).normal(size=300)
     rows = [

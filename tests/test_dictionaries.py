@@ -14,7 +14,15 @@ from jobtide.plans.dataset import SCHEMAS
 from jobtide.plans.dictionaries import queries
 from jobtide.sources.json_dictionaries import parse_documents, render_documents
 from tests.support.awkward import WORKBOOK
-from tests.support.frames import assert_same_rows, dictionary, movements, physical_plan, read_tree, table_rows, write_tree
+from tests.support.frames import (
+    assert_same_rows,
+    dictionary,
+    movements,
+    physical_plan,
+    read_tree,
+    table_rows,
+    write_tree,
+)
 from tests.support.workbooks import workbook
 
 
@@ -28,13 +36,14 @@ def scraped_rows(content: bytes):
     shared = [text(item) for item in re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.DOTALL)]
     targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="(?:/xl/)?([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
     for sheet, link in re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"]):
-        rows = {}
-        for column, row, kind, body in re.findall(r'<c r="([AB])(\d+)"([^>/]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.DOTALL):
+        rows, xml = {}, parts[f"xl/{targets[link]}"]
+        for column, row, kind, body in re.findall(r'<c r="([AB])(\d+)"([^>/]*)>(.*?)</c>', xml, re.DOTALL):
             value = shared[int(text(body))] if 't="s"' in kind else text(body)
             rows.setdefault(int(row), {})[column] = value if "t=" in kind else value.removesuffix(".0")
         for row, cells in rows.items():
             if row > 1 and any(cells.values()):
-                yield unescape(sheet), row, cells.get("A") or None, cells["B"] if cells.get("B", "").strip(" ") else None
+                label = cells["B"] if cells.get("B", "").strip(" ") else None
+                yield unescape(sheet), row, cells.get("A") or None, label
 
 
 def sample_workbook_rows(data_dir):
@@ -113,7 +122,8 @@ def test_missing_domains_are_named_but_an_empty_one_is_not_missing(spark):
 
 
 @pytest.mark.parametrize(
-    ("codes", "broadcast_bytes", "join"), [(3, 10**6, None), (300, 10**6, "BroadcastHashJoin"), (300, 1000, "SortMergeJoin")]
+    ("codes", "broadcast_bytes", "join"),
+    [(3, 10**6, None), (300, 10**6, "BroadcastHashJoin"), (300, 1000, "SortMergeJoin")],
 )
 def test_the_size_of_a_code_list_decides_how_it_is_attached(spark, codes, broadcast_bytes, join):
     entries = spark.range(codes).selectExpr("'uf' AS domain_name", "string(id) AS code_text", "'L' || id AS label_text")

@@ -1,6 +1,5 @@
 """Every fit is a local maximum of the dense likelihood, and every prediction follows from its coefficients."""
 
-from datetime import date
 from itertools import product
 
 import numpy as np
@@ -146,7 +145,9 @@ def test_holt_winters(spark, data_dir):
     for key, rows in groups.items():
         y, weights = segments[key].y, (rows[0].alpha, rows[0].beta, rows[0].gamma)
         sse, expected = statistics.smoothed(y - y[0], *weights, horizon=35)
-        on_grid = min(statistics.smoothed(y - y[0], *point)[0] for point in product((0.1, 0.3, 0.5, 0.7, 0.9), repeat=3))
+        on_grid = min(
+            statistics.smoothed(y - y[0], *point)[0] for point in product((0.1, 0.3, 0.5, 0.7, 0.9), repeat=3)
+        )
         assert all(0 <= weight <= 1 for weight in weights)
         assert rows[0].sse == pytest.approx(sse, rel=1e-9, abs=1e-9) and sse <= on_grid * (1 + 1e-12)
         assert [row.data_movimentacao for row in rows] == [segments[key].month(len(y) + ahead) for ahead in range(35)]
@@ -202,7 +203,9 @@ def test_municipality_outlook(spark, data_dir):
         (dates, y), status = places[key], places[key].status
         months = sum((key, day) in active for day in dates)
         status = "sparse" if 2 * months < len(y) else status
-        assert [row[1:5] for row in rows] == [(dates[-1].year + ahead, status, months, y[-12:].sum()) for ahead in (1, 2)]
+        assert [row[1:5] for row in rows] == [
+            (dates[-1].year + ahead, status, months, y[-12:].sum()) for ahead in (1, 2)
+        ]
         if status == "ok":
             assert_local_maximum(y, model_of(rows[0]))
             mean, _ = conditional(y, model_of(rows[0]), 36 - dates[-1].month)

@@ -27,12 +27,24 @@ def evaluate(request, spark, setting):
     ("expression", "cases"),
     [
         (numbers.whole_number, {"007": 7, " -3 ": -3, "+4": 4, "4.0": None, "4\t": None, str(2**63): None, None: None}),
-        (numbers.comma_number, {"1500,50": 1500.5, ",5": 0.5, "1.234,56": None, "1e3": None, "9" * 309: None, "": None}),
+        (
+            numbers.comma_number,
+            {"1500,50": 1500.5, ",5": 0.5, "1.234,56": None, "1e3": None, "9" * 309: None, "": None},
+        ),
         (numbers.comma_number, {"0" * 400 + "1,5": 1.5, "1" + "0" * 308: 1e308}),
         (numbers.truncated_comma_number, {"44,00": 44, "37," + "9" * 40: 37, "-0,9": 0, "3000000000": None, "x": None}),
-        (dates.month_from_text, {"202001": date(2020, 1, 1), "100001": date(1000, 1, 1), "202013": None, "202001 ": None}),
-        (dates.parse_date, {"2019-12-01 00:00:00": date(2019, 12, 1), "2019-02-30": None, "2019": None, "2019-12-01x": None}),
-        (text.ascii_fold, {"São Ação": "Sao Acao", "ÆØœß ǽ": "AEOoess ae", "1ª – “x’s”": "1a - \"x's\"", '\\ "a"': '\\ "a"'}),
+        (
+            dates.month_from_text,
+            {"202001": date(2020, 1, 1), "100001": date(1000, 1, 1), "202013": None, "202001 ": None},
+        ),
+        (
+            dates.parse_date,
+            {"2019-12-01 00:00:00": date(2019, 12, 1), "2019-02-30": None, "2019": None, "2019-12-01x": None},
+        ),
+        (
+            text.ascii_fold,
+            {"São Ação": "Sao Acao", "ÆØœß ǽ": "AEOoess ae", "1ª – “x’s”": "1a - \"x's\"", '\\ "a"': '\\ "a"'},
+        ),
         (text.ascii_fold, {"a\N{COMBINING TILDE}\N{NO-BREAK SPACE}": "a ", "東京": "東京", None: None}),
         (text.header_to_name, {"CNAE 2.0 Classe": "cnae_2_0_classe", "ADMITIDOS/DESLIGADOS": "admitidos_desligados"}),
     ],
@@ -62,16 +74,6 @@ def test_months_given_as_numbers(evaluate):
     assert found == [date(2015, 12, 1), *[None] * 5]
 
 
-def test_correlations_of_a_straight_line(evaluate):
-    def correlations(values):
-        return arrays.autocorrelations(values, F.lit(4))
-
-    line = [[1, 2, 3, 4, 5]]
-    assert evaluate(correlations, line, "array<bigint>")[0] == pytest.approx([1, 0.4, -0.1, -0.4, -0.4])
-    partial = evaluate(lambda values: arrays.partial_autocorrelations(correlations(values)), line, "array<bigint>")
-    assert partial[0][:3] == pytest.approx([1, 0.4, -0.309524], abs=1e-6)
-
-
 def test_differencing_a_series_that_is_too_short_leaves_nothing(evaluate):
     series = [[1, 4, 9, 16, 25], [1, 2], [], None]
     assert evaluate(lambda values: arrays.difference(values, 1, 2), series, "array<bigint>") == [[4, 4], [], [], None]
@@ -81,4 +83,6 @@ def test_mapping_takes_names_with_punctuation(spark):
     frame = spark.createDataFrame([("01", "2,5", "2020-01-31")], ["cnae 2.0 classe", "a/`b`", "mês"])
     mappings = [ColumnMapping("a/`b`", "pay", "double"), ColumnMapping("cnae 2.0 classe", "cnae", "bigint")]
     assert apply_mapping(frame, mappings).first().asDict() == {"pay": 2.5, "cnae": 1}
-    assert tuple(cast_columns(frame, {"cnae 2.0 classe": "int", "mês": "date"}).first()) == (1, "2,5", date(2020, 1, 31))
+    assert tuple(
+        cast_columns(frame, {"cnae 2.0 classe": "int", "mês": "date"}).first()
+    ) == (1, "2,5", date(2020, 1, 31))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import median
 
 from jobtide.operators.medians import exact_median
@@ -19,12 +20,14 @@ def test_median_is_exact_within_and_across_bands(spark):
     chance = random.Random(2)
     groups = {
         key: [1000.0 + chance.randrange(spread) for _ in range(size)]
-        for key, (size, spread) in enumerate((size, spread) for size in (1, 2, 3, 4, 51, 600) for spread in (1, 4, 10**6))
+        for key, (size, spread) in enumerate(product((1, 2, 3, 4, 51, 600), (1, 4, 10**6)))
     }
     groups[None] = [1e-300, 1e300]
     counts = [(key, value, count) for key, values in groups.items() for value, count in Counter(values).items()]
     frequencies = spark.createDataFrame(counts, "key int, value double, copies bigint")
-    assert_same_rows(exact_median(frequencies, ["key"], "value", "copies"), [(key, median(each)) for key, each in groups.items()])
+    assert_same_rows(
+        exact_median(frequencies, ["key"], "value", "copies"), [(key, median(each)) for key, each in groups.items()]
+    )
 
 
 def test_percentiles_are_pays_near_the_right_rank(spark, data_dir):
@@ -40,13 +43,18 @@ def test_percentiles_are_pays_near_the_right_rank(spark, data_dir):
     for row in rows:
         values, size = pays[row[:2]], row.paid_hires
         for quantile, estimate in zip(QUANTILES, row[3:]):
-            assert estimate in values[max(1, math.floor((quantile - 0.005) * size)) - 1 : math.ceil((quantile + 0.005) * size)]
+            assert estimate in values[
+                max(1, math.floor((quantile - 0.005) * size)) - 1 : math.ceil((quantile + 0.005) * size)
+            ]
 
 
 def test_percentiles_stay_close_when_many_summaries_are_merged(spark):
     size = 400_009
     hires = spark.range(0, size, 1, 40).selectExpr(
-        "1 AS admissoes", "DATE'2020-01-01' AS data_movimentacao", "1 AS uf", f"double(id * 7919 % {size} + 1) AS salario"
+        "1 AS admissoes",
+        "DATE'2020-01-01' AS data_movimentacao",
+        "1 AS uf",
+        f"double(id * 7919 % {size} + 1) AS salario",
     )
     estimates = starting_pay_percentiles(hires).first()[3:]
     assert all(abs(estimate - quantile * size) <= 0.002 * size for quantile, estimate in zip(QUANTILES, estimates))

@@ -21,12 +21,17 @@ def blocks_of(spark, tree, block_bytes):
 @pytest.mark.parametrize("block_bytes", [1, 5, 16, 4096])
 def test_block_size_changes_nothing(spark, tmp_path, block_bytes):
     swapped = RAGGED.replace("short\n1;2;3", "1;2;3\nshort")
-    files = {"current/a": RAGGED.encode(), "current/b": RAGGED.encode(), "current/c": swapped.encode(), "current/d": b""}
+    files = {
+        "current/a": RAGGED.encode(),
+        "current/b": RAGGED.encode(),
+        "current/c": swapped.encode(),
+        "current/d": b"",
+    }
     blocks = blocks_of(spark, write_tree(tmp_path, files), block_bytes)
 
-    found = records(blocks, ["b", "a"], lambda field: field, ";").where("file_path = 'current/a'").select("record.*")
+    found = records(blocks, ["b", "a"], lambda field: field, ";", ["file_path"]).where("file_path = 'current/a'")
     expected = [("ção", "1"), ("b", "a"), (None, "short"), ("2", "1"), ("y", "x" * 50), (None, None), (None, "last")]
-    assert_same_rows(found, expected)
+    assert_same_rows(found.drop("file_path"), expected)
 
     audit = raw_files.audit(blocks)
     assert sorted(audit.files.collect()) == [
@@ -39,9 +44,11 @@ def test_block_size_changes_nothing(spark, tmp_path, block_bytes):
     assert sorted(malformed.collect()) == [(5, "short", "short"), (6, "long", "1;2;3"), (11, "short", "last")]
 
 
-def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
-    blocks = blocks_of(spark, write_tree(tmp_path, {"current/a": b"a\n" + b"1234567\n" * 4000}), 100)
-    assert blocks.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
+def test_one_large_file_among_many_small_ones_is_shared_by_all_tasks(spark, tmp_path):
+    files = {f"current/{at}": b"a\n1\n" for at in range(900)} | {"current/large": b"a\n" + b"1234567\n" * 1000}
+    blocks = blocks_of(spark, write_tree(tmp_path, files), 100).where("file_path = 'current/large'")
+    tasks = blocks.selectExpr("spark_partition_id()").distinct().count()
+    assert tasks == min(81, spark.sparkContext.defaultParallelism)
 
 
 def test_auditing_a_folder_equals_auditing_its_file_table(spark, awkward_data, tmp_path):
@@ -53,7 +60,10 @@ def test_auditing_a_folder_equals_auditing_its_file_table(spark, awkward_data, t
 
 
 def test_crawled_files_can_be_queried_with_their_inferred_types(spark, tmp_path):
-    files = {"2015/01/a": "CNAE 2.0;Raça\n07;1\n".encode("latin-1"), "2015/02/b": "RAÇA;CNAE 2.0\nx;8\n".encode("latin-1")}
+    files = {
+        "2015/01/a": "CNAE 2.0;Raça\n07;1\n".encode("latin-1"),
+        "2015/02/b": "RAÇA;CNAE 2.0\nx;8\n".encode("latin-1"),
+    }
     inspection.crawl_raw_files(spark, LEGACY, write_tree(tmp_path, files), "crawled")
     rows = spark.sql("SELECT `cnae 2.0`, `raça`, partition_1 FROM crawled").collect()
     assert sorted(rows) == [(7, "1", "01"), (8, "x", "02")]

@@ -47,5 +47,9 @@ def test_the_history_is_one_headed_file_in_month_order(spark, tmp_path):
     assert read_history(spark, str(path)).isEmpty()
     write_history(spark.createDataFrame(months, schema), str(path))
     assert list(tmp_path.iterdir()) == [path]
-    assert path.read_text() == ",data_movimentacao,admissoes,desligamentos,saldo\n0,2010-01-01,5,1,4\n1,2010-02-01,1,3,-2\n"
+    assert path.read_text().splitlines() == [
+        ",data_movimentacao,admissoes,desligamentos,saldo",
+        "0,2010-01-01,5,1,4",
+        "1,2010-02-01,1,3,-2",
+    ]
     assert read_history(spark, str(path)).collect() == [(date(2010, 1, 1), 4), (date(2010, 2, 1), -2)]

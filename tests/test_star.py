@@ -60,7 +60,10 @@ def test_reissues_give_the_same_fact_as_a_rebuild_even_after_a_stop(spark, tmp_p
         silver.apply_reissues(stored, reissues, codes)
     silver.apply_reissues(Table.open(spark, str(tmp_path)), reissues, codes)
 
-    assert_same_rows(stored.read(), fact.build_fact(movements(spark, LOADED[0], LOADED[4], *REISSUED), codes).select(stored.read().columns))
+    assert_same_rows(
+        stored.read(),
+        fact.build_fact(movements(spark, LOADED[0], LOADED[4], *REISSUED), codes).select(stored.read().columns),
+    )
     assert set(stored.partition_folders()) == {("2020", "1"), ("2020", "3"), ("2020", "4")}
     assert read_tree(tmp_path / "ano=2020/mes=3") == march
 
@@ -68,13 +71,17 @@ def test_reissues_give_the_same_fact_as_a_rebuild_even_after_a_stop(spark, tmp_p
 def test_a_moved_municipality_leaves_its_partition_and_a_second_merge_writes_nothing(spark, tmp_path):
     codes = dictionary(spark)
     stored = silver.write_dimension(movements(spark, {}, {"municipio": "2", "uf": "2"}), LOCATION, codes, str(tmp_path))
-    deliveries = movements(spark, {"municipio": "2"}, {"municipio": "2", "uf": "3", "partition_1": "02"}, {"municipio": "3"})
+    deliveries = movements(
+        spark, {"municipio": "2"}, {"municipio": "2", "uf": "3", "partition_1": "02"}, {"municipio": "3"}
+    )
     changes = silver.merge_latest(stored, deliveries, LOCATION, codes)
     assert sorted(changes.collect()) == [(2, "updated"), (3, "inserted")]
     assert set(stored.partition_folders()) == {("regiao/1", "uf/1"), ("regiao/1", "uf/3")}
 
     files = read_tree(tmp_path)
-    assert {row.change_kind for row in silver.merge_latest(stored, deliveries, LOCATION, codes).collect()} == {"unchanged"}
+    assert {
+        row.change_kind for row in silver.merge_latest(stored, deliveries, LOCATION, codes).collect()
+    } == {"unchanged"}
     assert read_tree(tmp_path) == files
 
 

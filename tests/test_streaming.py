@@ -26,7 +26,8 @@ def interrupted(spark, awkward_data, tmp_path):
     """Feed a table to a job in three shuffled parts, stopping the job once, and read what it stored."""
 
     def feed(table, job):
-        rows, source, target = pq.read_table(f"{awkward_data}/{table}.parquet"), tmp_path / "source", str(tmp_path / "target")
+        rows = pq.read_table(f"{awkward_data}/{table}.parquet")
+        source, target = tmp_path / "source", str(tmp_path / "target")
         order = random.Random(5).sample(range(len(rows)), len(rows))
         source.mkdir()
         pq.write_table(rows.take(order[:20]), source / "0.parquet")
