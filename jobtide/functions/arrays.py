@@ -19,6 +19,13 @@ def take_last(values: ColumnOrName, count: int) -> Column:
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
 
 
+def with_zeros(positions: Column, values: Column, first: Column, last: Column) -> Column:
+    """One element per position from `first` to `last`: `values` at their ascending `positions`, else 0."""
+    runs = F.zip_with(positions, F.array_append(drop_first(positions, 1), last + 1), lambda at, stop: stop - at - 1)
+    padded = F.zip_with(values, runs, lambda value, zeros: F.concat(F.array(value), F.array_repeat(F.lit(0), zeros)))
+    return F.concat(F.array_repeat(F.lit(0), F.get(positions, 0) - first), F.flatten(padded))
+
+
 def difference(values: ColumnOrName, *lags: int) -> Column:
     """`values` as doubles, differenced at each of `lags` in turn. Each lag shortens it by that many."""
 

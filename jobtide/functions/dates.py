@@ -38,5 +38,10 @@ def month_index(date: ColumnOrName) -> Column:
     return F.year(date) * 12 + F.month(date) - 1
 
 
+def month_from_index(index: Column) -> Column:
+    """The first day of the month that `month_index` numbers so."""
+    return F.make_date(F.floor(index / 12), index % 12 + 1, F.lit(1))
+
+
 def _first_day(period: Column) -> Column:
     return F.make_date((period / 100).cast("int"), period % 100, F.lit(1))

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from jobtide.layouts import DELIVERY, Layout
 from jobtide.operators import quality, raw_files
 from jobtide.operators.columns import cast_columns
+from jobtide.runtime import materialize
 from jobtide.sources.delimited import read_blocks, records
 from jobtide.sources.files import list_files
 from jobtide.sources.storage import Location
 from jobtide.sources.tables import Table
 
 MAX_CRAWLED_COLUMNS = 10_000
-CRAWLED = "column_name string, data_type string, is_partition boolean, filled_values bigint, whole_values bigint"
 
 
 def crawl_raw_files(spark: SparkSession, layout: Layout, source: Location, name: str) -> DataFrame:
@@ -22,17 +22,18 @@ def crawl_raw_files(spark: SparkSession, layout: Layout, source: Location, name:
     """
     files = raw_files.in_delivery_folders(list_files(spark, source)).withColumn("encoding", F.lit(layout.encoding))
     blocks = read_blocks(files, source)
-    columns = raw_files.infer_columns(blocks, layout.separator).orderBy("column_name").take(MAX_CRAWLED_COLUMNS + 1)
-    if len(columns) > MAX_CRAWLED_COLUMNS:
+    inferred = raw_files.infer_columns(blocks, layout.separator)
+    columns = materialize(inferred.where(~F.col("column_name").isin(*DELIVERY)))
+    types = dict(columns.select("column_name", "data_type").orderBy("column_name").take(MAX_CRAWLED_COLUMNS + 1))
+    if len(types) > MAX_CRAWLED_COLUMNS:
         raise ValueError(f"{source} has over {MAX_CRAWLED_COLUMNS} header names; do its files lack headers?")
-
-    types = {column.column_name: column.data_type for column in columns if column.column_name not in DELIVERY}
     text = records(blocks, list(types), lambda field: F.lower(field), layout.separator, keep=DELIVERY)
     cast_columns(text, types).createOrReplaceTempView(name)
 
-    described = [{**column.asDict(), "is_partition": False} for column in columns if column.column_name in types]
-    described += [{"column_name": column, "data_type": "string", "is_partition": True} for column in DELIVERY]
-    return spark.createDataFrame(described, CRAWLED)
+    folders = spark.tvf.explode(F.lit(list(DELIVERY))).toDF("column_name").withColumn("data_type", F.lit("string"))
+    is_partition = F.col("column_name").isin(*DELIVERY).alias("is_partition")
+    described = columns.unionByName(folders, allowMissingColumns=True)
+    return described.select("column_name", "data_type", is_partition, "filled_values", "whole_values")
 
 
 def audit_raw_files(spark: SparkSession, tree: Location, quarantine: Location) -> DataFrame:

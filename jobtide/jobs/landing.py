@@ -83,5 +83,5 @@ def _once_per_version(
     files = manifest.withColumn("version", version)
     fresh = files if receipts.is_empty() else materialize(files.join(receipts.read(), key, "left_anti"))
     if not fresh.isEmpty():
-        receipts.append(transfer(fresh, source, zone).join(fresh.select(*key), "file_path"))
+        receipts.append(transfer(fresh, source, zone).join(fresh.select(*key), "file_path", "left"))
     return files.drop("size_bytes", "modified_at").join(receipts.read(), key)

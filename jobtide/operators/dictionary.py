@@ -68,16 +68,18 @@ class Dictionary:
         rows = rows.withColumns(
             {targets[domain]: look_up(F.col(domain).cast("string"), labels) for domain, labels in literals.items()}
         )
-        for domain, target in targets.items():
-            if domain not in literals:
-                fits = self._sizes[domain].size_bytes <= self._broadcast_bytes
-                rows = _join_labels(rows, self._of([domain]).hint("broadcast" if fits else "merge"), domain, target)
-        return rows
+        return self.label(rows, {domain: target for domain, target in targets.items() if domain not in literals})
 
     def label(self, summary: DataFrame, targets: Mapping[str, str]) -> DataFrame:
-        """Label rows that are already aggregated, lazily. A domain that is absent gives nulls."""
+        """Label rows that are already aggregated, by joins and without running a job first.
+
+        A domain that is absent gives nulls.
+        """
         for domain, target in targets.items():
-            summary = _join_labels(summary, self._of([domain]), domain, target)
+            entries = self._of([domain])
+            if size := self._sizes.get(domain):
+                entries = entries.hint("broadcast" if size.size_bytes <= self._broadcast_bytes else "merge")
+            summary = _join_labels(summary, entries, domain, target)
         return summary
 
     def _of(self, domains: Iterable[str]) -> DataFrame:

@@ -23,6 +23,7 @@ MIN_MONTHS = 40
 HORIZON = 35
 OVERLAP = 3
 BACKTEST = range(130, 150)
+HELD_OUT = (36, 24, 12)
 ORDERS = ("p", "q", "seasonal_p", "seasonal_q")
 
 # Ljung and Box (1978): the lags summed, and the 95% point of chi-squared with 24 - 4 degrees of freedom.
@@ -93,9 +94,14 @@ def forecast_from(series: SeriesSet, coefficients: Mapping[str, float], horizon:
         raise ValueError(f"Coefficients must lie between -1 and 1: {dict(coefficients)}")
     series = modellable(series)
     given = series.usable().with_columns(**{name: F.lit(float(coefficients[name])) for name in COEFFICIENTS})
-    rows = _months_ahead(_predict(given, F.col("n"), F.col("n") + horizon), horizon)
-    std_error = F.element_at("predicted.std_error", F.col("horizon")).alias("std_error")
-    return series.analysis(rows.select(*series.spec.keys, "horizon", series.spec.period, "previsao", std_error))
+    return series.analysis(_with_errors(given, horizon))
+
+
+def best_model_forecast(series: SeriesSet, horizon: int = HORIZON) -> Analysis:
+    """The mean and `std_error` of each series' next months under the model that `order_selection` prefers."""
+    series = modellable(series)
+    chosen = _with_candidates(series.usable()).with_columns(**_model_columns(F.get("ranked", 0)))
+    return series.analysis(_with_errors(chosen, horizon, *ORDERS, *COEFFICIENTS))
 
 
 def annual_outlook(series: SeriesSet, years: int = 2) -> DataFrame:
@@ -139,57 +145,45 @@ def coherent_forecast(monthly: DataFrame, spec: SeriesSpec, horizon: int = HORIZ
     )
 
 
-def rolling_evaluation(series: SeriesSet, held_out: Sequence[int] = (36, 24, 12)) -> Analysis:
+def rolling_evaluation(series: SeriesSet, held_out: Sequence[int] = HELD_OUT) -> Analysis:
     """Out-of-sample error over the year after each origin, beside that of repeating the year before.
 
     An origin lies `held_out` months before the end. Its model is fitted on the earlier values only.
     """
-    if min(held_out) < SEASON:
-        raise ValueError("Every origin must hold out at least a year.")
-    series = series.at_least(MIN_MONTHS + min(held_out))
-    origins = (
-        series.usable()
-        .frame.withColumn("n", F.explode(F.array(*(F.col("n") - months for months in held_out))))
-        .where(F.col("n") >= MIN_MONTHS)
-        .withColumn("actual", F.slice("values", F.col("n") + 1, SEASON))
-        .withColumn("values", F.slice("values", 1, F.col("n")))
-    )
-    trained = with_model(modellable(replace(series, frame=origins)))
+    series, origins = _origins(series, held_out)
     return series.analysis(
-        _predict(trained, F.col("n"), F.col("n") + SEASON).frame.select(
-            *series.spec.keys,
-            F.col("n").alias("train_months"),
-            F.get("dates", "n").alias("first_month"),
-            mean_absolute_error(F.col("actual"), take_last("values", SEASON)).alias("naive_mae"),
-            mean_absolute_error(F.col("actual"), F.col("predicted.mean")).alias("model_mae"),
-            *COEFFICIENTS,
+        _with_model_error(origins).frame.select(
+            *series.spec.keys, "train_months", "first_month", "naive_mae", "model_mae", *COEFFICIENTS
         )
     )
 
 
-def order_selection(series: SeriesSet) -> Analysis:
-    """All 16 models whose four orders are 0 or 1, with their AIC. `is_best` marks each series' lowest."""
-    series = modellable(series)
-    schema = f"models array<struct<orders array<int>, {_COEFFICIENT_FIELDS}, loglik double>>"
+def compare_methods(series: SeriesSet, held_out: Sequence[int] = HELD_OUT) -> Analysis:
+    """Each method's mean error over the origins of `rolling_evaluation`, and the `best_method` per series.
 
-    def rank(model: Column) -> Column:
-        aic = 2 * (1 + total(model["orders"]) - model["loglik"])
-        return F.struct(aic.alias("aic"), model["orders"].alias("orders"))
+    On a tie the simpler method wins. The seasonal model has no error where no origin could be fitted.
+    """
+    series, origins = _origins(series, held_out)
+    errors = {
+        "naive": F.col("naive_mae"),
+        "holt_winters": mean_absolute_error(F.col("actual"), F.col("predicted.mean")),
+        "sarima": F.col("model_mae"),
+    }
+    evaluated = _smooth(_with_model_error(origins), SEASON).frame.groupBy(*series.spec.keys)
+    means = evaluated.agg(F.count("*").alias("origins"), *(F.avg(errors[name]).alias(f"{name}_mae") for name in errors))
+    lowest = F.least(*(f"{name}_mae" for name in errors))
+    best = F.coalesce(*(F.when(F.col(f"{name}_mae") == lowest, name) for name in errors))
+    return series.analysis(means.withColumn("best_method", best))
 
-    return series.analysis(
-        series.usable()
-        .with_kernel("fits", arma.fit_submodels, schema, _changes("values"))
-        .frame.withColumn("best", F.array_min(F.transform("fits.models", rank)))
-        .withColumn("model", F.explode("fits.models"))
-        .select(
-            *series.spec.keys,
-            *(F.get("model.orders", at).alias(name) for at, name in enumerate(ORDERS)),
-            "n",
-            *(f"model.{name}" for name in (*COEFFICIENTS, "loglik")),
-            rank(F.col("model"))["aic"].alias("aic"),
-            (F.col("model.orders") == F.col("best.orders")).alias("is_best"),
-        )
+
+def order_selection(series: SeriesSet) -> Analysis:
+    """All 16 models whose four orders are 0 or 1, with their AIC. `is_best` marks each series' lowest."""
+    series, columns = modellable(series), _model_columns(F.col("model"))
+    models = _with_candidates(series.usable()).frame.select("*", F.posexplode("ranked").alias("rank", "model"))
+    rows = models.withColumns(columns).select(
+        *series.spec.keys, *ORDERS, "n", *COEFFICIENTS, "loglik", "aic", (F.col("rank") == 0).alias("is_best")
     )
+    return series.analysis(rows)
 
 
 def residual_check(series: SeriesSet) -> Analysis:
@@ -217,9 +211,7 @@ def residual_check(series: SeriesSet) -> Analysis:
 def holt_winters(series: SeriesSet, horizon: int = HORIZON) -> Analysis:
     """A second opinion: additive seasonal exponential smoothing, with weights learned per series."""
     series = series.at_least(MIN_MONTHS)
-    schema = "alpha double, beta double, gamma double, sse double, mean array<double>"
-    smooth = partial(smoothing.fit_and_predict, horizon=horizon)
-    rows = _months_ahead(series.usable().with_kernel("predicted", smooth, schema, "values"), horizon)
+    rows = _months_ahead(_smooth(series.usable(), horizon), horizon)
     learned = (f"predicted.{name}" for name in (*smoothing.WEIGHTS, "sse"))
     return series.analysis(rows.select(*series.spec.keys, "horizon", series.spec.period, "previsao", *learned))
 
@@ -228,6 +220,51 @@ def _changes(values: Column | str) -> Column:
     return difference(values, 1, SEASON)
 
 
+def _smooth(series: SeriesSet, horizon: int) -> SeriesSet:
+    schema = "alpha double, beta double, gamma double, sse double, mean array<double>"
+    return series.with_kernel("predicted", partial(smoothing.fit_and_predict, horizon=horizon), schema, "values")
+
+
+def _with_candidates(series: SeriesSet) -> SeriesSet:
+    """Add the 16 fitted models as the array `ranked`: by AIC, then by their orders."""
+
+    def scored(fit: Column) -> Column:
+        return F.struct((2 * (1 + total(fit["orders"]) - fit["loglik"])).alias("aic"), fit.alias("fit"))
+
+    schema = f"models array<struct<orders array<int>, {_COEFFICIENT_FIELDS}, loglik double>>"
+    fitted = series.with_kernel("ranked", arma.fit_submodels, schema, _changes("values"))
+    return fitted.with_columns(ranked=F.sort_array(F.transform("ranked.models", scored)))
+
+
+def _model_columns(candidate: Column) -> dict[str, Column]:
+    fit = candidate["fit"]
+    orders = {name: F.get(fit["orders"], at) for at, name in enumerate(ORDERS)}
+    return orders | {name: fit[name] for name in (*COEFFICIENTS, "loglik")} | {"aic": candidate["aic"]}
+
+
+def _origins(series: SeriesSet, held_out: Sequence[int]) -> tuple[SeriesSet, SeriesSet]:
+    """The screened series, and each of them cut at every origin, with the year that followed as `actual`."""
+    if min(held_out) < SEASON:
+        raise ValueError("Every origin must hold out at least a year.")
+    series, size = series.at_least(MIN_MONTHS + min(held_out)), F.col("train_months")
+    cut = {
+        "n": size,
+        "values": F.slice("values", 1, size),
+        "actual": F.slice("values", size + 1, SEASON),
+        "first_month": F.get("dates", size),
+    }
+    sizes = F.explode(F.array(*(F.col("n") - months for months in held_out)))
+    origins = series.usable().frame.withColumn("train_months", sizes).where(size >= MIN_MONTHS).withColumns(cut)
+    return series, replace(series, frame=origins)
+
+
+def _with_model_error(origins: SeriesSet) -> SeriesSet:
+    return _predict(with_model(modellable(origins)), F.col("n"), F.col("n") + SEASON).with_columns(
+        naive_mae=mean_absolute_error(F.col("actual"), take_last("values", SEASON)),
+        model_mae=mean_absolute_error(F.col("actual"), F.col("predicted.mean")),
+    )
+
+
 def _predict(fitted: SeriesSet, start: Column, stop: Column, name: str = "predicted") -> SeriesSet:
     """Add the `mean` and `std_error` of the positions up to `stop`, from the values before `start` alone.
 
@@ -253,3 +290,9 @@ def _forecast_timeline(fitted: SeriesSet, horizon: int, overlap: int, start: Col
 def _months_ahead(predicted: SeriesSet, horizon: int) -> DataFrame:
     columns = {"horizon": F.col("pos") - F.col("n") + 1, "previsao": _at_position("predicted", F.col("n"))}
     return predicted.timeline(horizon, start=F.col("n")).withColumns(columns)
+
+
+def _with_errors(modelled: SeriesSet, horizon: int, *also: str) -> DataFrame:
+    rows = _months_ahead(_predict(modelled, F.col("n"), F.col("n") + horizon), horizon)
+    std_error = F.element_at("predicted.std_error", F.col("horizon")).alias("std_error")
+    return rows.select(*modelled.spec.keys, "horizon", modelled.spec.period, "previsao", std_error, *also)

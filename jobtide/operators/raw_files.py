@@ -143,7 +143,7 @@ def _malformed_lines(summaries: DataFrame) -> DataFrame:
     offsets = summaries.select("file_path", "block_no", first_line.alias("first_line"))
     return (
         summaries.select("file_path", "block_no", "header_fields", F.inline("malformed"))
-        .join(offsets, ["file_path", "block_no"])
+        .join(offsets.hint("merge"), ["file_path", "block_no"])
         .select(
             "file_path",
             (F.col("first_line") + F.col("at")).alias("line_no"),

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.dates import month_index
+from jobtide.functions.dates import month_from_index, month_index
 from jobtide.kernels.arma import SEASON
 from jobtide.operators.columns import join_on_keys
 from jobtide.runtime import materialize
@@ -137,6 +137,33 @@ def health(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     )
 
 
+def repair(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """One row for every month between each series' first and last, so that it can be modelled.
+
+    A repeated month takes the mean of its different values, and a skipped one lies on the straight line
+    between its neighbours. `origin` tells which: 'published', 'merged' or 'interpolated'.
+    """
+    months = (
+        rows.dropna(subset=[spec.period, spec.value])
+        .groupBy(*spec.keys, month_index(spec.period).alias("month"), spec.value)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*spec.keys, "month")
+        .agg(F.avg(spec.value).alias("level"), F.sum("copies").alias("copies"))
+    )
+    in_order, ahead = Window.partitionBy(*spec.keys).orderBy("month"), F.col("ahead")
+    to_next = {
+        "span": F.coalesce(F.lead("month").over(in_order) - F.col("month"), F.lit(1)),
+        "rise": F.zeroifnull(F.lead("level").over(in_order) - F.col("level")),
+    }
+    filled = months.withColumns(to_next).withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+    return filled.select(
+        *spec.keys,
+        month_from_index(F.col("month") + ahead).alias(spec.period),
+        (F.col("level") + F.col("rise") * ahead / F.col("span")).alias(spec.value),
+        F.when(ahead > 0, "interpolated").when(F.col("copies") > 1, "merged").otherwise("published").alias("origin"),
+    )
+
+
 def _index_in_ranges(dated: DataFrame, spec: SeriesSpec, order: Sequence[Column]) -> DataFrame:
     """Sort across tasks, number the rows in each range, and add the rows of the series in earlier ranges.
 

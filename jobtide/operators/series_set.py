@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from jobtide.functions.dates import month_index
+from jobtide.functions.arrays import with_zeros
+from jobtide.functions.dates import month_from_index, month_index
 from jobtide.kernels.panel import Kernel, with_kernel
 from jobtide.operators.series import SeriesSpec
 from jobtide.runtime import materialize, task_slots
@@ -65,24 +66,21 @@ class SeriesSet:
 
         `active_months` counts the months in which a series has rows.
         """
-        month = F.trunc(spec.period, "month").alias("month")
+        month = month_index(spec.period).alias("month")
         sums = rows.dropna(subset=spec.period).groupBy(*spec.keys, month).agg(F.sum(spec.value).alias("value"))
-        sparse = materialize(
-            _by_series(sums, spec).agg(
-                F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("sums"),
-                F.min("month").alias("first"),
-                F.max("month").alias("last"),
-            )
-        )
-        every_month = F.sequence(F.min(month_index("first")), F.max(month_index("last")))
-        calendar = F.transform(every_month, lambda index: F.make_date(F.floor(index / 12), index % 12 + 1, F.lit(1)))
-        series = sparse.withColumn("dates", sparse.agg(F.coalesce(calendar, F.array())).scalar()).select(
+        points = F.sort_array(F.collect_list(F.struct("month", F.zeroifnull("value").alias("value"))))
+        sparse = materialize(_by_series(sums, spec).agg(points.alias("points")))
+        first, last = F.min(F.array_min("points.month")), F.max(F.array_max("points.month"))
+        span = sparse.agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
+        months = F.coalesce(F.sequence("span.first", "span.last"), F.array())
+        values = with_zeros(F.col("points.month"), F.col("points.value"), F.col("span.first"), F.col("span.last"))
+        series = sparse.withColumn("span", span).select(
             *spec.keys,
-            F.size("dates").alias("n"),
-            "dates",
-            F.transform("dates", lambda date: F.zeroifnull(F.try_element_at("sums", date))).alias("values"),
+            F.size(months).alias("n"),
+            F.transform(months, month_from_index).alias("dates"),
+            F.coalesce(values, F.array()).alias("values"),
             F.lit(OK).alias("status"),
-            F.size("sums").alias("active_months"),
+            F.size("points").alias("active_months"),
         )
         return cls(series, spec)
 

@@ -78,6 +78,12 @@ def sarima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_skipped(analysis, "sarima_order_selection")
 
 
+def sarima_best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segment's 35-month forecast and its standard errors under its own best model by AIC."""
+    analysis = forecasting.best_model_forecast(Dataset(spark, data_dir).segment_series())
+    return keep_skipped(analysis, "sarima_best_model_forecast")
+
+
 def sarima_residual_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each segment's model leaves correlated errors, and its most surprising month."""
     analysis = forecasting.residual_check(Dataset(spark, data_dir).segment_series())
@@ -90,6 +96,12 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_skipped(analysis, "holt_winters_forecast")
 
 
+def forecast_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which method to trust for each segment: the seasonal model, smoothing, or repeating the year before."""
+    analysis = forecasting.compare_methods(Dataset(spark, data_dir).segment_series())
+    return keep_skipped(analysis, "forecast_method_comparison")
+
+
 def _monthly(spark: SparkSession, data_dir: str, spec: SeriesSpec) -> DataFrame:
     data = Dataset(spark, data_dir)
     return union_history(data["legacy_movements"], data["movements"], *spec.keys).dropna()

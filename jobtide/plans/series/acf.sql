@@ -1,5 +1,8 @@
+-- Scaling by the sample size keeps the centred values whole, and cancels in every ratio.
 WITH centred AS (
-    SELECT *, saldo - avg(saldo) OVER (PARTITION BY segment_id) AS offset_value FROM regular_values WHERE pos >= 13),
+    SELECT *, (n - 13) * saldo - sum(saldo) OVER (PARTITION BY segment_id) AS offset_value
+    FROM regular_values
+    WHERE pos >= 13),
 products AS (
     SELECT segment_id, (later.pos - own.pos)::INT AS lag_no, (own.n - 13)::INT AS m,
         sum(own.offset_value * later.offset_value) AS total

@@ -1,4 +1,5 @@
-WITH centred AS (SELECT *, saldo - avg(saldo) OVER (PARTITION BY segment_id) AS offset_value FROM regular_values),
+-- Scaling by the sample size keeps the centred values whole, and cancels in every ratio.
+WITH centred AS (SELECT *, n * saldo - sum(saldo) OVER (PARTITION BY segment_id) AS offset_value FROM regular_values),
 products AS (
     SELECT segment_id, (later.pos - own.pos)::INT AS lag_no, own.n::INT AS n,
         sum(own.offset_value * later.offset_value) AS total

@@ -87,6 +87,11 @@ def series_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.health(Dataset(spark, data_dir)["segment_months"], SEGMENTS)
 
 
+def series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series with its repeated months merged and its gaps interpolated, so that none need be skipped."""
+    return series.repair(Dataset(spark, data_dir)["segment_months"], SEGMENTS)
+
+
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The augmented Dickey-Fuller test of every series."""
     return diagnostics.adf_test(Dataset(spark, data_dir).segment_series())

@@ -11,8 +11,9 @@ from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.runtime import materialize, task_slots
+from jobtide.runtime import new_run_folder, task_slots
 from jobtide.sources.storage import SCRATCH_PREFIX, Location, SharedPath
+from jobtide.sources.tables import Table
 
 MANIFEST = "file_path string, size_bytes bigint, modified_at timestamp"
 ARROW_MANIFEST = pa.schema(
@@ -48,7 +49,9 @@ def list_files(spark: SparkSession, tree: Location) -> DataFrame:
             ]
             yield pa.RecordBatch.from_pylist(files, ARROW_MANIFEST)
 
-    return materialize(spark.createDataFrame(folders).mapInArrow(walk, MANIFEST))
+    # As a table the listing has a true size. An estimate from the few folders would get it broadcast.
+    listing = spark.createDataFrame(folders).mapInArrow(walk, MANIFEST)
+    return Table.overwrite(listing, new_run_folder(spark, "manifest"), clustered=True).read()
 
 
 def read_files(spark: SparkSession, tree: Location) -> DataFrame:

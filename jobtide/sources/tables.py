@@ -12,6 +12,7 @@ from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import filterfalse
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -191,21 +192,29 @@ class Table:
 
 def move_unless_done(source: SharedPath, target: SharedPath) -> None:
     """Every target is a new name, so one that exists shows that an earlier attempt made this move."""
-    if not target.exists():
-        source.move_to(target)
+    try:
+        if not target.exists():
+            source.move_to(target)
+    except OSError:
+        # A reader that opens the table during a change helps to finish it, and may have been quicker.
+        if not target.exists():
+            raise
 
 
 def _finish_pending_moves(root: SharedPath) -> None:
-    if not (root / "_pending").exists():
-        return
-    for name in (root / "_pending").entries():
-        if name.endswith(".json"):
-            pending = root / f"_pending/{name}"
+    """Carry out each saved list of moves, and file it as applied."""
+    names = (root / "_pending").entries() if (root / "_pending").exists() else ()
+    for name in filterfalse(is_hidden, names):
+        pending, applied = root / f"_pending/{name}", root / f"_applied/{name}"
+        try:
             moves = json.loads(pending.read_bytes())
             with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
                 for phase in ("retire", "install"):
                     list(pool.map(lambda move: move_unless_done(root / move[0], root / move[1]), moves[phase]))
-            pending.move_to(root / f"_applied/{name}")
+            pending.move_to(applied)
+        except FileNotFoundError:
+            if not applied.exists():
+                raise
 
 
 def _folder_keys(folder: SharedPath) -> tuple[str, ...]:

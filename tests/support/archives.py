@@ -4,6 +4,7 @@ import hashlib
 import re
 import unicodedata
 from datetime import date
+from tempfile import NamedTemporaryFile
 
 from py4j.protocol import Py4JJavaError
 
@@ -12,33 +13,28 @@ def _sevenz(spark):
     return spark._jvm.org.apache.commons.compress.archivers.sevenz
 
 
-def _channel(spark, *content):
-    return spark._jvm.org.apache.commons.compress.utils.SeekableInMemoryByteChannel(*content)
-
-
 def pack(spark, members: dict[str, bytes | None], method: str = "LZMA2") -> bytes:
     """An archive of the members; one without content is a folder."""
-    # The channel grows slowly, so it starts with room for everything.
-    channel = _channel(spark, 2 * sum(len(content or b"") for content in members.values())).truncate(0)
-    archive = _sevenz(spark).SevenZOutputFile(channel)
-    archive.setContentCompression(getattr(_sevenz(spark).SevenZMethod, method))
-    for name, content in members.items():
-        entry = _sevenz(spark).SevenZArchiveEntry()
-        entry.setName(name)
-        entry.setDirectory(content is None)
-        archive.putArchiveEntry(entry)
-        if content:
-            archive.write(content)
-        archive.closeArchiveEntry()
-    archive.finish()
-    return bytes(channel.array()[: channel.size()])
+    with NamedTemporaryFile() as file:
+        archive = _sevenz(spark).SevenZOutputFile(spark._jvm.java.io.File(file.name))
+        archive.setContentCompression(getattr(_sevenz(spark).SevenZMethod, method))
+        for name, content in members.items():
+            entry = _sevenz(spark).SevenZArchiveEntry()
+            entry.setName(name)
+            entry.setDirectory(content is None)
+            archive.putArchiveEntry(entry)
+            if content:
+                archive.write(content)
+            archive.closeArchiveEntry()
+        archive.close()
+        return file.read()
 
 
 def unpack(spark, content: bytes) -> dict[str, bytes] | None:
     """The files of an archive, or None if it is unreadable."""
-    members = {}
+    members, channel = {}, spark._jvm.org.apache.commons.compress.utils.SeekableInMemoryByteChannel(content)
     try:
-        archive = _sevenz(spark).SevenZFile(_channel(spark, content))
+        archive = _sevenz(spark).SevenZFile(channel)
         while entry := archive.getNextEntry():
             if not entry.isDirectory():
                 stream = archive.getInputStream(entry)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.kernels import arma
+from jobtide.kernels import arma, smoothing
 from jobtide.kernels.panel import Panel
 from jobtide.operators import forecasting
 from jobtide.operators.series_set import SeriesSet
@@ -129,6 +129,36 @@ def test_order_selection(spark, data_dir):
             assert all(other.loglik <= row.loglik + 1e-9 for other in rows if (other[1:5] <= orders).all())
 
 
+def test_best_model_forecast(spark, awkward_data):
+    selected = queries.sarima_order_selection(spark, awkward_data).where("is_best").collect()
+    best = {row.segment_id: (*row[1:5], *model_of(row)) for row in selected}
+    for series, rows in by_segment(queries.sarima_best_model_forecast(spark, awkward_data), awkward_data, "horizon"):
+        assert {row[5:] for row in rows} == {best[rows[0].segment_id]}
+        mean, deviation = conditional(series.y, model_of(rows[0]), 35)
+        assert [row.previsao for row in rows] == close_to(list(mean), series.y)
+        assert [row.std_error for row in rows] == pytest.approx(deviation)
+
+
+def test_method_comparison(spark, awkward_data):
+    segments = statistics.segments(awkward_data)
+    origins = grouped(queries.sarima_rolling_evaluation(spark, awkward_data), "segment_id")
+    rows = queries.forecast_method_comparison(spark, awkward_data).collect()
+    assert {row.segment_id: row.origins for row in rows} == {key: len(each) for key, each in origins.items()}
+
+    def smoothing_error(y, size):
+        learned = smoothing.fit_and_predict(Panel.of([y[:size]]), horizon=1)
+        _, predicted = statistics.smoothed(y[:size] - y[0], *(learned[name][0] for name in smoothing.WEIGHTS), 12)
+        return abs(y[size : size + 12] - y[0] - predicted).mean()
+
+    for row in rows:
+        y, own = segments[row.segment_id].y, origins[row.segment_id]
+        fitted = [origin.model_mae for origin in own if origin.model_mae is not None]
+        assert row.naive_mae == pytest.approx(np.mean([origin.naive_mae for origin in own]))
+        assert row.sarima_mae == (pytest.approx(np.mean(fitted)) if fitted else None)
+        assert row.holt_winters_mae == close_to(np.mean([smoothing_error(y, each.train_months) for each in own]), y)
+        assert row[f"{row.best_method}_mae"] == min(error for error in row[2:5] if error is not None)
+
+
 def test_residual_check(spark, data_dir):
     for series, (row,) in by_segment(queries.sarima_residual_check(spark, data_dir), data_dir):
         errors, _ = statistics.scaled_errors(series.y, model_of(row))

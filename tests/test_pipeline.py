@@ -1,10 +1,14 @@
 """The lake from end to end, against reading the archives record by record."""
 
 from collections import Counter
+from unittest import mock
+
+from pyspark import TaskContext
 
 from jobtide.jobs import pipeline
 from jobtide.plans.ingestion import queries
 from jobtide.plans.streams.queries import stream_archives_to_bronze
+from jobtide.sources import archives, delimited
 from tests.support.archives import archived_movements, is_monthly_archive, unpack
 from tests.support.forecasts import assert_timeline
 from tests.support.frames import assert_same_rows, stop_after_moves, table_rows, write_tree
@@ -16,10 +20,10 @@ def monthly_archives(spark, data_dir) -> dict:
     return {file["file_path"]: unpack(spark, file["file_bytes"]) for file in files}
 
 
-def records_of(archives) -> list[tuple]:
+def records_of(contents) -> list[tuple]:
     return [
         (path.partition("/")[0], month, hired)
-        for path, members in archives.items()
+        for path, members in contents.items()
         for month, hired in archived_movements(path, members)
     ]
 
@@ -49,6 +53,33 @@ def test_streamed_archives(spark, data_dir):
     assert_same_rows(stream_archives_to_bronze(spark, data_dir), expected)
 
 
+def test_tasks_that_are_lost_halfway_leave_no_trace(spark, awkward_data):
+    """Every copying, extracting and parsing task is lost once, after it has done some of its work."""
+
+    def lost_once(work):
+        def attempt(*arguments):
+            outcome = work(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("lost on purpose")
+            return outcome
+
+        return attempt
+
+    with (
+        mock.patch.object(archives, "_write_draft", lost_once(archives._write_draft)),
+        mock.patch.object(delimited, "_cut_columns", lost_once(delimited._cut_columns)),
+    ):
+        test_archives_to_monthly_balance(spark, awkward_data)
+
+
+def test_extracted_text_is_audited(spark, data_dir):
+    expected = {}
+    for path, members in monthly_archives(spark, data_dir).items():
+        texts = {name: content for name, content in (members or {}).items() if name.endswith(".txt")}
+        expected |= {f"{path}.d/{name}": len(archived_movements(path, {name: text})) for name, text in texts.items()}
+    assert_same_rows(queries.archive_extract(spark, data_dir).select("file_path", "records"), expected.items())
+
+
 def test_pipeline_resumes_after_stops_without_doubling(spark, awkward_data, tmp_path, database):
     files = {row["file_path"]: row["file_bytes"] for row in table_rows(awkward_data, "landing_files")}
     documents = {row["file_path"]: row["json_text"].encode() for row in table_rows(awkward_data, "code_documents")}
