@@ -41,6 +41,7 @@ COMMANDS: dict[str, Callable] = {
     "mapping": mapping.convert_workbooks,
     "star": silver.build_star_schema,
     "reissues": silver.merge_reissues,
+    "unify": silver.unify_layouts,
     "catalog": silver.catalog_silver,
     "sql": run_sql,
     "history": national.write_legacy_history,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.common import ColumnOrName, as_column
 
+FOLDER_NAME_BYTES = 230
 LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 
 # Every accented Latin letter, with the base letter that Unicode decomposes it to.
@@ -53,6 +54,14 @@ def ascii_fold(text: ColumnOrName) -> Column:
     return folded
 
 
+def folder_name(label: ColumnOrName) -> Column:
+    """`label` as a partition value that any file system and locale can hold: ASCII, or its hash if too long."""
+    plain = F.regexp_replace(strip_accents(label), r"\P{Print}", "_")
+    # Spark writes most punctuation in a folder name as three bytes.
+    escaped_bytes = F.length(label) + 2 * F.regexp_count(label, F.lit(r"\p{Punct}"))
+    return F.when(escaped_bytes > FOLDER_NAME_BYTES, F.sha2(label, 256)).otherwise(plain)
+
+
 def header_to_name(header: ColumnOrName) -> Column:
     """The column that a header field names: 'CNAE 2.0 Classe' gives 'cnae_2_0_classe'."""
     return F.translate(strip_accents(header), string.ascii_uppercase + " ./", string.ascii_lowercase + "___")

@@ -6,9 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.dates import date_parts
 from jobtide.operators import dimensions, fact
 from jobtide.operators.dictionary import Dictionary
 from jobtide.operators.dimensions import DIMENSIONS, LOCATION, OCCUPATION, Dimension
+from jobtide.operators.movements import CONTRACT_FORMS, MONTH, both_layouts, gather_months
 from jobtide.operators.quality import in_deliveries_of
 from jobtide.operators.star import Star
 from jobtide.runtime import materialize, run_together
@@ -72,7 +74,7 @@ def write_star(movements: DataFrame, dictionary: Dictionary, silver: Location) -
 
 
 def write_fact(movements: DataFrame, dictionary: Dictionary, target: Location) -> Table:
-    rows = fact.build_fact(fact.gather_months(movements), dictionary)
+    rows = fact.build_fact(gather_months(movements), dictionary)
     return Table.overwrite(rows, target, fact.PARTITION_BY, clustered=True)
 
 
@@ -81,6 +83,15 @@ def write_dimension(movements: DataFrame, dimension: Dimension, dictionary: Dict
     return Table.overwrite(rows, target, dimension.partition_by)
 
 
+def unify_layouts(
+    spark: SparkSession, legacy_bronze: Location, current_bronze: Location, target: Location
+) -> DataFrame:
+    """Replace `target` with the shared columns of both layouts, by year and month, and return its rows."""
+    legacy = gather_months(Table.open(spark, legacy_bronze).read(), "competencia_declarada")
+    shared = both_layouts(legacy, gather_months(Table.open(spark, current_bronze).read())).drop(*CONTRACT_FORMS)
+    return Table.overwrite(shared.withColumns(date_parts(MONTH)), target, fact.PARTITION_BY, clustered=True).read()
+
+
 def catalog_silver(spark: SparkSession, silver: Location, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Register the silver folders as named tables, and report what the catalog then shows of each."""
     tables = Silver.open(spark, silver)

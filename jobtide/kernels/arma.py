@@ -16,9 +16,11 @@ from jobtide.kernels.search import minimise
 SEASON = 12
 MEMORY = SEASON + 1
 COEFFICIENTS = ("ar", "ma", "sar", "sma")
-LIMIT = 0.999
 FIRST_GUESS = np.array([0.1, -0.7, 0.0, -0.8])
 
+# With several coefficients nearer to 1 than this, doubles no longer give the likelihood to three decimals.
+LIMIT = 0.995
+
 
 def fit(panel: Panel) -> dict:
     """The four coefficients that maximise each series' likelihood, with that likelihood and its variance."""

@@ -31,19 +31,20 @@ class Dictionary:
     """Labels by domain and code. Codes match as exact text; unknown and null codes give null.
 
     `entries` has `domain_name`, `code_text` and `label_text`, with at most one row per domain and code, so
-    labelling never adds or removes a row. A null code only shows that its domain exists.
+    labelling never adds or removes a row. A null code only shows that its domain exists. Unless the
+    dictionary is `strict`, a domain that does not exist is treated as an empty one.
     """
 
-    def __init__(self, entries: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, entries: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, strict: bool = True):
         self.entries = entries.select("domain_name", "code_text", "label_text")
-        self._broadcast_bytes = broadcast_bytes
+        self._broadcast_bytes, self._strict = broadcast_bytes, strict
         self._sizes: dict[str, DomainSize] = {}
         self._literals: dict[str, dict[str, str | None]] = {}
 
     @classmethod
-    def from_sheets(cls, sheet_rows: DataFrame) -> "Dictionary":
+    def from_sheets(cls, sheet_rows: DataFrame, strict: bool = True) -> "Dictionary":
         """From workbook rows: each sheet is a domain, and the last row of a code wins."""
-        return cls(last_row_wins(sheet_rows).withColumnRenamed("sheet_name", "domain_name"))
+        return cls(last_row_wins(sheet_rows).withColumnRenamed("sheet_name", "domain_name"), strict=strict)
 
     @classmethod
     def from_documents(cls, documents: DataFrame) -> "Dictionary":
@@ -52,18 +53,17 @@ class Dictionary:
 
     def require(self, domains: Iterable[str]) -> None:
         """Fail with the names of any `domains` that are absent."""
-        if missing := [domain for domain, size in self._measure(domains).items() if size == ABSENT]:
+        missing = [domain for domain, size in self._measure(domains).items() if size == ABSENT]
+        if missing and self._strict:
             raise MissingDomainError(f"The dictionary has no code list for: {', '.join(missing)}")
 
-    def decode(self, rows: DataFrame, targets: Mapping[str, str], required: bool = True) -> DataFrame:
+    def decode(self, rows: DataFrame, targets: Mapping[str, str]) -> DataFrame:
         """Label a large table without shuffling it. `targets` maps each coded column to its label column.
 
-        A coded column is named after its domain, which must exist if `required`. By its measured size, a
-        domain becomes a literal map, a broadcast join, or at worst a sort-merge join whose hot codes
-        adaptive execution splits.
+        A coded column is named after its domain. By its measured size, a domain becomes a literal map, a
+        broadcast join, or at worst a sort-merge join whose hot codes adaptive execution splits.
         """
-        if required:
-            self.require(targets)
+        self.require(targets)
         literals = self._short_lists(targets)
         rows = rows.withColumns(
             {targets[domain]: look_up(F.col(domain).cast("string"), labels) for domain, labels in literals.items()}

@@ -11,12 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.numbers import whole_number
+from jobtide.functions.text import empty_as_null, folder_name
 from jobtide.layouts import DELIVERY
 from jobtide.operators.columns import without_null_keys
 from jobtide.operators.dictionary import Dictionary
 
-FOLDER_NAME_BYTES = 230
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -100,21 +99,19 @@ def build_dimension(movements: DataFrame, dimension: Dimension, dictionary: Dict
 def to_stored(codes: DataFrame, dimension: Dimension, dictionary: Dictionary) -> DataFrame:
     """Keys and codes as the rows of a stored dimension.
 
-    Beside the labels it keeps the `codes`, against which later deliveries are merged. A label too long for
-    a folder name is replaced there by its hash, and kept whole in `long_labels`.
+    Beside the labels it keeps the `codes`, against which later deliveries are merged. A partition column
+    must be able to name a folder, so its label is also kept as it is in `exact_labels`.
     """
     labelled = dictionary.label(codes.withColumn("codes", F.struct(*dimension.labels)), dimension.labels)
-    too_long = {column: _escaped_bytes(column) > FOLDER_NAME_BYTES for column in dimension.partition_by}
-    long_labels = F.struct(*(F.when(long, F.col(column)).alias(column) for column, long in too_long.items()))
-    folders = {column: F.when(long, F.sha2(column, 256)).otherwise(F.col(column)) for column, long in too_long.items()}
-    stored = labelled.select(dimension.key, *dimension.labels.values(), "codes", long_labels.alias("long_labels"))
-    return stored.withColumns(folders)
+    exact_labels = F.struct(*(empty_as_null(column).alias(column) for column in dimension.partition_by))
+    stored = labelled.select(dimension.key, *dimension.labels.values(), "codes", exact_labels.alias("exact_labels"))
+    return stored.withColumns({column: folder_name(column) for column in dimension.partition_by})
 
 
 def from_stored(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The key and the whole labels of a stored dimension."""
-    whole = {column: F.coalesce(f"long_labels.{column}", column) for column in dimension.partition_by}
-    return stored.withColumns(whole).select(dimension.key, *dimension.labels.values())
+    """The key and the exact labels of a stored dimension."""
+    exact = {column: F.col(f"exact_labels.{column}") for column in dimension.partition_by}
+    return stored.withColumns(exact).select(dimension.key, *dimension.labels.values())
 
 
 def conflicts(movements: DataFrame, dimension: Dimension) -> DataFrame:
@@ -139,8 +136,3 @@ def conflicts(movements: DataFrame, dimension: Dimension) -> DataFrame:
         F.col(f"kept.{second}").alias("kept_second"),
         (F.col("row_count") - F.col("kept.row_count")).alias("misfiled_rows"),
     )
-
-
-def _escaped_bytes(label: str) -> Column:
-    """An upper bound on a label's size in a folder name, where punctuation takes three bytes."""
-    return F.octet_length(label) + 2 * F.regexp_count(label, F.lit(r"[\p{Punct}\p{Cntrl}]"))

@@ -49,11 +49,6 @@ def coded_fact(movements: DataFrame) -> DataFrame:
     return typed.drop(*LEFT_OUT).withColumnsRenamed(KEYS)
 
 
-def gather_months(movements: DataFrame) -> DataFrame:
-    """Bring each month's rows together for writing while they are still short codes. A hot month is split."""
-    return movements.hint("rebalance", "competenciamov")
-
-
 def build_fact(movements: DataFrame, dictionary: Dictionary) -> DataFrame:
     """The fact with its 14 attributes as labels. It is a single projection, without a shuffle."""
     labelled = dictionary.decode(coded_fact(movements), {column: column for column in ATTRIBUTES})

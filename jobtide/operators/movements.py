@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from jobtide.functions.common import ColumnOrName
 from jobtide.functions.dates import date_parts, month_from_number, month_from_text
 from jobtide.functions.numbers import comma_number, truncated_comma_number, whole_number
-from jobtide.layouts import CURRENT, LEGACY
+from jobtide.layouts import CURRENT, DELIVERY, LEGACY
+from jobtide.runtime import task_slots
 
 MONTH = "data_movimentacao"
 COUNTS = ("admissoes", "desligamentos")
@@ -45,6 +46,19 @@ def with_month(movements: DataFrame) -> DataFrame:
     return movements.withColumn(MONTH, month_from_text("competenciamov")).withColumns(date_parts(MONTH))
 
 
+def gather_months(bronze: DataFrame, month: str = "competenciamov") -> DataFrame:
+    """Arrange bronze rows for writing by month, shuffling as few of them as possible.
+
+    A split of bronze holds one delivery, and nearly all its rows belong to that delivery's month, so they
+    stay where they are. Only the late reports, which would leave a tiny file in many months, are gathered.
+    An input of a split or two is small, and is spread so that its months are written side by side.
+    """
+    if bronze.rdd.getNumPartitions() <= 2:
+        return bronze.repartition(task_slots(bronze.sparkSession), month)
+    on_time = F.col(month).cast("string").eqNullSafe(F.concat(*DELIVERY))
+    return bronze.where(on_time).unionByName(bronze.where(~on_time).hint("rebalance", month))
+
+
 def totals() -> list[Column]:
     """Aggregates for hires, dismissals and their balance, over flags or over earlier totals."""
     hires, dismissals = F.sum("admissoes"), F.sum("desligamentos")

@@ -17,7 +17,7 @@ from jobtide.runtime import materialize
 def hiring_pay_by_occupation(movements: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Hires, and their mean and exact median pay, by year, occupation and sex."""
     keys = ["ano", "ocupacao_id", "sexo"]
-    hires = dictionary.decode(movements.where(is_hire()), {"sexo": "sexo"}, required=False).select(
+    hires = dictionary.decode(movements.where(is_hire()), {"sexo": "sexo"}).select(
         F.year(month_from_text("competenciamov")).alias("ano"),
         whole_number("cbo2002ocupacao").alias("ocupacao_id"),
         "sexo",

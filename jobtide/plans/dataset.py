@@ -63,8 +63,9 @@ class Dataset:
         files = self["csv_files"].where(F.col("file_path").startswith(f"{layout.name}/"))
         return files.withColumn("file_path", F.substr("file_path", F.lit(len(layout.name) + 2)))
 
-    def sheet_dictionary(self) -> Dictionary:
-        return Dictionary.from_sheets(self["code_sheets"])
+    def sheet_dictionary(self, strict: bool = False) -> Dictionary:
+        """The analysts' workbook. It is work in progress, so by default a missing sheet gives null labels."""
+        return Dictionary.from_sheets(self["code_sheets"], strict)
 
     def document_dictionary(self) -> Dictionary:
         return Dictionary.from_documents(self["code_documents"])

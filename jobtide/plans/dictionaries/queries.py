@@ -53,7 +53,7 @@ def decode_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movement's six location and occupation codes, with their labels beside them."""
     data, codes = Dataset(spark, data_dir), [code for dimension in DIMENSIONS for code in dimension.labels]
     movements = data["movements"].select("competenciamov", "saldomovimentacao", *codes)
-    return dictionary.append_labels(movements, data.sheet_dictionary(), codes)
+    return dictionary.append_labels(movements, data.sheet_dictionary(strict=True), codes)
 
 
 def decode_in_place(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.dates import date_parts
 from jobtide.jobs import silver
 from jobtide.layouts import DELIVERY
 from jobtide.operators import balances, dimensions, fact, star
 from jobtide.operators.dimensions import LOCATION, OCCUPATION
-from jobtide.operators.movements import CONTRACT_FORMS, MONTH, totals
+from jobtide.operators.movements import totals
 from jobtide.plans.dataset import FACT_VIEW, Dataset, Workspace
 from jobtide.sources.catalog import run_sql
 from jobtide.sources.json_dictionaries import write_documents
-from jobtide.sources.tables import Table
 
 REGIONAL_HIRING_QUERY = """
-    SELECT CAST(f.ano AS INT) AS ano, coalesce(l.long_labels.regiao, l.regiao) AS regiao, f.graudeinstrucao,
+    SELECT CAST(f.ano AS INT) AS ano, l.exact_labels.regiao AS regiao, f.graudeinstrucao,
            sum(f.admissoes) AS admissoes,
            sum(f.admissoes) - sum(f.desligamentos) AS saldo,
            count(DISTINCT l.localizacao_id) AS municipalities
@@ -121,10 +119,9 @@ def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the movements of both layouts as one table by year and month, and read it back."""
-    shared = Dataset(spark, data_dir).all_movements().drop(*CONTRACT_FORMS)
-    target = Workspace(spark, "unified_movements") / "movements"
-    stored = Table.overwrite(shared.withColumns(date_parts(MONTH)), target, fact.PARTITION_BY)
-    return stored.read().select(shared.columns)
+    data, target = Dataset(spark, data_dir), Workspace(spark, "unified_movements") / "movements"
+    unified = silver.unify_layouts(spark, data.path("legacy_movements"), data.path("movements"), target)
+    return unified.drop(*fact.PARTITION_BY)
 
 
 def _write_star(data: Dataset, run: Workspace) -> silver.Silver:

@@ -1,12 +1,11 @@
 """Named tables over existing folders, and SQL against those names."""
 
 import hashlib
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.functions.common import quoted
+from jobtide.runtime import temporary_settings
 from jobtide.sources.storage import Location
 from jobtide.sources.tables import Table
 
@@ -54,23 +53,11 @@ def run_sql(spark: SparkSession, database: str, text: str, standard_quotes: bool
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(quoted(database))
     try:
-        with _settings(spark, STANDARD_QUOTING if standard_quotes else {}):
+        with temporary_settings(spark, STANDARD_QUOTING if standard_quotes else {}):
             return spark.sql(text)
     finally:
         spark.catalog.setCurrentDatabase(previous)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from jobtide.runtime import materialize
+from jobtide.runtime import materialize, task_slots, temporary_settings
 from jobtide.sources.files import from_binary_files, list_files
 from jobtide.sources.storage import Location, SharedPath
 from jobtide.sources.tables import Table
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,9 @@ def watch_tree(
     handle(overlooked)
     files = _reader(spark, BINARY_FILES, pace).format("binaryFile").option("recursiveFileLookup", True).load(root.uri)
     arrivals = from_binary_files(files, root).drop("file_bytes")
-    return run_stream(arrivals, lambda batch, _: handle(materialize(batch)), target, job, pace)
+    # Left alone, the file source starts one task per new file just to look at its size.
+    with temporary_settings(spark, {LISTING_TASKS: str(task_slots(spark))}):
+        return run_stream(arrivals, lambda batch, _: handle(materialize(batch)), target, job, pace)
 
 
 def _reader(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:
