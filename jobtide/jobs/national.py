@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import balances, forecasting
+from jobtide.operators.evaluation import BACKTEST
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import SeriesSet
 from jobtide.sources.history import read_history, write_history
@@ -25,4 +26,4 @@ def national_series(history: DataFrame, current: DataFrame) -> SeriesSet:
 def forecast_national_balance(spark: SparkSession, fact_table: str, history_file: Location) -> DataFrame:
     """The national series with a backtest and a 35-month forecast, both from one fitted model."""
     series = national_series(read_history(spark, history_file), balances.query_monthly_balance(spark, fact_table))
-    return forecasting.history_with_forecast(series, backtest_at=forecasting.BACKTEST)
+    return forecasting.history_with_forecast(series, backtest_at=BACKTEST)

@@ -11,7 +11,7 @@ from jobtide.operators import dimensions, fact
 from jobtide.operators.dictionary import Dictionary
 from jobtide.operators.dimensions import DIMENSIONS, LOCATION, OCCUPATION, Dimension
 from jobtide.operators.movements import CONTRACT_FORMS, MONTH, both_layouts, gather_months
-from jobtide.operators.quality import in_deliveries_of
+from jobtide.operators.quality import split_by_delivery
 from jobtide.operators.star import Star
 from jobtide.runtime import materialize, run_together
 from jobtide.sources.catalog import DEFAULT_DATABASE, register
@@ -130,10 +130,10 @@ def apply_reissues(stored_fact: Table, reissues: DataFrame, dictionary: Dictiona
     A delivery holds late reports of earlier months, so its old and its new rows together decide which
     months are touched. The result equals a rebuild, however often the same reissues are applied.
     """
-    stored, incoming = stored_fact.read(), fact.build_fact(reissues, dictionary)
-    touched = stored_fact.partitions_of(in_deliveries_of(stored, reissues).unionByName(incoming))
-    kept = in_deliveries_of(stored.where(stored_fact.in_partitions(touched)), reissues, "left_anti")
-    stored_fact.replace_partitions(touched, kept.unionByName(incoming))
+    incoming = fact.build_fact(reissues, dictionary)
+    replaced, kept = split_by_delivery(stored_fact.read(), reissues)
+    touched = stored_fact.partitions_of(replaced.unionByName(incoming))
+    stored_fact.replace_partitions(touched, kept.where(stored_fact.in_partitions(touched)).unionByName(incoming))
     return touched
 
 

@@ -56,5 +56,7 @@ def without_null_keys(groups: DataFrame, keys: Iterable[str], measure: str) -> D
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Iterable[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in a `groupBy`."""
     renamed = {key: f"_right_{key}" for key in keys}
+    if not renamed:
+        raise ValueError("A join needs at least one key.")
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,48 +1,31 @@
-"""Seasonal models and forecasts for many monthly series at once.
+"""Seasonal forecasts for many monthly series at once."""
 
-The model is SARIMA(1,1,1)(1,1,1,12) without a constant (Box and Jenkins, 1970), fitted by exact maximum
-likelihood. Spark assembles, screens, cuts and differences the series and lays out the results; tasks run
-only the likelihood search and the filter. Predictions are dynamic: from their start onward they build on
-earlier predictions, never on actual values.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.arrays import difference, drop_first, mean_absolute_error, take_last, total
-from jobtide.kernels import arma, correlation, smoothing
-from jobtide.kernels.arma import COEFFICIENTS, MEMORY, SEASON
+from jobtide.functions.arrays import take_last, total
+from jobtide.kernels import smoothing
+from jobtide.kernels.arma import COEFFICIENTS, SEASON
+from jobtide.operators.columns import join_on_keys
+from jobtide.operators.models import (
+    MIN_MONTHS,
+    ORDERS,
+    candidate_columns,
+    modellable,
+    prediction_here,
+    with_candidates,
+    with_model,
+    with_prediction,
+    with_smoothing,
+)
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import Analysis, SeriesSet
 
-MIN_MONTHS = 40
-HORIZON = 35
-OVERLAP = 3
-BACKTEST = range(130, 150)
-HELD_OUT = (36, 24, 12)
-ORDERS = ("p", "q", "seasonal_p", "seasonal_q")
-
-# Ljung and Box (1978): the lags summed, and the 95% point of chi-squared with 24 - 4 degrees of freedom.
-LJUNG_BOX_LAGS, LJUNG_BOX_LIMIT = 24, 31.41
-
-_COEFFICIENT_FIELDS = ", ".join(f"{name} double" for name in COEFFICIENTS)
-
-
-def modellable(series: SeriesSet) -> SeriesSet:
-    """Flag the series that are too 'short' to fit, or 'flat': nothing is left once they are differenced."""
-    no_change = F.forall(_changes(F.col("values")), lambda change: change == 0)
-    return series.at_least(MIN_MONTHS).flag("flat", no_change)
-
-
-def with_model(series: SeriesSet) -> SeriesSet:
-    """Add the fitted coefficients, `sigma2` and `loglik`. They are null unless the status is 'ok'."""
-    schema = f"{_COEFFICIENT_FIELDS}, sigma2 double, loglik double"
-    fitted = series.with_kernel("model", arma.fit, schema, SeriesSet.if_ok(_changes("values")))
-    return replace(series, frame=fitted.frame.select(*series.frame.columns, "model.*"))
+# A forecast starts three months before the end, so that a chart shows it beside actual values first.
+HORIZON, OVERLAP = 35, 3
 
 
 def fit_models(series: SeriesSet) -> DataFrame:
@@ -51,19 +34,6 @@ def fit_models(series: SeriesSet) -> DataFrame:
     return fitted.frame.select(*series.spec.keys, "status", "n", *COEFFICIENTS, "sigma2", "loglik")
 
 
-def backtest(series: SeriesSet, positions: range = BACKTEST) -> Analysis:
-    """Every value, and beside those at `positions` what the model predicts from the values before them.
-
-    The model is fitted on the whole series, so this shows its fit; `rolling_evaluation` holds values out.
-    """
-    series, start = modellable(series), F.lit(positions.start)
-    predicted = _predict(with_model(series.usable()), start, F.lit(positions.stop))
-    rows = predicted.timeline().withColumn(series.spec.period, F.get("dates", "pos"))
-    return series.analysis(
-        rows.select(*series.spec.indexed_columns, _at_position("predicted", start).alias("previsao"), *COEFFICIENTS)
-    )
-
-
 def forecast(series: SeriesSet, horizon: int = HORIZON, overlap: int = OVERLAP) -> Analysis:
     """Predict the last `overlap` months of each series and the `horizon` months after it."""
     series = modellable(series)
@@ -82,8 +52,8 @@ def history_with_forecast(
     fitted, backtested = with_model(modellable(series)), []
     if backtest_at:
         start = F.lit(backtest_at.start)
-        fitted = _predict(fitted, start, F.lit(backtest_at.stop), "backtested")
-        backtested = [_at_position("backtested", start).alias("backtest")]
+        fitted = with_prediction(fitted, start, F.lit(backtest_at.stop), "backtested")
+        backtested = [prediction_here(start, "backtested").alias("backtest")]
     rows = _forecast_timeline(fitted, horizon, overlap)
     return rows.select(*series.spec.indexed_columns, *backtested, "previsao", *COEFFICIENTS)
 
@@ -97,10 +67,18 @@ def forecast_from(series: SeriesSet, coefficients: Mapping[str, float], horizon:
     return series.analysis(_with_errors(given, horizon))
 
 
+def refresh_forecast(series: SeriesSet, models: DataFrame, horizon: int = HORIZON) -> Analysis:
+    """The same with each series' own coefficients, from the stored result of an earlier `fit_models`."""
+    stored = models.select(*series.spec.keys, *COEFFICIENTS)
+    joined = replace(series, frame=join_on_keys(series.frame, stored, series.spec.keys, "left"))
+    series = modellable(joined).flag("no_model", F.isnull(COEFFICIENTS[0]))
+    return series.analysis(_with_errors(series.usable(), horizon))
+
+
 def best_model_forecast(series: SeriesSet, horizon: int = HORIZON) -> Analysis:
     """The mean and `std_error` of each series' next months under the model that `order_selection` prefers."""
     series = modellable(series)
-    chosen = _with_candidates(series.usable()).with_columns(**_model_columns(F.get("ranked", 0)))
+    chosen = with_candidates(series.usable()).with_columns(**candidate_columns(F.get("ranked", 0)))
     return series.analysis(_with_errors(chosen, horizon, *ORDERS, *COEFFICIENTS))
 
 
@@ -112,7 +90,7 @@ def annual_outlook(series: SeriesSet, years: int = 2) -> DataFrame:
     dense = series.at_least(MIN_MONTHS).flag("sparse", 2 * F.col("active_months") < F.col("n"))
     last_month = F.try_element_at("dates", F.lit(-1))
     rest_of_year = SEASON - F.month(last_month)
-    predicted = _predict(with_model(modellable(dense)), F.col("n"), F.col("n") + rest_of_year + SEASON * years)
+    predicted = with_prediction(with_model(modellable(dense)), F.col("n"), F.col("n") + rest_of_year + SEASON * years)
     in_year = F.slice("predicted.mean", rest_of_year + SEASON * (F.col("ahead") - 1) + 1, SEASON)
     return predicted.frame.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(years)))).select(
         *series.spec.keys,
@@ -145,154 +123,26 @@ def coherent_forecast(monthly: DataFrame, spec: SeriesSpec, horizon: int = HORIZ
     )
 
 
-def rolling_evaluation(series: SeriesSet, held_out: Sequence[int] = HELD_OUT) -> Analysis:
-    """Out-of-sample error over the year after each origin, beside that of repeating the year before.
-
-    An origin lies `held_out` months before the end. Its model is fitted on the earlier values only.
-    """
-    series, origins = _origins(series, held_out)
-    return series.analysis(
-        _with_model_error(origins).frame.select(
-            *series.spec.keys, "train_months", "first_month", "naive_mae", "model_mae", *COEFFICIENTS
-        )
-    )
-
-
-def compare_methods(series: SeriesSet, held_out: Sequence[int] = HELD_OUT) -> Analysis:
-    """Each method's mean error over the origins of `rolling_evaluation`, and the `best_method` per series.
-
-    On a tie the simpler method wins. The seasonal model has no error where no origin could be fitted.
-    """
-    series, origins = _origins(series, held_out)
-    errors = {
-        "naive": F.col("naive_mae"),
-        "holt_winters": mean_absolute_error(F.col("actual"), F.col("predicted.mean")),
-        "sarima": F.col("model_mae"),
-    }
-    evaluated = _smooth(_with_model_error(origins), SEASON).frame.groupBy(*series.spec.keys)
-    means = evaluated.agg(F.count("*").alias("origins"), *(F.avg(errors[name]).alias(f"{name}_mae") for name in errors))
-    lowest = F.least(*(f"{name}_mae" for name in errors))
-    best = F.coalesce(*(F.when(F.col(f"{name}_mae") == lowest, name) for name in errors))
-    return series.analysis(means.withColumn("best_method", best))
-
-
-def order_selection(series: SeriesSet) -> Analysis:
-    """All 16 models whose four orders are 0 or 1, with their AIC. `is_best` marks each series' lowest."""
-    series, columns = modellable(series), _model_columns(F.col("model"))
-    models = _with_candidates(series.usable()).frame.select("*", F.posexplode("ranked").alias("rank", "model"))
-    rows = models.withColumns(columns).select(
-        *series.spec.keys, *ORDERS, "n", *COEFFICIENTS, "loglik", "aic", (F.col("rank") == 0).alias("is_best")
-    )
-    return series.analysis(rows)
-
-
-def residual_check(series: SeriesSet) -> Analysis:
-    """Whether each fitted model leaves correlated errors, and the month that surprised it most."""
-    series, size, errors = modellable(series), F.col("n") - MEMORY, F.col("filtered.residuals")
-    filtered = with_model(series.usable()).with_kernel(
-        "filtered", arma.residuals, "residuals array<double>", _changes("values"), *COEFFICIENTS
-    )
-    charted = filtered.with_kernel(
-        "chart", correlation.autocorrelations, correlation.SCHEMA, errors, F.lit(LJUNG_BOX_LAGS)
-    )
-    terms = F.transform(drop_first("chart.coefficients", 1), lambda r, at: r * r / (size - at - 1))
-    worst = F.array_min(F.transform(errors, lambda error, at: F.struct(-F.abs(error), at.alias("at"))))
-    rows = charted.frame.withColumn("ljung_box", total(terms) * size * (size + 2)).select(
-        *series.spec.keys,
-        size.alias("m"),
-        *COEFFICIENTS,
-        "ljung_box",
-        (F.col("ljung_box") <= LJUNG_BOX_LIMIT).alias("adequate"),
-        F.get("dates", worst["at"] + MEMORY).alias("worst_month"),
-    )
-    return series.analysis(rows)
-
-
 def holt_winters(series: SeriesSet, horizon: int = HORIZON) -> Analysis:
     """A second opinion: additive seasonal exponential smoothing, with weights learned per series."""
     series = series.at_least(MIN_MONTHS)
-    rows = _months_ahead(_smooth(series.usable(), horizon), horizon)
+    rows = _months_ahead(with_smoothing(series.usable(), horizon), horizon)
     learned = (f"predicted.{name}" for name in (*smoothing.WEIGHTS, "sse"))
     return series.analysis(rows.select(*series.spec.keys, "horizon", series.spec.period, "previsao", *learned))
 
 
-def _changes(values: Column | str) -> Column:
-    return difference(values, 1, SEASON)
-
-
-def _smooth(series: SeriesSet, horizon: int) -> SeriesSet:
-    schema = "alpha double, beta double, gamma double, sse double, mean array<double>"
-    return series.with_kernel("predicted", partial(smoothing.fit_and_predict, horizon=horizon), schema, "values")
-
-
-def _with_candidates(series: SeriesSet) -> SeriesSet:
-    """Add the 16 fitted models as the array `ranked`: by AIC, then by their orders."""
-
-    def scored(fit: Column) -> Column:
-        return F.struct((2 * (1 + total(fit["orders"]) - fit["loglik"])).alias("aic"), fit.alias("fit"))
-
-    schema = f"models array<struct<orders array<int>, {_COEFFICIENT_FIELDS}, loglik double>>"
-    fitted = series.with_kernel("ranked", arma.fit_submodels, schema, _changes("values"))
-    return fitted.with_columns(ranked=F.sort_array(F.transform("ranked.models", scored)))
-
-
-def _model_columns(candidate: Column) -> dict[str, Column]:
-    fit = candidate["fit"]
-    orders = {name: F.get(fit["orders"], at) for at, name in enumerate(ORDERS)}
-    return orders | {name: fit[name] for name in (*COEFFICIENTS, "loglik")} | {"aic": candidate["aic"]}
-
-
-def _origins(series: SeriesSet, held_out: Sequence[int]) -> tuple[SeriesSet, SeriesSet]:
-    """The screened series, and each of them cut at every origin, with the year that followed as `actual`."""
-    if min(held_out) < SEASON:
-        raise ValueError("Every origin must hold out at least a year.")
-    series, size = series.at_least(MIN_MONTHS + min(held_out)), F.col("train_months")
-    cut = {
-        "n": size,
-        "values": F.slice("values", 1, size),
-        "actual": F.slice("values", size + 1, SEASON),
-        "first_month": F.get("dates", size),
-    }
-    sizes = F.explode(F.array(*(F.col("n") - months for months in held_out)))
-    origins = series.usable().frame.withColumn("train_months", sizes).where(size >= MIN_MONTHS).withColumns(cut)
-    return series, replace(series, frame=origins)
-
-
-def _with_model_error(origins: SeriesSet) -> SeriesSet:
-    return _predict(with_model(modellable(origins)), F.col("n"), F.col("n") + SEASON).with_columns(
-        naive_mae=mean_absolute_error(F.col("actual"), take_last("values", SEASON)),
-        model_mae=mean_absolute_error(F.col("actual"), F.col("predicted.mean")),
-    )
-
-
-def _predict(fitted: SeriesSet, start: Column, stop: Column, name: str = "predicted") -> SeriesSet:
-    """Add the `mean` and `std_error` of the positions up to `stop`, from the values before `start` alone.
-
-    The arrays begin at `start`, or at the end of a series that is shorter.
-    """
-    known = F.slice("values", 1, F.greatest(start, F.lit(0)))
-    changes = SeriesSet.if_ok(F.when(F.size(known) > MEMORY, _changes(known)))
-    inputs = changes, take_last(known, MEMORY), stop - F.size(known), *COEFFICIENTS
-    return fitted.with_kernel(name, arma.predict, "mean array<double>, std_error array<double>", *inputs)
-
-
-def _at_position(predicted: str, start: Column) -> Column:
-    """The prediction for this row's `pos`; null before `start` and after the last one."""
-    return F.when(F.col("pos") >= start, F.get(f"{predicted}.mean", F.col("pos") - F.least(start, F.col("n"))))
-
-
 def _forecast_timeline(fitted: SeriesSet, horizon: int, overlap: int, start: Column | None = None) -> DataFrame:
     origin = F.col("n") - overlap
-    predicted = _predict(fitted, origin, F.col("n") + horizon)
-    return predicted.timeline(horizon, start).withColumn("previsao", _at_position("predicted", origin))
+    predicted = with_prediction(fitted, origin, F.col("n") + horizon)
+    return predicted.timeline(horizon, start).withColumn("previsao", prediction_here(origin))
 
 
 def _months_ahead(predicted: SeriesSet, horizon: int) -> DataFrame:
-    columns = {"horizon": F.col("pos") - F.col("n") + 1, "previsao": _at_position("predicted", F.col("n"))}
+    columns = {"horizon": F.col("pos") - F.col("n") + 1, "previsao": prediction_here(F.col("n"))}
     return predicted.timeline(horizon, start=F.col("n")).withColumns(columns)
 
 
 def _with_errors(modelled: SeriesSet, horizon: int, *also: str) -> DataFrame:
-    rows = _months_ahead(_predict(modelled, F.col("n"), F.col("n") + horizon), horizon)
+    rows = _months_ahead(with_prediction(modelled, F.col("n"), F.col("n") + horizon), horizon)
     std_error = F.element_at("predicted.std_error", F.col("horizon")).alias("std_error")
     return rows.select(*modelled.spec.keys, "horizon", modelled.spec.period, "previsao", std_error, *also)

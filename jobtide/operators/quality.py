@@ -1,6 +1,8 @@
 """Checks on bronze movements for the faults that later steps would absorb without an error."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,6 @@ from jobtide.operators.columns import join_on_keys, require_columns
 from jobtide.operators.dictionary import Dictionary
 from jobtide.operators.fact import CODED_COLUMNS
 from jobtide.operators.movements import MONTH, is_hire, with_month
-from jobtide.runtime import broadcast_if_small
 
 # Each rule, with the column it reads and the test that the value must pass. Null passes none.
 RULES = {
@@ -84,9 +85,19 @@ def column_profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -
     )
 
 
-def in_deliveries_of(rows: DataFrame, reissues: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose delivery occurs in `reissues` or, with 'left_anti', those whose delivery does not."""
-    return rows.join(broadcast_if_small(reissues.select(*DELIVERY).distinct()), list(DELIVERY), how)
+def split_by_delivery(rows: DataFrame, reissues: DataFrame, listed: int = 100) -> tuple[DataFrame, DataFrame]:
+    """The rows whose delivery occurs in `reissues`, and the other rows.
+
+    Up to `listed` deliveries become a filter, which lets the scan skip folders and row groups. More than
+    that are matched by a join.
+    """
+    deliveries = reissues.select(*DELIVERY).distinct()
+    few = deliveries.take(listed + 1)
+    if len(few) > listed:
+        return tuple(join_on_keys(rows, deliveries, DELIVERY, how) for how in ("left_semi", "left_anti"))
+    year, month = map(F.col, DELIVERY)
+    reissued = reduce(or_, (year.eqNullSafe(first) & month.eqNullSafe(second) for first, second in few), F.lit(False))
+    return rows.where(reissued), rows.where(~reissued)
 
 
 def reissue_changes(loaded: DataFrame, reissues: DataFrame) -> DataFrame:
@@ -96,8 +107,8 @@ def reissue_changes(loaded: DataFrame, reissues: DataFrame) -> DataFrame:
     either side, which never pairs copies with each other.
     """
     loaded, reissues = loaded.drop(SOURCE_PATH), reissues.drop(SOURCE_PATH)
-    old = in_deliveries_of(loaded, reissues).withColumn("is_new", F.lit(False))
-    versions = old.unionByName(reissues.withColumn("is_new", F.lit(True)))
+    old, _ = split_by_delivery(loaded, reissues)
+    versions = old.withColumn("is_new", F.lit(False)).unionByName(reissues.withColumn("is_new", F.lit(True)))
     copies = versions.groupBy(*loaded.columns).agg(
         F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
     )
@@ -115,6 +126,7 @@ def reissue_changes(loaded: DataFrame, reissues: DataFrame) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
-    """How often each value occurs in each of `columns`, from one scan."""
-    cells = rows.unpivot(list(by), list(columns), name, value)
-    return cells.groupBy(*by, name, value).agg(F.count("*").alias("row_count"))
+    """How often each value occurs in each of `columns`, from one scan. Places hash faster than names."""
+    cells = rows.select(*by, F.posexplode(F.array(*columns)).alias(name, value))
+    counts = cells.groupBy(*by, name, value).agg(F.count("*").alias("row_count"))
+    return counts.withColumn(name, F.get(F.lit(list(columns)), name))

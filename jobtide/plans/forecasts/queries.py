@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.jobs import national
-from jobtide.operators import forecasting, series
+from jobtide.operators import evaluation, forecasting, series
 from jobtide.operators.balances import union_history
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import SeriesSet
@@ -43,7 +43,7 @@ def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment's values, with dynamic predictions beside positions 130 to 149."""
-    return keep_skipped(forecasting.backtest(Dataset(spark, data_dir).segment_series()), "sarima_backtest")
+    return keep_skipped(evaluation.backtest(Dataset(spark, data_dir).segment_series()), "sarima_backtest")
 
 
 def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def align_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarima_rolling_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-sample accuracy at three origins per segment, against repeating the year before."""
-    analysis = forecasting.rolling_evaluation(Dataset(spark, data_dir).segment_series())
+    analysis = evaluation.rolling_evaluation(Dataset(spark, data_dir).segment_series())
     return keep_skipped(analysis, "sarima_rolling_evaluation")
 
 
 def sarima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16 candidate models of every segment, and the best by AIC."""
-    analysis = forecasting.order_selection(Dataset(spark, data_dir).segment_series())
+    analysis = evaluation.order_selection(Dataset(spark, data_dir).segment_series())
     return keep_skipped(analysis, "sarima_order_selection")
 
 
@@ -86,7 +86,7 @@ def sarima_best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sarima_residual_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each segment's model leaves correlated errors, and its most surprising month."""
-    analysis = forecasting.residual_check(Dataset(spark, data_dir).segment_series())
+    analysis = evaluation.residual_check(Dataset(spark, data_dir).segment_series())
     return keep_skipped(analysis, "sarima_residual_check")
 
 
@@ -98,7 +98,7 @@ def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which method to trust for each segment: the seasonal model, smoothing, or repeating the year before."""
-    analysis = forecasting.compare_methods(Dataset(spark, data_dir).segment_series())
+    analysis = evaluation.compare_methods(Dataset(spark, data_dir).segment_series())
     return keep_skipped(analysis, "forecast_method_comparison")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.jobs import national
 from jobtide.operators import balances, diagnostics, series
-from jobtide.operators.forecasting import BACKTEST, HORIZON
+from jobtide.operators.evaluation import BACKTEST
+from jobtide.operators.forecasting import HORIZON
 from jobtide.operators.movements import MONTH
 from jobtide.operators.series_set import SeriesSet
 from jobtide.plans.dataset import SEGMENTS, Dataset, Workspace, keep_skipped

@@ -16,8 +16,6 @@ from jobtide.sources.storage import Location
 from jobtide.sources.tables import Table
 from jobtide.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
-SERIES_BUCKETS = 16
-
 
 def maintain_state_balances(
     spark: SparkSession, job: str, bronze: Location, target: Location, pace: Pace = CATCH_UP
@@ -30,22 +28,30 @@ def maintain_state_balances(
 
 
 def maintain_latest_change(
-    published: DataFrame, spec: SeriesSpec, job: str, target: Location, pace: Pace = CATCH_UP
+    published: DataFrame, spec: SeriesSpec, job: str, target: Location, pace: Pace = CATCH_UP, buckets: int = 16
 ) -> StreamingQuery:
     """Keep one row per series with its latest month and the change over the year, from a stream of totals.
 
     A row carries its own state, `months`: the highest value published for each month. Keeping the highest
-    makes order, repeats and replays irrelevant, and lets a batch be reduced before it is shuffled.
+    makes order, repeats and replays irrelevant, and lets a batch be reduced before it is shuffled. Series
+    are hashed into `buckets` partitions, and a batch rewrites only those in which it changes a series.
     """
+
+    def as_stored(series: DataFrame) -> DataFrame:
+        return _latest_change(series, spec).withColumn("bucket", F.pmod(F.xxhash64(*spec.keys), F.lit(buckets)))
+
     spark = published.sparkSession
-    empty = _latest_change(_highest_per_month(spark.createDataFrame([], published.schema), spec), spec)
-    stored = Table.ensure(spark, target, empty.schema, ["bucket"])
+    stored = Table.ensure(spark, target, as_stored(_highest_per_month(published, spec)).schema, ["bucket"])
 
     def merge(batch: DataFrame, _: int) -> None:
         known = stored.read().select(*spec.keys, F.col("months").alias("known"))
-        highest = F.map_zip_with("months", "known", lambda _, new, old: F.greatest(new, old))
-        merged = join_on_keys(_highest_per_month(batch, spec), known, spec.keys, "left")
-        stored.upsert(_latest_change(merged.withColumn("months", F.coalesce(highest, "months")), spec), spec.keys)
+        highest = F.map_zip_with("known", "months", lambda _, old, new: F.greatest(old, new))
+        merged = (
+            join_on_keys(_highest_per_month(batch, spec), known, spec.keys, "left")
+            .withColumn("months", F.coalesce(highest, "months"))
+            .where(~F.map_entries("months").eqNullSafe(F.map_entries("known")))
+        )
+        stored.upsert(as_stored(merged), spec.keys)
 
     return run_stream(published, merge, stored, job, pace)
 
@@ -72,5 +78,4 @@ def _latest_change(series: DataFrame, spec: SeriesSpec) -> DataFrame:
         F.try_subtract(value_of(0), value_of(SEASON)).alias("seasonal_diff"),
         F.size("months").cast("bigint").alias("months_seen"),
         "months",
-        F.pmod(F.xxhash64(*spec.keys), F.lit(SERIES_BUCKETS)).alias("bucket"),
     )

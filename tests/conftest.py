@@ -1,11 +1,13 @@
 import os
 import uuid
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from jobtide.runtime import temporary_settings
+from tests.support.awkward import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -34,8 +36,6 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory) -> str:
-    from tests.support.awkward import write_dataset
-
     return write_dataset(spark, tmp_path_factory.mktemp("awkward"))
 
 
@@ -52,12 +52,5 @@ def database() -> str:
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(temporary_settings(spark, {key: value}))

@@ -86,6 +86,17 @@ def test_given_model_must_be_stationary(spark, awkward_data):
         forecasting.forecast_from(Dataset(spark, awkward_data).segment_series(), {"ar": 1, "ma": 0, "sar": 0, "sma": 0})
 
 
+def test_stored_models_forecast_series_that_have_since_grown(spark, awkward_data):
+    published = Dataset(spark, awkward_data)["segment_months"]
+    earlier = published.where("data_movimentacao < DATE'2014-01-01' AND segment_id != 1")
+    models = forecasting.fit_models(SeriesSet.from_rows(earlier, SEGMENTS))
+    refreshed, skipped = forecasting.refresh_forecast(SeriesSet.from_rows(published, SEGMENTS), models)
+    assert (1, "no_model", 135) in skipped.collect()
+    y, model = statistics.segments(awkward_data)[0].y, model_of(models.where("segment_id = 0").first())
+    predicted = [row.previsao for row in grouped(refreshed, "segment_id", "horizon")[0]]
+    assert predicted == close_to(list(conditional(y, model, 35)[0]), y)
+
+
 def test_align_forecast(spark, awkward_data):
     forecasts = queries.sarima_given_model_forecast(spark, awkward_data).collect()
     predicted = {(row.segment_id, row.data_movimentacao): (row.previsao, row.std_error) for row in forecasts}

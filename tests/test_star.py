@@ -68,6 +68,14 @@ def test_reissues_give_the_same_fact_as_a_rebuild_even_after_a_stop(spark, tmp_p
     assert read_tree(tmp_path / "ano=2020/mes=3") == march
 
 
+@pytest.mark.parametrize("listed", [1, 100])
+def test_few_and_many_deliveries_split_the_rows_alike(spark, listed):
+    reissues = movements(spark, *REISSUED, *({"partition_0": str(year)} for year in range(1900, 1998)))
+    replaced, kept = quality.split_by_delivery(movements(spark, *LOADED), reissues, listed)
+    assert_same_rows(replaced, movements(spark, *LOADED[1:4]))
+    assert_same_rows(kept, movements(spark, LOADED[0], LOADED[4]))
+
+
 def test_a_moved_municipality_leaves_its_partition_and_a_second_merge_writes_nothing(spark, tmp_path):
     codes = dictionary(spark)
     stored = silver.write_dimension(movements(spark, {}, {"municipio": "2", "uf": "2"}), LOCATION, codes, str(tmp_path))
