@@ -38,11 +38,7 @@ def crawl_raw_files(spark: SparkSession, layout: Layout, source: Location, name:
 
 def audit_raw_files(spark: SparkSession, tree: Location, quarantine: Location) -> DataFrame:
     """Audit the files below `tree`/<layout>, and write their short and long lines to `quarantine`."""
-    return audit_blocks(read_blocks(raw_files.in_layout_folders(list_files(spark, tree)), tree), quarantine)
-
-
-def audit_blocks(blocks: DataFrame, quarantine: Location) -> DataFrame:
-    audit = raw_files.audit(blocks)
+    audit = raw_files.audit(read_blocks(raw_files.in_layout_folders(list_files(spark, tree)), tree))
     Table.overwrite(audit.malformed, quarantine)
     return audit.files
 

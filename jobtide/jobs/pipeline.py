@@ -79,7 +79,8 @@ def run_to_forecast(
         ],
     )
     fact_table = star.register(database)[silver.FACT]
-    return Table.overwrite(national.forecast_national_balance(spark, fact_table, lake.history), lake.forecast).read()
+    forecast = national.forecast_national_balance(spark, fact_table, lake.history)
+    return Table.overwrite(forecast, lake.forecast, clustered=True).read()
 
 
 def load_bronze(spark: SparkSession, source: Location, lake: Lake, database: str) -> list[Table]:

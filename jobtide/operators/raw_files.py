@@ -73,9 +73,12 @@ def audit(blocks: DataFrame, separator: str = ";") -> Audit:
     return Audit(_audited_files(summaries), _malformed_lines(summaries))
 
 
-def header_drift(blocks: DataFrame, separator: str = ";") -> DataFrame:
-    """Per layout and header name: the files with and without it, and when and where it stood."""
-    headers = blocks.where((F.col("block_no") == 0) & (F.length("header_bytes") > 0))
+def header_drift(files: DataFrame, separator: str = ";") -> DataFrame:
+    """Per layout and header name: the files with and without it, and when and where it stood.
+
+    `files` has one row per file with its `header_bytes`, such as each file's first block.
+    """
+    headers = files.where(F.length("header_bytes") > 0)
     delivery = F.regexp_extract("file_path", r"\A[^/]+/([^/]+/[^/]+)", 1)
     variants = headers.groupBy("layout", "encoding", "header_bytes").agg(
         F.count("*").alias("files"), F.min(delivery).alias("first"), F.max(delivery).alias("last")

@@ -10,6 +10,7 @@ from jobtide.operators.movements import is_legacy_hire
 from jobtide.operators.raw_files import audit, in_layout_folders
 from jobtide.plans.dataset import Dataset, Workspace
 from jobtide.sources import archives, catalog, delimited
+from jobtide.sources.files import list_files
 from jobtide.sources.json_dictionaries import write_documents
 from jobtide.sources.tables import Table
 
@@ -43,7 +44,8 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record line of the raw files of both layouts as text, with its field count and its header's."""
-    blocks = delimited.blocks_of_table(in_layout_folders(Dataset(spark, data_dir)["csv_files"]))
+    raw = Workspace(spark, "csv_scan").tree("raw", Dataset(spark, data_dir)["csv_files"])
+    blocks = delimited.read_blocks(in_layout_folders(list_files(spark, raw)), raw)
     separator = CURRENT.separator
     return (
         blocks.withColumn("header_fields", F.size(delimited.header_fields(separator)))

@@ -6,17 +6,18 @@ from jobtide.jobs import inspection
 from jobtide.layouts import CURRENT, DELIVERY
 from jobtide.operators import dimensions, quality, raw_files
 from jobtide.plans.dataset import Dataset, Workspace
-from jobtide.sources.delimited import blocks_of_table
+from jobtide.sources.delimited import headers_of_table
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw file: its records, its short and long lines, which are quarantined, and what it is a copy of."""
-    return inspection.audit_blocks(_raw_blocks(spark, data_dir), Workspace(spark, "csv_delivery_audit") / "quarantine")
+    run = Workspace(spark, "csv_delivery_audit")
+    return inspection.audit_raw_files(spark, run.tree("raw", Dataset(spark, data_dir)["csv_files"]), run / "quarantine")
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per layout and header name: in how many files it occurs, from when to when, and at which places."""
-    return raw_files.header_drift(_raw_blocks(spark, data_dir))
+    return raw_files.header_drift(headers_of_table(raw_files.in_layout_folders(Dataset(spark, data_dir)["csv_files"])))
 
 
 def movement_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,3 @@ def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each bronze column per delivery year, to spot changes in the source early."""
     return quality.column_profile(Dataset(spark, data_dir)["movements"], DELIVERY[:1], list(CURRENT.columns))
-
-
-def _raw_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return blocks_of_table(raw_files.in_layout_folders(Dataset(spark, data_dir)["csv_files"]))

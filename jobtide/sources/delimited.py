@@ -42,15 +42,10 @@ def read_blocks(manifest: DataFrame, tree: Location, block_bytes: int = BLOCK_BY
     return ranges.mapInArrow(read, schema)
 
 
-def blocks_of_table(files: DataFrame) -> DataFrame:
-    """One block for each row of a file table, whose files are small enough to be single values."""
-    header_size = F.octet_length(F.substring_index(F.col("file_bytes").cast("string"), "\n", 1)) + 1
-    cut = {
-        "block_no": F.lit(0).cast("bigint"),
-        "header_bytes": F.substr("file_bytes", F.lit(1), "header_size"),
-        "body_bytes": F.substr("file_bytes", F.col("header_size") + 1),
-    }
-    return files.withColumn("header_size", header_size).withColumns(cut).drop("header_size", "file_bytes")
+def headers_of_table(files: DataFrame) -> DataFrame:
+    """A file table with each file's first line as `header_bytes`, in place of its content."""
+    size = F.octet_length(F.substring_index(F.col("file_bytes").cast("string"), "\n", 1)) + 1
+    return files.withColumn("header_bytes", F.substr("file_bytes", F.lit(1), size)).drop("file_bytes")
 
 
 def header_fields(separator: str) -> Column:

@@ -8,9 +8,9 @@ are kept under `_retired`. A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from itertools import filterfalse
 from urllib.parse import unquote
@@ -71,11 +71,12 @@ class Table:
     def overwrite(
         cls, rows: DataFrame, location: Location, partition_by: Sequence[str] = (), clustered: bool = False
     ) -> "Table":
-        """Replace the whole table with `rows`. No partition of an earlier run survives."""
+        """Replace the whole table with `rows`. The earlier one stays readable until these are all written."""
         spark = rows.sparkSession
         table = cls(spark, SharedPath.of(spark, location), rows.schema.toNullable(), tuple(partition_by))
-        table.write(rows, clustered, mode="overwrite")
-        table._declare()
+        with table._swap(table._all_paths) if table.root.entries() else nullcontext(table) as target:
+            target.write(rows, clustered)
+            target._declare()
         return table
 
     @property
@@ -90,7 +91,7 @@ class Table:
         _finish_pending_moves(self.root)
         return self.spark.read.schema(self.schema).parquet(self.root.uri)
 
-    def write(self, rows: DataFrame, clustered: bool = False, mode: str = "append") -> None:
+    def write(self, rows: DataFrame, clustered: bool = False) -> None:
         """Write `rows` straight into the folder.
 
         Unless each task already holds rows of few partitions (`clustered`), they are rebalanced first:
@@ -98,8 +99,7 @@ class Table:
         """
         if not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.parquet(self.root.uri, partitionBy=list(self.partition_by), compression="snappy")
+        rows.write.parquet(self.root.uri, mode="append", partitionBy=list(self.partition_by), compression="snappy")
 
     def append(self, rows: DataFrame, name: str | None = None, clustered: bool = False) -> None:
         """Add all of `rows` or none. An append with a `name` happens once, however often it is repeated."""
@@ -125,25 +125,9 @@ class Table:
         kept = stored_rows(self.read().where(self.in_partitions(touched)), "left_anti")
         self.replace_partitions(touched, kept.unionByName(changes))
 
-    @contextmanager
-    def change(self, replacing: Collection[Partition] = (), name: str | None = None) -> Iterator["Table"]:
+    def change(self, replacing: Collection[Partition] = (), name: str | None = None) -> AbstractContextManager["Table"]:
         """An empty table to write into. On success its files join this table and `replacing` leaves it."""
-        name = name or uuid.uuid4().hex
-        _finish_pending_moves(self.root)
-        with scratch_folder(self.root, keep_on_error=True) as scratch:
-            staged = replace(self, root=scratch / "table")
-            yield staged
-            files = [
-                path
-                for path, entry in staged.root.entries(recursive=True).items()
-                if entry.is_file and not is_hidden(entry.base_name)
-            ]
-            moves = {
-                "retire": [(path, f"_retired/{name}/{path}") for path in self._paths_of(replacing)],
-                "install": [(f"{scratch.name}/table/{path}", path) for path in files],
-            }
-            (self.root / f"_pending/{name}.json").write_bytes(json.dumps(moves).encode())
-            _finish_pending_moves(self.root)
+        return self._swap(lambda: self._paths_of(replacing), name)
 
     def partition_folders(self) -> dict[Partition, str]:
         """The folder of each stored partition, relative to the table's."""
@@ -177,6 +161,32 @@ class Table:
         values = (empty_as_null(F.col(column).cast("string")) for column in self.partition_by)
         return F.array(*values).cast("array<string>")
 
+    @contextmanager
+    def _swap(self, retired: Callable[[], list[str]], name: str | None = None) -> Iterator["Table"]:
+        name = name or uuid.uuid4().hex
+        _finish_pending_moves(self.root)
+        with scratch_folder(self.root, keep_on_error=True) as scratch:
+            staged = replace(self, root=scratch / "table")
+            yield staged
+            files = [
+                path
+                for path, entry in staged.root.entries(recursive=True).items()
+                if entry.is_file and (path == DECLARATION or not is_hidden(entry.base_name))
+            ]
+            moves = {
+                "retire": [(path, f"_retired/{name}/{path}") for path in retired()],
+                "install": [(f"{scratch.name}/table/{path}", path) for path in files],
+            }
+            (self.root / f"_pending/{name}.json").write_bytes(json.dumps(moves).encode())
+            _finish_pending_moves(self.root)
+
+    def _all_paths(self) -> list[str]:
+        """The declaration and the data that the folder holds now, however that is partitioned."""
+        by_file = not self.root.has_real_folders
+        entries = self.root.entries(recursive=by_file).items()
+        movable = (path for path, entry in entries if entry.is_file or not by_file)
+        return [path for path in movable if path == DECLARATION or not is_hidden(path)]
+
     def _paths_of(self, partitions: Collection[Partition]) -> list[str]:
         if not partitions:
             return []

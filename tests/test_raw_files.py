@@ -51,7 +51,7 @@ def test_one_large_file_among_many_small_ones_is_shared_by_all_tasks(spark, tmp_
     assert tasks == min(81, spark.sparkContext.defaultParallelism)
 
 
-def test_auditing_a_folder_equals_auditing_its_file_table(spark, awkward_data, tmp_path):
+def test_the_audit_quarantines_every_line_that_it_counts_as_malformed(spark, awkward_data, tmp_path):
     files = {row["file_path"]: row["file_bytes"] for row in table_rows(awkward_data, "csv_files")}
     audit = inspection.audit_raw_files(spark, write_tree(tmp_path / "raw", files), str(tmp_path / "quarantine"))
     _, expected = duck.run(awkward_data, all_statements()["csv_delivery_audit"])

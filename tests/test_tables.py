@@ -50,6 +50,19 @@ def test_overwriting_leaves_no_earlier_partition(table, frame, tmp_path, setting
     assert table.is_empty()
 
 
+@pytest.mark.parametrize(("moves", "has_real_folders"), [(0, True), (2, False), (5, True)])
+def test_a_stopped_overwrite_is_finished_by_the_next_reader(spark, table, tmp_path, moves, has_real_folders):
+    with mock.patch.object(SharedPath, "has_real_folders", has_real_folders), stop_after_moves(moves):
+        Table.overwrite(spark.range(2), str(tmp_path))
+    assert_same_rows(Table.open(spark, str(tmp_path)).read(), [(0,), (1,)])
+
+
+def test_a_failed_overwrite_leaves_the_earlier_table(spark, table, tmp_path):
+    with pytest.raises(Exception, match="failed on purpose"):
+        Table.overwrite(spark.range(2).selectExpr("string(raise_error('failed on purpose')) AS id"), str(tmp_path))
+    assert_same_rows(Table.open(spark, str(tmp_path)).read(), ROWS)
+
+
 def test_a_table_of_another_shape_is_not_written_to(spark, table, tmp_path):
     with pytest.raises(ValueError, match="holds"):
         Table.ensure(spark, str(tmp_path), "id string, part string", ["part"])
