@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="jobtide-"))
     return context.getCheckpointDir()
@@ -50,9 +50,10 @@ def task_slots(spark: SparkSession) -> int:
     """How many tasks to use where few bytes stand for much work.
 
     Adaptive execution sizes stages by bytes and would give a list of files, or a few thousand series to
-    fit, to a single task. Raise `spark.default.parallelism` for shorter tasks.
+    fit, to a single task. A cluster may still be growing, so there its present cores are only a lower bound.
     """
-    return spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -86,3 +87,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -55,10 +55,14 @@ def list_files(spark: SparkSession, tree: Location) -> DataFrame:
 
 
 def read_files(spark: SparkSession, tree: Location) -> DataFrame:
-    """The file table of a tree of small files. Hidden and empty files are passed over."""
+    """The file table of a tree of small files, empty and hidden ones included."""
     root = SharedPath.of(spark, tree)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.uri)
-    return from_binary_files(files, root).select("file_path", "file_bytes")
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in rows_of(batches):
+            yield pa.RecordBatch.from_pylist([file | {"file_bytes": (root / file["file_path"]).read_bytes()}])
+
+    return list_files(spark, root).select("file_path").mapInArrow(read, "file_path string, file_bytes binary")
 
 
 def from_binary_files(files: DataFrame, root: SharedPath) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.runtime import materialize
-from jobtide.sources.files import read_files, write_files
-from jobtide.sources.storage import Location
+from jobtide.sources.files import from_binary_files, write_files
+from jobtide.sources.storage import Location, SharedPath
 
 MAX_DOCUMENT_BYTES = 256 << 20
 
@@ -20,9 +20,11 @@ DOCUMENT_SHAPE = r"\A\s*+" + _OBJECT_OF % (_OBJECT_OF % f"(?:{_STRING}|null)") +
 
 
 def read_documents(spark: SparkSession, folder: Location) -> DataFrame:
-    """The documents in a mapping folder."""
+    """The documents in a mapping folder. Hidden and empty files, such as markers, are not documents."""
+    root = SharedPath.of(spark, folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.uri)
     text = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "")
-    return read_files(spark, folder).select("file_path", text.alias("json_text"))
+    return from_binary_files(files, root).select("file_path", text.alias("json_text"))
 
 
 def write_documents(documents: DataFrame, folder: Location) -> None:

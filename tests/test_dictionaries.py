@@ -79,12 +79,13 @@ def test_awkward_cells(spark, awkward_data, caplog):
 
 def test_each_readable_workbook_becomes_one_document(spark, tmp_path):
     files = {"a (1).xlsx": workbook(WORKBOOK), "none.xlsx": workbook({}), "cut.xlsx": workbook(WORKBOOK)[:99]}
+    files["empty.xlsx"] = b""
     report = mapping.convert_workbooks(spark, write_tree(tmp_path / "in", files), str(tmp_path / "out"))
     assert {path: json.loads(text) for path, text in read_tree(tmp_path / "out").items()} == {
         "a (1).xlsx.json": {"uf": {"35": "Sao AE", "01": "5"}, "a & b": {" 1": None, "2.5": None}, "header only": {}},
         "none.xlsx.json": {},
     }
-    assert [row.file_path for row in report.collect() if row.problem] == ["cut.xlsx"]
+    assert {row.file_path for row in report.collect() if row.problem} == {"cut.xlsx", "empty.xlsx"}
 
 
 def test_publishing_replaces_the_earlier_document(spark, tmp_path):
