@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from io import BytesIO
+from lzma import LZMAError
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, ParseError, fromstring
 from zipfile import BadZipFile, ZipFile
@@ -20,8 +21,10 @@ from jobtide.runtime import materialize, task_slots
 CELLS = "array<struct<row_no: bigint, code: string, label: string>>"
 SHEETS = f"file_path string, problem string, sheet_name string, cells {CELLS}"
 
-# What the standard library raises on a damaged zip file, damaged XML or a missing part.
-DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, ArithmeticError, RuntimeError)
+# What the standard library raises on damage. The bytes are in memory, so none of these is a storage failure.
+DAMAGED_ZIP = (BadZipFile, zlib.error, LZMAError, OSError, EOFError, RuntimeError)
+DAMAGED_CONTENT = (ParseError, LookupError, ValueError, ArithmeticError)
+DAMAGE = DAMAGED_ZIP + DAMAGED_CONTENT
 
 
 class Workbooks(NamedTuple):

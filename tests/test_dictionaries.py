@@ -4,7 +4,7 @@ import json
 import re
 from html import unescape
 from io import BytesIO
-from zipfile import ZipFile, is_zipfile
+from zipfile import ZIP_BZIP2, ZipFile, is_zipfile
 
 import pytest
 
@@ -13,6 +13,7 @@ from jobtide.operators.dictionary import Dictionary, MissingDomainError, append_
 from jobtide.plans.dataset import SCHEMAS
 from jobtide.plans.dictionaries import queries
 from jobtide.sources.json_dictionaries import parse_documents, render_documents
+from jobtide.sources.workbooks import scan_workbooks
 from tests.support.awkward import WORKBOOK
 from tests.support.frames import (
     assert_same_rows,
@@ -88,6 +89,15 @@ def test_each_readable_workbook_becomes_one_document(spark, tmp_path):
     assert {row.file_path for row in report.collect() if row.problem} == {"cut.xlsx", "empty.xlsx"}
 
 
+def test_no_damaged_byte_stops_the_scan(spark):
+    """The value written is also the number of another compression method, which fails in its own way."""
+    content = workbook(WORKBOOK)
+    damaged = [(str(at), content[:at] + bytes([ZIP_BZIP2]) + content[at + 1 :]) for at in range(len(content))]
+    scanned = scan_workbooks(spark.createDataFrame(damaged, SCHEMAS["code_workbooks"])).files.collect()
+    assert len(scanned) == len(damaged)
+    assert any("OSError" in (file.problem or "") for file in scanned)
+
+
 def test_publishing_replaces_the_earlier_document(spark, tmp_path):
     for rows, expected in ([("uf", 2, "1", 'a "b" \\')], {"uf": {"1": 'a "b" \\'}}), ([], {}):
         mapping.publish_dictionary(spark.createDataFrame(rows, SCHEMAS["code_sheets"]), str(tmp_path), "codes.json")
