@@ -8,7 +8,7 @@ import numpy as np
 from jobtide.llm.batches import offsets_of, owners_of, ranges
 
 # States start out slow to change, so that from the first pass on they part by the words that share a text.
-INITIAL_PERSISTENCE = 0.98
+INITIAL_PERSISTENCE = 0.998
 TRANSITION_SMOOTHING = 0.1
 EMISSION_SMOOTHING = 0.5
 

@@ -50,7 +50,7 @@ def score_texts(
     documents: DataFrame,
     held_out: Column | None = None,
     states: int = 8,
-    passes: int = 6,
+    passes: int = 4,
     frequent_words: int = 60_000,
     seed: int = 0,
 ) -> DataFrame:

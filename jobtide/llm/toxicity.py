@@ -41,6 +41,7 @@ LONGEST_TERM = 32
 SATURATION = 3
 # A term is a candidate if its G statistic is above the 0.1% point of the chi-squared distribution.
 MIN_EVIDENCE = 10.83
+EXPLAINED_SHARE = 0.9
 SLICE_BYTES = 1 << 20
 SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -168,7 +169,10 @@ def _packed_rows(matrix: np.ndarray) -> pa.Array:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int, staging: Staging) -> pa.Array:
-    """The terms whose excess in toxic texts is least likely to be chance, the strongest first."""
+    """The terms whose excess in toxic texts is least likely to be chance, the strongest first.
+
+    A beginning is left out where one longer term accounts for it, since it would only catch harmless words.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", SLICE_BYTES):
@@ -186,7 +190,10 @@ def _telling_terms(examples: DataFrame, max_terms: int, staging: Staging) -> pa.
     evidence = 2 * (_surprise(toxic, share * all_toxic) + _surprise(clean, share * all_clean))
     telling = counts.where((F.col("toxic_texts") > 1) & (toxic > share * all_toxic) & (evidence > MIN_EVIDENCE))
     strongest = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(max_terms)
-    return pa.array([row.term for row in strongest.collect()], pa.string())
+    found = dict(strongest.select("term", "toxic").collect())
+    beginnings = ((term[:stop], count) for term, count in found.items() for stop in range(len(term)))
+    explained = {stem for stem, count in beginnings if count >= EXPLAINED_SHARE * found.get(stem, 0)}
+    return pa.array([term for term in found if term not in explained], pa.string())
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
