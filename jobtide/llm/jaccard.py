@@ -43,7 +43,7 @@ def drop_similar_texts(documents: DataFrame, similarity: Similarity = Similarity
 
     contested = broadcast_if_small(groups.where(is_first & repeated).select("doc_id", "digest"))
     rows = documents.select("doc_id", "text", F.struct("*").alias("row")).join(contested, "doc_id", "left_semi")
-    chosen = rows.withColumn("digest", set_digest("text", similarity)).join(contested, ["doc_id", "digest"], "left_semi")
+    chosen = rows.withColumn("digest", set_digest("text", similarity)).join(contested, contested.columns, "left_semi")
     return chosen.dropDuplicates(["doc_id"]).select("row.*").unionByName(single)
 
 

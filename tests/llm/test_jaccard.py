@@ -88,7 +88,8 @@ def test_one_row_of_each_group_stays(spark):
     frame = spark.createDataFrame(rows, DOCUMENTS).withColumn("component_id", F.lit("own"))
     kept = drop_similar_texts(frame)
     assert kept.columns == frame.columns
-    assert sorted(kept.collect()) == [(1, "a b c", "own"), (3, None, "own"), (4, None, "own"), (5, "e f g h i j", "own")]
+    expected = [(1, "a b c"), (3, None), (4, None), (5, "e f g h i j")]
+    assert sorted(kept.collect()) == [(*row, "own") for row in expected]
 
 
 def test_no_documents(spark):

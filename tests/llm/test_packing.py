@@ -52,7 +52,8 @@ def test_the_tree_finds_the_bin_that_a_scan_finds(case):
     bins, filled = BestFit(capacity), Counter()
     for length in lengths:
         chosen, offset = bins.place(length)
-        assert offset == filled[chosen] == max((used for used in filled.values() if used + length <= capacity), default=0)
+        fitting = [used for used in filled.values() if used + length <= capacity]
+        assert offset == filled[chosen] == max(fitting, default=0)
         filled[chosen] += length
 
 

@@ -44,7 +44,8 @@ def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark):
 
 def test_odd_rows_get_gapless_slots_whatever_the_partitioning(spark):
     rows = [(i, "x" * i) for i in range(60)] + [(None, None), (None, ""), (7, "y" * 500_000)] + [(3, "same")] * 40
-    frame = spark.createDataFrame(rows, DOCUMENTS).withColumns({name: F.lit("own") for name in ("lane", "count", "slot")})
+    extra = {name: F.lit("own") for name in ("lane", "count", "slot")}
+    frame = spark.createDataFrame(rows, DOCUMENTS).withColumns(extra)
     results = [assign_shards(frame.repartition(n), 3, tie_breakers=["text"], lanes=4).collect() for n in (1, 7)]
     assert Counter(results[0]) == Counter(results[1])
     assert Counter((row.doc_id, row.text) for row in results[0]) == Counter(rows)
