@@ -5,7 +5,6 @@ models. All stages but the last return rows of `docs` with the same columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.llm.jaccard import drop_similar_texts
 from jobtide.llm.language import keep_languages
