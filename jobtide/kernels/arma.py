@@ -11,40 +11,42 @@ from itertools import combinations
 import numpy as np
 
 from jobtide.kernels.panel import Panel
-from jobtide.kernels.search import minimise
+from jobtide.kernels.search import SearchLimits, minimise
 
 SEASON = 12
 MEMORY = SEASON + 1
 COEFFICIENTS = ("ar", "ma", "sar", "sma")
 FIRST_GUESS = np.array([0.1, -0.7, 0.0, -0.8])
 
-# With several coefficients nearer to 1 than this, doubles no longer give the likelihood to three decimals.
-LIMIT = 0.995
 
-
-def fit(panel: Panel) -> dict:
+def fit(panel: Panel, limits: SearchLimits = SearchLimits()) -> dict:
     """The four coefficients that maximise each series' likelihood, with that likelihood and its variance."""
+
+    def cost(series: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return -likelihood(panel.take(series), *points.T)[0]
+
     starts = np.broadcast_to(FIRST_GUESS, (len(panel.lengths), 1, len(COEFFICIENTS)))
-    best = minimise(lambda series, points: -likelihood(panel.take(series), *points.T)[0], starts, -LIMIT, LIMIT)
+    best, converged = minimise(cost, starts, -limits.bound, limits.bound, limits)
     loglik, sigma2 = likelihood(panel, *best.T)
-    return {**dict(zip(COEFFICIENTS, best.T)), "sigma2": sigma2, "loglik": loglik}
+    return {**dict(zip(COEFFICIENTS, best.T)), "sigma2": sigma2, "loglik": loglik, "converged": converged}
 
 
-def fit_submodels(panel: Panel) -> dict:
+def fit_submodels(panel: Panel, limits: SearchLimits = SearchLimits()) -> dict:
     """One fit for each subset of the four terms.
 
     A model starts from the best fit that it contains, so adding a term never lowers the likelihood.
     """
     count, terms = len(panel.lengths), range(len(COEFFICIENTS))
-    fits = {(): np.zeros((count, len(terms)))}
+    fits, converged = {(): np.zeros((count, len(terms)))}, np.ones(count, bool)
     for size in range(1, len(terms) + 1):
-        fits |= _fit_subsets(panel, list(combinations(terms, size)), fits)
+        larger, finished = _fit_subsets(panel, list(combinations(terms, size)), fits, limits)
+        fits, converged = fits | larger, converged & finished
     models = [[] for _ in range(count)]
     for subset, best in fits.items():
         orders = [int(term in subset) for term in terms]
         for found, values, loglik in zip(models, best, likelihood(panel, *best.T)[0]):
             found.append({"orders": orders, **dict(zip(COEFFICIENTS, values)), "loglik": loglik})
-    return {"models": models}
+    return {"models": models, "converged": converged}
 
 
 def likelihood(panel: Panel, *coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +94,10 @@ def predict(panel: Panel, recent: np.ndarray, horizons: np.ndarray, *coefficient
     }
 
 
-def _fit_subsets(panel: Panel, subsets: list[tuple[int, ...]], smaller: dict) -> dict:
-    """Fit models with equally many terms as one batch of problems."""
+def _fit_subsets(
+    panel: Panel, subsets: list[tuple[int, ...]], smaller: dict, limits: SearchLimits
+) -> tuple[dict, np.ndarray]:
+    """Fit models with equally many terms as one batch of problems, and tell for which series all converged."""
     count, size = len(panel.lengths), len(subsets[0])
     free = np.repeat(subsets, count, axis=0)
 
@@ -109,8 +113,10 @@ def _fit_subsets(panel: Panel, subsets: list[tuple[int, ...]], smaller: dict) ->
         nested = [smaller[terms] for terms in combinations(subset, size - 1)]
         return np.stack([*nested, np.tile(FIRST_GUESS, (count, 1))], axis=1)[:, :, subset]
 
-    best = minimise(cost, np.concatenate([starts(subset) for subset in subsets]), -LIMIT, LIMIT)
-    return dict(zip(subsets, np.split(filled(np.arange(len(best)), best), len(subsets))))
+    candidates = np.concatenate([starts(subset) for subset in subsets])
+    best, converged = minimise(cost, candidates, -limits.bound, limits.bound, limits)
+    fits = dict(zip(subsets, np.split(filled(np.arange(len(best)), best), len(subsets))))
+    return fits, converged.reshape(len(subsets), count).all(axis=0)
 
 
 def _filter(panel: Panel, months: int, *coefficients: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:

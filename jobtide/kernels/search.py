@@ -5,14 +5,13 @@ share the batch.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 
 Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-MAX_STEPS = 40
-MAX_RESTARTS = 40
 MIN_GAIN = 1e-4
 DERIVATIVE_STEP = 1e-3
 LONGEST_MOVE = 0.5
@@ -21,17 +20,35 @@ NUDGE = 0.01
 POINTS_PER_CALL = 2048
 
 
+@dataclass(frozen=True)
+class SearchLimits:
+    """How far a fit may search: `restarts` runs of `steps` Newton steps, for coefficients within ±`bound`.
+
+    With several coefficients nearer to 1 than the default, doubles no longer give a likelihood to three decimals.
+    """
+
+    bound: float = 0.995
+    steps: int = 40
+    restarts: int = 40
+
+    def __post_init__(self):
+        if not 0 < self.bound < 1:
+            raise ValueError(f"The bound must lie between 0 and 1, not {self.bound}")
+
+
 def cheapest(cost: Cost, problems: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best of `candidates[problem, candidate]` for each problem, and its cost."""
     costs = _evaluate(cost, problems, candidates)
     return candidates[np.arange(len(problems)), costs.argmin(axis=1)], costs.min(axis=1)
 
 
-def minimise(cost: Cost, starts: np.ndarray, low: float, high: float) -> np.ndarray:
+def minimise(
+    cost: Cost, starts: np.ndarray, low: float, high: float, limits: SearchLimits
+) -> tuple[np.ndarray, np.ndarray]:
     """Descend from the best of `starts[problem, candidate]` to a local minimum within `low` and `high`.
 
     `cost(problems, points)` gives one value per row. A problem is finished when neither a Newton step nor a
-    nudge of any one coordinate improves it.
+    nudge of any one coordinate improves it. The result is the points, and which of them were finished in time.
     """
     active = np.arange(len(starts))
     points, costs = cheapest(cost, active, starts)
@@ -44,16 +61,16 @@ def minimise(cost: Cost, starts: np.ndarray, low: float, high: float) -> np.ndar
         points[problems[better]], costs[problems[better]] = found[better], found_costs[better]
         return problems[gain > MIN_GAIN]
 
-    for _ in range(MAX_RESTARTS):
+    for _ in range(limits.restarts):
         moving = active
-        for _ in range(MAX_STEPS):
+        for _ in range(limits.steps):
             moving = advance(moving, _newton_candidates(cost, moving, points[moving], costs[moving], low, high))
             if not len(moving):
                 break
         active = advance(active, points[active, None] + nudges)
         if not len(active):
             break
-    return points
+    return points, ~np.isin(np.arange(len(points)), active)
 
 
 def _evaluate(cost: Cost, problems: np.ndarray, candidates: np.ndarray) -> np.ndarray:

@@ -6,14 +6,14 @@ import numpy as np
 
 from jobtide.kernels.arma import SEASON
 from jobtide.kernels.panel import Panel
-from jobtide.kernels.search import minimise
+from jobtide.kernels.search import SearchLimits, minimise
 
 WEIGHTS = ("alpha", "beta", "gamma")
 START_GRID = np.array(list(product((0.1, 0.3, 0.5, 0.7, 0.9), repeat=len(WEIGHTS))))
 NEGLIGIBLE_ERROR = 1e-12
 
 
-def fit_and_predict(panel: Panel, horizon: int) -> dict:
+def fit_and_predict(panel: Panel, horizon: int, limits: SearchLimits = SearchLimits()) -> dict:
     """The weights with the least squared one-step error, found from the best of a grid, and their forecast."""
     origin = panel.values[0]
     panel = Panel(panel.values - origin, panel.lengths)
@@ -23,11 +23,11 @@ def fit_and_predict(panel: Panel, horizon: int) -> dict:
         return panel.lengths[series] * np.log(sse + NEGLIGIBLE_ERROR)
 
     count = len(panel.lengths)
-    best = minimise(cost, np.broadcast_to(START_GRID, (count, *START_GRID.shape)), 0.0, 1.0)
+    best, converged = minimise(cost, np.broadcast_to(START_GRID, (count, *START_GRID.shape)), 0.0, 1.0, limits)
     sse, level, trend, season = _smooth(panel, *best.T)
     ahead = np.arange(1, horizon + 1)[:, None]
     mean = level + ahead * trend + season[(panel.lengths + ahead - 1) % SEASON, np.arange(count)]
-    return {**dict(zip(WEIGHTS, best.T)), "sse": sse, "mean": list((origin + mean).T)}
+    return {**dict(zip(WEIGHTS, best.T)), "sse": sse, "mean": list((origin + mean).T), "converged": converged}
 
 
 def _smooth(panel: Panel, alpha: np.ndarray, beta: np.ndarray, gamma: np.ndarray) -> tuple[np.ndarray, ...]:

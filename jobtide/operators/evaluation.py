@@ -20,7 +20,7 @@ from jobtide.operators.models import (
     with_residuals,
     with_smoothing,
 )
-from jobtide.operators.series_set import Analysis, SeriesSet
+from jobtide.operators.series_set import OK, Analysis, SeriesSet
 
 BACKTEST = range(130, 150)
 HELD_OUT = (36, 24, 12)
@@ -34,8 +34,8 @@ def backtest(series: SeriesSet, positions: range = BACKTEST) -> Analysis:
 
     The model is fitted on the whole series, so this shows its fit; `rolling_evaluation` holds values out.
     """
-    series, start = modellable(series), F.lit(positions.start)
-    predicted = with_prediction(with_model(series.usable()), start, F.lit(positions.stop))
+    series, start = with_model(modellable(series)).snapshot(), F.lit(positions.start)
+    predicted = with_prediction(series.usable(), start, F.lit(positions.stop))
     rows = predicted.timeline().withColumn(series.spec.period, F.get("dates", "pos"))
     return series.analysis(
         rows.select(*series.spec.indexed_columns, prediction_here(start).alias("previsao"), *COEFFICIENTS)
@@ -63,10 +63,11 @@ def compare_methods(series: SeriesSet, held_out: Sequence[int] = HELD_OUT) -> An
     series, origins = _origins(series, held_out)
     errors = {
         "naive": F.col("naive_mae"),
-        "holt_winters": mean_absolute_error(F.col("actual"), F.col("predicted.mean")),
+        "holt_winters": SeriesSet.if_ok(mean_absolute_error(F.col("actual"), F.col("predicted.mean"))),
         "sarima": F.col("model_mae"),
     }
-    evaluated = with_smoothing(_with_model_error(origins), SEASON).frame.groupBy(*series.spec.keys)
+    modelled = _with_model_error(origins).with_columns(status=F.lit(OK))
+    evaluated = with_smoothing(modelled, SEASON).frame.groupBy(*series.spec.keys)
     means = evaluated.agg(F.count("*").alias("origins"), *(F.avg(errors[name]).alias(f"{name}_mae") for name in errors))
     lowest = F.least(*(f"{name}_mae" for name in errors))
     best = F.coalesce(*(F.when(F.col(f"{name}_mae") == lowest, name) for name in errors))
@@ -75,8 +76,8 @@ def compare_methods(series: SeriesSet, held_out: Sequence[int] = HELD_OUT) -> An
 
 def order_selection(series: SeriesSet) -> Analysis:
     """All 16 models whose four orders are 0 or 1, with their AIC. `is_best` marks each series' lowest."""
-    series, columns = modellable(series), candidate_columns(F.col("model"))
-    models = with_candidates(series.usable()).frame.select("*", F.posexplode("ranked").alias("rank", "model"))
+    series, columns = with_candidates(modellable(series)).snapshot(), candidate_columns(F.col("model"))
+    models = series.usable().frame.select("*", F.posexplode("ranked").alias("rank", "model"))
     rows = models.withColumns(columns).select(
         *series.spec.keys, *ORDERS, "n", *COEFFICIENTS, "loglik", "aic", (F.col("rank") == 0).alias("is_best")
     )
@@ -85,8 +86,8 @@ def order_selection(series: SeriesSet) -> Analysis:
 
 def residual_check(series: SeriesSet) -> Analysis:
     """Whether each fitted model leaves correlated errors, and the month that surprised it most."""
-    series, size = modellable(series), F.col("n") - MEMORY
-    charted = with_residuals(with_model(series.usable())).with_kernel(
+    series, size = with_model(modellable(series)).snapshot(), F.col("n") - MEMORY
+    charted = with_residuals(series.usable()).with_kernel(
         "chart", correlation.autocorrelations, correlation.SCHEMA, "residuals", F.lit(LJUNG_BOX_LAGS)
     )
     terms = F.transform(drop_first("chart.coefficients", 1), lambda r, at: r * r / (size - at - 1))

@@ -36,8 +36,8 @@ def fit_models(series: SeriesSet) -> DataFrame:
 
 def forecast(series: SeriesSet, horizon: int = HORIZON, overlap: int = OVERLAP) -> Analysis:
     """Predict the last `overlap` months of each series and the `horizon` months after it."""
-    series = modellable(series)
-    rows = _forecast_timeline(with_model(series.usable()), horizon, overlap, start=F.col("n") - overlap)
+    series = with_model(modellable(series)).snapshot()
+    rows = _forecast_timeline(series.usable(), horizon, overlap, start=F.col("n") - overlap)
     return series.analysis(rows.select(*series.spec.indexed_columns, "previsao", *COEFFICIENTS))
 
 
@@ -77,8 +77,8 @@ def refresh_forecast(series: SeriesSet, models: DataFrame, horizon: int = HORIZO
 
 def best_model_forecast(series: SeriesSet, horizon: int = HORIZON) -> Analysis:
     """The mean and `std_error` of each series' next months under the model that `order_selection` prefers."""
-    series = modellable(series)
-    chosen = with_candidates(series.usable()).with_columns(**candidate_columns(F.get("ranked", 0)))
+    series = with_candidates(modellable(series)).snapshot()
+    chosen = series.usable().with_columns(**candidate_columns(F.get("ranked", 0)))
     return series.analysis(_with_errors(chosen, horizon, *ORDERS, *COEFFICIENTS))
 
 
@@ -125,8 +125,8 @@ def coherent_forecast(monthly: DataFrame, spec: SeriesSpec, horizon: int = HORIZ
 
 def holt_winters(series: SeriesSet, horizon: int = HORIZON) -> Analysis:
     """A second opinion: additive seasonal exponential smoothing, with weights learned per series."""
-    series = series.at_least(MIN_MONTHS)
-    rows = _months_ahead(with_smoothing(series.usable(), horizon), horizon)
+    series = with_smoothing(series.at_least(MIN_MONTHS), horizon).snapshot()
+    rows = _months_ahead(series.usable(), horizon)
     learned = (f"predicted.{name}" for name in (*smoothing.WEIGHTS, "sse"))
     return series.analysis(rows.select(*series.spec.keys, "horizon", series.spec.period, "previsao", *learned))
 

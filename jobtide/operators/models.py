@@ -15,6 +15,7 @@ from jobtide.functions.arrays import difference, take_last, total
 from jobtide.functions.common import ColumnOrName
 from jobtide.kernels import arma, smoothing
 from jobtide.kernels.arma import COEFFICIENTS, MEMORY, SEASON
+from jobtide.kernels.panel import Kernel
 from jobtide.operators.series_set import SeriesSet
 
 MIN_MONTHS = 40
@@ -32,8 +33,9 @@ def modellable(series: SeriesSet) -> SeriesSet:
 def with_model(series: SeriesSet) -> SeriesSet:
     """Add the fitted coefficients, `sigma2` and `loglik`. They are null unless the status is 'ok'."""
     schema = f"{_COEFFICIENT_FIELDS}, sigma2 double, loglik double"
-    fitted = series.with_kernel("model", arma.fit, schema, SeriesSet.if_ok(_changes("values")))
-    return replace(series, frame=fitted.frame.select(*series.frame.columns, "model.*"))
+    fitted = _with_fit(series, "model", arma.fit, schema, _changes("values"))
+    fields = (SeriesSet.if_ok(F.col(f"model.{name}")).alias(name) for name in (*COEFFICIENTS, "sigma2", "loglik"))
+    return replace(series, frame=fitted.frame.select(*series.frame.columns, *fields))
 
 
 def with_candidates(series: SeriesSet) -> SeriesSet:
@@ -43,7 +45,7 @@ def with_candidates(series: SeriesSet) -> SeriesSet:
         return F.struct((2 * (1 + total(fit["orders"]) - fit["loglik"])).alias("aic"), fit.alias("fit"))
 
     schema = f"models array<struct<orders array<int>, {_COEFFICIENT_FIELDS}, loglik double>>"
-    fitted = series.with_kernel("ranked", arma.fit_submodels, schema, _changes("values"))
+    fitted = _with_fit(series, "ranked", arma.fit_submodels, schema, _changes("values"))
     return fitted.with_columns(ranked=F.sort_array(F.transform("ranked.models", scored)))
 
 
@@ -76,7 +78,7 @@ def with_prediction(fitted: SeriesSet, start: Column, stop: Column, name: str =
 def with_smoothing(series: SeriesSet, horizon: int) -> SeriesSet:
     """Add `predicted`: the learned smoothing weights, their `sse` and the `mean` of the next months."""
     schema = "alpha double, beta double, gamma double, sse double, mean array<double>"
-    return series.with_kernel("predicted", partial(smoothing.fit_and_predict, horizon=horizon), schema, "values")
+    return _with_fit(series, "predicted", partial(smoothing.fit_and_predict, horizon=horizon), schema, F.col("values"))
 
 
 def prediction_here(start: Column, name: str = "predicted") -> Column:
@@ -84,5 +86,12 @@ def prediction_here(start: Column, name: str = "predicted") -> Column:
     return F.when(F.col("pos") >= start, F.get(f"{name}.mean", F.col("pos") - F.least(start, F.col("n"))))
 
 
+def _with_fit(series: SeriesSet, name: str, fit: Kernel, schema: str, values: Column) -> SeriesSet:
+    """Fit the series that are 'ok'. One whose search runs out of steps is 'unconverged' from here on."""
+    limited = partial(fit, limits=series.limits)
+    fitted = series.with_kernel(name, limited, f"{schema}, converged boolean", SeriesSet.if_ok(values))
+    return fitted.flag("unconverged", ~F.col(f"{name}.converged"))
+
+
 def _changes(values: ColumnOrName) -> Column:
     return difference(values, 1, SEASON)

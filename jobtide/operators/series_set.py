@@ -14,6 +14,7 @@ from pyspark.sql.group import GroupedData
 from jobtide.functions.arrays import with_zeros
 from jobtide.functions.dates import month_from_index, month_index
 from jobtide.kernels.panel import Kernel, with_kernel
+from jobtide.kernels.search import SearchLimits
 from jobtide.operators.series import SeriesSpec
 from jobtide.runtime import materialize, task_slots
 
@@ -33,6 +34,7 @@ class SeriesSet:
 
     frame: DataFrame
     spec: SeriesSpec
+    limits: SearchLimits = SearchLimits()
 
     @classmethod
     def from_rows(cls, rows: DataFrame, spec: SeriesSpec) -> "SeriesSet":
@@ -91,6 +93,14 @@ class SeriesSet:
     def with_columns(self, **columns: Column) -> "SeriesSet":
         return replace(self, frame=self.frame.withColumns(columns))
 
+    def with_limits(self, **limits: float) -> "SeriesSet":
+        """The same series, to be fitted under other `SearchLimits`, as in `with_limits(bound=0.9995)`."""
+        return replace(self, limits=replace(self.limits, **limits))
+
+    def snapshot(self) -> "SeriesSet":
+        """Compute the set once, so that its results and its skipped series come from the same fits."""
+        return replace(self, frame=materialize(self.frame))
+
     def with_kernel(self, name: str, kernel: Kernel, schema: str, *inputs: Column | str) -> "SeriesSet":
         return replace(self, frame=with_kernel(self.frame, name, kernel, schema, *inputs))
 

@@ -42,6 +42,15 @@ def test_fit(spark, data_dir):
             assert set(row[3:]) == {None}
 
 
+def test_the_bound_can_be_chosen_and_an_exhausted_search_is_reported(spark, sample_data):
+    series = Dataset(spark, sample_data).segment_series()
+    fits = forecasting.fit_models(series.with_limits(bound=0.999)).where("status = 'ok'").collect()
+    assert max(abs(model_of(row)).max() for row in fits) == pytest.approx(0.999, abs=1e-4)
+    rows, skipped = forecasting.forecast(series.with_limits(steps=1, restarts=1))
+    unfinished = {row.segment_id for row in skipped.collect() if row.reason == "unconverged"}
+    assert unfinished and {row.segment_id for row in rows.collect()} == {row.segment_id for row in fits} - unfinished
+
+
 def test_fit_recovers_the_coefficients_of_a_long_draw():
     truth = np.array([0.5, -0.2, 0.3, -0.7])
     draw = np.linalg.cholesky(statistics.covariance(truth, 2400)) @ np.random.default_rng(3).normal(size=2400)
