@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import month_from_text, month_index
 from jobtide.functions.numbers import whole_number
 from jobtide.functions.text import blank_as_null
-from jobtide.operators.columns import join_on_keys, without_null_keys
+from jobtide.operators.columns import without_null_keys
 from jobtide.operators.dictionary import Dictionary
-from jobtide.operators.dimensions import LOCATION, OCCUPATION, Dimension, kept_codes
+from jobtide.operators.dimensions import LOCATION, OCCUPATION, Dimension, nulls_last
 from jobtide.operators.movements import CONTRACT_FORMS, COUNTS, MONTH, is_hire, tally, totals, with_flags
 from jobtide.operators.series import SEASON, SeriesSpec
 from jobtide.operators.series_set import SeriesSet
@@ -43,9 +43,9 @@ def balance_by_industry(movements: DataFrame, dictionary: Dictionary) -> DataFra
 
     The gap between the two bases shows how far industry totals through the dimension can be trusted.
     """
-    own = tally(movements, "secao").select(F.lit("movement").alias("basis"), "ano", "secao", *COUNTS)
-    filed = _through(movements, OCCUPATION).select(F.lit("dimension").alias("basis"), "ano", "secao", *COUNTS)
-    by_code = own.unionByName(filed).groupBy("basis", "ano", "secao").agg(*totals())
+    bases = F.explode(F.create_map(F.lit("movement"), "secao", F.lit("dimension"), "kept.secao"))
+    twice = _with_kept_codes(movements, OCCUPATION).select(bases.alias("basis", "secao"), "ano", *COUNTS)
+    by_code = twice.groupBy("basis", "ano", "secao").agg(*totals())
     return _merge_by_label(by_code, dictionary, ["basis", "ano"], ["secao"])
 
 
@@ -175,10 +175,22 @@ def frequent_job_markets(movements: DataFrame, one_in: int = 1000) -> DataFrame:
     return with_total.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))
 
 
+def _with_kept_codes(movements: DataFrame, dimension: Dimension) -> DataFrame:
+    """Monthly totals per set of codes, with its key and that key's `kept` codes, from a single scan.
+
+    The window sees one row per month and set of codes. Rows without a key keep none, and are not gathered.
+    """
+    key = F.col(dimension.key)
+    same_key = Window.partitionBy(key, F.when(key.isNull(), F.col(dimension.code)))
+    kept = F.when(key.isNotNull(), F.min(nulls_last(list(dimension.labels))).over(same_key))
+    keyed = tally(movements, *dimension.labels).withColumn(dimension.key, whole_number(dimension.code))
+    return keyed.withColumn("kept", kept)
+
+
 def _through(movements: DataFrame, dimension: Dimension) -> DataFrame:
-    """Monthly totals per dimension key, with the key's kept codes; these are null for rows without a key."""
-    counted = tally(movements, dimension.code).withColumn(dimension.key, whole_number(dimension.code))
-    return join_on_keys(counted.drop(dimension.code), kept_codes(movements, dimension), [dimension.key], "left")
+    """Monthly totals under the attribute codes that the dimension keeps for their key."""
+    kept = {name: F.col(f"kept.{name}") for name in dimension.attributes}
+    return _with_kept_codes(movements, dimension).withColumns(kept)
 
 
 def _merge_by_label(by_code: DataFrame, dictionary: Dictionary, keys: list[str], coded: list[str]) -> DataFrame:
