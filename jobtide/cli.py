@@ -20,24 +20,37 @@ from jobtide.streaming import balances, ingestion
 from jobtide.streaming.runner import Pace
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    """Run one of the ready-made queries over a dataset folder."""
+def run_query(spark: SparkSession, name: str, data_dir: str, skipped_to: str | None = None) -> DataFrame:
+    """Run one of the ready-made queries over a dataset folder.
+
+    A query that skips unfit series lists them in the new folder `skipped_to`.
+    """
     queries = all_queries()
     if name not in queries:
         raise SystemExit(f"No query is called {name}. Choose from: {', '.join(sorted(queries))}")
-    return queries[name](spark, data_dir)
+    if skipped_to is None:
+        return queries[name](spark, data_dir)
+    if "skipped_to" not in inspect.signature(queries[name]).parameters:
+        raise SystemExit(f"{name} skips no series.")
+    return queries[name](spark, data_dir, skipped_to=skipped_to)
 
 
 COMMANDS: dict[str, Callable] = {
     "pipeline": pipeline.run_to_forecast,
     "monthly-balance": pipeline.run_to_monthly_balance,
+    "sync": pipeline.sync_archives,
+    "refresh": pipeline.refresh_lake,
     "land": landing.land_source_files,
     "unpack": landing.unpack_archives,
     "audit": inspection.audit_raw_files,
+    "audit-archives": inspection.audit_archives,
+    "deliveries": inspection.check_deliveries,
     "crawl": inspection.crawl_raw_files,
     "bronze": bronze.csv_to_bronze,
+    "bronze-from-table": bronze.raw_table_to_bronze,
     "validate": inspection.validate_movements,
     "compact": compaction.compact,
+    "superseded": compaction.superseded_folders,
     "mapping": mapping.convert_workbooks,
     "star": silver.build_star_schema,
     "reissues": silver.merge_reissues,
@@ -45,6 +58,7 @@ COMMANDS: dict[str, Callable] = {
     "catalog": silver.catalog_silver,
     "sql": run_sql,
     "history": national.write_legacy_history,
+    "diagnose": national.diagnose_national_balance,
     "forecast": national.forecast_national_balance,
     "stream-csv": ingestion.ingest_csv,
     "stream-archives": ingestion.ingest_archives,
@@ -69,6 +83,7 @@ ARGUMENT_STYLES = {
     int: {"type": int},
     bool: {"action": "store_true"},
     range: {"type": years, "metavar": "FIRST-LAST"},
+    range | None: {"type": years, "metavar": "FIRST-LAST"},
     Layout: {"type": layout, "help": " or ".join(LAYOUTS)},
     Pace: {"type": Pace, "metavar": "INTERVAL", "help": "keep watching, e.g. '10 minutes'"},
 }

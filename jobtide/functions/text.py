@@ -1,6 +1,6 @@
 """Text clean-up for labels and file headers."""
 
-import string
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.common import ColumnOrName, as_column
 
-FOLDER_NAME_BYTES = 230
+FOLDER_NAME_BYTES, ABRIDGED_LETTERS = 230, 80
+# Characters that depend on the locale, the mark of an abridged name, and Spark's own folder for null.
+NOT_A_FOLDER_NAME = r"[\P{Print}~]|\A__HIVE_DEFAULT_PARTITION__\z"
 LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
 
 # Every accented Latin letter, with the base letter that Unicode decomposes it to.
@@ -55,16 +57,21 @@ def ascii_fold(text: ColumnOrName) -> Column:
 
 
 def folder_name(label: ColumnOrName) -> Column:
-    """`label` as a partition value that any file system and locale can hold: ASCII, or its hash if too long."""
-    plain = F.regexp_replace(strip_accents(label), r"\P{Print}", "_")
+    """A partition value for `label` that any file system and locale can hold, and that no other label has.
+
+    It is the label itself if that is short printable ASCII. Any other is abridged, and told apart by its hash.
+    """
+    label = as_column(label)
     # Spark writes most punctuation in a folder name as three bytes.
-    escaped_bytes = F.length(label) + 2 * F.regexp_count(label, F.lit(r"\p{Punct}"))
-    return F.when(escaped_bytes > FOLDER_NAME_BYTES, F.sha2(label, 256)).otherwise(plain)
+    fits = F.length(label) + 2 * F.regexp_count(label, F.lit(r"\p{Punct}")) <= FOLDER_NAME_BYTES
+    abridged = F.regexp_replace(strip_accents(F.left(label, F.lit(ABRIDGED_LETTERS))), r"[^A-Za-z0-9 ]", "_")
+    return F.when(fits & ~label.rlike(NOT_A_FOLDER_NAME), label).otherwise(F.concat(abridged, F.lit("~"), F.md5(label)))
 
 
-def header_to_name(header: ColumnOrName) -> Column:
+def header_to_name(header: str) -> str:
     """The column that a header field names: 'CNAE 2.0 Classe' gives 'cnae_2_0_classe'."""
-    return F.translate(strip_accents(header), string.ascii_uppercase + " ./", string.ascii_lowercase + "___")
+    letters = (letter for letter in unicodedata.normalize("NFD", header) if not unicodedata.combining(letter))
+    return re.sub("[ ./]", "_", "".join(letters).lower())
 
 
 def decode_text(content: ColumnOrName, encoding: Column) -> Column:

@@ -1,60 +1,111 @@
-"""From delimited text to the bronze tables, loading each file exactly once."""
+"""From delimited text to the bronze tables, loading each source exactly once."""
 
-from dataclasses import replace
+import codecs
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.layouts import SOURCE_PATH, Layout
-from jobtide.operators.raw_files import bronze_rows, in_delivery_folders
-from jobtide.runtime import materialize, run_together
-from jobtide.sources.catalog import DEFAULT_DATABASE, register
-from jobtide.sources.delimited import read_blocks
+from jobtide.jobs.landing import delivered_text_files
+from jobtide.layouts import DELIVERY, SOURCE_PATH, Layout
+from jobtide.operators.columns import cast_columns
+from jobtide.operators.raw_files import in_delivery_folders, map_to_bronze
+from jobtide.runtime import broadcast_if_small, materialize
+from jobtide.sources.catalog import DEFAULT_DATABASE
+from jobtide.sources.delimited import read_records
 from jobtide.sources.files import list_files
+from jobtide.sources.ledgers import Ledger
 from jobtide.sources.storage import Location
 from jobtide.sources.tables import Table
 
-LEDGER = "file_path string, status string"
+LEDGER = "file_path string, version string, status string"
+# The status of a source while its rows are being removed, and while they are being appended.
+CLEARING, LOADING = "clearing", "loading"
 
 
 class Bronze:
-    """A bronze table, and the ledger of the files that one named job has put into it.
+    """A bronze table, and the ledger of the files or archives that one named job has put into it.
 
-    Rows and ledger entries arrive in the same change to the table. Wherever a run stops, a file is either
-    loaded and listed, or neither.
+    Every row names its source in `source_path`, and the ledger notes a step before it is taken. So after a stop
+    the next run knows which sources to look at, and adds just the rows that are missing.
     """
 
     def __init__(self, spark: SparkSession, layout: Layout, job: str, target: Location):
-        self.layout, self._ledger_folder = layout, f"_loaded/{job}"
+        self.layout = layout
         self.table = Table.ensure(spark, target, f"{layout.bronze_schema}, {SOURCE_PATH} string", layout.partition_by)
-        self.ledger = Table.ensure(spark, self.table.root / self._ledger_folder, LEDGER)
-
-    def unseen(self, manifest: DataFrame) -> DataFrame:
-        """The files whose path is not in the ledger. A copy under another name is a new file."""
-        if self.ledger.is_empty():
-            return manifest
-        return materialize(manifest.join(self.ledger.read(), "file_path", "left_anti"))
-
-    def load(self, manifest: DataFrame, tree: Location) -> None:
-        """Load the unseen files of a manifest that also gives each file's delivery and source path."""
-        files = self.unseen(manifest)
-        if not files.isEmpty():
-            self.commit(files, tree, files.select("file_path", F.lit("ok").alias("status")))
-
-    def commit(self, manifest: DataFrame, tree: Location, entries: DataFrame) -> None:
-        """Append the records of the listed files, and `entries` to the ledger, as one change."""
-        rows = bronze_rows(read_blocks(manifest.withColumn("encoding", F.lit(self.layout.encoding)), tree), self.layout)
-        with self.table.change() as staged:
-            ledger = replace(self.ledger, root=staged.root / self._ledger_folder)
-            run_together(staged.spark, [lambda: staged.write(rows, clustered=True), lambda: ledger.write(entries)])
+        self.ledger = Ledger(spark, self.table.root / f"_loaded/{job}", LEDGER)
+
+    def pending(self, sources: DataFrame) -> DataFrame:
+        """The `sources` that are not wholly loaded, with the ledger's entry for each as `held`.
+
+        A source is known by its `file_path`, so a copy under another name is new. If `sources` has a `version`
+        as well, one that was loaded in another version is pending again.
+        """
+        if "version" not in sources.columns:
+            sources = sources.withColumn("version", F.lit(""))
+        held = self.ledger.read().select("file_path", F.struct("version", "status").alias("held"))
+        loaded = (F.col("held.version") == F.col("version")) & ~F.col("held.status").isin(CLEARING, LOADING)
+        return materialize(sources.join(held, "file_path", "left").where(~loaded.eqNullSafe(True)))
+
+    def load(self, pending: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Give the `pending` sources the rows that `rows_of` reads from them, and note their `status` or 'ok'."""
+        was = F.col("held.status")
+        interrupted = (was == LOADING) & (F.col("held.version") == F.col("version"))
+        outdated = was.isin("ok", CLEARING, LOADING) & ~interrupted
+        total, to_finish, to_clear = pending.agg(F.count("*"), F.count_if(interrupted), F.count_if(outdated)).first()
+        if not total:
+            return
+        entries, as_source = pending.select("file_path", "version"), F.col("file_path").alias(SOURCE_PATH)
+        if to_clear:
+            self.ledger.record(pending.where(outdated).select(*entries.columns, F.lit(CLEARING).alias("status")))
+            self.table.delete(pending.where(outdated).select(as_source))
+        self.ledger.record(entries.withColumn("status", F.lit(LOADING)))
+        rows = rows_of(pending.drop("held", "version"))
+        if to_finish:
+            landed = self.table.read().join(pending.where(interrupted).select(as_source), SOURCE_PATH, "left_semi")
+            rows = still_missing(rows, landed, self.table)
+        self.table.append(rows, clustered=True)
+        status = F.col("status") if "status" in pending.columns else F.lit("ok")
+        self.ledger.record(pending.select(*entries.columns, status.alias("status")))
+
+    def load_files(self, manifest: DataFrame, tree: Location) -> None:
+        """Load those files at <year>/<month>/<name> of a manifest that are not loaded yet."""
+        files = in_delivery_folders(manifest).withColumn(SOURCE_PATH, F.col("file_path"))
+        self.load(self.pending(files), partial(self._records, tree=tree))
+
+    def rows_of_archives(self, archives: DataFrame, members: DataFrame, tree: Location) -> DataFrame:
+        """The typed records in the text members of `archives`, which lie extracted below `tree`.
+
+        Whoever packs an archive may have saved its text with a byte order mark in either layout, so the mark is
+        ignored even where it reads as three letters.
+        """
+        paths = archives.select(F.col("file_path").alias(SOURCE_PATH))
+        files = materialize(delivered_text_files(members).join(paths, SOURCE_PATH, "left_semi"))
+        return self._records(files, tree, mark=codecs.BOM_UTF8.decode(self.layout.encoding))
 
     def register(self, database: str) -> str:
-        return register(self.table, database, f"bronze_{self.layout.name}")
+        return self.table.register(database, f"bronze_{self.layout.name}")
 
+    def _records(self, files: DataFrame, tree: Location, mark: str = "") -> DataFrame:
+        layout = self.layout
 
-def delivered_files(manifest: DataFrame) -> DataFrame:
-    """The files at <year>/<month>/<name>, ready for `Bronze.load`."""
-    return in_delivery_folders(manifest).withColumn(SOURCE_PATH, F.col("file_path"))
+        def name_of(field: str) -> str:
+            return layout.column_of(field.removeprefix(mark))
+
+        files = files.withColumn("encoding", F.lit(layout.encoding))
+        text = read_records(files, tree, list(layout.columns), name_of, layout.separator, [*DELIVERY, SOURCE_PATH])
+        return cast_columns(text, layout.columns)
+
+
+def still_missing(rows: DataFrame, landed: DataFrame, table: Table) -> DataFrame:
+    """What is left to append of `rows`, of which a stopped append has `landed` some. Equal rows count one by one.
+
+    Spark shows a write's files only at its very end, so mostly none has landed and nothing need be compared.
+    """
+    if landed.isEmpty():
+        return rows
+    return rows.exceptAll(landed.select(*rows.columns)).hint("rebalance", *table.partition_by)
 
 
 def csv_to_bronze(
@@ -62,5 +113,20 @@ def csv_to_bronze(
 ) -> DataFrame:
     """Append the files that `job` has not converted yet, register the table, and return it by its name."""
     bronze = Bronze(spark, layout, job, target)
-    bronze.load(delivered_files(list_files(spark, source)), source)
+    bronze.load_files(list_files(spark, source), source)
+    return spark.table(bronze.register(database))
+
+
+def raw_table_to_bronze(
+    spark: SparkSession, layout: Layout, job: str, raw_table: str, target: Location, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Append the rows of a crawled table whose files `job` has not loaded yet, and return bronze by its name."""
+    spark.catalog.refreshTable(raw_table)
+    raw, bronze = spark.table(raw_table), Bronze(spark, layout, job, target)
+
+    def rows_of(files: DataFrame) -> DataFrame:
+        paths = broadcast_if_small(files.select(F.col("file_path").alias(SOURCE_PATH)))
+        return map_to_bronze(raw, layout).join(paths, SOURCE_PATH, "left_semi")
+
+    bronze.load(bronze.pending(raw.select(F.col(SOURCE_PATH).alias("file_path")).distinct()), rows_of)
     return spark.table(bronze.register(database))

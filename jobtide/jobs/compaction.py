@@ -1,13 +1,16 @@
-"""Merging the small files that frequent loads leave in a table."""
+"""Merging the small files that frequent loads leave in a table, and finding the folders that it no longer uses."""
 
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.runtime import run_together
-from jobtide.sources.storage import Location
+from jobtide.sources.partitions import Partition, folder_keys, partition_folders
+from jobtide.sources.storage import Location, SharedPath
 from jobtide.sources.tables import Table
 
 TARGET_FILE_BYTES = 256 << 20
@@ -24,23 +27,47 @@ def compact(spark: SparkSession, location: Location, target_bytes: int = TARGET_
     compact a table that a stream is reading: it would see the rewritten files as new rows.
     """
     table = Table.open(spark, location)
-    folders = table.partition_folders()
-    before = {partition: table.file_sizes(folder) for partition, folder in folders.items()}
-    wanted = {partition: max(1, math.ceil(sum(sizes.values()) / target_bytes)) for partition, sizes in before.items()}
-    crowded = {partition for partition in folders if len(before[partition]) > wanted[partition]}
-    if crowded:
-        with table.change(replacing=crowded) as staged:
-            run_together(spark, (partial(_rewrite, table, staged, folders[each], wanted[each]) for each in crowded))
-
-    counts = [(*each, len(before[each]), len(table.file_sizes(folder))) for each, folder in folders.items()]
+    before = after = _measure(table)
+    wanted = {partition: math.ceil(size.size_bytes / target_bytes) for partition, size in before.items()}
+    if crowded := [partition for partition in before if before[partition].files > wanted[partition]]:
+        folders = table.partition_folders()
+        with table.replacing(crowded) as version:
+            run_together(spark, (partial(_rewrite, folders[each], version, wanted[each]) for each in crowded))
+            written = _measure(version)
+            if lost := [each for each in crowded if each not in written or written[each].rows != before[each].rows]:
+                raise CompactionError(f"The rows of {folders[lost[0]]} were not all rewritten")
+        after = before | written
+
+    counts = [(*partition, before[partition].files, after[partition].files) for partition in before]
     columns = [*(f"{name} string" for name in table.partition_by), "files_before bigint", "files_after bigint"]
     return spark.createDataFrame(counts, ", ".join(columns))
 
 
-def _rewrite(table: Table, staged: Table, folder: str, files: int) -> None:
-    in_files = StructType([field for field in table.schema if field.name not in table.partition_by])
-    rows, target = table.spark.read.schema(in_files).parquet((table.root / folder).uri), (staged.root / folder).uri
-    rows.coalesce(files).write.parquet(target, compression="snappy")
-    expected, written = rows.count(), table.spark.read.schema(in_files).parquet(target).count()
-    if written != expected:
-        raise CompactionError(f"{table.root / folder} has {expected} rows, but {written} were rewritten")
+def superseded_folders(spark: SparkSession, location: Location, keep_versions: int = 2) -> DataFrame:
+    """List the partition folders that a table no longer reads, for your storage's own clean-up to remove.
+
+    Those of its newest `keep_versions` versions are left out, since a running query or write may still use them.
+    """
+    table = Table.open(spark, location)
+    versions = ["", *sorted(name for name in table.root.entries() if name.startswith("version-"))]
+    older = (table.root / version for version in versions[: max(0, len(versions) - keep_versions)])
+    folders = {folder for top in older for folder in partition_folders(top, folder_keys(top)).values()}
+    unused = folders - {table.root, *table.holdings(), *table.partition_folders().values()}
+    return spark.createDataFrame(pa.table({"folder": pa.array(sorted(map(str, unused)), pa.string())}))
+
+
+def _measure(table: Table) -> dict[Partition, Row]:
+    """The `files`, `size_bytes` and `rows` of each partition. Tasks take them from the files' footers."""
+    rows = table.read(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
+    files = rows.groupBy(*rows.columns).count()
+    sizes = files.groupBy(table.partition_values()).agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("size_bytes"), F.sum("count").alias("rows")
+    )
+    return {tuple(size[0]): size for size in sizes.collect()}
+
+
+def _rewrite(folder: SharedPath, version: Table, files: int) -> None:
+    in_files = StructType([field for field in version.schema if field.name not in version.partition_by])
+    target = version.root / "/".join(folder.uri.rsplit("/", len(version.partition_by))[1:])
+    rows = version.spark.read.schema(in_files).parquet(folder.uri)
+    rows.coalesce(files).write.parquet(target.uri, compression="snappy")

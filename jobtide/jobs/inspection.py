@@ -3,32 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.layouts import DELIVERY, Layout
-from jobtide.operators import quality, raw_files
+from jobtide.jobs.landing import unpack_archives
+from jobtide.layouts import DELIVERY, SOURCE_PATH, Layout
+from jobtide.operators import deliveries, quality, raw_files
 from jobtide.operators.columns import cast_columns
 from jobtide.runtime import materialize
-from jobtide.sources.delimited import read_blocks, records
+from jobtide.sources.archives import extracted_path, extracted_text_files
+from jobtide.sources.catalog import DEFAULT_DATABASE
+from jobtide.sources.delimited import read_blocks, read_records
 from jobtide.sources.files import list_files
 from jobtide.sources.storage import Location
 from jobtide.sources.tables import Table
 
 MAX_CRAWLED_COLUMNS = 10_000
+# Header names that a stored column cannot have, with the names that stand in for them.
+STORED_NAMES = {"": "_unnamed", SOURCE_PATH: f"_{SOURCE_PATH}"}
 
 
-def crawl_raw_files(spark: SparkSession, layout: Layout, source: Location, name: str) -> DataFrame:
-    """Infer the columns of the files at <year>/<month>/<name>, expose them as `name`, and describe them.
+def crawl_raw_files(
+    spark: SparkSession, layout: Layout, source: Location, target: Location, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Infer the columns of the files at <year>/<month>/<name>, register them as `raw_<layout>`, and describe them.
 
-    `name` is a view of the session, because a plain CSV table could not follow each file's own header.
+    A plain CSV table could not follow each file's own header, so the typed rows are stored at `target`, each with
+    its `source_path`. A later crawl replaces them.
     """
-    files = raw_files.in_delivery_folders(list_files(spark, source)).withColumn("encoding", F.lit(layout.encoding))
-    blocks = read_blocks(files, source)
-    inferred = raw_files.infer_columns(blocks, layout.separator)
+    files = raw_files.in_delivery_folders(list_files(spark, source))
+    files = files.withColumns({"encoding": F.lit(layout.encoding), SOURCE_PATH: F.col("file_path")})
+    inferred = raw_files.infer_columns(read_blocks(files, source), layout.separator)
     columns = materialize(inferred.where(~F.col("column_name").isin(*DELIVERY)))
     types = dict(columns.select("column_name", "data_type").orderBy("column_name").take(MAX_CRAWLED_COLUMNS + 1))
     if len(types) > MAX_CRAWLED_COLUMNS:
         raise ValueError(f"{source} has over {MAX_CRAWLED_COLUMNS} header names; do its files lack headers?")
-    text = records(blocks, list(types), lambda field: F.lower(field), layout.separator, keep=DELIVERY)
-    cast_columns(text, types).createOrReplaceTempView(name)
+    stored = {STORED_NAMES.get(name, name): data_type for name, data_type in types.items()}
+
+    def name_of(field: str) -> str:
+        return STORED_NAMES.get(field.lower(), field.lower())
+
+    text = read_records(files, source, list(stored), name_of, layout.separator, [*DELIVERY, SOURCE_PATH])
+    raw = Table.overwrite(cast_columns(text, stored), target, DELIVERY, clustered=True)
+    raw.register(database, f"raw_{layout.name}")
 
     folders = spark.tvf.explode(F.lit(list(DELIVERY))).toDF("column_name").withColumn("data_type", F.lit("string"))
     is_partition = F.col("column_name").isin(*DELIVERY).alias("is_partition")
@@ -43,6 +57,26 @@ def audit_raw_files(spark: SparkSession, tree: Location, quarantine: Location) -
     return audit.files
 
 
+def check_deliveries(spark: SparkSession, tree: Location) -> DataFrame:
+    """Find the months below `tree`/<layout> whose delivery is missing, empty or late."""
+    files = list_files(spark, tree)
+    counts = raw_files.audit(read_blocks(raw_files.in_layout_folders(files), tree)).files
+    return deliveries.delivery_calendar(files.join(counts, "file_path"))
+
+
+def audit_archives(spark: SparkSession, raw_zone: Location, uncompressed_zone: Location) -> DataFrame:
+    """Extract the archives below `raw_zone`/<layout> and audit every member.
+
+    A member's `status` is 'ok', or 'not_text' if it is no .txt file and so would not be loaded. An archive that
+    cannot be read gives one 'unreadable' row. Only 'ok' rows have the counts of the audit.
+    """
+    members = materialize(unpack_archives(spark, raw_zone, uncompressed_zone).drop("sha256"))
+    audit = raw_files.audit(read_blocks(raw_files.in_layout_folders(extracted_text_files(members)), uncompressed_zone))
+    audited = members.join(audit.files, extracted_path() == F.col("file_path"), "left")
+    status = F.when((F.col("status") == "ok") & F.isnull("file_path"), "not_text").otherwise(F.col("status"))
+    return audited.withColumn("status", status).drop("file_path")
+
+
 def validate_movements(spark: SparkSession, bronze: Location, quarantine: Location) -> DataFrame:
     """Copy the bronze rows that break a rule to `quarantine`, and count them per delivery and rule."""
     movements = Table.open(spark, bronze).read()

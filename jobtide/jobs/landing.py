@@ -10,8 +10,8 @@ from jobtide.layouts import CURRENT, DELIVERY, LEGACY, SOURCE_PATH
 from jobtide.runtime import materialize
 from jobtide.sources import archives
 from jobtide.sources.files import list_files
+from jobtide.sources.ledgers import Ledger
 from jobtide.sources.storage import Location, SharedPath
-from jobtide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +52,18 @@ def unpack_archives(spark: SparkSession, raw_zone: Location, uncompressed_zone:
     """Extract every 7z archive of the raw zone, and list the members. Unreadable archives are reported."""
     found = list_files(spark, raw_zone).where(archives.is_archive())
     members = _once_per_version(found, archives.extract_archives, archives.MEMBERS, raw_zone, uncompressed_zone)
+    members = members.dropna(subset="member_path")
     if unreadable := members.where(F.col("status") != "ok").count():
         log.warning("%d unreadable archives; see %s/_receipts/files", unreadable, uncompressed_zone)
     return members.select(F.col("file_path").alias("archive_path"), "member_path", "status", "size_bytes", "sha256")
 
 
+def with_archive_status(found: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to a list of archives the `status` that their extracted `members` show: 'unreadable' or 'ok'."""
+    failed = members.where(F.col("status") != "ok").select(F.col("archive_path").alias("file_path"), "status")
+    return found.join(failed, "file_path", "left").fillna({"status": "ok"})
+
+
 def delivered_text_files(members: DataFrame) -> DataFrame:
     """The manifest of extracted movement files, with their archive as the source and its delivery.
 
@@ -78,10 +85,10 @@ def _once_per_version(
     """Transfer the files that are new or changed since the zone's receipts, and give the outcome for all."""
     spark, key = manifest.sparkSession, ["file_path", "version"]
     source, zone = SharedPath.of(spark, source), SharedPath.of(spark, zone)
-    receipts = Table.ensure(spark, zone / "_receipts/files", f"{schema}, version string")
+    receipts = Ledger(spark, zone / "_receipts/files", f"{schema}, version string")
     version = F.concat_ws("@", "size_bytes", F.unix_micros("modified_at"))
     files = manifest.withColumn("version", version)
     fresh = files if receipts.is_empty() else materialize(files.join(receipts.read(), key, "left_anti"))
     if not fresh.isEmpty():
-        receipts.append(transfer(fresh, source, zone).join(fresh.select(*key), "file_path", "left"))
+        receipts.record(fresh.select(*key).join(transfer(fresh, source, zone), "file_path", "left"))
     return files.drop("size_bytes", "modified_at").join(receipts.read(), key)

@@ -1,8 +1,8 @@
-"""The national balance across both layouts, and its forecast."""
+"""The national balance across both layouts, its diagnosis and its forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.operators import balances, forecasting
+from jobtide.operators import balances, diagnostics, forecasting
 from jobtide.operators.evaluation import BACKTEST
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import SeriesSet
@@ -18,12 +18,22 @@ def write_legacy_history(spark: SparkSession, legacy_bronze: Location, history_f
     write_history(balances.legacy_totals(Table.open(spark, legacy_bronze).read()), history_file)
 
 
-def national_series(history: DataFrame, current: DataFrame) -> SeriesSet:
+def national_series(spark: SparkSession, fact_table: str, history_file: Location) -> SeriesSet:
     """One series over all months of both sources. A month that both have is summed, and a gap is 0."""
-    return SeriesSet.on_shared_calendar(balances.consolidate(history, current), NATION)
+    months = balances.consolidate(read_history(spark, history_file), balances.query_monthly_balance(spark, fact_table))
+    return SeriesSet.on_shared_calendar(months, NATION)
+
+
+def national_diagnosis(spark: SparkSession, fact_table: str, history_file: Location) -> diagnostics.Diagnosis:
+    """The unit-root test and the correlograms of the national series, which is consolidated once for all."""
+    return diagnostics.Diagnosis(national_series(spark, fact_table, history_file))
+
+
+def diagnose_national_balance(spark: SparkSession, fact_table: str, history_file: Location) -> DataFrame:
+    """Test the national series for a unit root and give its three correlograms, as one table of measures."""
+    return national_diagnosis(spark, fact_table, history_file).measures()
 
 
 def forecast_national_balance(spark: SparkSession, fact_table: str, history_file: Location) -> DataFrame:
     """The national series with a backtest and a 35-month forecast, both from one fitted model."""
-    series = national_series(read_history(spark, history_file), balances.query_monthly_balance(spark, fact_table))
-    return forecasting.history_with_forecast(series, backtest_at=BACKTEST)
+    return forecasting.history_with_forecast(national_series(spark, fact_table, history_file), backtest_at=BACKTEST)

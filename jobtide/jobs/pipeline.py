@@ -1,28 +1,27 @@
 """The whole lake in one call.
 
-Stages that add data keep receipts, and the others replace their output. So after a stop, the same call
+Stages that add data keep ledgers, and the others replace their output. So after a stop, the same call
 goes on with the files that are left and arrives at the same tables.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.jobs import landing, national, silver
-from jobtide.jobs.bronze import Bronze
-from jobtide.layouts import CURRENT, LEGACY, Layout
-from jobtide.operators.dictionary import Dictionary
-from jobtide.operators.fact import CODED_COLUMNS
-from jobtide.operators.movements import MONTH, both_layouts, totals
+from jobtide.jobs.bronze import CLEARING, Bronze
+from jobtide.layouts import CURRENT, LAYOUTS, LEGACY, SOURCE_PATH, Layout
+from jobtide.operators.movements import MONTH, both_layouts, is_hire, is_legacy_hire, totals
 from jobtide.runtime import materialize, run_together
+from jobtide.sources.archives import is_archive
 from jobtide.sources.catalog import DEFAULT_DATABASE
-from jobtide.sources.json_dictionaries import read_documents
 from jobtide.sources.storage import Location, SharedPath
 from jobtide.sources.tables import Table
 
 JOB = "pipeline"
+REMOVED = "removed"
 
 
 @dataclass(frozen=True)
@@ -42,6 +41,10 @@ class Lake:
     def bronze(self, layout: Layout) -> SharedPath:
         return self.root / f"bronze/{layout.name}"
 
+    @property
+    def mapping(self) -> SharedPath:
+        return self.root / "mapping"
+
     @property
     def silver(self) -> SharedPath:
         return self.root / "silver"
@@ -54,45 +57,148 @@ class Lake:
     def forecast(self) -> SharedPath:
         return self.root / "analytics/national_forecast"
 
+    @property
+    def forecast_editions(self) -> SharedPath:
+        return self.root / "analytics/forecast_editions"
+
 
 def run_to_monthly_balance(
-    spark: SparkSession, source: Location, lake_root: Location, database: str = DEFAULT_DATABASE
+    spark: SparkSession,
+    source: Location,
+    lake_root: Location,
+    database: str = DEFAULT_DATABASE,
+    legacy_years: range = LEGACY.years,
+    current_years: range = CURRENT.years,
 ) -> DataFrame:
     """Bring both bronze tables up to date from the download tree, and sum them by layout and month."""
-    legacy, current = load_bronze(spark, source, Lake(SharedPath.of(spark, lake_root)), database)
-    return both_layouts(legacy.read(), current.read()).groupBy("layout", MONTH).agg(*totals())
+    lake = Lake(SharedPath.of(spark, lake_root))
+    _load_bronze(spark, source, lake, database, (legacy_years, current_years))
+    legacy, current = (Table.open(spark, lake.bronze(layout)).read() for layout in (LEGACY, CURRENT))
+    return both_layouts(legacy, current).groupBy("layout", MONTH).agg(*totals())
 
 
 def run_to_forecast(
-    spark: SparkSession, source: Location, mapping: Location, lake_root: Location, database: str = DEFAULT_DATABASE
+    spark: SparkSession,
+    source: Location,
+    mapping: Location,
+    lake_root: Location,
+    database: str = DEFAULT_DATABASE,
+    legacy_years: range = LEGACY.years,
+    current_years: range = CURRENT.years,
 ) -> DataFrame:
     """Run every stage from the download tree to the stored national forecast, and return that forecast."""
-    lake = Lake(SharedPath.of(spark, lake_root))
-    dictionary = Dictionary.from_documents(read_documents(spark, mapping))
-    dictionary.require(CODED_COLUMNS)
-    legacy, current = load_bronze(spark, source, lake, database)
+    lake, dictionary = Lake(SharedPath.of(spark, lake_root)), silver.complete_dictionary(spark, mapping)
+    _load_bronze(spark, source, lake, database, (legacy_years, current_years))
     star, _ = run_together(
         spark,
         [
-            partial(silver.write_star, current.read(), dictionary, lake.silver),
-            partial(national.write_legacy_history, spark, legacy.root, lake.history),
+            partial(silver.write_star, Table.open(spark, lake.bronze(CURRENT)).read(), dictionary, lake.silver),
+            partial(national.write_legacy_history, spark, lake.bronze(LEGACY), lake.history),
         ],
     )
-    fact_table = star.register(database)[silver.FACT]
-    forecast = national.forecast_national_balance(spark, fact_table, lake.history)
+    forecast = national.forecast_national_balance(spark, star.register(database)[silver.FACT], lake.history)
     return Table.overwrite(forecast, lake.forecast, clustered=True).read()
 
 
-def load_bronze(spark: SparkSession, source: Location, lake: Lake, database: str) -> list[Table]:
-    """Land, extract and load what is new, and give the registered legacy and current bronze tables."""
-    landing.land_source_files(spark, source, lake.raw)
-    files = materialize(landing.delivered_text_files(landing.unpack_archives(spark, lake.raw, lake.uncompressed)))
-    targets = [Bronze(spark, layout, JOB, lake.bronze(layout)) for layout in (LEGACY, CURRENT)]
+def sync_archives(
+    spark: SparkSession,
+    source: Location,
+    lake_root: Location,
+    database: str = DEFAULT_DATABASE,
+    legacy_years: range = LEGACY.years,
+    current_years: range = CURRENT.years,
+) -> DataFrame:
+    """Make the given years of bronze equal a first load of the download tree as it stands, and report each archive.
+
+    An archive's `action` is 'unreadable', 'unchanged' (the same bytes as before), 'replaced', 'loaded', or 'removed'
+    if it has left the tree. `records` and `admissoes` count its bronze rows and hires afterwards.
+    """
+    lake = Lake(SharedPath.of(spark, lake_root))
+    actions = _load_bronze(spark, source, lake, database, (legacy_years, current_years), mirror=True)
+    rows = (
+        Table.open(spark, lake.bronze(layout)).read().select(SOURCE_PATH, hire).toDF("archive_path", "hire")
+        for layout, hire in ((LEGACY, is_legacy_hire()), (CURRENT, is_hire()))
+    )
+    counts = reduce(DataFrame.union, rows).groupBy("archive_path")
+    counts = counts.agg(F.count("*").alias("records"), F.count_if("hire").alias("admissoes"))
+    return actions.join(counts, "archive_path", "left").fillna(0)
+
+
+def refresh_lake(
+    spark: SparkSession,
+    lake_root: Location,
+    deliveries: Location,
+    history_file: Location,
+    mapping: Location | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """Take a table of new and republished deliveries into a lake, and give the forecasts 'before' and 'after' it.
+
+    Only the touched deliveries of bronze and the touched months of the fact are rewritten. A dimension may lose a
+    key with the rows that are replaced, so both are rebuilt, from three columns of bronze each. `mapping` defaults
+    to the lake's own folder of that name.
+
+    Both editions are stored under a digest of the deliveries, so repeating a refresh keeps its first 'before'.
+    """
+    lake = Lake(SharedPath.of(spark, lake_root))
+    dictionary = silver.complete_dictionary(spark, mapping or lake.mapping)
+    bronze, star = Table.open(spark, lake.bronze(CURRENT)), silver.Silver.open(spark, lake.silver)
+    incoming = Table.open(spark, deliveries).read()
+    refresh_id = _digest(incoming.select(CURRENT.bronze_columns))
+
+    def edition(name: str) -> DataFrame:
+        forecast = national.forecast_national_balance(spark, star.register(database)[silver.FACT], history_file)
+        return forecast.select(F.lit(refresh_id).alias("refresh_id"), F.lit(name).alias("edition"), "*")
+
+    before = edition("before")
+    editions = Table.ensure(spark, lake.forecast_editions, before.schema, ["refresh_id", "edition"])
+    if (refresh_id, "before") not in editions.partition_folders():
+        editions.replace_partitions([(refresh_id, "before")], before)
+
+    silver.replace_deliveries(bronze, bronze.read().limit(0).unionByName(incoming, allowMissingColumns=True))
+    rebuilds = silver.dimension_writes(bronze.read(), dictionary, lake.silver)
+    run_together(spark, [partial(silver.apply_reissues, star.fact, incoming, dictionary), *rebuilds])
+
+    editions.replace_partitions([(refresh_id, "after")], edition("after"))
+    stored = spark.table(editions.register(database, "forecast_editions"))
+    return stored.where(F.col("refresh_id") == refresh_id).select(before.columns[1:])
 
-    def load(bronze: Bronze) -> None:
-        bronze.load(files.where(F.col("file_path").startswith(f"{bronze.layout.name}/")), lake.uncompressed)
 
-    run_together(spark, (partial(load, bronze) for bronze in targets))
-    for bronze in targets:
+def _digest(rows: DataFrame) -> str:
+    """A name for a multiset of rows, whatever their order."""
+    count, hashes = rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)"))).first()
+    return f"{count}x{int(hashes or 0) % (1 << 64):016x}"
+
+
+def _load_bronze(
+    spark: SparkSession, source: Location, lake: Lake, database: str, years: tuple[range, range], mirror: bool = False
+) -> DataFrame:
+    """Land, extract and load what is new or changed, and give each archive's `action`.
+
+    An archive that has left the download tree keeps its rows, unless bronze is to `mirror` the tree.
+    """
+    landed = landing.land_source_files(spark, source, lake.raw, *years).where(is_archive())
+    members = materialize(landing.unpack_archives(spark, lake.raw, lake.uncompressed))
+    versions = landed.select("file_path", "layout", F.col("sha256").alias("version"))
+    delivered = materialize(landing.with_archive_status(versions, members))
+
+    def load(layout: Layout) -> DataFrame:
+        bronze = Bronze(spark, layout, JOB, lake.bronze(layout))
+        archives = delivered.where(F.col("layout") == layout.name).drop("layout")
+        if mirror:
+            held = landing.select_source_files(bronze.ledger.read().where(F.col("status") != REMOVED), *years)
+            gone = held.join(archives, "file_path", "left_anti").select("file_path", F.lit(REMOVED), F.lit(REMOVED))
+            archives = archives.union(gone)
+        pending = bronze.pending(archives)
+        bronze.load(pending, partial(bronze.rows_of_archives, members=members, tree=lake.uncompressed))
         bronze.register(database)
-    return [bronze.table for bronze in targets]
+        return _actions(archives, pending)
+
+    return reduce(DataFrame.union, run_together(spark, (partial(load, layout) for layout in LAYOUTS.values())))
+
+
+def _actions(archives: DataFrame, pending: DataFrame) -> DataFrame:
+    change = F.when(F.col("held.status").isin("ok", CLEARING), "replaced").otherwise("loaded").alias("change")
+    action = F.coalesce(F.nullif("status", F.lit("ok")), "change", F.lit("unchanged"))
+    compared = archives.join(pending.select("file_path", change), "file_path", "left")
+    return compared.select(F.col("file_path").alias("archive_path"), action.alias("action"))

@@ -1,5 +1,6 @@
 """The silver zone: building the star schema, cataloguing it, and merging later deliveries into it."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -14,10 +15,11 @@ from jobtide.operators.movements import CONTRACT_FORMS, MONTH, both_layouts, gat
 from jobtide.operators.quality import split_by_delivery
 from jobtide.operators.star import Star
 from jobtide.runtime import materialize, run_together
-from jobtide.sources.catalog import DEFAULT_DATABASE, register
+from jobtide.sources.catalog import DEFAULT_DATABASE, create_view
 from jobtide.sources.json_dictionaries import read_documents
+from jobtide.sources.partitions import Partition
 from jobtide.sources.storage import Location, SharedPath
-from jobtide.sources.tables import Partition, Table
+from jobtide.sources.tables import Table
 
 FACT = "fact"
 TABLE_NAMES = (FACT, LOCATION.table_name, OCCUPATION.table_name)
@@ -39,8 +41,9 @@ class Silver(NamedTuple):
         return Star(self.fact.read(), location, dimensions.from_stored(self.occupation.read(), OCCUPATION))
 
     def register(self, database: str) -> dict[str, str]:
-        """Register the tables in `database`, and give the full name of each."""
-        return {name: register(table, database, name) for name, table in zip(TABLE_NAMES, self)}
+        """Register the tables in `database`, and give the full name of each partitioned table."""
+        names = (register_dimension(table, dimension, database) for table, dimension in zip(self[1:], DIMENSIONS))
+        return dict(zip(TABLE_NAMES, [self.fact.register(database, FACT), *names]))
 
     def partition_counts(self) -> DataFrame:
         """The rows in each partition of each table."""
@@ -58,21 +61,43 @@ class Silver(NamedTuple):
         return reduce(DataFrame.unionByName, map(counted, TABLE_NAMES, self, self.read()))
 
 
+def register_dimension(stored: Table, dimension: Dimension, database: str) -> str:
+    """Register a dimension for SQL, and give the full name of its partitioned table, `<name>_stored`.
+
+    Not every label can name a folder. The dimension's own name is therefore a view of that table, which shows the
+    key and the exact labels and nothing else.
+    """
+    table_name = stored.register(database, f"{dimension.table_name}_stored")
+    columns = ", ".join(dimensions.visible_columns(dimension))
+    create_view(stored.spark, database, dimension.table_name, f"SELECT {columns} FROM {table_name}")
+    return table_name
+
+
+def complete_dictionary(spark: SparkSession, mapping: Location) -> Dictionary:
+    """The dictionary in force in a mapping folder. It is an error if it lacks one of the 20 code lists."""
+    dictionary = Dictionary.from_documents(read_documents(spark, mapping))
+    dictionary.require(fact.CODED_COLUMNS)
+    return dictionary
+
+
 def build_star_schema(spark: SparkSession, bronze: Location, mapping: Location, silver: Location) -> DataFrame:
     """Rebuild the fact and both dimensions from the current bronze table, and count their partitions."""
-    dictionary = Dictionary.from_documents(read_documents(spark, mapping))
-    return write_star(Table.open(spark, bronze).read(), dictionary, silver).partition_counts()
+    return write_star(Table.open(spark, bronze).read(), complete_dictionary(spark, mapping), silver).partition_counts()
 
 
 def write_star(movements: DataFrame, dictionary: Dictionary, silver: Location) -> Silver:
     """Replace the three tables whole. Nothing is written unless all 20 code lists are present."""
     dictionary.require(fact.CODED_COLUMNS)
     root = SharedPath.of(movements.sparkSession, silver)
-    writes = [partial(write_fact, movements, dictionary, root / FACT)]
-    writes += [partial(write_dimension, movements, each, dictionary, root / each.table_name) for each in DIMENSIONS]
+    writes = [partial(write_fact, movements, dictionary, root / FACT), *dimension_writes(movements, dictionary, root)]
     return Silver(*run_together(movements.sparkSession, writes))
 
 
+def dimension_writes(movements: DataFrame, dictionary: Dictionary, silver: SharedPath) -> list[Callable[[], Table]]:
+    """The rebuild of each dimension as a step that can run beside others."""
+    return [partial(write_dimension, movements, each, dictionary, silver / each.table_name) for each in DIMENSIONS]
+
+
 def write_fact(movements: DataFrame, dictionary: Dictionary, target: Location) -> Table:
     rows = fact.build_fact(gather_months(movements), dictionary)
     return Table.overwrite(rows, target, fact.PARTITION_BY, clustered=True)
@@ -115,8 +140,7 @@ def merge_reissues(spark: SparkSession, reissues: Location, mapping: Location, s
     A municipality takes the state of its latest delivery. An occupation has no one true industry, so it
     keeps the smallest, as in a rebuild. The result counts the partitions afterwards.
     """
-    dictionary = Dictionary.from_documents(read_documents(spark, mapping))
-    dictionary.require(fact.CODED_COLUMNS)
+    dictionary = complete_dictionary(spark, mapping)
     deliveries, tables = Table.open(spark, reissues).read(), Silver.open(spark, silver)
     merge_latest(tables.location, deliveries, LOCATION, dictionary)
     merge_smallest(tables.occupation, deliveries, OCCUPATION, dictionary)
@@ -125,15 +149,20 @@ def merge_reissues(spark: SparkSession, reissues: Location, mapping: Location, s
 
 
 def apply_reissues(stored_fact: Table, reissues: DataFrame, dictionary: Dictionary) -> set[Partition]:
-    """Replace or add whole deliveries in the fact, and give the months that were rewritten.
+    """Replace or add whole deliveries in the fact, and give the months that were rewritten."""
+    return replace_deliveries(stored_fact, fact.build_fact(reissues, dictionary))
+
+
+def replace_deliveries(stored: Table, incoming: DataFrame) -> set[Partition]:
+    """Put the `incoming` rows in place of all stored ones of their deliveries, and give the partitions rewritten.
 
     A delivery holds late reports of earlier months, so its old and its new rows together decide which
-    months are touched. The result equals a rebuild, however often the same reissues are applied.
+    partitions are touched. The result equals a rebuild, however often the same rows come in.
     """
-    incoming = fact.build_fact(reissues, dictionary)
-    replaced, kept = split_by_delivery(stored_fact.read(), reissues)
-    touched = stored_fact.partitions_of(replaced.unionByName(incoming))
-    stored_fact.replace_partitions(touched, kept.where(stored_fact.in_partitions(touched)).unionByName(incoming))
+    replaced, kept = split_by_delivery(stored.read(), incoming)
+    touched = stored.partitions_of(replaced.unionByName(incoming, allowMissingColumns=True))
+    merged = kept.where(stored.in_partitions(touched)).unionByName(incoming, allowMissingColumns=True)
+    stored.replace_partitions(touched, merged)
     return touched
 
 

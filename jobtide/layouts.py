@@ -7,6 +7,8 @@ A movement is one hire or one dismissal. The legacy layout was used until 2019 a
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from jobtide.functions.text import header_to_name
+
 DELIVERY = ("partition_0", "partition_1")
 SOURCE_PATH = "source_path"
 
@@ -31,6 +33,11 @@ class Layout:
     def bronze_schema(self) -> str:
         return ", ".join(f"{name} {self.columns.get(name, 'string')}" for name in self.bronze_columns)
 
+    def column_of(self, header: str) -> str:
+        """The name that a header field has in bronze, if it has a column there at all."""
+        name = header_to_name(header)
+        return self.header_aliases.get(name, name)
+
 
 LEGACY = Layout(
     name="legacy",

@@ -1,5 +1,6 @@
 """What to look at before modelling: stationarity, autocorrelation and seasonality, for all series at once."""
 
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,31 @@ WARM_UP = SEASON + 1
 NOISE_FLOOR = 1e-9
 
 
+@dataclass(frozen=True)
+class Diagnosis:
+    """What an analyst looks at before choosing a model, all from the same series."""
+
+    series: SeriesSet
+
+    def stationarity(self) -> DataFrame:
+        return adf_test(self.series)
+
+    def correlograms(self) -> DataFrame:
+        return correlograms(self.series)
+
+    def measures(self) -> DataFrame:
+        """Both in one table of `measure`, `lag_no`, `estimate` and `band`.
+
+        The test gives 'adf' and 'adf_p' at its number of lags, and nothing where it cannot be run.
+        """
+        keys = self.series.spec.keys
+        figures = F.create_map(F.lit("adf"), "statistic", F.lit("adf_p"), "p_value")
+        tested = self.stationarity().dropna(subset="statistic")
+        tests = tested.select(*keys, F.col("lags").alias("lag_no"), F.explode(figures).alias("measure", "estimate"))
+        charts = self.correlograms().withColumnsRenamed({"chart": "measure", "coefficient": "estimate"})
+        return charts.unionByName(tests, allowMissingColumns=True)
+
+
 def adf_test(series: SeriesSet, min_months: int = 40, significance: float = 0.05) -> DataFrame:
     """The augmented Dickey-Fuller test of every series, with its lags chosen by AIC.
 

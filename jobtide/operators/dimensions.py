@@ -108,10 +108,14 @@ def to_stored(codes: DataFrame, dimension: Dimension, dictionary: Dictionary) ->
     return stored.withColumns({column: folder_name(column) for column in dimension.partition_by})
 
 
+def visible_columns(dimension: Dimension) -> list[str]:
+    """Where a stored dimension has its key and its exact labels."""
+    labels = (f"exact_labels.{name}" if name in dimension.partition_by else name for name in dimension.labels.values())
+    return [dimension.key, *labels]
+
+
 def from_stored(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """The key and the exact labels of a stored dimension."""
-    exact = {column: F.col(f"exact_labels.{column}") for column in dimension.partition_by}
-    return stored.withColumns(exact).select(dimension.key, *dimension.labels.values())
+    return stored.select(visible_columns(dimension))
 
 
 def conflicts(movements: DataFrame, dimension: Dimension) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.common import ColumnOrName
 from jobtide.functions.dates import date_parts, month_from_number, month_from_text
 from jobtide.functions.numbers import comma_number, truncated_comma_number, whole_number
-from jobtide.layouts import CURRENT, DELIVERY, LEGACY
-from jobtide.runtime import task_slots
+from jobtide.layouts import CURRENT, LEGACY
 
 MONTH = "data_movimentacao"
 COUNTS = ("admissoes", "desligamentos")
@@ -47,16 +46,12 @@ def with_month(movements: DataFrame) -> DataFrame:
 
 
 def gather_months(bronze: DataFrame, month: str = "competenciamov") -> DataFrame:
-    """Arrange bronze rows for writing by month, shuffling as few of them as possible.
+    """Arrange bronze rows for writing by month, with one scan and one shuffle at any size.
 
-    A split of bronze holds one delivery, and nearly all its rows belong to that delivery's month, so they
-    stay where they are. Only the late reports, which would leave a tiny file in many months, are gathered.
-    An input of a split or two is small, and is spread so that its months are written side by side.
+    A small month goes to one task and so to one file. Adaptive execution cuts a hot one into pieces of
+    `spark.sql.adaptive.advisoryPartitionSizeInBytes`. Rows travel as short codes, and are labelled afterwards.
     """
-    if bronze.rdd.getNumPartitions() <= 2:
-        return bronze.repartition(task_slots(bronze.sparkSession), month)
-    on_time = F.col(month).cast("string").eqNullSafe(F.concat(*DELIVERY))
-    return bronze.where(on_time).unionByName(bronze.where(~on_time).hint("rebalance", month))
+    return bronze.hint("rebalance", month)
 
 
 def totals() -> list[Column]:

@@ -15,6 +15,8 @@ from jobtide.operators.dictionary import Dictionary
 from jobtide.operators.fact import CODED_COLUMNS
 from jobtide.operators.movements import MONTH, is_hire, with_month
 
+SKETCH_BITS = 14
+
 # Each rule, with the column it reads and the test that the value must pass. Null passes none.
 RULES = {
     "bad_month": ("competenciamov", lambda text: month_from_text(text).isNotNull()),
@@ -65,24 +67,25 @@ def unknown_codes(movements: DataFrame, dictionary: Dictionary, columns: Sequenc
 def column_profile(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Nulls, blanks, whole numbers, the longest value and the number of different values of text columns.
 
-    Equal values are counted first, so each test runs once per different value and all figures are exact.
+    It is one aggregation, whose few result rows are then unpivoted. The counts are exact, but for
+    `distinct_values`, which a HyperLogLog sketch estimates with a standard error below 1%.
     """
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
-
-    return (
-        _value_counts(rows, by, columns, "column_name", "value")
-        .groupBy(*by, "column_name")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            rows_where(F.isnull("value")).alias("null_count"),
-            rows_where(F.trim("value") == "").alias("blank_count"),
-            rows_where(whole_number("value").isNotNull()).alias("whole_count"),
-            F.max(F.length("value")).alias("max_length"),
-            F.count("value").alias("distinct_values"),
+    def figures(name: str) -> Column:
+        value = F.col(name)
+        # A sketch would pass over the empty text, but not over its hash.
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count(value)).alias("null_count"),
+            F.count_if(F.trim(value) == "").alias("blank_count"),
+            F.count(whole_number(value)).alias("whole_count"),
+            F.max(F.length(value)).alias("max_length"),
+            F.hll_sketch_estimate(sketch).alias("distinct_values"),
         )
-    )
+
+    return rows.groupBy(*by).agg(F.array(*map(figures, columns)).alias("figures")).select(*by, F.inline("figures"))
 
 
 def split_by_delivery(rows: DataFrame, reissues: DataFrame, listed: int = 100) -> tuple[DataFrame, DataFrame]:

@@ -1,17 +1,19 @@
 """What can be learned from blocks of raw delimited text: typed records, faults, headers and column types."""
 
+from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.common import look_up
+from jobtide.functions.common import look_up, quoted
 from jobtide.functions.numbers import whole_number
-from jobtide.functions.text import header_to_name, strip_accents
+from jobtide.functions.text import strip_accents
 from jobtide.layouts import DELIVERY, LAYOUTS, SOURCE_PATH, Layout
-from jobtide.operators.columns import cast_columns
+from jobtide.operators.columns import ColumnMapping, apply_mapping
 from jobtide.runtime import materialize
-from jobtide.sources.delimited import body_lines, header_fields, records, split_fields
+from jobtide.sources.delimited import body_lines, header_fields, split_fields
 
 DIGEST_WORDS, WORD_DIGITS = 4, 15
 
@@ -37,15 +39,48 @@ def in_layout_folders(files: DataFrame) -> DataFrame:
     return named.withColumn("encoding", look_up("layout", encodings)).dropna(subset="encoding")
 
 
-def bronze_rows(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """Every record under the layout's column names and types, with its delivery and `source_path`."""
+def fields_by_column(raw: DataFrame, layout: Layout) -> DataFrame:
+    """The rows of a crawled table as text under the layout's column names, with delivery and `source_path`.
+
+    Where files spell a header differently, the first spelling that has a value counts. A column that no file has
+    is null.
+    """
+    texts = defaultdict(list)
+    for header in raw.columns:
+        texts[layout.column_of(header)].append(F.col(quoted(header)).cast("string"))
+    fields = (F.coalesce(*texts[name], F.lit(None).cast("string")).alias(name) for name in layout.columns)
+    return raw.select(*fields, *DELIVERY, SOURCE_PATH)
+
+
+def map_to_bronze(raw: DataFrame, layout: Layout) -> DataFrame:
+    """Every row of a crawled table under the layout's bronze names and types, with its `source_path`."""
+    names = [*layout.bronze_columns, SOURCE_PATH]
+    mappings = (ColumnMapping(name, name, layout.columns.get(name, "string")) for name in names)
+    return apply_mapping(fields_by_column(raw, layout), mappings)
 
-    def name_of(header: Column) -> Column:
-        name = header_to_name(header)
-        return F.coalesce(look_up(name, layout.header_aliases), name)
 
-    text = records(blocks, list(layout.columns), name_of, layout.separator, keep=[*DELIVERY, SOURCE_PATH])
-    return cast_columns(text, layout.columns)
+def mapping_losses(raw: DataFrame, bronze: DataFrame, layout: Layout) -> DataFrame:
+    """Per delivery and data column: its values in the raw table and in bronze, those lost, and bronze's extremes."""
+
+    def per_column(aggregate: Callable[[str], Column]) -> Column:
+        return F.array(*map(aggregate, layout.columns))
+
+    def number(name: str) -> Column:
+        return F.col(name) if layout.columns[name] == "bigint" else F.lit(None).cast("bigint")
+
+    before = fields_by_column(raw, layout).groupBy(*DELIVERY).agg(per_column(F.count).alias("raw_filled"))
+    after = bronze.groupBy(*DELIVERY).agg(
+        F.count("*").alias("row_count"),
+        per_column(F.lit).alias("column_name"),
+        per_column(F.count).alias("bronze_filled"),
+        per_column(lambda name: F.min(number(name))).alias("min_value"),
+        per_column(lambda name: F.max(number(name))).alias("max_value"),
+    )
+    filled, extremes = ("raw_filled", "bronze_filled"), ("min_value", "max_value")
+    columns = F.inline(F.arrays_zip("column_name", *filled, *extremes))
+    rows = before.join(after, list(DELIVERY)).select(*DELIVERY, "row_count", columns)
+    lost = (F.col("raw_filled") - F.col("bronze_filled")).alias("lost_values")
+    return rows.select(*DELIVERY, "column_name", "row_count", *filled, lost, *extremes)
 
 
 def audit(blocks: DataFrame, separator: str = ";") -> Audit:

@@ -10,29 +10,9 @@ from pyspark.sql import functions as F
 from jobtide.functions import dates, numbers, text
 from jobtide.layouts import DELIVERY
 from jobtide.operators import columns, dimensions, fact
-from jobtide.operators.columns import ColumnMapping
 from jobtide.operators.movements import MONTH, with_flags
 from jobtide.plans.dataset import Dataset
 
-# The current columns that have a counterpart in the legacy layout, with its name and type there.
-CURRENT_AS_LEGACY = (
-    ColumnMapping("competenciamov", "competencia_declarada", "bigint"),
-    ColumnMapping("uf", "uf", "bigint"),
-    ColumnMapping("municipio", "municipio", "bigint"),
-    ColumnMapping("subclasse", "cnae_2_0_subclas", "bigint"),
-    ColumnMapping("cbo2002ocupacao", "cbo_2002_ocupacao", "bigint"),
-    ColumnMapping("idade", "idade", "bigint"),
-    ColumnMapping("indtrabintermitente", "ind_trab_intermitente", "bigint"),
-    ColumnMapping("indtrabparcial", "ind_trab_parcial", "bigint"),
-    ColumnMapping("salario", "salario_mensal", "string"),
-    ColumnMapping("indicadoraprendiz", "ind_aprendiz", "bigint"),
-)
-
-
-def apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current movements under the legacy names and types, for consumers that still expect those."""
-    return columns.apply_mapping(Dataset(spark, data_dir)["movements"], CURRENT_AS_LEGACY)
-
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movement with only the columns that the fact carries on."""

@@ -14,8 +14,7 @@ from jobtide.operators.series_set import Analysis, SeriesSet
 from jobtide.runtime import new_run_folder
 from jobtide.sources.catalog import create_database
 from jobtide.sources.files import write_files
-from jobtide.sources.storage import SharedPath
-from jobtide.sources.tables import Table
+from jobtide.sources.storage import Location, SharedPath
 
 log = logging.getLogger(__name__)
 
@@ -89,6 +88,11 @@ class Workspace:
         write_files(files, self / name)
         return self / name
 
+    def history(self, data: Dataset) -> SharedPath:
+        """Restore the published history as text, for a job that takes the file."""
+        data["history_lines"].select("line_text").write.text((self / "history").uri)
+        return self / "history"
+
     def database(self) -> str:
         """A database of this run's own, so that its tables never replace those of another."""
         name = self.root.name.replace("-", "_")
@@ -96,7 +100,19 @@ class Workspace:
         return name
 
 
-def keep_skipped(analysis: Analysis, name: str) -> DataFrame:
-    """Store the series that an analysis skipped, with their reasons, and return its rows."""
-    Table.overwrite(analysis.skipped, Workspace(analysis.rows.sparkSession, name) / "skipped")
+def national_inputs(spark: SparkSession, data_dir: str) -> tuple[str, SharedPath]:
+    """What the national jobs take, from a dataset: the name of its fact, and its history as a file."""
+    data = Dataset(spark, data_dir)
+    return data.fact_view(), Workspace(spark, "national").history(data)
+
+
+def keep_skipped(analysis: Analysis, skipped_to: Location | None) -> DataFrame:
+    """Return the rows of an analysis, after writing the series that it skipped, with their reasons, as Parquet.
+
+    They go to the new folder `skipped_to`, or else to one below `spark.checkpoint.dir` that a warning names.
+    """
+    target = skipped_to or Workspace(analysis.rows.sparkSession, "analysis") / "skipped"
+    analysis.skipped.hint("rebalance").write.parquet(str(target))
+    if skipped_to is None:
+        log.warning("Any series that were skipped are listed in %s", target)
     return analysis.rows

@@ -2,21 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.jobs import national
+from jobtide.jobs import national, pipeline, silver
+from jobtide.layouts import CURRENT
 from jobtide.operators import evaluation, forecasting, series
 from jobtide.operators.balances import union_history
 from jobtide.operators.series import SeriesSpec
 from jobtide.operators.series_set import SeriesSet
-from jobtide.plans.dataset import MUNICIPALITIES, SEGMENTS, STATES, Dataset, Workspace, keep_skipped
+from jobtide.plans.dataset import MUNICIPALITIES, SEGMENTS, STATES, Dataset, Workspace, keep_skipped, national_inputs
+from jobtide.sources.json_dictionaries import write_documents
+from jobtide.sources.tables import Table
 
 STANDING_MODEL = {"ar": 0.3, "ma": -0.6, "sar": 0.1, "sma": -0.7}
 
 
 def national_balance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national balance since the first published month, with a backtest and a 35-month forecast."""
-    data, history_file = Dataset(spark, data_dir), Workspace(spark, "national_balance_forecast") / "history"
-    data["history_lines"].select("line_text").write.text(history_file.uri)
-    return national.forecast_national_balance(spark, data.fact_view(), history_file)
+    return national.forecast_national_balance(spark, *national_inputs(spark, data_dir))
+
+
+def monthly_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake from the movements, take the reissues into it, and give the national forecast of each `edition`."""
+    data, run = Dataset(spark, data_dir), Workspace(spark, "monthly_lake_refresh")
+    lake, reissues = pipeline.Lake(run / "lake"), data.path("movement_reissues")
+    write_documents(data["code_documents"], lake.mapping)
+    Table.overwrite(data["movements"], lake.bronze(CURRENT), CURRENT.partition_by)
+    silver.write_star(data["movements"], data.document_dictionary(), lake.silver)
+    editions = pipeline.refresh_lake(spark, lake.root, reissues, run.history(data), database=run.database())
+    return editions.drop("pos", "backtest")
 
 
 def state_balance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,20 +53,20 @@ def sarima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.fit_models(Dataset(spark, data_dir).segment_series())
 
 
-def sarima_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_backtest(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every segment's values, with dynamic predictions beside positions 130 to 149."""
-    return keep_skipped(evaluation.backtest(Dataset(spark, data_dir).segment_series()), "sarima_backtest")
+    return keep_skipped(evaluation.backtest(Dataset(spark, data_dir).segment_series()), skipped_to)
 
 
-def sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_forecast(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every segment's forecast from three months before its end to 35 months past it."""
-    return keep_skipped(forecasting.forecast(Dataset(spark, data_dir).segment_series()), "sarima_forecast")
+    return keep_skipped(forecasting.forecast(Dataset(spark, data_dir).segment_series()), skipped_to)
 
 
-def sarima_given_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_given_model_forecast(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every segment's 35-month forecast and its standard errors under the standing model, without a refit."""
     analysis = forecasting.forecast_from(Dataset(spark, data_dir).segment_series(), STANDING_MODEL)
-    return keep_skipped(analysis, "sarima_given_model_forecast")
+    return keep_skipped(analysis, skipped_to)
 
 
 def align_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,40 +78,40 @@ def align_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.align_forecast(months, predictions.drop("horizon"), SEGMENTS)
 
 
-def sarima_rolling_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_rolling_evaluation(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Out-of-sample accuracy at three origins per segment, against repeating the year before."""
     analysis = evaluation.rolling_evaluation(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "sarima_rolling_evaluation")
+    return keep_skipped(analysis, skipped_to)
 
 
-def sarima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_order_selection(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """The 16 candidate models of every segment, and the best by AIC."""
     analysis = evaluation.order_selection(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "sarima_order_selection")
+    return keep_skipped(analysis, skipped_to)
 
 
-def sarima_best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_best_model_forecast(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every segment's 35-month forecast and its standard errors under its own best model by AIC."""
     analysis = forecasting.best_model_forecast(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "sarima_best_model_forecast")
+    return keep_skipped(analysis, skipped_to)
 
 
-def sarima_residual_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_residual_check(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Whether each segment's model leaves correlated errors, and its most surprising month."""
     analysis = evaluation.residual_check(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "sarima_residual_check")
+    return keep_skipped(analysis, skipped_to)
 
 
-def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def holt_winters_forecast(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every segment's 35-month forecast by seasonal exponential smoothing."""
     analysis = forecasting.holt_winters(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "holt_winters_forecast")
+    return keep_skipped(analysis, skipped_to)
 
 
-def forecast_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_method_comparison(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Which method to trust for each segment: the seasonal model, smoothing, or repeating the year before."""
     analysis = evaluation.compare_methods(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "forecast_method_comparison")
+    return keep_skipped(analysis, skipped_to)
 
 
 def _monthly(spark: SparkSession, data_dir: str, spec: SeriesSpec) -> DataFrame:

@@ -1,5 +1 @@
-SELECT whole(competenciamov) AS competencia_declarada, whole(uf) AS uf, whole(municipio) AS municipio,
-    whole(subclasse) AS cnae_2_0_subclas, whole(cbo2002ocupacao) AS cbo_2002_ocupacao, whole(idade) AS idade,
-    whole(indtrabintermitente) AS ind_trab_intermitente, whole(indtrabparcial) AS ind_trab_parcial,
-    salario AS salario_mensal, whole(indicadoraprendiz) AS ind_aprendiz
-FROM movements
+SELECT * FROM legacy_rows

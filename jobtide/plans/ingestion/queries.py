@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from jobtide.jobs import bronze, compaction, inspection, landing, pipeline
 from jobtide.layouts import CURRENT, DELIVERY, LEGACY, Layout
+from jobtide.operators import raw_files
 from jobtide.operators.columns import join_on_keys
 from jobtide.operators.movements import is_legacy_hire
-from jobtide.operators.raw_files import audit, in_layout_folders
 from jobtide.plans.dataset import Dataset, Workspace
-from jobtide.sources import archives, catalog, delimited
+from jobtide.sources import archives, delimited
 from jobtide.sources.files import list_files
 from jobtide.sources.json_dictionaries import write_documents
 from jobtide.sources.tables import Table
@@ -35,17 +35,16 @@ def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the monthly archives and audit the text inside; one row per member, with its record counts."""
+    """Extract the monthly archives and audit them; one row per member or unreadable archive, with its `status`."""
     run = Workspace(spark, "archive_extract")
     raw = run.tree("raw", landing.select_source_files(Dataset(spark, data_dir)["landing_files"]))
-    files = archives.extracted_text_files(landing.unpack_archives(spark, raw, run / "uncompressed"))
-    return audit(delimited.read_blocks(in_layout_folders(files), run / "uncompressed")).files
+    return inspection.audit_archives(spark, raw, run / "uncompressed")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record line of the raw files of both layouts as text, with its field count and its header's."""
     raw = Workspace(spark, "csv_scan").tree("raw", Dataset(spark, data_dir)["csv_files"])
-    blocks = delimited.read_blocks(in_layout_folders(list_files(spark, raw)), raw)
+    blocks = delimited.read_blocks(raw_files.in_layout_folders(list_files(spark, raw)), raw)
     separator = CURRENT.separator
     return (
         blocks.withColumn("header_fields", F.size(delimited.header_fields(separator)))
@@ -66,9 +65,26 @@ def current_csv_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crawl the legacy files into the view `raw_legacy`; one row per column, with its inferred type."""
-    source = Workspace(spark, "catalog_raw_csv").tree("raw", Dataset(spark, data_dir).raw_files(LEGACY))
-    return inspection.crawl_raw_files(spark, LEGACY, source, "raw_legacy")
+    """Crawl the legacy files into the catalogued table `raw_legacy`; one row per column, with its inferred type."""
+    run = Workspace(spark, "catalog_raw_csv")
+    return _crawl(Dataset(spark, data_dir), run)
+
+
+def apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled legacy records under the 28 names and types of bronze, in place of their published headers."""
+    run = Workspace(spark, "apply_mapping")
+    _crawl(Dataset(spark, data_dir), run)
+    return raw_files.map_to_bronze(spark.table(f"{run.database()}.raw_legacy"), LEGACY).select(LEGACY.bronze_columns)
+
+
+def raw_table_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl the legacy files and load bronze from that table by its name; per delivery and column, what is lost."""
+    job = "raw_table_to_bronze"
+    run = Workspace(spark, job)
+    _crawl(Dataset(spark, data_dir), run)
+    raw_table = f"{run.database()}.raw_legacy"
+    loaded = bronze.raw_table_to_bronze(spark, LEGACY, job, raw_table, run / "bronze", run.database())
+    return raw_files.mapping_losses(spark.table(raw_table), loaded, LEGACY)
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +97,7 @@ def parquet_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     data, target = Dataset(spark, data_dir), Workspace(spark, "parquet_append_sink") / "bronze"
     table = Table.ensure(spark, target, CURRENT.bronze_schema, DELIVERY[:1])
     for load in ("movements", "movement_reissues"):
-        table.append(data[load], name=load, clustered=True)
+        table.append(data[load], clustered=True)
     return _delivery_counts(table.read())
 
 
@@ -96,7 +112,7 @@ def catalog_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a partitioned legacy bronze folder, and count each delivery's rows through the table's name."""
     run, legacy = Workspace(spark, "catalog_register"), Dataset(spark, data_dir)["legacy_movements"]
     table = Table.overwrite(legacy, run / "bronze", LEGACY.partition_by, clustered=True)
-    return _delivery_counts(spark.table(catalog.register(table, run.database(), "bronze_legacy")))
+    return _delivery_counts(spark.table(table.register(run.database(), "bronze_legacy")))
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +149,11 @@ def archives_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.drop("pos", "backtest")
 
 
+def _crawl(data: Dataset, run: Workspace) -> DataFrame:
+    source = run.tree("raw", data.raw_files(LEGACY))
+    return inspection.crawl_raw_files(data.spark, LEGACY, source, run / "crawled", run.database())
+
+
 def _csv_to_bronze(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     job = f"{layout.name}_csv_to_bronze"
     run = Workspace(spark, job)

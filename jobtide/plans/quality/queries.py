@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.jobs import inspection
 from jobtide.layouts import CURRENT, DELIVERY
-from jobtide.operators import dimensions, quality, raw_files
+from jobtide.operators import deliveries, dimensions, quality, raw_files
 from jobtide.plans.dataset import Dataset, Workspace
-from jobtide.sources.delimited import headers_of_table
+from jobtide.sources.delimited import headers_of_table, record_counts_of_table
 
 
 def csv_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,11 @@ def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.header_drift(headers_of_table(raw_files.in_layout_folders(Dataset(spark, data_dir)["csv_files"])))
 
 
+def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per layout and month, whether its delivery is there, missing, empty or unexpected, and how late it came."""
+    return deliveries.delivery_calendar(record_counts_of_table(Dataset(spark, data_dir)["csv_files"]))
+
+
 def movement_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, the values that the fact would turn into nulls or dismissals. Their rows are quarantined."""
     quarantine = Workspace(spark, "movement_validation") / "quarantine"

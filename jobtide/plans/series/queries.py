@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.jobs import national
+from jobtide.jobs import national, silver
 from jobtide.operators import balances, diagnostics, series
 from jobtide.operators.evaluation import BACKTEST
 from jobtide.operators.forecasting import HORIZON
 from jobtide.operators.movements import MONTH
-from jobtide.operators.series_set import SeriesSet
-from jobtide.plans.dataset import SEGMENTS, Dataset, Workspace, keep_skipped
+from jobtide.plans.dataset import SEGMENTS, Dataset, Workspace, keep_skipped, national_inputs
 from jobtide.runtime import materialize
 from jobtide.sources import history
 
@@ -36,7 +35,8 @@ def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidated_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published legacy months and the current balance as one numbered series, with its yearly change."""
-    stacked = materialize(balances.consolidate(*_national_sources(spark, data_dir)))
+    current = balances.current_totals(Dataset(spark, data_dir)["movements"])
+    stacked = materialize(balances.consolidate(history_csv_scan(spark, data_dir), current))
     indexed = series.index_series(stacked, national.NATION, ties=["source_name"])
     differenced = series.seasonal_difference(indexed, national.NATION)
     return differenced.select("pos", MONTH, "source_name", "saldo", "seasonal_diff")
@@ -44,12 +44,19 @@ def consolidated_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The augmented Dickey-Fuller test of the national balance."""
-    return diagnostics.adf_test(_national_series(spark, data_dir))
+    return national.national_diagnosis(spark, *national_inputs(spark, data_dir)).stationarity()
 
 
 def national_correlograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers behind the three correlation charts of the national balance."""
-    return diagnostics.correlograms(_national_series(spark, data_dir))
+    return national.national_diagnosis(spark, *national_inputs(spark, data_dir)).correlograms()
+
+
+def lake_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and register the fact, then diagnose the national balance from its name and the history file."""
+    data, run = Dataset(spark, data_dir), Workspace(spark, "lake_diagnostics")
+    stored = silver.write_fact(data["movements"], data.document_dictionary(), run / silver.FACT)
+    return national.diagnose_national_balance(spark, stored.register(run.database(), silver.FACT), run.history(data))
 
 
 def order_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,40 +105,32 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.adf_test(Dataset(spark, data_dir).segment_series())
 
 
-def autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+def autocorrelation(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """The autocorrelation of every whole series at every lag."""
-    return keep_skipped(diagnostics.autocorrelation(Dataset(spark, data_dir).segment_series()), "autocorrelation")
+    return keep_skipped(diagnostics.autocorrelation(Dataset(spark, data_dir).segment_series()), skipped_to)
 
 
-def acf(spark: SparkSession, data_dir: str) -> DataFrame:
+def acf(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every series' autocorrelation at lags 0 to 40 after its first 13 months."""
-    return keep_skipped(diagnostics.acf(Dataset(spark, data_dir).segment_series()), "acf")
+    return keep_skipped(diagnostics.acf(Dataset(spark, data_dir).segment_series()), skipped_to)
 
 
-def pacf(spark: SparkSession, data_dir: str) -> DataFrame:
+def pacf(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every series' partial autocorrelation at lags 0 to 40 after its first 13 months."""
-    return keep_skipped(diagnostics.pacf(Dataset(spark, data_dir).segment_series()), "pacf")
+    return keep_skipped(diagnostics.pacf(Dataset(spark, data_dir).segment_series()), skipped_to)
 
 
-def differencing_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def differencing_order_search(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """How much differencing each series needs before it tests stationary."""
     analysis = diagnostics.differencing_order(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "differencing_order_search")
+    return keep_skipped(analysis, skipped_to)
 
 
-def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_decomposition(spark: SparkSession, data_dir: str, skipped_to: str | None = None) -> DataFrame:
     """Every series as trend, season and remainder, with its seasonally adjusted balance."""
     analysis = diagnostics.seasonal_decomposition(Dataset(spark, data_dir).segment_series())
-    return keep_skipped(analysis, "seasonal_decomposition")
+    return keep_skipped(analysis, skipped_to)
 
 
 def _indexed(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.index_series(Dataset(spark, data_dir)["segment_months"], SEGMENTS)
-
-
-def _national_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return history_csv_scan(spark, data_dir), balances.current_totals(Dataset(spark, data_dir)["movements"])
-
-
-def _national_series(spark: SparkSession, data_dir: str) -> SeriesSet:
-    return national.national_series(*_national_sources(spark, data_dir))

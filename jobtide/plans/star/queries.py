@@ -13,7 +13,7 @@ from jobtide.sources.catalog import run_sql
 from jobtide.sources.json_dictionaries import write_documents
 
 REGIONAL_HIRING_QUERY = """
-    SELECT CAST(f.ano AS INT) AS ano, l.exact_labels.regiao AS regiao, f.graudeinstrucao,
+    SELECT CAST(f.ano AS INT) AS ano, l.regiao, f.graudeinstrucao,
            sum(f.admissoes) AS admissoes,
            sum(f.admissoes) - sum(f.desligamentos) AS saldo,
            count(DISTINCT l.localizacao_id) AS municipalities
@@ -109,11 +109,12 @@ def fact_apply_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new deliveries into a stored location dimension; its final rows, and how each one changed."""
-    data, target = Dataset(spark, data_dir), Workspace(spark, "dim_location_upsert") / LOCATION.table_name
-    dictionary = data.sheet_dictionary()
-    stored = silver.write_dimension(data["movements"], LOCATION, dictionary, target)
+    data, run = Dataset(spark, data_dir), Workspace(spark, "dim_location_upsert")
+    dictionary, database = data.sheet_dictionary(), run.database()
+    stored = silver.write_dimension(data["movements"], LOCATION, dictionary, run / LOCATION.table_name)
+    silver.register_dimension(stored, LOCATION, database)
     changes = silver.merge_latest(stored, data["movement_reissues"], LOCATION, dictionary)
-    merged = dimensions.from_stored(stored.read(), LOCATION)
+    merged = spark.table(f"{database}.{LOCATION.table_name}")
     return merged.join(changes, LOCATION.key, "left").fillna({"change_kind": "unchanged"})
 
 

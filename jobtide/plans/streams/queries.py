@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.jobs.bronze import Bronze
+from jobtide.jobs.silver import register_dimension
 from jobtide.layouts import CURRENT, DELIVERY, LEGACY, SOURCE_PATH
-from jobtide.operators.dimensions import OCCUPATION, from_stored
+from jobtide.operators.dimensions import OCCUPATION
 from jobtide.operators.movements import is_hire, is_legacy_hire, totals, with_flags
 from jobtide.plans.dataset import SCHEMAS, SEGMENTS, Dataset, Workspace
 from jobtide.sources.tables import Table
@@ -37,7 +38,7 @@ def stream_archives_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col(SOURCE_PATH).alias("file_path"))
         .agg(F.count("*").alias("records"), F.count_if(is_hire()).alias("admissoes"))
     )
-    archives = bronze.ledger.read().join(counts, "file_path", "left").fillna(0)
+    archives = bronze.ledger.read().drop("version").join(counts, "file_path", "left").fillna(0)
     return archives.withColumnRenamed("file_path", "archive_path")
 
 
@@ -53,9 +54,11 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dim_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupation dimension as maintained from arriving movements."""
     job, data = "stream_dim_occupation", Dataset(spark, data_dir)
-    target = Workspace(spark, job) / OCCUPATION.table_name
+    run = Workspace(spark, job)
+    target, database = run / OCCUPATION.table_name, run.database()
     silver.maintain_dimension(spark, job, data.path("movements"), target, OCCUPATION, data.sheet_dictionary())
-    return from_stored(Table.open(spark, target).read(), OCCUPATION)
+    register_dimension(Table.open(spark, target), OCCUPATION, database)
+    return spark.table(f"{database}.{OCCUPATION.table_name}")
 
 
 def stream_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +75,4 @@ def stream_latest_seasonal_change(spark: SparkSession, data_dir: str) -> DataFra
     target = Workspace(spark, job) / "latest"
     published = stream_table(spark, Dataset(spark, data_dir).path(table), SCHEMAS[table], CATCH_UP)
     balances.maintain_latest_change(published, SEGMENTS, job, target)
-    return Table.open(spark, target).read().drop("months", "bucket")
+    return Table.open(spark, target).read().drop("bucket")

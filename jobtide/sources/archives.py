@@ -7,7 +7,7 @@ lost or repeated leaves nothing half written behind.
 import hashlib
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -41,14 +41,20 @@ def copy_files(manifest: DataFrame, source: SharedPath, target: SharedPath) -> D
 def extract_archives(manifest: DataFrame, source: SharedPath, target: SharedPath) -> DataFrame:
     """Extract the listed archives below `target`, and give one row per member.
 
-    An unreadable archive keeps none of its members and gives one row that names the `problem`.
+    An unreadable archive keeps none of its members and gives one row that names the `problem`. Whatever an
+    earlier delivery left in an archive's folder that is no member now is set aside under `_replaced`.
     """
     return _for_each_file(manifest, _extract, source, target, MEMBERS, growth=TYPICAL_COMPRESSION)
 
 
+def extracted_path() -> Column:
+    """Where a member lies, from its `archive_path` and `member_path`."""
+    return F.concat("archive_path", F.lit(f"{FOLDER_SUFFIX}/"), "member_path")
+
+
 def extracted_text_files(members: DataFrame) -> DataFrame:
     """The manifest of the extracted .txt members, with the archive that each came from as `archive_path`."""
-    extracted = F.concat("archive_path", F.lit(f"{FOLDER_SUFFIX}/"), "member_path").alias("file_path")
+    extracted = extracted_path().alias("file_path")
     return members.where(F.col("member_path").endswith(".txt")).select(extracted, "size_bytes", "archive_path")
 
 
@@ -81,20 +87,36 @@ def _extract(path: str, source: SharedPath, target: SharedPath, drafts: SharedPa
             members = sevenzip.members(file)
             written = {posixpath.normpath(name): _write_draft(content, drafts) for name, content in members}
         _check_member_paths(written)
+        outcomes = [{"member_path": name, "status": "ok", **outcome} for name, (_, outcome) in written.items()]
     except sevenzip.UnreadableArchive as error:
-        return [{"member_path": "", "status": "unreadable", "problem": str(error)}]
+        written, outcomes = {}, [{"member_path": "", "status": "unreadable", "problem": str(error)}]
+    folder = target / f"{path}{FOLDER_SUFFIX}"
+    _set_aside_others(folder, written, target / f"_replaced/{uuid.uuid4().hex}/{path}")
     for name, (draft, _) in written.items():
-        draft.move_to(target / f"{path}{FOLDER_SUFFIX}/{name}")
-    return [{"member_path": name, "status": "ok", **outcome} for name, (_, outcome) in written.items()]
+        draft.move_to(folder / name)
+    return outcomes
 
 
-def _check_member_paths(names: Iterable[str]) -> None:
-    folders = {name[:at] for name in names for at, character in enumerate(name) if character == "/"}
+def _check_member_paths(names: Collection[str]) -> None:
+    folders = _folders_of(names)
     for name in names:
         if not is_safe_relative(name) or name in folders:
             raise sevenzip.UnreadableArchive(f"the member {name!r} cannot be written inside the archive's folder")
 
 
+def _set_aside_others(folder: SharedPath, members: Collection[str], attic: SharedPath) -> None:
+    """Members are never touched, so a second attempt at the same archive cannot undo the first."""
+    needed = _folders_of(members)
+    for path, entry in sorted(folder.entries(recursive=True).items()):
+        movable = entry.is_file or folder.has_real_folders
+        if movable and path not in (members if entry.is_file else needed) and (folder / path).exists():
+            (folder / path).move_to(attic / path)
+
+
+def _folders_of(paths: Iterable[str]) -> set[str]:
+    return {path[:at] for path in paths for at, character in enumerate(path) if character == "/"}
+
+
 def _write_draft(chunks: Iterable[bytes], drafts: SharedPath) -> tuple[SharedPath, dict]:
     draft, digest, size = drafts / uuid.uuid4().hex, hashlib.sha256(), 0
     with draft.create() as sink:

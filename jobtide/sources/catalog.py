@@ -1,47 +1,65 @@
 """Named tables over existing folders, and SQL against those names."""
 
 import hashlib
+import uuid
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.functions.common import quoted
 from jobtide.runtime import temporary_settings
+from jobtide.sources.partitions import NULL_FOLDER, Partition, partition_of
 from jobtide.sources.storage import Location
-from jobtide.sources.tables import Table
+
+if TYPE_CHECKING:
+    from jobtide.sources.tables import Table
 
 DEFAULT_DATABASE = "jobtide"
-FINGERPRINT = "jobtide.fingerprint"
+# The properties of an entry: the table that it stands for, that table's shape, and its newest folder in use.
+ROOT, SHAPE, VERSION = "jobtide.root", "jobtide.shape", "jobtide.version"
 STANDARD_QUOTING = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
 
 
 def create_database(spark: SparkSession, database: str, location: Location | None = None) -> None:
-    placement = "" if location is None else f"LOCATION {_literal(str(location))}"
+    placement = "" if location is None else f"LOCATION {_literal(location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {placement}")
 
 
-def register(table: Table, database: str, name: str) -> str:
-    """Make `table` and exactly its present partitions visible to SQL, and return its full name.
+def point_at(table: "Table", database: str, name: str) -> str:
+    """Make the name show exactly the present partitions of `table`, and give it in full.
 
-    No data file is touched. An entry that an earlier call made is brought up to date; a table of the same
-    name that was made in any other way is left alone and reported.
+    No data file is touched. Each partition is switched from one whole folder to another, and a new entry takes its
+    name only when it is complete. A table of that name which was made in any other way is left alone and reported.
     """
-    spark, full_name = table.spark, f"{quoted(database)}.{quoted(name)}"
-    fingerprint = hashlib.sha256(f"{table.root} {table.shape}".encode()).hexdigest()
-    create_database(spark, database)
-    if spark.catalog.tableExists(full_name):
-        registered = dict(spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()).get(FINGERPRINT)
-        if registered is None:
-            raise ValueError(f"The name {full_name} is taken by another table.")
-        if registered != fingerprint:
-            spark.sql(f"DROP TABLE {full_name}")
+    spark, full_name = table.spark, _full_name(database, name)
+    identity = {ROOT: _digest(table.root.uri), SHAPE: _digest(table.shape)}
+    present = _claim(spark, database, name)
+    if identity.items() <= present.items():
+        _switch_folders(table, full_name, present[VERSION])
+        return full_name
+    draft = _full_name(database, f"{name}_{uuid.uuid4().hex[:12]}")
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if table.partition_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {full_name} ({table.schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {_literal(table.root.uri)} TBLPROPERTIES ('{FINGERPRINT}' = '{fingerprint}')"
+        f"CREATE TABLE {draft} ({table.schema.toDDL()}) USING parquet {partitioning} "
+        f"LOCATION {_literal(table.root)} {_properties_clause(identity | {VERSION: ''})}"
     )
-    if table.partition_by:
-        spark.sql(f"REPAIR TABLE {full_name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(full_name)
+    _switch_folders(table, draft, "")
+    spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {full_name}")
+    return full_name
+
+
+def points_at(table: "Table", database: str, name: str) -> bool:
+    """Whether this session's catalog has the name, and has it for `table`."""
+    return (_properties(table.spark, _full_name(database, name)) or {}).get(ROOT) == _digest(table.root.uri)
+
+
+def create_view(spark: SparkSession, database: str, name: str, query: str) -> str:
+    """Make or replace a lasting view and give its full name. As with tables, no one else's is replaced."""
+    full_name = _full_name(database, name)
+    if SHAPE in _claim(spark, database, name):
+        spark.sql(f"DROP TABLE {full_name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {full_name} {_properties_clause({ROOT: _digest(query)})} AS {query}")
     return full_name
 
 
@@ -59,5 +77,59 @@ def run_sql(spark: SparkSession, database: str, text: str, standard_quotes: bool
         spark.catalog.setCurrentDatabase(previous)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _switch_folders(table: "Table", full_name: str, seen: str) -> None:
+    """Add new partitions, point those in a folder newer than `seen` there, and drop those that are gone."""
+
+    def alter(change: str) -> None:
+        table.spark.sql(f"ALTER TABLE {full_name} {change}")
+
+    def named(partition: Partition) -> str:
+        values = (_literal(value or NULL_FOLDER) for value in partition)
+        pairs = (f"{quoted(key)} = {value}" for key, value in zip(table.partition_by, values))
+        return f"PARTITION ({', '.join(pairs)})" if partition else ""
+
+    folders, listed = table.partition_folders(), {()}
+    versions = {each: folder.uri[len(table.root.uri) + 1 :].partition("/")[0] for each, folder in folders.items()}
+    newer = {each: version for each, version in versions.items() if "=" not in version and version > seen}
+    if table.partition_by:
+        listed = {partition_of(row[0]) for row in table.spark.sql(f"SHOW PARTITIONS {full_name}").collect()}
+    if added := folders.keys() - listed:
+        alter("ADD " + " ".join(f"{named(each)} LOCATION {_literal(folders[each])}" for each in added))
+    for each in newer.keys() & listed:
+        alter(f"{named(each)} SET LOCATION {_literal(folders[each])}")
+    if gone := listed - folders.keys():
+        alter("DROP " + ", ".join(map(named, gone)))
+    if newer:
+        alter("SET " + _properties_clause({VERSION: max(newer.values())}))
+    table.spark.catalog.refreshTable(full_name)
+
+
+def _claim(spark: SparkSession, database: str, name: str) -> dict[str, str]:
+    """The properties of this library's entry under the name; none if the name is free."""
+    create_database(spark, database)
+    present = _properties(spark, _full_name(database, name))
+    if present is not None and ROOT not in present:
+        raise ValueError(f"The name {_full_name(database, name)} is taken by another table.")
+    return present or {}
+
+
+def _properties(spark: SparkSession, full_name: str) -> dict[str, str] | None:
+    if not spark.catalog.tableExists(full_name):
+        return None
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect())
+
+
+def _properties_clause(properties: dict[str, str]) -> str:
+    return "TBLPROPERTIES (" + ", ".join(f"'{key}' = {_literal(value)}" for key, value in properties.items()) + ")"
+
+
+def _full_name(database: str, name: str) -> str:
+    return f"{quoted(database)}.{quoted(name)}"
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def _literal(text: Location) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -8,7 +8,9 @@ A block has the columns of its file's row, which must include `encoding`, plus `
 and `body_bytes`.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
 from typing import BinaryIO
 
 import numpy as np
@@ -48,6 +50,12 @@ def headers_of_table(files: DataFrame) -> DataFrame:
     return files.withColumn("header_bytes", F.substr("file_bytes", F.lit(1), size)).drop("file_bytes")
 
 
+def record_counts_of_table(files: DataFrame) -> DataFrame:
+    """A file table with the number of each file's non-empty lines after the first as `records`, for its content."""
+    lines = F.regexp_count(F.decode("file_bytes", "ISO-8859-1"), F.lit(r"\n(?!\r?\n|\z)"))
+    return files.withColumn("records", lines.cast("bigint")).drop("file_bytes")
+
+
 def header_fields(separator: str) -> Column:
     """The fields of a block's header, without a byte order mark. An empty file has none."""
     header = F.regexp_replace(decode_text("header_bytes", F.col("encoding")), r"\A\x{FEFF}|\r?\n\z", "")
@@ -56,44 +64,58 @@ def header_fields(separator: str) -> Column:
 
 def body_lines() -> Column:
     """A block's lines, empty ones included. If the block ends in a line end, the last element is empty."""
-    return F.split(_body(), "\n")
+    return F.split(F.replace(decode_text("body_bytes", F.col("encoding")), F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def split_fields(line: Column, separator: str) -> Column:
     return F.split(line, "\\" + separator)
 
 
-def records(
-    blocks: DataFrame, names: Sequence[str], name_of: Callable[[Column], Column], separator: str, keep: Sequence[str]
+def read_records(
+    manifest: DataFrame,
+    tree: Location,
+    names: Sequence[str],
+    name_of: Callable[[str], str],
+    separator: str,
+    keep: Sequence[str],
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """One row per non-empty line: the text under each of `names`, then the file's columns in `keep`.
+    """One row per non-empty line of the listed files: the text under each of `names`, then the columns in `keep`.
 
     `name_of` turns a header field into a name; the first field of that name counts. Columns that a header
     lacks, fields that a line lacks and empty fields are null, and other fields are ignored.
 
-    The header is matched once per block, and Arrow cuts the block into columns. As Spark expressions, the
-    cut of a wide file makes more generated code than the JVM will compile, and takes twice as long.
+    One task reads a block, matches its header and has Arrow cut it into columns, so the text reaches the JVM
+    once. As Spark expressions, the cut of a wide file makes more generated code than the JVM will compile.
     """
-    wanted = F.lit(list(names)).cast("array<string>")
-    matched = blocks.withColumn("header", F.transform(header_fields(separator), name_of)).select(
-        F.transform(wanted, lambda name: F.array_position("header", name)).alias("places"), _body().alias("body"), *keep
-    )
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns, block_of_line = _cut_columns(batch["body"], batch["places"], separator)
-            kept = batch.select(list(keep)).take(block_of_line).columns
-            yield pa.record_batch([*columns, *kept], [*names, *keep])
+    root = SharedPath.of(manifest.sparkSession, tree)
 
-    text_fields = (StructField(name, StringType()) for name in names)
-    return matched.mapInArrow(cut, StructType([*text_fields, *(blocks.schema[name] for name in keep)]))
+    def places_in(header: bytes, encoding: str) -> list[int]:
+        fields = re.sub(r"\A\ufeff|\r?\n\Z", "", header.decode(encoding, "replace")).split(separator)
+        first_places = {name_of(field): place for place, field in reversed(list(enumerate(fields, 1)))}
+        return [first_places.get(name, 0) for name in names]
 
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known_places = lru_cache(places_in)
+        for batch in batches:
+            bodies, places, size = [], [], 0
+            for done, block in enumerate(batch.select(["file_path", "block_no", "encoding"]).to_pylist(), 1):
+                with (root / block["file_path"]).open() as file:
+                    header, body = _read_block(file, block["block_no"] * block_bytes, block_bytes)
+                bodies.append(body.replace(b"\r\n", b"\n").decode(block["encoding"], "replace"))
+                places.append(known_places(header, block["encoding"]))
+                size += len(body)
+                if size >= block_bytes or done == len(batch):
+                    columns, block_of_line = _cut_columns(pa.array(bodies), np.array(places, int), separator)
+                    kept = batch.select(list(keep)).take(block_of_line + done - len(bodies)).columns
+                    yield pa.record_batch([*columns, *kept], [*names, *keep])
+                    bodies, places, size = [], [], 0
 
-def _body() -> Column:
-    return F.replace(decode_text("body_bytes", F.col("encoding")), F.lit("\r\n"), F.lit("\n"))
+    fields = [*(StructField(name, StringType()) for name in names), *(manifest.schema[name] for name in keep)]
+    return _spread_blocks(manifest, block_bytes).mapInArrow(read, StructType(fields))
 
 
-def _cut_columns(bodies: pa.Array, places: pa.Array, separator: str) -> tuple[list[pa.Array], np.ndarray]:
+def _cut_columns(bodies: pa.Array, places: np.ndarray, separator: str) -> tuple[list[pa.Array], np.ndarray]:
     """The wanted columns of all lines, and each line's block. `places` count from 1, with 0 for absent."""
     by_block = pc.split_pattern(bodies, "\n")
     filled = pc.not_equal(by_block.flatten(), "")
@@ -102,7 +124,7 @@ def _cut_columns(bodies: pa.Array, places: pa.Array, separator: str) -> tuple[li
     fields = pc.if_else(pc.equal(by_line.values, ""), None, by_line.values)
     starts, widths = by_line.offsets.to_numpy()[:-1], by_line.value_lengths().to_numpy()
     columns = []
-    for place_by_block in places.flatten().to_numpy().reshape(len(places), -1).T:
+    for place_by_block in places.T:
         place = place_by_block[block_of_line]
         columns.append(fields.take(pa.array(starts + place - 1, mask=(place == 0) | (place > widths))))
     return columns, block_of_line

@@ -9,11 +9,9 @@ from collections.abc import Iterable, Iterator, Mapping
 import pyarrow as pa
 from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.runtime import new_run_folder, task_slots
 from jobtide.sources.storage import SCRATCH_PREFIX, Location, SharedPath
-from jobtide.sources.tables import Table
 
 MANIFEST = "file_path string, size_bytes bigint, modified_at timestamp"
 ARROW_MANIFEST = pa.schema(
@@ -29,29 +27,15 @@ def list_files(spark: SparkSession, tree: Location) -> DataFrame:
     Spark's own readers pass over empty files and names that start with a dot or an underscore. A publisher
     may deliver both, so the top levels are split into subtrees here, and tasks walk those.
     """
-    root = SharedPath.of(spark, tree)
-    if not root.exists():
-        raise FileNotFoundError(root.uri)
-    upper, subtrees = [], [""]
-    for _ in range(FAN_OUT_LEVELS):
-        upper += subtrees
-        subtrees = [
-            path for folder in subtrees for path, entry in _entries(root, folder).items() if not entry.is_file
-        ]
-    folders = pa.table({"folder": upper + subtrees, "recursive": [False] * len(upper) + [True] * len(subtrees)})
+    root, snapshot = SharedPath.of(spark, tree), new_run_folder(spark, "manifest")
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            files = [
-                {"file_path": path, "size_bytes": entry.size, "modified_at": entry.mtime}
-                for path, entry in _entries(root, **row).items()
-                if entry.is_file
-            ]
-            yield pa.RecordBatch.from_pylist(files, ARROW_MANIFEST)
+        for subtree in rows_of(batches):
+            yield pa.RecordBatch.from_pylist(files_below(root, **subtree), ARROW_MANIFEST)
 
     # As a table the listing has a true size. An estimate from the few folders would get it broadcast.
-    listing = spark.createDataFrame(folders).mapInArrow(walk, MANIFEST)
-    return Table.overwrite(listing, new_run_folder(spark, "manifest"), clustered=True).read()
+    _subtrees(spark, root).mapInArrow(walk, MANIFEST).write.parquet(snapshot)
+    return spark.read.schema(MANIFEST).parquet(snapshot)
 
 
 def read_files(spark: SparkSession, tree: Location) -> DataFrame:
@@ -59,20 +43,19 @@ def read_files(spark: SparkSession, tree: Location) -> DataFrame:
     root = SharedPath.of(spark, tree)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in rows_of(batches):
-            yield pa.RecordBatch.from_pylist([file | {"file_bytes": (root / file["file_path"]).read_bytes()}])
+        for path in (file["file_path"] for subtree in rows_of(batches) for file in files_below(root, **subtree)):
+            yield pa.record_batch({"file_path": [path], "file_bytes": [(root / path).read_bytes()]})
 
-    return list_files(spark, root).select("file_path").mapInArrow(read, "file_path string, file_bytes binary")
+    return _subtrees(spark, root).mapInArrow(read, "file_path string, file_bytes binary")
 
 
-def from_binary_files(files: DataFrame, root: SharedPath) -> DataFrame:
-    """The rows of Spark's `binaryFile` source under the column names used here."""
-    return files.select(
-        F.substr("path", F.lit(len(root.uri) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+def files_below(root: SharedPath, folder: str = "", recursive: bool = True) -> list[dict]:
+    """The manifest rows of one folder of a tree, but for files that this library is still writing."""
+    return [
+        {"file_path": path, "size_bytes": entry.size, "modified_at": entry.mtime}
+        for path, entry in _entries(root, folder, recursive).items()
+        if entry.is_file
+    ]
 
 
 def write_files(files: DataFrame, tree: Location) -> None:
@@ -99,6 +82,18 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def _subtrees(spark: SparkSession, root: SharedPath) -> DataFrame:
+    """Folders that cover the tree once: those of the top levels by themselves, and the next with all below them."""
+    if not root.exists():
+        raise FileNotFoundError(root.uri)
+    upper, lower = [], [""]
+    for _ in range(FAN_OUT_LEVELS):
+        upper += lower
+        lower = [path for folder in lower for path, entry in _entries(root, folder).items() if not entry.is_file]
+    recursive = [False] * len(upper) + [True] * len(lower)
+    return spark.createDataFrame(pa.table({"folder": upper + lower, "recursive": recursive}))
+
+
 def _entries(root: SharedPath, folder: str, recursive: bool = False) -> Mapping[str, FileInfo]:
     found = (root / folder).entries(recursive).items()
     return {f"{folder}/{path}".lstrip("/"): entry for path, entry in found if f"/{SCRATCH_PREFIX}" not in f"/{path}"}

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.runtime import materialize
-from jobtide.sources.files import from_binary_files, write_files
-from jobtide.sources.storage import Location, SharedPath
+from jobtide.sources.files import read_files, write_files
+from jobtide.sources.storage import Location
 
 MAX_DOCUMENT_BYTES = 256 << 20
+# What Hadoop's writers leave beside the files that they write: a marker of success, and checksums.
+WRITER_RESIDUE = r"(?:\A|/)(?:_SUCCESS|\.[^/]+\.crc)\z"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OBJECT_OF = r"\{\s*+(?:" + _STRING + r"\s*+:\s*+%s\s*+,?+\s*+)*+\}"
@@ -20,11 +22,9 @@ DOCUMENT_SHAPE = r"\A\s*+" + _OBJECT_OF % (_OBJECT_OF % f"(?:{_STRING}|null)") +
 
 
 def read_documents(spark: SparkSession, folder: Location) -> DataFrame:
-    """The documents in a mapping folder. Hidden and empty files, such as markers, are not documents."""
-    root = SharedPath.of(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root.uri)
-    text = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "")
-    return from_binary_files(files, root).select("file_path", text.alias("json_text"))
+    """Every file in a mapping folder as a document, whatever its name begins with."""
+    text = F.regexp_replace(F.col("file_bytes").cast("string"), r"\A\x{FEFF}", "").alias("json_text")
+    return read_files(spark, folder).where(~F.col("file_path").rlike(WRITER_RESIDUE)).select("file_path", text)
 
 
 def write_documents(documents: DataFrame, folder: Location) -> None:

@@ -1,38 +1,35 @@
-"""Partitioned Parquet folders that can be changed safely by a job that may be stopped at any moment.
+"""Partitioned Parquet folders that stay whole for their readers wherever a job is stopped.
 
-A table is an ordinary folder that any engine can read. Spark writes a change into a hidden folder beside
-the data; the list of files to move is then saved, and only then are they moved. A stop before the list is
-saved leaves the table untouched. After it, whoever opens the table next finishes the moves. Replaced files
-are kept under `_retired`. A table has one writer at a time.
+Spark writes every file once, to its final place, and none is moved or deleted afterwards. Rows that replace others
+go to a new `version-*` folder. Only when that is complete does the table's declaration, and then its catalog
+entry, point there. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import filterfalse
-from urllib.parse import unquote
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from jobtide.functions.common import quoted
 from jobtide.functions.text import empty_as_null
 from jobtide.runtime import materialize
-from jobtide.sources.storage import Location, SharedPath, is_hidden, scratch_folder
+from jobtide.sources import catalog
+from jobtide.sources.partitions import Partition, folder_keys, partition_folders
+from jobtide.sources.storage import Location, SharedPath, is_hidden
 
-Partition = tuple[str | None, ...]
-
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 DECLARATION = "_table.json"
-PARALLEL_MOVES = 32
+ROWS_PER_FILE = 10_000_000
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Snappy Parquet folder with a declared schema, so that folder text such as '01' reads back as is."""
+    """Snappy Parquet below `root`, with a declared schema, so that folder text such as '01' reads back as is."""
 
     spark: SparkSession
     root: SharedPath
@@ -43,13 +40,11 @@ class Table:
     def open(cls, spark: SparkSession, location: Location) -> "Table":
         """An existing table. For a folder written by other tools, the files and folder names describe it."""
         root = SharedPath.of(spark, location)
-        _finish_pending_moves(root)
-        if (root / DECLARATION).exists():
-            declared = json.loads((root / DECLARATION).read_bytes())
+        if "schema" in (declared := _declaration(root)):
             return cls(spark, root, StructType.fromJson(declared["schema"]), tuple(declared["partition_by"]))
-        partition_by = () if root.is_file() else _folder_keys(root)
+        partition_by = () if root.is_file() else folder_keys(root)
         stored = [field for field in spark.read.parquet(root.uri).schema if field.name not in partition_by]
-        from_folders = [StructField(name, StringType()) for name in partition_by]
+        from_folders = [StructField(key, StringType()) for key in partition_by]
         return cls(spark, root, StructType(stored + from_folders), partition_by)
 
     @classmethod
@@ -60,10 +55,8 @@ class Table:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         wanted = cls(spark, SharedPath.of(spark, location), schema.toNullable(), tuple(partition_by))
         if all(is_hidden(name) and name != DECLARATION for name in wanted.root.entries()):
-            wanted._declare()
-            return wanted
-        found = cls.open(spark, wanted.root)
-        if found.shape != wanted.shape:
+            wanted._publish()
+        if (found := cls.open(spark, wanted.root)).shape != wanted.shape:
             raise ValueError(f"{found.root} holds {found.shape}, not {wanted.shape}")
         return found
 
@@ -71,169 +64,141 @@ class Table:
     def overwrite(
         cls, rows: DataFrame, location: Location, partition_by: Sequence[str] = (), clustered: bool = False
     ) -> "Table":
-        """Replace the whole table with `rows`. The earlier one stays readable until these are all written."""
+        """Replace the whole table with `rows`. The earlier one stays in force until these are all written."""
         spark = rows.sparkSession
         table = cls(spark, SharedPath.of(spark, location), rows.schema.toNullable(), tuple(partition_by))
-        with table._swap(table._all_paths) if table.root.entries() else nullcontext(table) as target:
-            target.write(rows, clustered)
-            target._declare()
+        with table.replacing() as version:
+            version.append(rows, clustered)
         return table
 
     @property
     def shape(self) -> str:
         return f"{self.schema.simpleString()} partitioned by ({', '.join(self.partition_by)})"
 
-    def is_empty(self) -> bool:
-        """Whether the table has no data file, which is known without running a job."""
-        return not any(map(self.file_sizes, self.partition_folders().values()))
-
-    def read(self) -> DataFrame:
-        _finish_pending_moves(self.root)
-        return self.spark.read.schema(self.schema).parquet(self.root.uri)
+    def read(self, *columns: str) -> DataFrame:
+        """All rows, with all columns or with the given ones, which may name fields of Spark's `_metadata`."""
+        in_files = [name for name in self.schema.names if name not in self.partition_by]
+        columns = columns or [quoted(name) for name in (*in_files, *self.partition_by)]
+        parts = (self._scan(folder).where(held).select(*columns) for folder, held in self.holdings().items())
+        return reduce(DataFrame.union, parts)
 
-    def write(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Write `rows` straight into the folder.
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Add `rows` to the folders that their partitions are in now. A stop may leave some files of them.
 
         Unless each task already holds rows of few partitions (`clustered`), they are rebalanced first:
         small partitions get one file each, and a hot one is split over many tasks.
         """
-        if not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.parquet(self.root.uri, mode="append", partitionBy=list(self.partition_by), compression="snappy")
-
-    def append(self, rows: DataFrame, name: str | None = None, clustered: bool = False) -> None:
-        """Add all of `rows` or none. An append with a `name` happens once, however often it is repeated."""
-        _finish_pending_moves(self.root)
-        if name is None or not (self.root / f"_applied/{name}.json").exists():
-            with self.change(name=name) as staged:
-                staged.write(rows, clustered)
+        holdings = self.holdings()
+        rows = rows if clustered else rows.hint("rebalance", *self.partition_by)
+        rows = materialize(rows) if len(holdings) > 1 else rows
+        for path, held in holdings.items():
+            writer = rows.where(held).write.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE)
+            writer.parquet(path.uri, mode="append", partitionBy=list(self.partition_by))
+        self._update_catalog()
 
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Put `rows`, which may be read from this table, in place of `partitions`. Other files stay."""
+        """Put `rows`, which may be read from this table, in place of `partitions` and of those that they are in."""
         if partitions:
-            with self.change(replacing=partitions) as staged:
-                staged.write(rows)
+            with self.replacing(partitions) as version:
+                version.append(rows)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store `changes`, one row per key, rewriting only the partitions that rows enter or leave."""
-        changes = materialize(changes)
+    def delete(self, unwanted: DataFrame) -> None:
+        """Remove the rows that equal one of `unwanted` in its columns, rewriting only their partitions."""
+        touched = self.partitions_of(_matching(self.read(), unwanted, "left_semi"))
+        kept = _matching(self.read().where(self.in_partitions(touched)), unwanted, "left_anti")
+        self.replace_partitions(touched, kept)
 
-        def stored_rows(stored: DataFrame, how: str) -> DataFrame:
-            return stored.join(changes, [stored[key].eqNullSafe(changes[key]) for key in keys], how)
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Store `changes`, one row per key, rewriting only the partitions that rows enter or leave.
 
-        touched = self.partitions_of(stored_rows(self.read(), "left_semi").unionByName(changes))
-        kept = stored_rows(self.read().where(self.in_partitions(touched)), "left_anti")
+        Where the keys include the partition columns no row can leave one, and no other partition is even read.
+        """
+        changes = materialize(changes)
+        touched = self.partitions_of(changes)
+        if touched and not set(self.partition_by) <= set(keys):
+            touched |= self.partitions_of(_matching(self.read(), changes.select(*keys), "left_semi"))
+        kept = _matching(self.read().where(self.in_partitions(touched)), changes.select(*keys), "left_anti")
         self.replace_partitions(touched, kept.unionByName(changes))
 
-    def change(self, replacing: Collection[Partition] = (), name: str | None = None) -> AbstractContextManager["Table"]:
-        """An empty table to write into. On success its files join this table and `replacing` leaves it."""
-        return self._swap(lambda: self._paths_of(replacing), name)
-
-    def partition_folders(self) -> dict[Partition, str]:
-        """The folder of each stored partition, relative to the table's."""
-        folders: dict[Partition, str] = {(): ""}
-        for column in self.partition_by:
-            folders = {
-                (*values, _folder_value(name)): f"{folder}/{name}".lstrip("/")
-                for values, folder in folders.items()
-                for name in (self.root / folder).entries()
-                if name.startswith(f"{column}=")
-            }
-        return folders
-
-    def file_sizes(self, folder: str) -> dict[str, int]:
-        """The size of each data file in one partition's folder, by its path relative to the table's."""
+    @contextmanager
+    def replacing(self, partitions: Collection[Partition] | None = None) -> Iterator["Table"]:
+        """An empty table to write into, which on success takes the place of `partitions`, or else of all rows."""
+        home, moved = self._versions()
+        number = int(max([home, *moved.values()]).removeprefix("version-").partition("-")[0] or 0) + 1
+        version = f"version-{number:09}-{uuid.uuid4().hex[:12]}"
+        yield replace(self, root=self.root / version)
+        if partitions is None or not self.partition_by:
+            self._publish(home=version, moved=[])
+        else:
+            written = partition_folders(self.root / version, self.partition_by)
+            self._publish(moved=list((moved | dict.fromkeys([*partitions, *written], version)).items()))
+
+    def register(self, database: str, name: str) -> str:
+        """Make the table visible to SQL and give its full name. The entry follows all later changes."""
+        full_name = catalog.point_at(self, database, name)
+        if [database, name] not in (names := _declaration(self.root)["names"]) and not self.root.is_file():
+            self._declare(names=[*names, [database, name]])
+        return full_name
+
+    def holdings(self) -> dict[SharedPath, Column]:
+        """Each folder in use, with a filter for the partitions that it holds."""
+        home, moved = self._versions()
+        return {self.root / home: ~self.in_partitions(moved) if moved else F.lit(True)} | {
+            self.root / version: self.in_partitions([partition for partition in moved if moved[partition] == version])
+            for version in set(moved.values())
+        }
+
+    def partition_folders(self) -> dict[Partition, SharedPath]:
+        """The folder that holds each partition now."""
+        home, moved = self._versions()
         return {
-            f"{folder}/{name}".lstrip("/"): entry.size
-            for name, entry in (self.root / folder).entries().items()
-            if entry.is_file and not is_hidden(name)
+            partition: folder
+            for version in {home, *moved.values()}
+            for partition, folder in partition_folders(self.root / version, self.partition_by).items()
+            if moved.get(partition, home) == version
         }
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions in which `rows` belong: one small tuple per folder, however many rows there are."""
-        return {tuple(row[0]) for row in rows.select(self._partition()).distinct().collect()}
+        return {tuple(row[0]) for row in rows.select(self.partition_values()).distinct().collect()}
 
     def in_partitions(self, partitions: Collection[Partition]) -> Column:
         """A filter on folder names alone, so that no other partition is opened."""
-        return self._partition().isin([F.lit(list(values)).cast("array<string>") for values in partitions])
+        return self.partition_values().isin([F.lit(list(values)).cast("array<string>") for values in partitions])
 
-    def _partition(self) -> Column:
-        values = (empty_as_null(F.col(column).cast("string")) for column in self.partition_by)
-        return F.array(*values).cast("array<string>")
+    def partition_values(self) -> Column:
+        return F.array(*(empty_as_null(F.col(key).cast("string")) for key in self.partition_by)).cast("array<string>")
 
-    @contextmanager
-    def _swap(self, retired: Callable[[], list[str]], name: str | None = None) -> Iterator["Table"]:
-        name = name or uuid.uuid4().hex
-        _finish_pending_moves(self.root)
-        with scratch_folder(self.root, keep_on_error=True) as scratch:
-            staged = replace(self, root=scratch / "table")
-            yield staged
-            files = [
-                path
-                for path, entry in staged.root.entries(recursive=True).items()
-                if entry.is_file and (path == DECLARATION or not is_hidden(entry.base_name))
-            ]
-            moves = {
-                "retire": [(path, f"_retired/{name}/{path}") for path in retired()],
-                "install": [(f"{scratch.name}/table/{path}", path) for path in files],
-            }
-            (self.root / f"_pending/{name}.json").write_bytes(json.dumps(moves).encode())
-            _finish_pending_moves(self.root)
-
-    def _all_paths(self) -> list[str]:
-        """The declaration and the data that the folder holds now, however that is partitioned."""
-        by_file = not self.root.has_real_folders
-        entries = self.root.entries(recursive=by_file).items()
-        movable = (path for path, entry in entries if entry.is_file or not by_file)
-        return [path for path in movable if path == DECLARATION or not is_hidden(path)]
-
-    def _paths_of(self, partitions: Collection[Partition]) -> list[str]:
-        if not partitions:
-            return []
-        folders = [folder for values, folder in self.partition_folders().items() if values in partitions]
-        if self.partition_by and self.root.has_real_folders:
-            return folders
-        return [path for folder in folders for path in self.file_sizes(folder)]
-
-    def _declare(self) -> None:
-        declared = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
-        (self.root / DECLARATION).write_bytes(json.dumps(declared).encode())
-
-
-def move_unless_done(source: SharedPath, target: SharedPath) -> None:
-    """Every target is a new name, so one that exists shows that an earlier attempt made this move."""
-    try:
-        if not target.exists():
-            source.move_to(target)
-    except OSError:
-        # A reader that opens the table during a change helps to finish it, and may have been quicker.
-        if not target.exists():
-            raise
-
-
-def _finish_pending_moves(root: SharedPath) -> None:
-    """Carry out each saved list of moves, and file it as applied."""
-    names = (root / "_pending").entries() if (root / "_pending").exists() else ()
-    for name in filterfalse(is_hidden, names):
-        pending, applied = root / f"_pending/{name}", root / f"_applied/{name}"
-        try:
-            moves = json.loads(pending.read_bytes())
-            with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-                for phase in ("retire", "install"):
-                    list(pool.map(lambda move: move_unless_done(root / move[0], root / move[1]), moves[phase]))
-            pending.move_to(applied)
-        except FileNotFoundError:
-            if not applied.exists():
-                raise
-
-
-def _folder_keys(folder: SharedPath) -> tuple[str, ...]:
-    """The keys of the deepest chain of key=value folders below `folder`."""
-    nested = [name for name, entry in folder.entries().items() if "=" in name and not entry.is_file]
-    chains = ((unquote(name.partition("=")[0]), *_folder_keys(folder / name)) for name in nested)
-    return max(chains, key=len, default=())
-
-
-def _folder_value(name: str) -> str | None:
-    text = name.partition("=")[2]
-    return None if text == NULL_FOLDER else unquote(text)
+    def _versions(self) -> tuple[str, dict[Partition, str]]:
+        """The folder that partitions are in unless they have been replaced, and the folders of those that have."""
+        declared = _declaration(self.root)
+        return declared["home"], {tuple(partition): version for partition, version in declared["moved"]}
+
+    def _scan(self, top: SharedPath) -> DataFrame:
+        """The partitions right below `top`, without the versions that may lie beside them."""
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by and any(name.startswith(f"{self.partition_by[0]}=") for name in top.entries()):
+            return reader.option("basePath", top.uri).parquet(f"{top}/{self.partition_by[0]}=*")
+        return reader.parquet() if self.partition_by else reader.parquet(top.uri)
+
+    def _publish(self, **changes) -> None:
+        self._declare(**changes)
+        self._update_catalog()
+
+    def _declare(self, **changes) -> None:
+        shape = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
+        (self.root / DECLARATION).write_bytes(json.dumps(_declaration(self.root) | shape | changes).encode())
+
+    def _update_catalog(self) -> None:
+        for database, name in _declaration(self.root)["names"]:
+            if catalog.points_at(self, database, name):
+                catalog.point_at(self, database, name)
+
+
+def _declaration(root: SharedPath) -> dict:
+    stored = json.loads((root / DECLARATION).read_bytes()) if (root / DECLARATION).exists() else {}
+    return {"home": "", "moved": [], "names": []} | stored
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.join(keys, [rows[key].eqNullSafe(keys[key]) for key in keys.columns], how)

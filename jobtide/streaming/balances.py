@@ -4,18 +4,20 @@ There is no watermark: a late row revises its own month, however old. The state
 since it grows with series and months and not with rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtide.functions.dates import month_from_index, month_index
 from jobtide.layouts import CURRENT
-from jobtide.operators.columns import join_on_keys
 from jobtide.operators.movements import MONTH, totals, with_flags, with_month
 from jobtide.operators.series import SEASON, SeriesSpec
 from jobtide.sources.storage import Location
 from jobtide.sources.tables import Table
 from jobtide.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
+CYCLE = 2 * SEASON
+
 
 def maintain_state_balances(
     spark: SparkSession, job: str, bronze: Location, target: Location, pace: Pace = CATCH_UP
@@ -23,8 +25,8 @@ def maintain_state_balances(
     """Keep each state's monthly totals in Spark's state store, and upsert those that a batch changes."""
     movements = with_month(with_flags(stream_table(spark, bronze, CURRENT.bronze_schema, pace)))
     running = movements.groupBy("uf", MONTH).agg(*totals()).withColumn("ano", F.year(MONTH))
-    stored = Table.ensure(spark, target, running.schema, ["ano"])
-    return run_stream(running, lambda changed, _: stored.upsert(changed, ["uf", MONTH]), stored, job, pace, "update")
+    stored, keys = Table.ensure(spark, target, running.schema, ["ano"]), ["uf", MONTH, "ano"]
+    return run_stream(running, lambda changed, _: stored.upsert(changed, keys), stored, job, pace, "update")
 
 
 def maintain_latest_change(
@@ -32,50 +34,30 @@ def maintain_latest_change(
 ) -> StreamingQuery:
     """Keep one row per series with its latest month and the change over the year, from a stream of totals.
 
-    A row carries its own state, `months`: the highest value published for each month. Keeping the highest
-    makes order, repeats and replays irrelevant, and lets a batch be reduced before it is shuffled. Series
-    are hashed into `buckets` partitions, and a batch rewrites only those in which it changes a series.
+    Spark's state store has, per series, the months seen and the highest value of the latest month at each place
+    of a two-year cycle. That holds the latest month and the one a year before it whatever the order of arrival,
+    and lets a batch be reduced before it is shuffled. The stored rows hold no history. They are hashed into
+    `buckets` partitions, of which a batch reads and rewrites only those of its own series.
     """
-
-    def as_stored(series: DataFrame) -> DataFrame:
-        return _latest_change(series, spec).withColumn("bucket", F.pmod(F.xxhash64(*spec.keys), F.lit(buckets)))
-
-    spark = published.sparkSession
-    stored = Table.ensure(spark, target, as_stored(_highest_per_month(published, spec)).schema, ["bucket"])
-
-    def merge(batch: DataFrame, _: int) -> None:
-        known = stored.read().select(*spec.keys, F.col("months").alias("known"))
-        highest = F.map_zip_with("known", "months", lambda _, old, new: F.greatest(old, new))
-        merged = (
-            join_on_keys(_highest_per_month(batch, spec), known, spec.keys, "left")
-            .withColumn("months", F.coalesce(highest, "months"))
-            .where(~F.map_entries("months").eqNullSafe(F.map_entries("known")))
-        )
-        stored.upsert(as_stored(merged), spec.keys)
-
-    return run_stream(published, merge, stored, job, pace)
-
-
-def _highest_per_month(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
-    return (
-        rows.dropna(subset=[spec.period, spec.value])
-        .groupBy(*spec.keys, F.trunc(spec.period, "month").alias("month"))
-        .agg(F.max(spec.value).alias("value"))
-        .groupBy(*spec.keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "value"))).alias("months"))
+    month = F.col("month")
+    usable = published.dropna(subset=[spec.period, spec.value]).withColumn("month", month_index(spec.period))
+    point = F.struct(month, F.col(spec.value).alias("value"))
+    series = usable.groupBy(*spec.keys).agg(
+        F.max(point).alias("latest"),
+        F.array(*(F.max(F.when(F.pmod(month, CYCLE) == place, point)) for place in range(CYCLE))).alias("cycle"),
+        F.size(F.collect_set(month)).cast("bigint").alias("months_seen"),
     )
-
-
-def _latest_change(series: DataFrame, spec: SeriesSpec) -> DataFrame:
-    def value_of(months_back: int) -> Column:
-        return F.try_element_at("months", F.add_months(spec.period, -months_back))
-
-    return series.withColumn(spec.period, F.array_max(F.map_keys("months"))).select(
+    a_year_before = F.col("latest.month") - SEASON
+    candidate = F.get("cycle", F.pmod(a_year_before, CYCLE))
+    earlier = F.when(candidate["month"] == a_year_before, candidate["value"])
+    current = series.select(
         *spec.keys,
-        spec.period,
-        value_of(0).alias(spec.value),
-        value_of(SEASON).alias(f"{spec.value}_year_before"),
-        F.try_subtract(value_of(0), value_of(SEASON)).alias("seasonal_diff"),
-        F.size("months").cast("bigint").alias("months_seen"),
-        "months",
+        month_from_index(F.col("latest.month")).alias(spec.period),
+        F.col("latest.value").alias(spec.value),
+        earlier.alias(f"{spec.value}_year_before"),
+        F.try_subtract("latest.value", earlier).alias("seasonal_diff"),
+        "months_seen",
+        F.pmod(F.xxhash64(*spec.keys), F.lit(buckets)).alias("bucket"),
     )
+    stored, keys = Table.ensure(published.sparkSession, target, current.schema, ["bucket"]), [*spec.keys, "bucket"]
+    return run_stream(current, lambda changed, _: stored.upsert(changed, keys), stored, job, pace, "update")

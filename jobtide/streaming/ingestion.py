@@ -1,11 +1,13 @@
 """Loading files into bronze as they arrive. The ledger makes it exactly once, by each file's path."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtide.jobs.bronze import Bronze, delivered_files
-from jobtide.jobs.landing import delivered_text_files, select_source_files
+from jobtide.jobs.bronze import Bronze
+from jobtide.jobs.landing import select_source_files, with_archive_status
 from jobtide.layouts import Layout
 from jobtide.sources.archives import extract_archives, is_archive
 from jobtide.sources.storage import Location, SharedPath, scratch_folder
@@ -19,31 +21,37 @@ def ingest_csv(
     bronze = Bronze(spark, layout, job, target)
 
     def load(arrived: DataFrame) -> None:
-        bronze.load(delivered_files(arrived.where(F.col("size_bytes") > 0)), source)
+        bronze.load_files(arrived.where(F.col("size_bytes") > 0), source)
 
     return watch_tree(source, load, bronze.table, job, pace)
 
 
 def ingest_archives(
-    spark: SparkSession, layout: Layout, job: str, landing: Location, target: Location, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    layout: Layout,
+    job: str,
+    landing: Location,
+    target: Location,
+    pace: Pace = CATCH_UP,
+    years: range | None = None,
 ) -> StreamingQuery:
     """Load the archives of one layout straight from the download tree. The ledger records unreadable ones.
 
-    Members rest in a scratch folder on the way. That lets an archive be verified whole before any of it is
-    loaded, and lets many tasks parse a large one.
+    `years` defaults to those of the layout. Other years start the watch afresh, so that archives which were passed
+    over are seen again. Members rest in a scratch folder on the way. That lets an archive be verified whole before
+    any of it is loaded, and lets many tasks parse a large one.
     """
     bronze, tree = Bronze(spark, layout, job, target), SharedPath.of(spark, landing)
+    years = layout.years if years is None else years
 
     def load(arrived: DataFrame) -> None:
-        monthly = select_source_files(arrived, layout.years, layout.years)
-        archives = bronze.unseen(monthly.where((F.col("layout") == layout.name) & is_archive()))
+        monthly = select_source_files(arrived, years, years)
+        archives = bronze.pending(monthly.where((F.col("layout") == layout.name) & is_archive()))
         if archives.isEmpty():
             return
         with scratch_folder(bronze.table.root) as unpacked:
-            members = extract_archives(archives, tree, unpacked)
-            files = delivered_text_files(members.withColumnRenamed("file_path", "archive_path"))
-            outcomes = members.select("file_path", "status").distinct()
-            entries = archives.select("file_path").join(outcomes, "file_path", "left").fillna("ok")
-            bronze.commit(files, unpacked, entries)
+            members = extract_archives(archives, tree, unpacked).withColumnRenamed("file_path", "archive_path")
+            rows_of = partial(bronze.rows_of_archives, members=members, tree=unpacked)
+            bronze.load(with_archive_status(archives, members), rows_of)
 
-    return watch_tree(tree, load, bronze.table, job, pace)
+    return watch_tree(tree, load, bronze.table, f"{job}-{years.start}-{years.stop - 1}", pace)

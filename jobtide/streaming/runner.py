@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from jobtide.runtime import materialize, task_slots, temporary_settings
-from jobtide.sources.files import from_binary_files, list_files
 from jobtide.sources.storage import Location, SharedPath
 from jobtide.sources.tables import Table
+from jobtide.streaming import overlooked
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -60,15 +60,19 @@ def run_stream(
 def watch_tree(
     tree: Location, handle: Callable[[DataFrame], None], target: Table, job: str, pace: Pace
 ) -> StreamingQuery:
-    """Pass the manifest of each batch of new files to `handle`, without reading the files.
+    """Pass the manifest of each batch of new files to `handle`, which may be given a file more than once.
 
-    Spark's file source never reports empty or hidden files, so each start hands those over first.
+    Spark's file source never reports empty or hidden files. A run that catches up hands those over first, and
+    one that keeps watching looks for them at every trigger.
     """
     spark, root = target.spark, SharedPath.of(target.spark, tree)
-    overlooked = list_files(spark, root).where((F.col("size_bytes") == 0) | F.col("file_path").rlike(r"(\A|/)[._]"))
-    handle(overlooked)
     files = _reader(spark, BINARY_FILES, pace).format("binaryFile").option("recursiveFileLookup", True).load(root.uri)
-    arrivals = from_binary_files(files, root).drop("file_bytes")
+    relative = F.substr("path", F.lit(len(root.uri) + 2))
+    arrivals = files.select(relative.alias("file_path"), F.col("length").alias("size_bytes"))
+    if pace.interval:
+        arrivals, job = arrivals.union(overlooked.stream_files(spark, root)), f"{job}-watching"
+    else:
+        handle(overlooked.present_files(spark, root))
     # Left alone, the file source starts one task per new file just to look at its size.
     with temporary_settings(spark, {LISTING_TASKS: str(task_slots(spark))}):
         return run_stream(arrivals, lambda batch, _: handle(materialize(batch)), target, job, pace)

@@ -4,10 +4,15 @@ import duckdb
 
 from jobtide.plans.dataset import SCHEMAS
 
+# DuckDB's names for the types that Spark calls otherwise. It widens a sum of integers to 128 bits.
+SPARK_TYPES = {"varchar": "string", "integer": "int", "hugeint": "bigint"}
 
-def run(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+
+def run(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The names and types of the result's columns, as Spark's `dtypes` gives them, and its rows."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = connection.sql(statement)
-        return result.columns, result.fetchall()
+        types = (SPARK_TYPES.get(name, name) for name in (str(kind).lower() for kind in result.types))
+        return list(zip(result.columns, types)), result.fetchall()

@@ -10,11 +10,12 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
 from jobtide.layouts import CURRENT
 from jobtide.operators.dictionary import Dictionary
 from jobtide.operators.fact import CODED_COLUMNS
-from jobtide.sources import tables
+from jobtide.sources.tables import Table
 
 PLAIN_MOVEMENT = dict.fromkeys(CURRENT.bronze_columns, "1") | {
     "competenciamov": "202001",
@@ -87,22 +88,46 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_same_result(query: str, actual: list, expected: list) -> None:
+    """Compare a query's rows with exact ones. The column profile ends in an estimate, good to 5% or 2."""
+    if query == "approx_column_profile":
+        exact = {row[:2]: row[-1] for row in expected}
+        assert all(row[-1] == pytest.approx(exact[row[:2]], rel=0.05, abs=2) for row in actual)
+        actual, expected = ([row[:-1] for row in rows] for rows in (actual, expected))
+    assert_same_rows(actual, expected)
+
+
 class Stopped(Exception):
     """Stands in for the application being killed."""
 
 
 @contextmanager
-def stop_after_moves(moves: int):
-    """Expect the block to be stopped while it publishes a change, once it has made so many moves."""
-    real_move, made = tables.move_unless_done, count()
+def stop_after_steps(steps: int):
+    """Expect the block to be stopped after so many lasting steps: writes, declarations and changes to the catalog."""
+    taken = count(1)
+
+    def stopping(step, is_lasting=lambda *arguments: True):
+        def take(*arguments, **options):
+            result = step(*arguments, **options)
+            if is_lasting(*arguments) and next(taken) >= steps:
+                raise Stopped("stopped on purpose")
+            return result
+
+        return take
+
+    with (
+        mock.patch.object(Table, "append", stopping(Table.append)),
+        mock.patch.object(Table, "_declare", stopping(Table._declare)),
+        mock.patch.object(SparkSession, "sql", stopping(SparkSession.sql, lambda _, text: text.startswith("ALTER"))),
+        pytest.raises(Exception, match="stopped on purpose"),
+    ):
+        yield
 
-    def move(*arguments):
-        if next(made) >= moves:
-            raise Stopped("stopped on purpose")
-        real_move(*arguments)
 
-    with mock.patch.object(tables, "move_unless_done", move), pytest.raises(Exception, match="stopped on purpose"):
-        yield
+def data_files(table: Table, *partition: str | None) -> set[str]:
+    """The Parquet files in force in one partition of a table, or in all."""
+    folders = [folder for values, folder in table.partition_folders().items() if not partition or values == partition]
+    return {str(path) for folder in folders for path in Path(folder.path).glob("*.parquet")}
 
 
 def _close(found, wanted) -> bool:

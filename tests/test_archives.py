@@ -74,6 +74,13 @@ def test_zone_holds_only_whole_members_and_a_rerun_leaves_it_alone(spark, tmp_pa
     assert {path: path.stat().st_mtime_ns for path in zone.rglob("*") if path.is_file()} == written
 
 
+def test_an_archive_delivered_again_leaves_none_of_its_old_members(spark, tmp_path):
+    whole, other = pack(spark, MEMBERS), {"pasta": b"a file now", "a.txt/inner": b"in a folder now"}
+    for archive, members in ((whole, FILES), (pack(spark, other), other), (whole[:60], {})):
+        landing.unpack_archives(spark, write_tree(tmp_path / "raw", {"a.7z": archive}), str(tmp_path / "zone"))
+        assert read_tree(tmp_path / "zone") == {f"a.7z.d/{name}": content for name, content in members.items()}
+
+
 def test_landing_copies_new_and_changed_files_only(spark, tmp_path):
     files = {
         "legacy/2009/old.7z": b"0",

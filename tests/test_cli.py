@@ -1,11 +1,13 @@
 """The command line, used as an operator would."""
 
 import json
+from datetime import date
 
 import pytest
 
 from jobtide import cli
 from jobtide.operators.fact import CODED_COLUMNS
+from tests.support.awkward import write_tables
 from tests.support.frames import read_tree, write_tree
 
 HEADER = "competênciamov;saldomovimentação;município;uf;região;cbo2002ocupação\n"
@@ -43,6 +45,30 @@ def test_from_files_through_a_reissue_to_sql(spark, tmp_path, database):
     run('sql|{database}|SELECT "uf", ocupacao, admissoes FROM ' + star + "|--standard-quotes|--output|{at}/out")
     assert sorted(spark.read.parquet(str(tmp_path / "out")).collect()) == [("one", "one", 1), ("two", "two", 1)]
 
+    write_tree(tmp_path, {"history.csv": b"0,2019-11-01,0,0,0\n1,2019-12-01,1,0,1\n"})
+    run("diagnose|{database}.fact|{at}/history.csv|--output|{at}/diagnosis")
+    measures = sorted(row[:3] for row in spark.read.parquet(str(tmp_path / "diagnosis")).collect())
+    assert measures == [("autocorrelation", 1, pytest.approx(0)), ("autocorrelation", 2, pytest.approx(-0.5))]
+
+
+def test_skipped_series_are_listed_where_the_caller_asks(spark, tmp_path):
+    months = {1: (1, 2, 3), 2: (1, 3), 3: (1,), 4: (1, 1, 2)}
+    rows = [
+        {"segment_id": key, "data_movimentacao": date(2020, month, 1), "saldo": month}
+        for key in months
+        for month in months[key]
+    ]
+    data, skipped = write_tables(tmp_path, segment_months=rows), str(tmp_path / "skipped")
+    cli.main(["query", "autocorrelation", data, "--skipped-to", skipped])
+    assert sorted(spark.read.parquet(skipped).collect()) == [(2, "irregular", 2), (3, "short", 1), (4, "irregular", 3)]
+
+
+def test_a_missing_delivery_is_found_in_a_tree(spark, tmp_path):
+    tree = write_tree(tmp_path / "raw", {"current/2020/02/a.txt": b"uf\n1\n"})
+    cli.main(["deliveries", tree, "--output", str(tmp_path / "out")])
+    months = spark.read.parquet(str(tmp_path / "out")).where("layout = 'current'")
+    assert [row.status for row in sorted(months.collect())] == ["missing", "ok"]
+
 
 def test_an_unknown_query_lists_the_known_ones(spark, sample_data):
     with pytest.raises(SystemExit, match="monthly_balance"):

@@ -40,6 +40,15 @@ def test_national_correlograms(spark, data_dir):
     assert_same_rows(queries.national_correlograms(spark, data_dir), expected)
 
 
+def test_the_diagnosis_of_a_stored_lake(spark, data_dir):
+    series = national_series(data_dir)
+    status, _, statistic, p, lags, *_ = statistics.dickey_fuller(series)
+    expected = [("adf", lags, statistic, None), ("adf_p", lags, p, None)] if status == "ok" else []
+    for chart, points in statistics.charts(series.y).items():
+        expected += [(chart, lag, value, band) for lag, _, value, band in points]
+    assert_same_rows(queries.lake_diagnostics(spark, data_dir), expected)
+
+
 def test_differencing_order_search(spark, data_dir):
     expected = []
     for key, series in statistics.segments(data_dir).items():

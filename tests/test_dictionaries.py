@@ -14,7 +14,7 @@ from jobtide.plans.dataset import SCHEMAS
 from jobtide.plans.dictionaries import queries
 from jobtide.sources.json_dictionaries import parse_documents, render_documents
 from jobtide.sources.workbooks import scan_workbooks
-from tests.support.awkward import WORKBOOK
+from tests.support.awkward import WORKBOOK, write_tables
 from tests.support.frames import (
     assert_same_rows,
     dictionary,
@@ -89,6 +89,13 @@ def test_each_readable_workbook_becomes_one_document(spark, tmp_path):
     assert {row.file_path for row in report.collect() if row.problem} == {"cut.xlsx", "empty.xlsx"}
 
 
+def test_workbooks_are_converted_whatever_their_names_begin_with(spark, tmp_path):
+    paths = {"layouts/a.xlsx", "layouts/_b.xlsx", "_old/c.xlsx", ".d.xlsx"}
+    rows = [{"file_path": path, "file_bytes": workbook(WORKBOOK)} for path in paths]
+    entries = queries.workbook_to_json_dictionary(spark, write_tables(tmp_path, code_workbooks=rows))
+    assert {row.file_path for row in entries.collect()} == paths
+
+
 def test_no_damaged_byte_stops_the_scan(spark):
     """The value written is also the number of another compression method, which fails in its own way."""
     content = workbook(WORKBOOK)

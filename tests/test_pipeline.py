@@ -1,17 +1,40 @@
 """The lake from end to end, against reading the archives record by record."""
 
+import codecs
+import json
 from collections import Counter
+from pathlib import Path
 from unittest import mock
 
+import pytest
 from pyspark import TaskContext
 
-from jobtide.jobs import pipeline
+from jobtide.jobs import pipeline, silver
+from jobtide.jobs.bronze import Bronze
+from jobtide.layouts import CURRENT
+from jobtide.operators.fact import CODED_COLUMNS
+from jobtide.plans.forecasts.queries import monthly_lake_refresh
 from jobtide.plans.ingestion import queries
+from jobtide.plans.statements import all_statements
 from jobtide.plans.streams.queries import stream_archives_to_bronze
 from jobtide.sources import archives, delimited
-from tests.support.archives import archived_movements, is_monthly_archive, unpack
+from jobtide.sources.storage import SharedPath
+from jobtide.sources.tables import Table
+from tests.support import duck
+from tests.support.archives import archived_movements, is_monthly_archive, pack, unpack
+from tests.support.balances import national_series
 from tests.support.forecasts import assert_timeline
-from tests.support.frames import assert_same_rows, stop_after_moves, table_rows, write_tree
+from tests.support.frames import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    dictionary,
+    grouped,
+    movements,
+    stop_after_steps,
+    table_rows,
+    write_tree,
+)
 from tests.support.statistics import on_calendar
 
 
@@ -72,12 +95,91 @@ def test_tasks_that_are_lost_halfway_leave_no_trace(spark, awkward_data):
         test_archives_to_monthly_balance(spark, awkward_data)
 
 
-def test_extracted_text_is_audited(spark, data_dir):
-    expected = {}
+def test_every_member_and_unreadable_archive_is_audited(spark, data_dir):
+    expected = []
     for path, members in monthly_archives(spark, data_dir).items():
-        texts = {name: content for name, content in (members or {}).items() if name.endswith(".txt")}
-        expected |= {f"{path}.d/{name}": len(archived_movements(path, {name: text})) for name, text in texts.items()}
-    assert_same_rows(queries.archive_extract(spark, data_dir).select("file_path", "records"), expected.items())
+        if members is None:
+            expected.append((path, "", "unreadable", None))
+        for name, content in (members or {}).items():
+            audited = ("ok", len(archived_movements(path, {name: content})))
+            expected.append((path, name, *(audited if name.endswith(".txt") else ("not_text", None))))
+    assert {row[2] for row in expected} == {"ok", "not_text", "unreadable"}
+    audit = queries.archive_extract(spark, data_dir)
+    assert_same_rows(audit.select("archive_path", "member_path", "status", "records"), expected)
+
+
+def test_a_later_year_a_byte_order_mark_and_a_reissued_archive(spark, tmp_path, database):
+    def hires(count):
+        return pack(spark, {"a.txt": b"competenciamov;saldomovimentacao\n" + b"202401;1\n" * count})
+
+    def run(files):
+        source, lake = write_tree(tmp_path / "source", files), str(tmp_path / "lake")
+        months = pipeline.run_to_monthly_balance(spark, source, lake, database, current_years=range(2020, 2025))
+        return dict(months.select("layout", "saldo").collect())
+
+    marked = codecs.BOM_UTF8 + "Saldo Mov;Competência Declarada\n1;201501\n1;201501\n".encode("latin-1")
+    files = {"legacy/2015/a.7z": pack(spark, {"a.txt": marked}), "current/2024/202401/MOV.7z": hires(1)}
+    assert run(files) == {"legacy": 2, "current": 1}
+    assert run({"current/2024/202401/MOV.7z": hires(5)}) == {"legacy": 2, "current": 5}
+
+
+def test_bronze_follows_archives_that_are_mended_changed_damaged_or_withdrawn(spark, tmp_path, database):
+    def sync(**files):
+        source = write_tree(tmp_path / "source", {f"legacy/2015/{name}.7z": content for name, content in files.items()})
+        report = pipeline.sync_archives(spark, source, str(tmp_path / "lake"), database).collect()
+        assert spark.table(f"{database}.bronze_legacy").count() == sum(row.records for row in report)
+        return {Path(row.archive_path).stem: row[1:] for row in report}
+
+    one, two = (pack(spark, {"a.txt": b"Saldo Mov\n-1\n" + b"1\n" * count}) for count in (1, 2))
+    first = sync(same=one, mended=one[:40], changed=one, damaged=one, withdrawn=one)
+    assert first == dict.fromkeys(first, ("loaded", 2, 1)) | {"mended": ("unreadable", 0, 0)}
+    (tmp_path / "source/legacy/2015/withdrawn.7z").unlink()
+    assert sync(same=one, mended=one, changed=two, damaged=one[:40]) == {
+        "same": ("unchanged", 2, 1),
+        "mended": ("loaded", 2, 1),
+        "changed": ("replaced", 3, 2),
+        "damaged": ("unreadable", 0, 0),
+        "withdrawn": ("removed", 0, 0),
+    }
+    with mock.patch.object(Bronze, "rows_of_archives", side_effect=Stopped), pytest.raises(Stopped):
+        sync(changed=one)
+    assert sync(changed=two)["changed"][1:] == (3, 2)
+
+
+def test_a_refresh_equals_a_rebuild_and_keeps_both_editions_even_after_a_stop(spark, tmp_path, database):
+    lake, codes = pipeline.Lake(SharedPath.of(spark, str(tmp_path / "lake"))), dictionary(spark)
+    february = {"competenciamov": "202002", "partition_1": "02"}
+    loaded = movements(spark, {}, february | {"municipio": "2", "cbo2002ocupacao": "2"})
+    reissued = [february | {"municipio": "3", "uf": "3"}] * 2 + [{"competenciamov": "202004", "partition_1": "04"}]
+    document = {domain: {code: f"{domain}/{code}" for code in "123"} for domain in CODED_COLUMNS}
+    write_tree(tmp_path, {"lake/mapping/codes.json": json.dumps(document).encode(), "history": b"0,2019-12-01,9,2,7"})
+    Table.overwrite(loaded.selectExpr("*", "'a.7z' AS source_path"), lake.bronze(CURRENT), CURRENT.partition_by)
+    star = silver.write_star(loaded, codes, lake.silver)
+    january = data_files(star.fact, "2020", "1")
+    movements(spark, *reissued).write.parquet(str(tmp_path / "new"))
+
+    def refresh():
+        return pipeline.refresh_lake(spark, lake.root, f"{tmp_path}/new", f"{tmp_path}/history", database=database)
+
+    with mock.patch.object(silver, "write_dimension", side_effect=Stopped), pytest.raises(Stopped):
+        refresh()
+    editions = grouped(refresh(), "edition", "data_movimentacao")
+    assert [row.saldo for row in editions["before"]] == [7, 1, 1, *[None] * 35]
+    assert [row.saldo for row in editions["after"]] == [7, 1, 2, 0, 1, *[None] * 35]
+    assert data_files(star.fact, "2020", "1") == january
+    rebuilt = silver.write_star(movements(spark, {}, *reissued), codes, str(tmp_path / "rebuilt"))
+    for name, expected in zip(silver.TABLE_NAMES, rebuilt.read()):
+        assert_same_rows(spark.table(f"{database}.{name}"), expected)
+
+
+def test_both_editions_of_the_sample_are_forecast(spark, sample_data):
+    editions = grouped(monthly_lake_refresh(spark, sample_data), "edition", "data_movimentacao")
+    before = national_series(sample_data)
+    _, reissued = duck.run(sample_data, all_statements()["reissue_changes"])
+    changes = [(None, month, change) for _, _, month, *_, change in reissued if month]
+    after = on_calendar([*((None, before.month(at), value) for at, value in enumerate(before.y)), *changes])[None]
+    assert_timeline(editions["before"], before)
+    assert_timeline(editions["after"], after)
 
 
 def test_pipeline_resumes_after_stops_without_doubling(spark, awkward_data, tmp_path, database):
@@ -88,8 +190,8 @@ def test_pipeline_resumes_after_stops_without_doubling(spark, awkward_data, tmp_
     def run():
         return pipeline.run_to_forecast(spark, source, mapping, str(tmp_path / "the lake"), database)
 
-    for moves in (1, 2):
-        with stop_after_moves(moves):
+    for steps in (3, 9):
+        with stop_after_steps(steps):
             run()
     records = records_of(monthly_archives(spark, awkward_data))
     per_layout = Counter(layout for layout, _, _ in records)

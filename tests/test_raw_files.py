@@ -1,15 +1,20 @@
 """Reading, auditing and loading delimited files. The files built here are made up and partly malformed."""
 
+import os
+from datetime import date
+
 import pytest
 
 from jobtide.jobs import bronze, inspection
-from jobtide.layouts import CURRENT, LEGACY
+from jobtide.layouts import CURRENT, DELIVERY, LEGACY, SOURCE_PATH
 from jobtide.operators import raw_files
+from jobtide.operators.balances import legacy_totals
 from jobtide.plans.statements import all_statements
-from jobtide.sources.delimited import read_blocks, records
+from jobtide.sources.delimited import read_blocks, read_records
 from jobtide.sources.files import list_files, write_files
+from jobtide.sources.tables import Table
 from tests.support import duck
-from tests.support.frames import assert_same_rows, stop_after_moves, table_rows, write_tree
+from tests.support.frames import assert_same_rows, data_files, stop_after_steps, table_rows, write_tree
 
 RAGGED = "a;b\r\n1;ção\r\n\r\na;b\r\nshort\n1;2;3\n\n\n" + "x" * 50 + ";y\n;\nlast"
 
@@ -27,11 +32,12 @@ def test_block_size_changes_nothing(spark, tmp_path, block_bytes):
         "current/c": swapped.encode(),
         "current/d": b"",
     }
-    blocks = blocks_of(spark, write_tree(tmp_path, files), block_bytes)
+    tree = write_tree(tmp_path, files)
+    blocks, manifest = blocks_of(spark, tree, block_bytes), raw_files.in_layout_folders(list_files(spark, tree))
 
-    found = records(blocks, ["b", "a"], lambda field: field, ";", ["file_path"]).where("file_path = 'current/a'")
+    found = read_records(manifest, tree, ["b", "a"], str, ";", ["file_path"], block_bytes)
     expected = [("ção", "1"), ("b", "a"), (None, "short"), ("2", "1"), ("y", "x" * 50), (None, None), (None, "last")]
-    assert_same_rows(found.drop("file_path"), expected)
+    assert_same_rows(found.where("file_path = 'current/b'").drop("file_path"), expected)
 
     audit = raw_files.audit(blocks)
     assert sorted(audit.files.collect()) == [
@@ -56,17 +62,28 @@ def test_the_audit_quarantines_every_line_that_it_counts_as_malformed(spark, awk
     audit = inspection.audit_raw_files(spark, write_tree(tmp_path / "raw", files), str(tmp_path / "quarantine"))
     _, expected = duck.run(awkward_data, all_statements()["csv_delivery_audit"])
     assert_same_rows(audit, expected)
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == sum(row[3] + row[4] for row in expected)
+    quarantined = Table.open(spark, str(tmp_path / "quarantine")).read()
+    assert quarantined.count() == sum(row[3] + row[4] for row in expected)
 
 
-def test_crawled_files_can_be_queried_with_their_inferred_types(spark, tmp_path):
-    files = {
-        "2015/01/a": "CNAE 2.0;Raça\n07;1\n".encode("latin-1"),
-        "2015/02/b": "RAÇA;CNAE 2.0\nx;8\n".encode("latin-1"),
-    }
-    inspection.crawl_raw_files(spark, LEGACY, write_tree(tmp_path, files), "crawled")
-    rows = spark.sql("SELECT `cnae 2.0`, `raça`, partition_1 FROM crawled").collect()
+def test_another_session_queries_the_crawled_table_and_loads_its_new_files(spark, tmp_path, database):
+    other, name = spark.newSession(), f"{database}.raw_legacy"
+
+    def crawl_and_load(files):
+        source = write_tree(tmp_path / "raw", {path: text.encode("latin-1") for path, text in files.items()})
+        inspection.crawl_raw_files(spark, LEGACY, source, str(tmp_path / "crawled"), database)
+        return bronze.raw_table_to_bronze(other, LEGACY, "nightly", name, str(tmp_path / "bronze"), database)
+
+    loaded = crawl_and_load({"2015/01/a": "CNAE 2.0;Raça Cor;\n07;1\n", "2015/02/b": "RAÇA COR;CNAE 2.0\nx;8\n"})
+    rows = other.sql(f"SELECT `cnae 2.0`, `raça cor`, partition_1 FROM {name}").collect()
     assert sorted(rows) == [(7, "1", "01"), (8, "x", "02")]
+    assert dict(loaded.dtypes) == LEGACY.columns | dict.fromkeys([*DELIVERY, SOURCE_PATH], "string")
+
+    loaded = crawl_and_load({"2015/01/late": "Raca Cor;Saldo Mov;Competência Declarada\n" + "2;1;201501\n" * 2})
+    assert_same_rows(loaded.select("racacor", "partition_1"), [(1, "01"), (None, "02"), (2, "01"), (2, "01")])
+    assert legacy_totals(loaded).collect() == [("legacy", date(2015, 1, 1), 2, 0, 2)]
+    losses = raw_files.mapping_losses(other.table(name), loaded, LEGACY).where("column_name = 'racacor'")
+    assert sorted(row[3:] for row in losses.collect()) == [(1, 1, 0, 1, None, None), (3, 3, 3, 0, 1, 2)]
 
 
 def test_each_file_is_converted_once(spark, tmp_path, database):
@@ -83,12 +100,18 @@ def test_each_file_is_converted_once(spark, tmp_path, database):
     assert spark.sql(f"SHOW PARTITIONS {database}.bronze_current").count() == 2
 
 
-@pytest.mark.parametrize("moves", [0, 1, 2])
-def test_a_stopped_load_loses_and_doubles_nothing(spark, tmp_path, database, moves):
+@pytest.mark.parametrize(("steps", "files_lost"), [(3, 0), (4, 0), (4, 1), (5, 0)])
+def test_a_stopped_load_loses_and_doubles_nothing(spark, tmp_path, database, monkeypatch, steps, files_lost):
+    """The fourth step writes the rows, a file each. Without one of those, it was stopped while Spark committed."""
+    monkeypatch.setattr("jobtide.sources.tables.ROWS_PER_FILE", 1)
     source = write_tree(tmp_path / "raw", {"2010/01/a": b"UF\n1\n", "2011/01/b": b"UF\n2\n2\n"})
     arguments = spark, LEGACY, "nightly", source, str(tmp_path / "bronze"), database
-    with stop_after_moves(moves):
+    with stop_after_steps(steps):
         bronze.csv_to_bronze(*arguments)
+    written = sorted(data_files(Table.open(spark, str(tmp_path / "bronze")), "2011"))
+    assert len(written) == (2 if steps >= 4 else 0)
+    for path in written[:files_lost]:
+        os.remove(path)
     assert sorted(row.uf for row in bronze.csv_to_bronze(*arguments).collect()) == [1, 2, 2]
 
 

@@ -1,6 +1,7 @@
 """Building and maintaining the star schema."""
 
 import json
+from collections import Counter
 
 import pytest
 
@@ -12,7 +13,15 @@ from jobtide.plans.ingestion.queries import bronze_compaction
 from jobtide.plans.star import queries
 from jobtide.sources.tables import Table
 from tests.support import duck
-from tests.support.frames import assert_same_rows, dictionary, movements, read_tree, stop_after_moves, write_tree
+from tests.support.frames import (
+    assert_same_rows,
+    data_files,
+    dictionary,
+    movements,
+    read_tree,
+    stop_after_steps,
+    write_tree,
+)
 
 LOADED = [
     {"competenciamov": "202001", "partition_1": "01"},
@@ -51,21 +60,41 @@ def test_a_rebuild_replaces_every_table_and_the_catalog_follows(spark, tmp_path,
     assert spark.table(f"{database}.dim_location").first().uf == "uf/3"
 
 
-@pytest.mark.parametrize("moves", [0, 2, 4])
-def test_reissues_give_the_same_fact_as_a_rebuild_even_after_a_stop(spark, tmp_path, moves):
+def test_sql_sees_every_label_unchanged_from_the_document_in_force(spark, tmp_path, database):
+    labels = ["São", "Sao", "Sa\u0303o", "x" * 3000, "x" * 3000 + "y", "a/b 100% '${x}'", "__HIVE_DEFAULT_PARTITION__"]
+    documents = {"m/_new.json": dict(enumerate(labels)), "m/old.json": {0: "old"}}
+    files = {path: json.dumps(dict.fromkeys(fact.CODED_COLUMNS, codes)).encode() for path, codes in documents.items()}
+    mapping = write_tree(tmp_path / "mapping", files | {"_SUCCESS": b"", "m/.old.json.crc": b"crc"})
+    rows = (dict.fromkeys(("municipio", "uf", "cbo2002ocupacao", "secao"), str(code)) for code in range(len(labels)))
+    movements(spark, *rows).write.parquet(str(tmp_path / "bronze"))
+
+    partitions = silver.build_star_schema(spark, str(tmp_path / "bronze"), mapping, str(tmp_path / "silver"))
+    assert sorted(row[2] for row in partitions.collect() if row.table_name == "dim_location") == sorted(labels)
+    catalogued = silver.catalog_silver(spark, str(tmp_path / "silver"), database).collect()
+    assert [row.partitions for row in catalogued] == [1, len(labels), len(labels)]
+    for table, column in (("dim_location", "uf"), ("dim_occupation", "secao")):
+        groups = spark.newSession().sql(f"SELECT {column}, count(*) FROM {database}.{table} GROUP BY {column}")
+        assert dict(groups.collect()) == dict.fromkeys(labels, 1)
+
+
+@pytest.mark.parametrize("steps", [1, 2, 4])
+def test_reissues_give_the_same_fact_as_a_rebuild_even_after_a_stop(spark, tmp_path, database, steps):
     codes, reissues = dictionary(spark), movements(spark, *REISSUED)
     stored = silver.write_fact(movements(spark, *LOADED), codes, str(tmp_path))
-    march = read_tree(tmp_path / "ano=2020/mes=3")
-    with stop_after_moves(moves):
+    name, march = stored.register(database, "fact"), data_files(stored, "2020", "3")
+    with stop_after_steps(steps):
         silver.apply_reissues(stored, reissues, codes)
+    seen = Counter(row.mes for row in spark.newSession().table(name).collect())
+    old_or_new = {"1": (2, 1), "2": (1, 0), None: (1, 0), "3": (1, 1), "4": (0, 2)}
+    assert all(seen[month] in whole for month, whole in old_or_new.items())
     silver.apply_reissues(Table.open(spark, str(tmp_path)), reissues, codes)
 
     assert_same_rows(
-        stored.read(),
+        spark.table(name),
         fact.build_fact(movements(spark, LOADED[0], LOADED[4], *REISSUED), codes).select(stored.read().columns),
     )
     assert set(stored.partition_folders()) == {("2020", "1"), ("2020", "3"), ("2020", "4")}
-    assert read_tree(tmp_path / "ano=2020/mes=3") == march
+    assert data_files(stored, "2020", "3") == march
 
 
 @pytest.mark.parametrize("listed", [1, 100])
@@ -108,7 +137,7 @@ def test_failed_rows_are_quarantined_unchanged(spark, tmp_path):
     movements(spark, {}, damaged).write.parquet(str(tmp_path / "bronze"))
     inspection.validate_movements(spark, str(tmp_path / "bronze"), str(tmp_path / "quarantine"))
     expected = (*movements(spark, damaged).first(), ["bad_sign", "bad_salary"])
-    assert spark.read.parquet(str(tmp_path / "quarantine")).collect() == [expected]
+    assert Table.open(spark, str(tmp_path / "quarantine")).read().collect() == [expected]
 
 
 def test_validation_names_absent_columns(spark):

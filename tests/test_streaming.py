@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from jobtide.streaming import balances, ingestion, silver
 from jobtide.streaming.runner import Pace, stream_table
 from tests.support import duck
 from tests.support.archives import pack
-from tests.support.frames import assert_same_rows, stop_after_moves, write_tree
+from tests.support.frames import assert_same_rows, data_files, stop_after_steps, write_tree
 
 FILE_BY_FILE = Pace(batch_bytes=1)
 
@@ -33,7 +34,7 @@ def interrupted(spark, awkward_data, tmp_path):
         pq.write_table(rows.take(order[:20]), source / "0.parquet")
         job(str(source), target)
         pq.write_table(rows.take(order[20:300]), source / "1.parquet")
-        with stop_after_moves(1):
+        with stop_after_steps(1):
             job(str(source), target)
         pq.write_table(rows.take(order[300:]), source / "2.parquet")
         os.utime(source / "2.parquet", (1, 1))
@@ -52,7 +53,8 @@ def test_fact(spark, awkward_data, interrupted):
     data = Dataset(spark, awkward_data)
     codes = data.sheet_dictionary()
     stored = interrupted("movements", lambda *paths: silver.append_fact(spark, "job", *paths, codes, FILE_BY_FILE))
-    assert_same_rows(stored, build_fact(data["movements"], codes).select(stored.columns))
+    rebuilt = build_fact(data["movements"], codes)
+    assert_same_rows(stored.select(rebuilt.columns), rebuilt)
 
 
 def test_dimension(spark, awkward_data, interrupted):
@@ -71,16 +73,37 @@ def test_latest_change(spark, awkward_data, interrupted):
         published = stream_table(spark, source, SCHEMAS["segment_months"], FILE_BY_FILE)
         balances.maintain_latest_change(published, SEGMENTS, "job", target)
 
-    stored = interrupted("segment_months", job).drop("months", "bucket")
+    stored = interrupted("segment_months", job).drop("bucket")
     assert_same_rows(stored, expected(awkward_data, "stream_latest_seasonal_change"))
 
 
+def test_a_small_batch_rewrites_only_the_bucket_of_its_series(spark, tmp_path):
+    source, target, schema = str(tmp_path / "source"), str(tmp_path / "target"), SCHEMAS["segment_months"]
+
+    def publish(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(source, mode="append")
+        balances.maintain_latest_change(stream_table(spark, source, schema, Pace()), SEGMENTS, "job", target)
+        return data_files(Table.open(spark, target))
+
+    before = publish([(key, date(year, 3, 1), 0, 0, 10) for key in range(100) for year in (2018, 2021)])
+    assert len(before - publish([(7, date(2020, 3, 9), 0, 0, 4), (7, date(2020, 3, 1), 0, 0, 3)])) == 1
+    stored = Table.open(spark, target).read().where("segment_id IN (7, 8)").drop("bucket")
+    assert sorted(stored.collect()) == [(7, date(2021, 3, 1), 10, 4, 6, 3), (8, date(2021, 3, 1), 10, None, None, 2)]
+
+
+def test_a_later_year_is_loaded_on_request(spark, tmp_path):
+    landing = write_tree(tmp_path / "landing", {"current/2024/202401/MOV.7z": pack(spark, {"a.txt": b"uf\n35\n"})})
+    for years, rows in ((None, 0), (range(2020, 2025), 1)):
+        ingestion.ingest_archives(spark, CURRENT, "job", landing, str(tmp_path / "bronze"), years=years)
+        assert Table.open(spark, str(tmp_path / "bronze")).read().count() == rows
+
+
 def test_csv_files(spark, tmp_path):
     def run(files):
         ingestion.ingest_csv(spark, LEGACY, "job", write_tree(tmp_path / "raw", files), str(tmp_path / "bronze"))
 
     run({"2015/02/a": b"UF\n1\n"})
-    with stop_after_moves(1):
+    with stop_after_steps(2):
         run({"2010/01/late": b"UF\n2\n", "2015/02/copy": b"UF\n1\n"})
     run({})
     run({})
@@ -97,14 +120,14 @@ def test_archives_flow_through_bronze_into_balances(spark, tmp_path):
 
     run({})
     run({"current/2020/202002/MOV.7z": archive})
-    with stop_after_moves(1):
+    with stop_after_steps(2):
         run({"current/2020/202001/MOV.7z": archive, "current/2020/202001/MOV cut.7z": archive[:50]})
     run({})
     assert set(Table.open(spark, bronze).partition_folders()) == {("2020", "01"), ("2020", "02")}
     assert Table.open(spark, totals).read().select("uf", "saldo").collect() == [("35", 4)]
 
 
-def test_a_watching_stream_picks_up_files_while_it_runs(spark, tmp_path):
+def test_a_watching_stream_picks_up_plain_and_hidden_files_while_it_runs(spark, tmp_path):
     source, bronze, totals = write_tree(tmp_path / "raw", {}), str(tmp_path / "bronze"), str(tmp_path / "totals")
     watching = Pace(interval="1 second")
     loading = ingestion.ingest_csv(spark, CURRENT, "job", source, bronze, watching)
@@ -113,8 +136,11 @@ def test_a_watching_stream_picks_up_files_while_it_runs(spark, tmp_path):
         write_tree(tmp_path / "upload", {"2020/01/a": b"uf;competenciamov\n35;202001\n"})
         (tmp_path / "upload/2020").rename(tmp_path / "raw/2020")
         loading.processAllAvailable()
+        write_tree(tmp_path / "upload", {"_b.txt": b"uf;competenciamov\n35;202001\n"})
+        (tmp_path / "upload/_b.txt").rename(tmp_path / "raw/2020/01/_b.txt")
+        loading.processAllAvailable()
         summing.processAllAvailable()
     finally:
         loading.stop()
         summing.stop()
-    assert Table.open(spark, totals).read().select("uf", "saldo").collect() == [("35", -1)]
+    assert Table.open(spark, totals).read().select("uf", "saldo").collect() == [("35", -2)]

@@ -1,15 +1,15 @@
 """Stored tables, their catalog entries and their compaction, also when a job is stopped halfway."""
 
+import os
 from unittest import mock
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from jobtide.jobs.compaction import CompactionError, compact
-from jobtide.sources.catalog import create_database, register, run_sql
-from jobtide.sources.storage import SharedPath
+from jobtide.jobs.compaction import CompactionError, compact, superseded_folders
+from jobtide.sources.catalog import create_database, run_sql
 from jobtide.sources.tables import Table
-from tests.support.frames import assert_same_rows, physical_plan, read_tree, stop_after_moves
+from tests.support.frames import assert_same_rows, data_files, physical_plan, read_tree, stop_after_steps
 
 SCHEMA = "id int, part string"
 ROWS = [(1, "01"), (2, "a/b: 100% = [x]"), (3, None)]
@@ -47,14 +47,21 @@ def test_overwriting_leaves_no_earlier_partition(table, frame, tmp_path, setting
     setting("spark.sql.sources.partitionOverwriteMode", "dynamic")
     assert Table.overwrite(frame([(9, "z")]), str(tmp_path), ["part"]).read().collect() == [(9, "z")]
     assert Table.overwrite(frame([]), str(tmp_path), ["part"]).read().columns == ["id", "part"]
-    assert table.is_empty()
+    assert table.read().isEmpty()
 
 
-@pytest.mark.parametrize(("moves", "has_real_folders"), [(0, True), (2, False), (5, True)])
-def test_a_stopped_overwrite_is_finished_by_the_next_reader(spark, table, tmp_path, moves, has_real_folders):
-    with mock.patch.object(SharedPath, "has_real_folders", has_real_folders), stop_after_moves(moves):
-        Table.overwrite(spark.range(2), str(tmp_path))
-    assert_same_rows(Table.open(spark, str(tmp_path)).read(), [(0,), (1,)])
+@pytest.mark.parametrize("steps", [1, 2, 3, 4, 5])
+def test_a_stopped_overwrite_leaves_every_partition_whole_for_sql(spark, table, frame, tmp_path, database, steps):
+    name, rebuilt = table.register(database, "t"), [(7, "01"), (8, "01"), (9, "new"), (10, None)]
+    with stop_after_steps(steps):
+        Table.overwrite(frame(rebuilt), str(tmp_path), ["part"])
+    seen = spark.newSession().table(name).collect()
+    for part in {part for _, part in ROWS + rebuilt}:
+        now, *whole = (sorted(row[0] for row in rows if row[1] == part) for rows in (seen, ROWS, rebuilt))
+        assert now in whole
+    assert_same_rows(Table.open(spark, str(tmp_path)).read(), ROWS if steps == 1 else rebuilt)
+    Table.overwrite(frame(rebuilt), str(tmp_path), ["part"])
+    assert_same_rows(spark.table(name), rebuilt)
 
 
 def test_a_failed_overwrite_leaves_the_earlier_table(spark, table, tmp_path):
@@ -68,23 +75,30 @@ def test_a_table_of_another_shape_is_not_written_to(spark, table, tmp_path):
         Table.ensure(spark, str(tmp_path), "id string, part string", ["part"])
 
 
-def test_a_named_append_happens_once(spark, table, frame):
-    extra = frame([(4, "01"), (5, "new")])
-    with stop_after_moves(1):
-        table.append(extra, name="load-1")
-    for _ in range(2):
-        table.append(extra, name="load-1")
-    assert_same_rows(table.read(), [*ROWS, (4, "01"), (5, "new")])
+def test_rows_are_appended_wherever_their_partition_is_now(spark, table, frame, database):
+    name = table.register(database, "t")
+    table.replace_partitions({("01",), (None,)}, frame([(4, "01")]))
+    extra = [(5, "01"), (6, None), (7, "new"), (8, ROWS[1][1])]
+    table.append(frame(extra))
+    for rows in (table.read(), spark.table(name)):
+        assert_same_rows(rows, [ROWS[1], (4, "01"), *extra])
 
 
-@pytest.mark.parametrize("has_real_folders", [True, False])
-def test_an_upsert_rewrites_only_the_partitions_that_rows_enter_or_leave(table, frame, tmp_path, has_real_folders):
-    untouched = read_tree(tmp_path / "part=01")
-    with mock.patch.object(SharedPath, "has_real_folders", has_real_folders):
-        table.upsert(frame([(2, ""), (None, "new")]), ["id"])
-        table.upsert(frame([(None, "newer")]), ["id"])
+def test_an_upsert_rewrites_only_the_partitions_that_rows_enter_or_leave(table, frame):
+    untouched = data_files(table, "01")
+    table.upsert(frame([(2, ""), (None, "new")]), ["id"])
+    table.upsert(frame([(None, "newer")]), ["id"])
     assert_same_rows(table.read(), [(1, "01"), (2, None), (3, None), (None, "newer")])
-    assert read_tree(tmp_path / "part=01") == untouched
+    assert data_files(table, "01") == untouched
+
+
+def test_no_change_moves_or_removes_a_file_and_unused_folders_are_listed(spark, table, frame, tmp_path):
+    before, first = read_tree(tmp_path), table.partition_folders()["01",]
+    for number in (4, 5):
+        table.replace_partitions({("01",)}, frame([(number, "01")]))
+    assert before.items() < read_tree(tmp_path).items()
+    assert superseded_folders(spark, str(tmp_path)).collect() == [(first.uri,)]
+    assert superseded_folders(spark, str(tmp_path), keep_versions=0).count() == 2
 
 
 def test_a_partition_filter_reaches_the_scan(table):
@@ -93,50 +107,53 @@ def test_a_partition_filter_reaches_the_scan(table):
 
 def test_the_catalog_follows_partitions_and_schema(spark, table, frame, tmp_path, database):
     for _ in range(2):
-        assert_same_rows(spark.table(register(table, database, "t")), ROWS)
+        assert_same_rows(spark.table(table.register(database, "t")), ROWS)
     table.replace_partitions({("01",), (None,)}, frame([(7, "new")]))
-    assert spark.sql(f"SHOW PARTITIONS {register(table, database, 't')}").count() == 2
+    assert spark.sql(f"SHOW PARTITIONS {table.register(database, 't')}").count() == 2
     assert_same_rows(spark.table(f"{database}.t"), [ROWS[1], (7, "new")])
     reshaped = Table.overwrite(spark.range(1), str(tmp_path))
-    assert spark.table(register(reshaped, database, "t")).collect() == [(0,)]
+    assert spark.table(reshaped.register(database, "t")).collect() == [(0,)]
 
 
 def test_someone_elses_table_is_not_replaced(spark, table, database):
     create_database(spark, database)
     spark.range(2).write.saveAsTable(f"{database}.t")
     with pytest.raises(ValueError, match="taken"):
-        register(table, database, "t")
+        table.register(database, "t")
     assert spark.table(f"{database}.t").count() == 2
 
 
 def test_sql_leaves_the_session_as_it_was(spark, table, database):
-    register(table, database, "t")
+    table.register(database, "t")
     assert run_sql(spark, database, 'SELECT sum("id") FROM "t"', standard_quotes=True).first()[0] == 6
     assert spark.sql('SELECT "id", current_database()').first() == ("id", "default")
 
 
 def test_compaction_keeps_rows_and_skips_compact_partitions(spark, table, fragmented, tmp_path):
-    compact_already = read_tree(tmp_path / "part=01")
+    compact_already = data_files(table, "01")
     assert_same_rows(compact(spark, str(tmp_path)), [("01", 1, 1), (ROWS[1][1], 3, 1), (None, 3, 1)])
     assert_same_rows(table.read(), fragmented)
-    assert read_tree(tmp_path / "part=01") == compact_already
+    assert data_files(table, "01") == compact_already
 
 
 def test_compaction_follows_the_target_size(spark, table, fragmented, tmp_path):
-    size = sum(table.file_sizes(table.partition_folders()[None,]).values())
+    size = sum(map(os.path.getsize, data_files(table, None)))
     assert compact(spark, str(tmp_path), target_bytes=size - 1).where("part IS NULL").first().files_after == 2
 
 
-@pytest.mark.parametrize("moves", [0, 1, 2, 3])
-def test_a_stopped_compaction_loses_and_doubles_nothing(spark, fragmented, tmp_path, moves):
-    with stop_after_moves(moves):
+@pytest.mark.parametrize("steps", [1, 2, 3])
+def test_a_stopped_compaction_loses_and_doubles_nothing(spark, table, fragmented, tmp_path, database, steps):
+    name = table.register(database, "t")
+    with stop_after_steps(steps):
         compact(spark, str(tmp_path))
+    assert_same_rows(spark.newSession().table(name), fragmented)
     assert_same_rows(Table.open(spark, str(tmp_path)).read(), fragmented)
-    assert len(read_tree(tmp_path)) == 3
+    assert len(data_files(table)) == 3
 
 
-def test_compaction_keeps_the_old_files_if_rows_go_missing(spark, fragmented, tmp_path):
-    before = read_tree(tmp_path)
+def test_compaction_keeps_the_old_files_if_rows_go_missing(spark, table, fragmented, tmp_path):
+    before = data_files(table)
     with mock.patch.object(DataFrame, "coalesce", DataFrame.limit), pytest.raises(CompactionError):
         compact(spark, str(tmp_path))
-    assert read_tree(tmp_path) == before
+    assert data_files(table) == before
+    assert_same_rows(table.read(), fragmented)
