@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.batches import bounded_batches, bounded_spans, offsets_of, owners_of, pack, ranges, unpack
+from jobtide.llm.batches import bounded_batches, bounded_spans, offsets_of, owners_of, pack, ranges, run_starts, unpack
 from jobtide.llm.examples import labelled_sample
 from jobtide.llm.logistic import fit_paired_logistic, sigmoid
 from jobtide.llm.staging import Staging, temporary_staging
-from jobtide.llm.words import letters_only, split_words
+from jobtide.llm.words import Words, letters_only, split_words
 
 # Names of groups of people. Those of one tuple can stand for one another in a sentence.
 IDENTITY_TERMS = (
@@ -37,7 +37,7 @@ IDENTITY_TERMS = (
 )
 STEM_LETTERS = (3, 4, 5, 6, 7)
 LONGEST_TERM = 32
-# Further occurrences of a term in one text add nothing.
+# Further uses of a term in one text add nothing.
 SATURATION = 3
 # A term is a candidate if its G statistic is above the 0.1% point of the chi-squared distribution.
 MIN_EVIDENCE = 10.83
@@ -149,14 +149,22 @@ def _count_terms(texts: pa.Array, terms: pa.Array | None) -> tuple[pa.Array, np.
 
     by_word = columns[np.argsort(source, kind="stable")]
     per_word = np.bincount(source, minlength=len(letters))
-    hits = np.flatnonzero(per_word[words.codes])
-    codes, width = words.codes[hits], max(1, len(terms))
-    rows = np.repeat(owners_of(words.lengths)[hits], per_word[codes])
-    cells = rows * width + by_word[ranges(offsets_of(per_word)[codes], per_word[codes])]
+    (rows, codes), width = _distinct_uses(words, per_word > 0), max(1, len(terms))
+    cells = np.repeat(rows, per_word[codes]) * width + by_word[ranges(offsets_of(per_word)[codes], per_word[codes])]
     cells, counts = np.unique(cells, return_counts=True)
     return terms, cells // width, cells % width, np.minimum(counts, SATURATION)
 
 
+def _distinct_uses(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and code of each `wanted` word, once for each word that it follows. Repeated passages add nothing."""
+    places, size = np.flatnonzero(wanted[words.codes]), len(wanted) + 1
+    rows = owners_of(words.lengths)[places]
+    before = np.where(places == offsets_of(words.lengths)[rows], size - 1, words.codes[places - 1])
+    uses = np.sort((rows * size + before) * size + words.codes[places])
+    uses = uses[run_starts(uses)]
+    return uses // size**2, uses % size
+
+
 def _count_matrix(texts: pa.Array, terms: pa.Array) -> np.ndarray:
     _, rows, columns, counts = _count_terms(texts, terms)
     matrix = np.zeros((len(texts), len(terms)), np.int8)
