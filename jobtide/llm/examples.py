@@ -12,13 +12,24 @@ def fold_of(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(column.cast("string").cast("binary")) % folds
 
 
+def may_be_sampled(key: str, size: int, population: int) -> Column:
+    """A filter that passes the `size` lowest hashes among `population` keys, and about as many again.
+
+    Taking the lowest from what it passes leaves nothing to sort or shuffle that grows with the table.
+    """
+    hashes = min((1 << 64) - 1, (1 << 64) * (2 * size + 100) // max(1, population))
+    return F.xxhash64(key) <= hashes - (1 << 63)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_examples` documents, chosen by a hash of their ids.
 
     `labels` has `doc_id` and `label`. Rows with a null id, label or text teach nothing and are left out. An id
     counts once, with the largest of its labels and the smallest of its texts.
     """
-    known = labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    labelled = labels.select("doc_id", "label").dropna()
+    eligible = may_be_sampled("doc_id", max_examples, labelled.agg(F.approx_count_distinct("doc_id")).first()[0])
+    known = labelled.where(eligible).groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     texts = documents.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").dropna()
     examples = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
