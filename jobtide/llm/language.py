@@ -140,6 +140,11 @@ def identify_languages(
     return fused.select(result.alias("result")).select("result.*")
 
 
+def is_accepted(languages: Sequence[str]) -> Column:
+    """Whether a row of `identify_languages` has letters and is in one of the `languages`."""
+    return F.col("text_language").isNotNull() & F.col("language").isin(*languages)
+
+
 def keep_languages(
     documents: DataFrame, profiles: LanguageProfiles, accepted: Sequence[str], host: str | None = None
 ) -> DataFrame:
@@ -150,8 +155,7 @@ def keep_languages(
     key = unused_name(documents, "fingerprint")
     fingerprint = F.struct(F.xxhash64("text"), F.hash("text"), F.xxhash64(host or F.lit("")))
     verdicts = identify_languages(documents, profiles, [fingerprint.alias(key)], host=host)
-    rejected = verdicts.where(F.col("text_language").isNull() | ~F.col("language").isin(*accepted))
-    unwanted = broadcast_if_small(materialize(rejected.select(key).distinct()))
+    unwanted = broadcast_if_small(materialize(verdicts.where(~is_accepted(accepted)).select(key).distinct()))
     return documents.join(unwanted, fingerprint == F.col(key), "left_anti")
 
 

@@ -10,7 +10,7 @@ from jobtide.llm import pages
 from jobtide.llm.columns import likeliest
 from jobtide.llm.examples import fold_of
 from jobtide.llm.jaccard import similar_text_groups
-from jobtide.llm.language import LanguageProfiles, identify_languages
+from jobtide.llm.language import LanguageProfiles, identify_languages, is_accepted
 from jobtide.llm.licenses import scan_licenses
 from jobtide.llm.lm_scoring import score_texts
 from jobtide.llm.mixing import DomainClassifier, fit_mixture
@@ -21,7 +21,7 @@ from jobtide.llm.tokenization import tokenize_into_pieces
 from jobtide.llm.toxicity import ToxicityModel, fit_toxicity_model
 from jobtide.llm.vector_dedup import near_duplicate_vectors
 
-SHARDS = 40
+SHARDS, RECORD_HEADER_BYTES = 40, 16
 NEIGHBOURS, QUERY_EVERY = 20, 20
 TOXICITY_FOLDS, TOXICITY_TEST_FOLD, TOXIC_SCORE = 5, 0, 0.5
 SCORING_FOLDS, SCORING_TEST_FOLD = 7, 2
@@ -80,10 +80,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of 40 and its slot there, and the shard that it would have of 41.
 
-    `size` is the bytes of its record: the text and a header of 16. A null text has no bytes and no checksum.
+    `size` is the bytes of its record: the text and a header of 16. A null text counts as an empty one.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
-    checksum = F.crc32(F.col("text").cast("binary"))
+    content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    size, checksum = F.octet_length(content).cast("long") + RECORD_HEADER_BYTES, F.crc32(content)
     records = Corpus(spark, data_dir)["documents"].select("doc_id", size.alias("size"), checksum.alias("text_crc32"))
     placed = assign_shards(records, SHARDS, tie_breakers=["size", "text_crc32"])
     grown = shard_of("doc_id", SHARDS + 1).alias("grown_shard")
@@ -117,6 +117,7 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page and every document; a row has either a `page_id` or a `doc_id`.
 
     A page brings its markup and its address. A document has no markup, and its source stands in for a host.
+    `kept` tells whether a filter for the corpus's languages would keep the row.
     """
     corpus, html = Corpus(spark, data_dir), F.col("html")
     web = corpus["pages"].select(
@@ -128,7 +129,8 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = corpus["documents"].select("doc_id", "text", F.col("source").alias("host"))
     texts = plain.unionByName(web, allowMissingColumns=True)
     keep = ["doc_id", "page_id", "host", "declared"]
-    return identify_languages(texts, corpus.language_profiles(), keep, declared="declared", host="host")
+    identified = identify_languages(texts, corpus.language_profiles(), keep, declared="declared", host="host")
+    return identified.withColumn("kept", is_accepted(LANGUAGES))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
