@@ -49,8 +49,8 @@ class Bronze:
         return materialize(sources.join(held, "file_path", "left").where(~loaded.eqNullSafe(True)))
 
     def load(self, pending: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
-        """Give the `pending` sources the rows that `rows_of` reads from them, and note their `status` or 'ok'."""
-        was = F.col("held.status")
+        """Give the `pending` sources the rows that `rows_of` reads, or none if they have a `status` but 'ok'."""
+        was, status = F.col("held.status"), F.col("status") if "status" in pending.columns else F.lit("ok")
         interrupted = (was == LOADING) & (F.col("held.version") == F.col("version"))
         outdated = was.isin("ok", CLEARING, LOADING) & ~interrupted
         total, to_finish, to_clear = pending.agg(F.count("*"), F.count_if(interrupted), F.count_if(outdated)).first()
@@ -61,12 +61,11 @@ class Bronze:
             self.ledger.record(pending.where(outdated).select(*entries.columns, F.lit(CLEARING).alias("status")))
             self.table.delete(pending.where(outdated).select(as_source))
         self.ledger.record(entries.withColumn("status", F.lit(LOADING)))
-        rows = rows_of(pending.drop("held", "version"))
+        rows = rows_of(pending.where(status == "ok").drop("held", "version"))
         if to_finish:
             landed = self.table.read().join(pending.where(interrupted).select(as_source), SOURCE_PATH, "left_semi")
-            rows = still_missing(rows, landed, self.table)
+            rows = self.table.still_missing(rows, landed)
         self.table.append(rows, clustered=True)
-        status = F.col("status") if "status" in pending.columns else F.lit("ok")
         self.ledger.record(pending.select(*entries.columns, status.alias("status")))
 
     def load_files(self, manifest: DataFrame, tree: Location) -> None:
@@ -98,16 +97,6 @@ class Bronze:
         return cast_columns(text, layout.columns)
 
 
-def still_missing(rows: DataFrame, landed: DataFrame, table: Table) -> DataFrame:
-    """What is left to append of `rows`, of which a stopped append has `landed` some. Equal rows count one by one.
-
-    Spark shows a write's files only at its very end, so mostly none has landed and nothing need be compared.
-    """
-    if landed.isEmpty():
-        return rows
-    return rows.exceptAll(landed.select(*rows.columns)).hint("rebalance", *table.partition_by)
-
-
 def csv_to_bronze(
     spark: SparkSession, layout: Layout, job: str, source: Location, target: Location, database: str = DEFAULT_DATABASE
 ) -> DataFrame:

@@ -39,9 +39,10 @@ def point_at(table: "Table", database: str, name: str) -> str:
         return full_name
     draft = _full_name(database, f"{name}_{uuid.uuid4().hex[:12]}")
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, table.partition_by))})" if table.partition_by else ""
+    location = table.root if table.partition_by else table.partition_folders()[()]
     spark.sql(
         f"CREATE TABLE {draft} ({table.schema.toDDL()}) USING parquet {partitioning} "
-        f"LOCATION {_literal(table.root)} {_properties_clause(identity | {VERSION: ''})}"
+        f"LOCATION {_literal(location)} {_properties_clause(identity | {VERSION: ''})}"
     )
     _switch_folders(table, draft, "")
     spark.sql(f"DROP TABLE IF EXISTS {full_name}")

@@ -27,4 +27,4 @@ class Ledger:
         self._table.append(together.select(F.inline("entries")), clustered=True)
 
     def _file_count(self) -> int:
-        return sum(not is_hidden(name) for name in self._table.root.entries())
+        return sum(not any(map(is_hidden, path.split("/"))) for path in self._table.root.entries(recursive=True))

@@ -6,6 +6,7 @@ entry, point there. A table has one writer at a time.
 """
 
 import json
+import secrets
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from jobtide.sources.storage import Location, SharedPath, is_hidden
 
 DECLARATION = "_table.json"
 ROWS_PER_FILE = 10_000_000
+# Hadoop commits all finished tasks of a write's attempt number, also those that a killed application left behind.
+ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -93,9 +96,15 @@ class Table:
         rows = materialize(rows) if len(holdings) > 1 else rows
         for path, held in holdings.items():
             writer = rows.where(held).write.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE)
-            writer.parquet(path.uri, mode="append", partitionBy=list(self.partition_by))
+            writer.option(ATTEMPT, secrets.randbelow(1 << 31)).parquet(path.uri, "append", list(self.partition_by))
         self._update_catalog()
 
+    def still_missing(self, rows: DataFrame, landed: DataFrame) -> DataFrame:
+        """What is left to append of clustered `rows`, of which a stopped append has `landed` some or none."""
+        if landed.isEmpty():
+            return rows
+        return rows.exceptAll(landed.select(*rows.columns)).hint("rebalance", *self.partition_by)
+
     def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
         """Put `rows`, which may be read from this table, in place of `partitions` and of those that they are in."""
         if partitions:
@@ -134,10 +143,10 @@ class Table:
             self._publish(moved=list((moved | dict.fromkeys([*partitions, *written], version)).items()))
 
     def register(self, database: str, name: str) -> str:
-        """Make the table visible to SQL and give its full name. The entry follows all later changes."""
-        full_name = catalog.point_at(self, database, name)
-        if [database, name] not in (names := _declaration(self.root)["names"]) and not self.root.is_file():
-            self._declare(names=[*names, [database, name]])
+        """Make the table visible to SQL and give its full name. A declared table's entry follows later changes."""
+        full_name, declared = catalog.point_at(self, database, name), _declaration(self.root)
+        if "schema" in declared and [database, name] not in declared["names"]:
+            self._declare(names=[*declared["names"], [database, name]])
         return full_name
 
     def holdings(self) -> dict[SharedPath, Column]:

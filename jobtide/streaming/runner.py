@@ -73,9 +73,13 @@ def watch_tree(
         arrivals, job = arrivals.union(overlooked.stream_files(spark, root)), f"{job}-watching"
     else:
         handle(overlooked.present_files(spark, root))
+
+    def hand_over(batch: DataFrame, _: int) -> None:
+        handle(materialize(batch.groupBy("file_path").agg(F.max("size_bytes").alias("size_bytes"))))
+
     # Left alone, the file source starts one task per new file just to look at its size.
     with temporary_settings(spark, {LISTING_TASKS: str(task_slots(spark))}):
-        return run_stream(arrivals, lambda batch, _: handle(materialize(batch)), target, job, pace)
+        return run_stream(arrivals, hand_over, target, job, pace)
 
 
 def _reader(spark: SparkSession, schema: str, pace: Pace) -> DataStreamReader:

@@ -84,6 +84,13 @@ def test_rows_are_appended_wherever_their_partition_is_now(spark, table, frame,
         assert_same_rows(rows, [ROWS[1], (4, "01"), *extra])
 
 
+def test_tasks_that_a_killed_application_finished_are_not_committed_by_the_next_append(spark, frame, tmp_path):
+    table = Table.ensure(spark, str(tmp_path), SCHEMA, ["part"])
+    frame(ROWS).write.partitionBy("part").parquet(str(tmp_path / "_temporary/0/task_20200101000000_0001_m_000000"))
+    table.append(frame(ROWS))
+    assert_same_rows(table.read(), ROWS)
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_rows_enter_or_leave(table, frame):
     untouched = data_files(table, "01")
     table.upsert(frame([(2, ""), (None, "new")]), ["id"])
