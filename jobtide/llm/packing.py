@@ -70,11 +70,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 100_00
     repeats. Repeated rows and null ids are all packed, and are spread over the groups. No pieces give no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    split, group = unused_name(pieces, "split"), unused_name(pieces, "group")
-    stored = Staging(pieces.sparkSession, "packing").store(pieces.withColumn(split, F.spark_partition_id()), "pieces")
+    serial, group = unused_name(pieces, "serial"), unused_name(pieces, "group")
+    numbered = pieces.withColumn(serial, F.array(F.spark_partition_id(), F.monotonically_increasing_id()))
+    stored = Staging(pieces.sparkSession, "packing").store(numbered, "pieces")
     groups = max(1, math.ceil(stored.count() / pieces_per_group))
-    repeat = F.row_number().over(Window.partitionBy(split, "doc_id", "piece").orderBy("length"))
-    grouped = stored.withColumn(group, hash_bucket(groups, "doc_id", "piece", repeat)).drop(split)
+    repeat = F.row_number().over(Window.partitionBy(F.col(serial)[0], "doc_id", "piece").orderBy(serial))
+    grouped = stored.withColumn(group, hash_bucket(groups, "doc_id", "piece", repeat)).drop(serial)
     ordered = grouped.repartition(groups, group).sortWithinPartitions(group, F.desc("length"), "doc_id", "piece")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,6 +100,8 @@ class PrefixForest:
             starts[joined] = np.searchsorted(self.strings, prefixes << rest)
             stops[joined] = np.searchsorted(self.strings, (prefixes + 1) << rest)
             wanting = np.minimum(stops - starts, 2 * per_tree).mean(axis=0) < per_tree
+            if not wanting.any():
+                break
         return starts, stops
 
 

@@ -57,7 +57,8 @@ def test_shingle_sets_have_the_plain_sizes_and_equalities(texts, width):
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50), Similarity(3, 90)], ids=str)
-def test_groups_equal_brute_force(spark, similarity):
+def test_groups_equal_brute_force(spark, monkeypatch, similarity):
+    monkeypatch.setattr("jobtide.llm.shingles.SHINGLES_PER_BUCKET", 100)
     texts = tangled_texts(similarity.percent)
     found = similar_text_groups(documents_of(spark, texts), similarity).collect()
     assert sorted(found) == brute_force(dict(enumerate(texts)), similarity)
