@@ -14,9 +14,11 @@ from tests.support.awkward import write_dataset
 def spark(tmp_path_factory):
     session = (
         # Each task gets a second attempt, as it would on a cluster.
-        SparkSession.builder.master("local[*,2]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The jobs are too short to repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
