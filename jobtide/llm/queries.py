@@ -46,7 +46,7 @@ class Corpus:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
 
     def toxicity_model(self) -> ToxicityModel:
-        """Learned without the labels of one fold, on which it can then be judged."""
+        """Learned without the labels of one fold, on which it can then be tested."""
         labels = self["labels"].where(fold_of("doc_id", TOXICITY_FOLDS) != TOXICITY_TEST_FOLD)
         return fit_toxicity_model(self["documents"], labels.select("doc_id", F.col("toxic").alias("label")))
 
