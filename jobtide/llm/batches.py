@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+# Working arrays take some thirty times the bytes of the text that they are made from.
+SLICE_BYTES = 1 << 20
 
 
 def byte_lengths(values: pa.Array) -> np.ndarray:
@@ -28,6 +29,7 @@ def bounded_batches(
     for batch in batches:
         for span in bounded_spans(batch[column], limit):
             yield batch[span]
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

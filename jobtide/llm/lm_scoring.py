@@ -25,7 +25,8 @@ END, RARE, FIRST_WORD = 0, 1, 2
 # Words seen less often train the symbol for rare words, which unseen words need too.
 MIN_FREQUENT_COUNT = 3
 MAX_FREQUENT_BYTES = 64
-SYMBOL_SLICE_BYTES = 1 << 20
+# Counting needs little memory, and a larger slice has fewer distinct words per word.
+COUNTING_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ def baum_welch_pass(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarko
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape)
-        for batch in bounded_batches(batches, "symbols", SYMBOL_SLICE_BYTES):
+        for batch in bounded_batches(batches, "symbols"):
             counts += shared.value.expected_counts(Sequences(*unpack(batch["symbols"], SYMBOL_TYPE)))
         rows = np.flatnonzero(counts.any(axis=1))
         yield pa.record_batch([rows, *counts[rows].T], ["row", *columns])
@@ -102,7 +103,7 @@ def baum_welch_pass(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarko
 
 def _word_counts(texts: DataFrame) -> DataFrame:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, "text"):
+        for batch in bounded_batches(batches, "text", COUNTING_SLICE_BYTES):
             words = split_words(pc.ascii_lower(batch["text"]))
             yield pa.record_batch({"word": words.vocabulary, "seen": np.bincount(words.codes)})
 
@@ -179,7 +180,7 @@ def _symbol_scores(encoded: DataFrame, model: HiddenMarkovModel, vocabulary: Voc
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained, log_counts = shared.value
-        for batch in bounded_batches(batches, "symbols", SYMBOL_SLICE_BYTES):
+        for batch in bounded_batches(batches, "symbols"):
             symbols, lengths = unpack(batch["symbols"], SYMBOL_TYPE)
             owners, weights = owners_of(lengths), log_counts[symbols]
             yield pa.record_batch(
