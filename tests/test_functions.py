@@ -3,6 +3,7 @@
 import re
 from datetime import date
 from decimal import Decimal
+from hashlib import md5
 from itertools import product
 
 import pytest
@@ -46,13 +47,18 @@ def evaluate(request, spark, setting):
             {"São Ação": "Sao Acao", "ÆØœß ǽ": "AEOoess ae", "1ª – “x’s”": "1a - \"x's\"", '\\ "a"': '\\ "a"'},
         ),
         (text.ascii_fold, {"a\N{COMBINING TILDE}\N{NO-BREAK SPACE}": "a ", "東京": "東京", None: None}),
-        (text.header_to_name, {"CNAE 2.0 Classe": "cnae_2_0_classe", "ADMITIDOS/DESLIGADOS": "admitidos_desligados"}),
+        (text.folder_name, {"a/b: 100%": "a/b: 100%", "São": f"Sao~{md5('São'.encode()).hexdigest()}", None: None}),
     ],
 )
 def test_text_is_read_as_documented(evaluate, expression, cases):
     assert evaluate(expression, cases) == list(cases.values())
 
 
+def test_headers_name_columns():
+    names = {"CNAE 2.0 Classe": "cnae_2_0_classe", "ADMITIDOS/DESLIGADOS": "admitidos_desligados", "RAÇA": "raca"}
+    assert {header: text.header_to_name(header) for header in names} == names
+
+
 def test_numbers_agree_with_python_on_every_short_text(evaluate):
     texts = ["".join(characters) for size in range(6) for characters in product("07 -,.e", repeat=size)]
 

@@ -21,7 +21,8 @@ def test_split_series_give_the_same_rows(spark, awkward_data, setting):
     indexed = series.index_series(rows, SEGMENTS, rows_per_window=20)
     assert_same_rows(indexed, series.index_series(rows, SEGMENTS))
     columns, expected = duck.run(awkward_data, all_statements()["seasonal_difference"])
-    assert_same_rows(series.seasonal_difference(indexed, SEGMENTS, rows_per_window=20).select(columns), expected)
+    differenced = series.seasonal_difference(indexed, SEGMENTS, rows_per_window=20)
+    assert_same_rows(differenced.select(*dict(columns)), expected)
 
 
 @pytest.mark.parametrize("keys", [(), ("key",)])
