@@ -19,8 +19,8 @@ from jobtide.llm.words import split_words
 CHAIN = np.uint64(0x9E3779B97F4A7C15)
 # A sketch goes past the shortest prefix by this share of the set.
 SKETCH_MARGIN = 0.2
-SKETCH_SLICE_BYTES = 16 << 20
-POSTINGS_PER_BUCKET = 1 << 20
+SKETCH_SLICE_BYTES = 4 << 20
+SHINGLES_PER_BUCKET = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -134,24 +134,25 @@ def screen(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     each. One that repeats within a batch is credited there and sent once, so a hot shingle makes no hot bucket.
     Short tags, and copies in several batches, can only raise a count.
     """
-    postings = sketches.agg(F.sum("size")).first()[0] or 0
-    buckets = max(1, math.ceil(postings / POSTINGS_PER_BUCKET))
-    owner = F.xxhash64("digest").alias("owner")
+    buckets = max(1, math.ceil((sketches.agg(F.sum("size")).first()[0] or 0) / SHINGLES_PER_BUCKET))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "sketch", SKETCH_SLICE_BYTES):
-            yield _postings(batch, buckets)
+            yield from _postings(batch, buckets).to_batches()
 
-    schema = "bucket long, tags binary, owners binary, credited binary"
-    posted = sketches.where(F.col("size") > 0).select(owner, "sketch").mapInArrow(post, schema)
-    credits = posted.groupBy("bucket").applyInArrow(_credits, "owner long, shared long")
-    shared = credits.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    def credit(postings: pa.Table) -> pa.Table:
+        return _credits(postings, buckets)
+
+    owned = sketches.where(F.col("size") > 0).select(F.xxhash64("digest").alias("owner"), "sketch")
+    posted = owned.mapInArrow(post, "bucket long, tags binary, owners binary, credited binary, amounts binary")
+    credits = posted.groupBy("bucket").applyInArrow(credit, "bucket long, credited binary, amounts binary")
+    shared = credits.groupBy("bucket").applyInArrow(_totals, "owner long, shared long")
     enough = (F.xxhash64("digest") == F.col("owner")) & (F.col("shared") >= F.col("required"))
     return sets.join(shared, enough, "left_semi")
 
 
-def _postings(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """Per bucket: the distinct shingles as `tags` with one of their `owners`, and a share of the local credits."""
+def _postings(batch: pa.RecordBatch, buckets: int) -> pa.Table:
+    """The batch's distinct shingles as `tags`, each with one of its `owners`, and credits for the repeated ones."""
     distinct, rows = np.unique(batch["owner"].to_numpy(), return_index=True)
     hashes, lengths = unpack(batch["sketch"].take(rows), np.uint64)
     owners, order = distinct[owners_of(lengths)], np.argsort(hashes)
@@ -159,26 +160,39 @@ def _postings(batch: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     sent, repeated = np.zeros((2, len(hashes)), bool)
     sent[order], repeated[order] = first, ~(first & np.append(first[1:], True))
 
-    hashes, credited, owners = hashes[sent], owners[repeated], owners[sent]
-    narrow = np.min_scalar_type(buckets)
-    homes, credit_homes = (hashes % buckets).astype(narrow), (credited % buckets).astype(narrow)
-    used = np.union1d(homes, credit_homes)
-
-    def by_bucket(places: np.ndarray, *arrays: np.ndarray) -> list[pa.Array]:
-        arrangement = np.argsort(places, kind="stable")
-        sizes = np.diff(np.searchsorted(places[arrangement], used, side="right"), prepend=0)
-        return [pack(values[arrangement], sizes) for values in arrays]
-
-    packed = [*by_bucket(homes, (hashes // buckets).astype(np.uint32), owners), *by_bucket(credit_homes, credited)]
-    return pa.record_batch([used.astype(np.int64), *packed], ["bucket", "tags", "owners", "credited"])
+    tags, homes = np.divmod(hashes[sent], buckets)
+    credited, amounts = np.unique(owners[repeated], return_counts=True)
+    parcels = [
+        _parcels(homes, tags=tags.astype(np.uint32), owners=owners[sent]),
+        _parcels(credited % buckets, credited=credited, amounts=amounts),
+    ]
+    return pa.concat_tables(parcels, promote_options="default")
 
 
-def _credits(bucket: pa.Table) -> pa.Table:
-    """How many of its shingles in this bucket each owner shares with another, with the local credits sent here."""
-    tags, owners = unpack(bucket["tags"], np.uint32)[0], unpack(bucket["owners"], np.int64)[0]
+def _credits(postings: pa.Table, buckets: int) -> pa.Table:
+    """Credit each owner with its shingles in one bucket that another has too, and pass on the credits sent here."""
+    tags, owners = unpack(postings["tags"].drop_null(), np.uint32)[0], _numbers(postings, "owners")
     order = np.argsort(tags)
     owners, starts = owners[order], np.flatnonzero(run_starts(tags[order]))
     several = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-    sharing = owners[np.repeat(several, np.diff(starts, append=len(owners)))]
-    owners, shared = np.unique(np.append(sharing, unpack(bucket["credited"], np.int64)[0]), return_counts=True)
-    return pa.table({"owner": owners, "shared": shared})
+    credited, amounts = np.unique(owners[np.repeat(several, np.diff(starts, append=len(owners)))], return_counts=True)
+    earned = _parcels(credited % buckets, credited=credited, amounts=amounts)
+    return pa.concat_tables([earned, postings.select(earned.column_names).drop_null().cast(earned.schema)])
+
+
+def _totals(credits: pa.Table) -> pa.Table:
+    owners, places = np.unique(_numbers(credits, "credited"), return_inverse=True)
+    return pa.table({"owner": owners, "shared": np.bincount(places, _numbers(credits, "amounts")).astype(np.int64)})
+
+
+def _parcels(homes: np.ndarray, **arrays: np.ndarray) -> pa.Table:
+    """A row per `bucket` among `homes`, with the elements of each array that belong there packed into one value."""
+    order = np.argsort(homes.astype(np.min_scalar_type(homes.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_starts(homes[order]))
+    sizes = np.diff(starts, append=len(homes))
+    packed = {name: pack(values[order], sizes) for name, values in arrays.items()}
+    return pa.table({"bucket": homes[order[starts]].astype(np.int64)} | packed)
+
+
+def _numbers(parcels: pa.Table, column: str) -> np.ndarray:
+    return unpack(parcels[column].drop_null(), np.int64)[0]
