@@ -1,6 +1,6 @@
 """Column expressions that several operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -25,19 +25,30 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, however often it is used and wherever a filter is pushed."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
 def normalized(weights: Column) -> Column:
     """An array of weights divided by its sum."""
-    return F.aggregate(weights, F.lit(0.0), lambda a, b: a + b, lambda whole: F.transform(weights, lambda w: w / whole))
 
+    def divided(parts: Column) -> Column:
+        return F.aggregate(parts, F.lit(0.0), lambda a, b: a + b, lambda whole: F.transform(parts, lambda w: w / whole))
+
+    return bound(weights, divided)
+
+
+def softmax(logits: Column) -> Column:
+    """The probabilities that an array of log weights stands for."""
+
+    def weights(logs: Column) -> Column:
+        return bound(F.array_max(logs), lambda highest: F.transform(logs, lambda log: F.exp(log - highest)))
 
-def with_softmax(frame: DataFrame, name: str, logits: Column) -> DataFrame:
-    """Add the probabilities that an array of log weights stands for. Each step is computed once per row."""
-    column = F.col(name)
-    highest = F.array_repeat(F.array_max(column), F.size(column))
-    weights = F.zip_with(column, highest, lambda logit, top: F.exp(logit - top))
-    return frame.withColumn(name, logits).withColumn(name, weights).withColumn(name, normalized(column))
+    return normalized(bound(logits, weights))
 
 
 def likeliest(names: Sequence[str], weights: Column) -> Column:
     """The name at the place of the largest weight; the first of equal ones."""
-    return F.element_at(F.lit(list(names)), F.array_position(weights, F.array_max(weights)).cast("int"))
+    place = bound(weights, lambda each: F.array_position(each, F.array_max(each)))
+    return F.element_at(F.lit(list(names)), place.cast("int"))

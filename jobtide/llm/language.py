@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.batches import bounded_batches, bounded_spans, offsets_of, unpack
-from jobtide.llm.columns import likeliest, normalized, unused_name, with_softmax
+from jobtide.llm.columns import likeliest, normalized, softmax, unused_name
 from jobtide.llm.examples import labelled_sample
 from jobtide.llm.pages import site_of, suffix_of
 from jobtide.llm.staging import Staging
@@ -127,16 +127,16 @@ def identify_languages(
     for level in ("suffix_votes", "site_votes", "host_votes"):
         others = F.zip_with(level, "vote", lambda votes, own: F.greatest(votes - own, F.lit(0.0)))
         smoothed = F.zip_with(others, "prior", lambda votes, prior: votes + smoothing * prior)
-        joined = joined.withColumn("prior", smoothed).withColumn("prior", normalized(F.col("prior")))
+        joined = joined.withColumn("prior", normalized(smoothed))
 
-    fused = with_softmax(joined, "posterior", F.zip_with("logits", "prior", lambda own, prior: own + F.log(prior)))
+    posterior = softmax(F.zip_with("logits", "prior", lambda own, prior: own + F.log(prior)))
     result = (
         F.col("kept")
         .withField("language", likeliest(classes, F.col("posterior")))
         .withField("confidence", F.array_max("posterior"))
         .withField("text_language", F.col("text_language"))
     )
-    return fused.select(result.alias("result")).select("result.*")
+    return joined.withColumn("posterior", posterior).select(result.alias("result")).select("result.*")
 
 
 def is_accepted(languages: Sequence[str]) -> Column:
@@ -188,11 +188,11 @@ def _own_evidence(rows: DataFrame, profiles: LanguageProfiles, declared_odds: fl
     logits = F.zip_with(likelihoods, bonus, lambda value, extra: value + F.coalesce(extra, F.lit(0.0)))
     has_letters = F.exists(likelihoods, lambda value: value != 0)
     abstention = F.array_repeat(F.lit(0.0), len(classes))
-    return with_softmax(read.withColumn("logits", logits), "vote", F.col("logits")).select(
+    return read.select(
         "kept",
         "host",
-        "logits",
-        F.when(has_letters | tag.isin(*profiles.languages), F.col("vote")).otherwise(abstention).alias("vote"),
+        logits.alias("logits"),
+        F.when(has_letters | tag.isin(*profiles.languages), softmax(logits)).otherwise(abstention).alias("vote"),
         F.when(has_letters, likeliest(classes, likelihoods)).alias("text_language"),
     )
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.columns import hash_bucket, total, unused_name, with_softmax
+from jobtide.llm.columns import hash_bucket, softmax, total, unused_name
 from jobtide.llm.examples import labelled_sample
 from jobtide.runtime import broadcast_if_small, materialize
 
@@ -78,7 +78,7 @@ class DomainClassifier:
         )
         damping = evidence_words / F.greatest("n_tokens", F.lit(evidence_words))
         logits = F.array(*(F.col("sums")[i] * damping + self.log_priors[i] for i in places))
-        return with_softmax(sums, "posterior", logits).drop("sums")
+        return sums.select("doc_id", "n_tokens", softmax(logits).alias("posterior"))
 
 
 @dataclass(frozen=True)
