@@ -47,8 +47,10 @@ def superseded_folders(spark: SparkSession, location: Location, keep_versions: i
     """List the partition folders that a table no longer reads, for your storage's own clean-up to remove.
 
     Those of its newest `keep_versions` versions are left out, since a running query or write may still use them.
+    The catalog is brought up to date first, in case a stop left it pointing at one of the others.
     """
     table = Table.open(spark, location)
+    table.update_catalog()
     versions = ["", *sorted(name for name in table.root.entries() if name.startswith("version-"))]
     older = (table.root / version for version in versions[: max(0, len(versions) - keep_versions)])
     folders = {folder for top in older for folder in partition_folders(top, folder_keys(top)).values()}

@@ -97,7 +97,7 @@ class Table:
         for path, held in holdings.items():
             writer = rows.where(held).write.options(compression="snappy", maxRecordsPerFile=ROWS_PER_FILE)
             writer.option(ATTEMPT, secrets.randbelow(1 << 31)).parquet(path.uri, "append", list(self.partition_by))
-        self._update_catalog()
+        self.update_catalog()
 
     def still_missing(self, rows: DataFrame, landed: DataFrame) -> DataFrame:
         """What is left to append of clustered `rows`, of which a stopped append has `landed` some or none."""
@@ -149,6 +149,11 @@ class Table:
             self._declare(names=[*declared["names"], [database, name]])
         return full_name
 
+    def update_catalog(self) -> None:
+        for database, name in _declaration(self.root)["names"]:
+            if catalog.points_at(self, database, name):
+                catalog.point_at(self, database, name)
+
     def holdings(self) -> dict[SharedPath, Column]:
         """Each folder in use, with a filter for the partitions that it holds."""
         home, moved = self._versions()
@@ -192,17 +197,12 @@ class Table:
 
     def _publish(self, **changes) -> None:
         self._declare(**changes)
-        self._update_catalog()
+        self.update_catalog()
 
     def _declare(self, **changes) -> None:
         shape = {"schema": self.schema.jsonValue(), "partition_by": self.partition_by}
         (self.root / DECLARATION).write_bytes(json.dumps(_declaration(self.root) | shape | changes).encode())
 
-    def _update_catalog(self) -> None:
-        for database, name in _declaration(self.root)["names"]:
-            if catalog.points_at(self, database, name):
-                catalog.point_at(self, database, name)
-
 
 def _declaration(root: SharedPath) -> dict:
     stored = json.loads((root / DECLARATION).read_bytes()) if (root / DECLARATION).exists() else {}
