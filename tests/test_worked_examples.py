@@ -262,6 +262,16 @@ def test_series_health(check):
     check("series_health", columns, expected, segment_months=rows)
 
 
+def test_series_repair(check):
+    months = [date(2020, month, 1) for month in range(1, 5)]
+    rows = [(1, date(2020, 1, day), value) for day, value in ((1, 2), (1, 2), (9, 4))]
+    rows += [(1, months[1], None), (1, months[3], 9), (1, None, 100), (2, None, 1)]
+    mended = [(3.0, "merged"), (5.0, "interpolated"), (7.0, "interpolated"), (9.0, "published")]
+    columns = "segment_id bigint, data_movimentacao date, saldo double, origin string"
+    expected = [(1, month, *row) for month, row in zip(months, mended)]
+    check("series_repair", columns, expected, segment_months=published(*rows))
+
+
 def test_a_line_plus_a_yearly_pattern_is_decomposed_into_them(check):
     pattern = [11, *[-1] * 11] * 2
     rows = [(1, month_after(JANUARY, at), 2 * at + pattern[at]) for at in range(24)]
