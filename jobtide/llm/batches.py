@@ -17,6 +17,7 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
 
 def bounded_spans(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole values, each of at most `limit` bytes plus its last value."""
+    _avoid_huge_pages()
     window = offsets_of(byte_lengths(values))[:-1] // limit
     starts = np.flatnonzero(np.diff(window, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(values)])
@@ -29,7 +30,13 @@ def bounded_batches(
     for batch in batches:
         for span in bounded_spans(batch[column], limit):
             yield batch[span]
+        release_free_memory()
+
+
+def release_free_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak for good."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -70,3 +77,12 @@ def unpack(packed: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.nd
     offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, wide.offset * 8)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, np.diff(offsets) // values.itemsize
+
+
+def _avoid_huge_pages() -> None:
+    """Have NumPy act as under NUMPY_MADVISE_HUGEPAGE=0, which a library cannot set for workers that already run.
+
+    Linux refills the freed parts of a heap that was marked for huge pages, which undoes `release_free_memory`.
+    """
+    if switch := getattr(np._core.multiarray, "_set_madvise_hugepage", None):
+        switch(False)

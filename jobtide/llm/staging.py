@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.runtime import new_run_folder, temporary_settings
 
-STEP_SETTINGS = {
-    # Once a step is stored nothing reads its shuffle files again, so they need not wait for a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A batch is held outside the heap on both sides of a Python task, and whole documents make large ones.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+# Once a step is stored nothing reads its shuffle files again, so they need not wait for a garbage collection.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch is held outside the heap on both sides of a Python task, and whole documents make large ones.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class Staging:
@@ -29,7 +27,7 @@ class Staging:
         in a join with a stored aggregate, which it cannot do in a join with the aggregation itself.
         """
         path = f"{self.folder}/{next(self._numbers)}-{name}"
-        with temporary_settings(self.spark, STEP_SETTINGS):
+        with temporary_settings(self.spark, RELEASE_SHUFFLES | SMALL_BATCHES):
             frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
