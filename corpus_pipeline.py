@@ -10,14 +10,19 @@ from jobtide.llm.jaccard import drop_similar_texts
 from jobtide.llm.language import keep_languages
 from jobtide.llm.mixing import fit_mixture
 from jobtide.llm.queries import DOMAIN_WEIGHTS, LANGUAGES, TOXIC_SCORE, Corpus, packing_plan
-from jobtide.llm.staging import Staging
+from jobtide.llm.staging import SMALL_BATCHES, Staging
 
 # The share of the tokens that the mixture keeps. It repeats no document, so weights are met by leaving some out.
 MIXTURE_BUDGET = 0.6
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Null and empty texts stay."""
+    """Drop the documents that are more likely toxic than not. Null and empty texts stay.
+
+    Texts are scored while the caller writes the result, so the session is left with small Arrow batches.
+    """
+    for setting, value in SMALL_BATCHES.items():
+        spark.conf.set(setting, value)
     return docs.where(Corpus(spark, sf_dir).toxicity_model().score() < TOXIC_SCORE)
 
 
