@@ -1,5 +1,8 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import re
+import string
+import struct
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -10,65 +13,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from jobtide.llm.batches import bounded_batches, offsets_of, unpack
+from jobtide.llm.batches import bounded_batches, offsets_of, release_free_memory, unpack
 from jobtide.llm.words import split_words
 
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 PIECE_FIELDS = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 40 << 20
 ENTRY_OVERHEAD_BYTES = 150
-WORDS_PER_CALL = 256
-# Words beside every kind of white space, to find out whether a tokenizer looks across it.
-SPACING_PROBE = " It's  one\ttext,\r\nof 12\v3 ́words\f.\n\nΟΣ New York "
+# The letters of Latin-1. A plain word is a run of them, and then perhaps punctuation.
+LETTERS = string.ascii_letters + "".join(letter for letter in map(chr, range(0xC0, 0x100)) if letter.isalpha())
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(string.punctuation)}]*)")
+# Words beside every kind of white space, in both cases and before every mark, to try a tokenizer on.
+PROBE = f" It's  one\ttext,\r\nof 12\v3 \u0301words\f.\n\nΟΣ {LETTERS} Word" + " Word".join(string.punctuation) + " "
+
+
+class WordIds(dict):
+    """The packed ids of words, each worked out on first use and remembered while there is room.
+
+    Most of a tokenizer's time goes into normalising and splitting. A plain word needs neither: its letters are
+    spelled as the tokenizer spells each of them alone, and go straight to its subword model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.subwords, self.room = tokenizer, tokenizer.model.tokenize, REMEMBERED_BYTES
+        self.spelling = {ord(letter): self._spelled(letter) for letter in LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := PLAIN_WORD.fullmatch(word)):
+            ids = _ids_of(self.tokenizer, word)
+        elif (letters := plain[1].lower()) != word:
+            ids = self[letters] + self[plain[2]]
+        else:
+            ids = _packed([token.id for token in self.subwords(word.translate(self.spelling))])
+        self.room -= len(word) + len(ids) + ENTRY_OVERHEAD_BYTES
+        if self.room >= 0:
+            self[word] = ids
+        return ids
+
+    def _spelled(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter is not None else letter
 
 
 class TextEncoder:
     """Gives the ids of texts as little-endian unsigned 32-bit integers.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. Each distinct word is then
-    encoded once, and remembered while there is room. Any other tokenizer is given the whole texts.
+    A tokenizer that drops white space and case gives a word the same ids wherever it stands, so each distinct word
+    is encoded once. One that gives other ids that way on a probe is given the whole texts instead.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._encode_text(SPACING_PROBE) == b"".join(self._encode_words(SPACING_PROBE.split()))
-        self.remembered: dict[str, bytes] = {}
-        self.room = REMEMBERED_BYTES
+        self.word_ids = WordIds(self.tokenizer)
+        probe = PROBE + " ".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.by_word = _ids_of(self.tokenizer, probe) == b"".join(self.word_ids[word] for word in probe.split())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
-            return [self._encode_text(text or "") for text in texts.to_pylist()]
+            return [_ids_of(self.tokenizer, text or "") for text in texts.to_pylist()]
         words = split_words(texts)
-        spellings = pa.array(self._look_up(words.vocabulary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        data, sizes = unpack(spellings.take(words.codes), np.uint8)
-        return _cut(data.tobytes(), offsets_of(sizes)[offsets_of(words.lengths)])
-
-    def _look_up(self, words: np.ndarray) -> np.ndarray:
-        spellings = np.fromiter(map(self.remembered.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(spellings, None))
-        new_words = words[missing].tolist()
-        new_ids = list(self._encode_words(new_words))
-        spellings[missing] = np.array(new_ids, object)
-        self.room -= sum(map(len, new_words)) + sum(map(len, new_ids)) + ENTRY_OVERHEAD_BYTES * len(new_words)
-        if self.room >= 0:
-            self.remembered.update(zip(new_words, new_ids))
-        return spellings
-
-    def _encode_text(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)) * ID_TYPE.itemsize
-            yield from _cut(np.array(encoding.ids, ID_TYPE).tobytes(), offsets_of(sizes))
+        ids = [self.word_ids[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)]
+        data, sizes = unpack(pa.array(ids, pa.large_binary()).take(words.codes), np.uint8)
+        return [data[start:stop].tobytes() for start, stop in pairwise(offsets_of(sizes)[offsets_of(words.lengths)])]
 
 
 def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | Path, capacity: int, end_id: int) -> DataFrame:
@@ -84,12 +98,12 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | Path, capac
     if capacity < 1:
         raise ValueError(f"capacity must be positive, not {capacity}")
     definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    end, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    end = _packed([end_id])
 
     def pieces_of(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
-        for piece, start in enumerate(range(0, len(ids) // width, capacity)):
-            part = ids[start * width : (start + capacity) * width]
-            yield doc_id, piece, start, len(part) // width, part
+        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
+            part = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+            yield doc_id, piece, start, len(part) // ID_BYTES, part
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -98,9 +112,15 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | Path, capac
             encoded = zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]))
             rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + end)]
             yield pa.RecordBatch.from_struct_array(pa.array(rows, PIECE_FIELDS))
+        del encoder
+        release_free_memory()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
-def _cut(data: bytes, offsets: np.ndarray) -> list[bytes]:
-    return [data[start:stop] for start, stop in pairwise(offsets.tolist())]
+def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -14,10 +14,11 @@ from tokenizers import Tokenizer
 
 from jobtide.llm.packing import SEQUENCES_PER_GROUP, BestFit, assemble_sequences, pack_pieces
 from jobtide.llm.queries import Corpus, packed_documents
-from jobtide.llm.tokenization import TextEncoder, tokenize_into_pieces
+from jobtide.llm.tokenization import LETTERS, TextEncoder, tokenize_into_pieces
 from tests.llm.support import DOCUMENTS, prose
 
 PIECES = "doc_id long, piece int, length long"
+TRICKY = [*"aJÉßΣİ'1s. \n\0\u0301\u030c\N{NO-BREAK SPACE}", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> Path:
@@ -64,7 +65,7 @@ def test_a_piece_that_cannot_fit_is_an_error(length):
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from([*"aΣ'1s. \ń \0", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.none() | st.text() | st.text(LETTERS + " .'<") | st.lists(st.sampled_from(TRICKY)).map("".join)))
 def test_remembered_words_give_the_tokenizers_own_ids(encoder, texts):
     expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
