@@ -14,6 +14,7 @@ from jobtide.llm.batches import bounded_batches, bounded_spans, offsets_of, unpa
 from jobtide.llm.columns import likeliest, normalized, softmax, unused_name
 from jobtide.llm.examples import labelled_sample
 from jobtide.llm.pages import site_of, suffix_of
+from jobtide.llm.shipping import broadcast_model
 from jobtide.llm.staging import Staging
 from jobtide.llm.words import letters_only
 from jobtide.runtime import broadcast_if_small, materialize
@@ -169,7 +170,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _own_evidence(rows: DataFrame, profiles: LanguageProfiles, declared_odds: float) -> DataFrame:
     """What each row's text and tag say, as `logits` and as a `vote`. A row with neither casts no vote."""
-    shared = rows.sparkSession.sparkContext.broadcast(profiles)
+    shared = broadcast_model(rows.sparkSession, profiles)
     classes = [*profiles.languages, UNDETERMINED]
 
     @F.arrow_udf("array<double>")

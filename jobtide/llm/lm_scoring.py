@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide.llm.batches import bounded_batches, offsets_of, owners_of, pack, unpack
 from jobtide.llm.hidden_markov import HiddenMarkovModel, Sequences
+from jobtide.llm.shipping import broadcast_model
 from jobtide.llm.staging import temporary_staging
 from jobtide.llm.words import split_words
 from jobtide.runtime import materialize
@@ -82,7 +83,7 @@ def score_texts(
 
 def baum_welch_pass(encoded: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
     """The next model, from the expected counts in the packed `symbols` of all rows, summed across partitions."""
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(encoded.sparkSession, model)
     columns = [f"state_{state}" for state in range(len(model.start))]
     shape = (1 + len(columns) + len(model.emissions), len(columns))
 
@@ -176,7 +177,7 @@ def _symbol_scores(encoded: DataFrame, model: HiddenMarkovModel, vocabulary: Voc
     """Per text, the `likelihood` of its symbols, and the counts of those tokens that have a symbol to themselves."""
     own_counts = vocabulary.symbol_counts.copy()
     own_counts[RARE] = 0
-    shared = encoded.sparkSession.sparkContext.broadcast((model, np.log10(own_counts + 1)))
+    shared = broadcast_model(encoded.sparkSession, (model, np.log10(own_counts + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trained, log_counts = shared.value

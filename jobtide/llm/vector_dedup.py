@@ -14,6 +14,7 @@ from jobtide.llm.batches import pack, unpack
 from jobtide.llm.columns import hash_bucket
 from jobtide.llm.components import connected_components, smallest_reachable
 from jobtide.llm.examples import may_be_sampled
+from jobtide.llm.shipping import broadcast_model
 from jobtide.llm.staging import Staging, temporary_staging
 from jobtide.llm.vectors import as_matrix, checked_vectors, count_and_dimension, rescaled, sign_codes, unit_rows
 from jobtide.runtime import broadcast_if_small, materialize, task_slots
@@ -97,7 +98,7 @@ def near_duplicate_vectors(
         eligible = vectors.where(may_be_sampled("vec_id", crowd_sample, count))
         sample = eligible.orderBy(F.xxhash64("vec_id")).limit(crowd_sample).toArrow()["embedding"]
         design = Hashing.design(count, as_matrix(sample, dimension), threshold, miss_rate, seed)
-        hashing = spark.sparkContext.broadcast(design)
+        hashing = broadcast_model(spark, design)
 
         hashed = staging.store(_hash(vectors, hashing), "hashes")
         entries = hashed.select("vec_id", "crowd", "sketch", F.posexplode("codes").alias(*BUCKET))
