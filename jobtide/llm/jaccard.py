@@ -31,6 +31,22 @@ def similar_text_groups(documents: DataFrame, similarity: Similarity = Similarit
     return _group(documents, similarity).select("doc_id", "n_shingles", "component_id")
 
 
+def similar_text_links(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The matches that hold the groups together: `doc_id`, the smaller `other_id`, and their exact `jaccard` index.
+
+    They show why a document is in its group. A text is linked with the first one of the same set, and different
+    sets are linked where the join compared them and found them similar. These links connect each group of
+    `similar_text_groups`, but are not all of its pairs. A text that stands alone has none, and odd rows are
+    treated as they are there.
+    """
+    with temporary_staging(documents.sparkSession, "jaccard") as staging:
+        members, originals, sets = _distinct_sets(documents, similarity, staging)
+        _, links = _components_and_links(sets, similarity, staging)
+        near = links.select(F.greatest("node", "other"), F.least("node", "other"), "jaccard").distinct()
+        equal = members.join(originals, "digest").where(F.col("doc_id") != F.col("node"))
+        return materialize(near.union(equal.select("doc_id", "node", F.lit(1.0))).toDF("doc_id", "other_id", "jaccard"))
+
+
 def drop_similar_texts(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `documents`, with all its columns, for each group of `similar_text_groups`: that of the smallest id.
 
@@ -49,25 +65,30 @@ def drop_similar_texts(documents: DataFrame, similarity: Similarity = Similarity
 
 def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The groups, with the `digest` of each id's set and the `n_rows` that have the id."""
-    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with temporary_staging(documents.sparkSession, "jaccard") as staging:
-        sketches = staging.store(sketch_sets(texts, similarity), "sketches")
-        largest = F.max(F.struct("size", "digest", "required")).alias("set")
-        members = sketches.groupBy("doc_id").agg(F.count("*").alias("n_rows"), largest)
-        members = staging.store(members.select("doc_id", "n_rows", "set.*"), "members")
-        by_set = members.where(F.col("size") > 0).groupBy("digest", "required")
-        originals = staging.store(by_set.agg(F.min("doc_id").alias("node")), "originals")
-
-        suspects = staging.store(screen(sketches, originals).select("node", "digest"), "suspects")
-        sets = staging.store(_whole_sets(texts, suspects, similarity), "sets")
-        components = _components(sets, similarity, staging)
-
+        members, originals, sets = _distinct_sets(documents, similarity, staging)
+        components, _ = _components_and_links(sets, similarity, staging)
         groups = originals.join(components, "node", "left").select("digest", "component", "node")
         component = F.coalesce("component", "node", "doc_id").alias("component_id")
         placed = members.join(groups, "digest", "left")
         return materialize(placed.select("doc_id", F.col("size").alias("n_shingles"), component, "digest", "n_rows"))
 
 
+def _distinct_sets(
+    documents: DataFrame, similarity: Similarity, staging: Staging
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The `digest` of each id's set, the smallest id (`node`) of each digest, and the sets that pass the screen."""
+    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    sketches = staging.store(sketch_sets(texts, similarity), "sketches")
+    largest = F.max(F.struct("size", "digest", "required")).alias("set")
+    members = sketches.groupBy("doc_id").agg(F.count("*").alias("n_rows"), largest)
+    members = staging.store(members.select("doc_id", "n_rows", "set.*"), "members")
+    by_set = members.where(F.col("size") > 0).groupBy("digest", "required")
+    originals = staging.store(by_set.agg(F.min("doc_id").alias("node")), "originals")
+    suspects = staging.store(screen(sketches, originals).select("node", "digest"), "suspects")
+    return members, originals, staging.store(_whole_sets(texts, suspects, similarity), "sets")
+
+
 def _whole_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """`node` and `shingles` of the suspects. Reading their texts again is cheaper than storing every set."""
     wanted = broadcast_if_small(suspects.withColumnRenamed("node", "doc_id"))
@@ -76,15 +97,17 @@ def _whole_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -
     return chosen.select(F.col("doc_id").alias("node"), "shingles")
 
 
-def _components(sets: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+def _components_and_links(sets: DataFrame, similarity: Similarity, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """The stored components of the sets, and their verified links, which cost nothing more unless they are read."""
     postings = _shared_postings(staging.store(_rarest_prefixes(sets, similarity, staging), "prefixes"), staging)
     spokes = postings.where((F.col("node") != F.col("hub.node")) & _within_reach("hub"))
     spokes = staging.store(spokes.select("node", F.col("hub.node").alias("other")).distinct(), "spokes")
-    stars = connected_components(_verify(spokes, sets, similarity), staging)
+    stars = connected_components(_verify(spokes, sets, similarity).drop("jaccard"), staging)
 
     bridges = staging.store(_between_components(postings, stars, staging), "bridges")
-    links = staging.store(_verify(bridges, sets, similarity), "links")
-    return stars if links.isEmpty() else connected_components(stars.union(links), staging)
+    links = staging.store(_verify(bridges, sets, similarity).drop("jaccard"), "links")
+    components = stars if links.isEmpty() else connected_components(stars.union(links), staging)
+    return components, _verify(spokes.union(links), sets, similarity)
 
 
 def _prefix_length(size: Column, similarity: Similarity) -> Column:
@@ -157,7 +180,7 @@ def _between_components(postings: DataFrame, components: DataFrame, staging: Sta
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of `node` and `other` that pass the prefix filters of both hash orders and are truly similar."""
+    """`node`, `other` and `jaccard` of the pairs that pass the prefix filters of both hash orders and are similar."""
     ends = candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     needed = sets.join(broadcast_if_small(ends), "node", "left_semi")
     pairs = candidates.join(needed.toDF("node", "ours"), "node").join(needed.toDF("other", "theirs"), "other")
@@ -168,4 +191,5 @@ def _verify(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     descending = F.arrays_overlap(*(F.slice(shingles, -length, length) for shingles, length in zip(both, lengths)))
     overlap, sizes = F.size(F.array_intersect(*both)).cast("long"), F.size("ours").cast("long") + F.size("theirs")
     similar = overlap * (100 + similarity.percent) >= sizes * similarity.percent
-    return pairs.where(F.when(ascending & descending, similar)).select("node", "other")
+    index = (overlap / (sizes - overlap)).alias("jaccard")
+    return pairs.where(F.when(ascending & descending, similar)).select("node", "other", index)

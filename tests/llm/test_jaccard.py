@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobtide.llm import jaccard
-from jobtide.llm.jaccard import drop_similar_texts, similar_text_groups
+from jobtide.llm.jaccard import drop_similar_texts, similar_text_groups, similar_text_links
 from jobtide.llm.queries import Corpus, document_groups
 from jobtide.llm.shingles import ShingleSets, Similarity
 from tests.llm.support import DOCUMENTS, documents_of, prose, smallest_linked, words_of
@@ -64,6 +64,18 @@ def test_groups_equal_brute_force(spark, monkeypatch, similarity):
     assert sorted(found) == brute_force(dict(enumerate(texts)), similarity)
 
 
+def test_links_have_exact_indices_and_connect_every_group(spark):
+    texts = dict(enumerate(tangled_texts(8)))
+    rows = [*texts.items(), *list(texts.items())[:20], (None, "a b")]
+    frame = spark.createDataFrame(rows, DOCUMENTS).withColumns({"jaccard": F.lit("own"), "node": F.lit(0)})
+    links = similar_text_links(frame).collect()
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in texts.items()}
+    assert all(a > b and 0.75 <= index == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b, index in links)
+    assert len(set(links)) == len(links)
+    roots = smallest_linked(texts, [link[:2] for link in links])
+    assert roots == {doc_id: root for doc_id, _, root in brute_force(texts)}
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(random.Random(3), 60_000)
     rows = [
@@ -97,6 +109,9 @@ def test_no_documents(spark):
     result = similar_text_groups(documents_of(spark, []))
     assert result.collect() == []
     assert result.dtypes == [("doc_id", "bigint"), ("n_shingles", "bigint"), ("component_id", "bigint")]
+    links = similar_text_links(documents_of(spark, []))
+    assert links.collect() == []
+    assert links.dtypes == [("doc_id", "bigint"), ("other_id", "bigint"), ("jaccard", "double")]
 
 
 def test_large_groups_are_not_expanded_into_pairs(spark, monkeypatch):
