@@ -34,3 +34,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     texts = documents.select("doc_id", "text").join(broadcast_if_small(chosen), "doc_id").dropna()
     examples = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return examples.repartition(task_slots(documents.sparkSession), "doc_id")
+
+
+def distinct_text_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """`digest`, `text` and `label` of at most `max_examples` different texts, chosen by a hash of their content.
+
+    Copies are merged before the draw, so they take one place in it, with the largest of their labels. Rows with a
+    null id, label or text are left out. Only the chosen texts are shuffled.
+    """
+    texts, digest = documents.select("doc_id", "text").dropna(), F.unhex(F.sha2("text", 256))
+    labelled = texts.select("doc_id", digest.alias("digest")).join(labels.select("doc_id", "label").dropna(), "doc_id")
+    known = materialize(labelled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
+    eligible = known.where(may_be_sampled("digest", max_examples, known.count()))
+    chosen = materialize(eligible.orderBy(F.xxhash64("digest"), "digest").limit(max_examples))
+    examples = texts.join(broadcast_if_small(chosen), "doc_id").where(digest == F.col("digest")).drop("doc_id")
+    return examples.distinct().repartition(task_slots(documents.sparkSession), "digest")

@@ -1,30 +1,66 @@
 """Sparse logistic regression whose scores are also held equal on given pairs of inputs."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
+
 import numpy as np
 
+from jobtide.llm.batches import offsets_of, ranges
+
 RIDGE = 0.05
 MAX_SWEEPS = 100
 TOLERANCE = 1e-3
 
 
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix of `height` rows. Each of its `columns` is the rows where it is not zero, and the values there."""
+
+    height: int
+    columns: list[tuple[np.ndarray, np.ndarray]]
+
+    @classmethod
+    def of(cls, matrix: "SparseMatrix | np.ndarray") -> "SparseMatrix":
+        if isinstance(matrix, cls):
+            return matrix
+        return cls(len(matrix), [(np.flatnonzero(column), column[column != 0]) for column in matrix.T])
+
+    @classmethod
+    def from_cells(cls, height: int, sizes: np.ndarray, parts: Iterable[tuple[np.ndarray, ...]]) -> "SparseMatrix":
+        """Fill columns of the given `sizes` from one part of rows, columns and one-byte values at a time."""
+        bounds = offsets_of(sizes)
+        all_rows, all_values, free = np.empty(bounds[-1], np.int32), np.empty(bounds[-1], np.int8), bounds[:-1].copy()
+        for rows, columns, values in parts:
+            order, added = np.argsort(columns, kind="stable"), np.bincount(columns, minlength=len(sizes))
+            places = ranges(free, added)
+            all_rows[places], all_values[places] = rows[order], values[order]
+            free += added
+        return cls(height, [(all_rows[span], all_values[span]) for span in map(slice, bounds, bounds[1:])])
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
 def fit_paired_logistic(
-    counts: np.ndarray, positive: np.ndarray, differences: np.ndarray, pairing: float, sparsity: float
+    counts: SparseMatrix | np.ndarray,
+    positive: np.ndarray,
+    differences: SparseMatrix | np.ndarray,
+    pairing: float,
+    sparsity: float,
 ) -> tuple[np.ndarray, float]:
     """Weights w >= 0 and a bias that minimise log loss + pairing * |differences @ w|^2 + sparsity * sum(w).
 
     It is coordinate descent with Newton steps of at most 1 (Genkin, Lewis and Madigan, 2007), with a slight ridge
     that shares weight among equal features. The bias is drawn weakly to -1, which settles it without examples.
     """
-    columns = [(_nonzero(column), _nonzero(change)) for column, change in zip(counts.T, differences.T)]
-    weights, bias = np.zeros(len(columns)), -1.0
-    logits, gaps = np.full(len(counts), bias), np.zeros(len(differences))
+    counts, differences = SparseMatrix.of(counts), SparseMatrix.of(differences)
+    weights, bias = np.zeros(len(counts.columns)), -1.0
+    logits, gaps = np.full(counts.height, bias), np.zeros(differences.height)
     for _ in range(MAX_SWEEPS):
         before = np.append(weights, bias)
-        for feature, ((rows, values), (pairs, changes)) in enumerate(columns):
+        for feature, columns in enumerate(zip(counts.columns, differences.columns)):
+            (rows, values), (pairs, changes) = map(_widened, columns)
             chances = sigmoid(logits[rows])
             slope = values @ (chances - positive[rows]) + 2 * pairing * changes @ gaps[pairs]
             curvature = values**2 @ (chances * (1 - chances)) + 2 * pairing * changes @ changes
@@ -41,9 +77,9 @@ def fit_paired_logistic(
     return weights, float(bias)
 
 
-def _nonzero(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.flatnonzero(column)
-    return rows, column[rows].astype(float)
+def _widened(column: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    rows, values = column
+    return rows.astype(np.intp), values.astype(float)
 
 
 def _newton_step(slope: float, curvature: float) -> float:

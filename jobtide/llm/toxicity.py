@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.batches import bounded_batches, bounded_spans, offsets_of, owners_of, pack, ranges, run_starts, unpack
-from jobtide.llm.examples import labelled_sample
-from jobtide.llm.logistic import fit_paired_logistic, sigmoid
+from jobtide.llm.examples import distinct_text_sample
+from jobtide.llm.logistic import SparseMatrix, fit_paired_logistic, sigmoid
 from jobtide.llm.staging import Staging, temporary_staging
 from jobtide.llm.words import Words, letters_only, split_words
 
@@ -43,6 +43,7 @@ SATURATION = 3
 MIN_EVIDENCE = 10.83
 EXPLAINED_SHARE = 0.9
 SENTENCE = re.compile(r"[^.!?\n]+")
+CELL = np.dtype([("column", "<i4"), ("count", "i1")])
 
 
 @dataclass(frozen=True)
@@ -86,28 +87,25 @@ def fit_toxicity_model(
     pairing: float = 5.0,
     sparsity: float = 0.5,
     max_examples: int = 20_000,
-    max_terms: int = 1_000,
 ) -> ToxicityModel:
-    """Learn from at most `max_examples` documents that `labels` marks with a `label` of 1 (toxic) or 0.
+    """Learn from at most `max_examples` different texts that `labels` marks with a `label` of 1 (toxic) or 0.
 
-    Spark counts all terms of those texts and keeps the `max_terms` most tied to the label. Their counts, a byte
-    per term for each example and for at most as many counterfactual pairs, are fitted in the application.
+    Spark counts all terms of those texts and keeps every one that is tied to the label. Their counts, five bytes
+    per term present in an example or in one of at most as many counterfactual pairs, are fitted in the application.
     `pairing` weighs a pair's squared difference in log odds against an example's log loss, and `sparsity` is the
-    L1 penalty. Null ids, texts and labels are passed over, and an id with both labels is toxic. Without any
-    toxic example, no text is found toxic.
+    L1 penalty, which selects among the terms. Null ids, texts and labels are passed over. Equal texts count once,
+    and as toxic if they have both labels. Without any toxic example, no text is found toxic.
     """
     with temporary_staging(documents.sparkSession, "toxicity") as staging:
-        examples = staging.store(labelled_sample(documents, labels, max_examples), "examples")
-        terms = _telling_terms(examples, max_terms, staging)
-        rows = _example_counts(examples, terms).toArrow().sort_by("doc_id")
+        examples = staging.store(distinct_text_sample(documents, labels, max_examples), "examples")
+        terms = _telling_terms(examples, staging)
+        rows = _example_counts(examples, terms).toArrow().sort_by("digest")
         pairs = _pair_differences(examples, terms, identity_terms)
         differences = pairs.orderBy("draw", "counts").limit(max_examples).toArrow()
 
-    def matrix(table: pa.Table) -> np.ndarray:
-        return unpack(table["counts"], np.int8)[0].reshape(len(table), len(terms))
-
     toxic = rows["label"].to_numpy() == 1
-    weights, bias = fit_paired_logistic(matrix(rows), toxic, matrix(differences), pairing, sparsity)
+    counts, changes = (_sparse_matrix(table["counts"], len(terms)) for table in (rows, differences))
+    weights, bias = fit_paired_logistic(counts, toxic, changes, pairing, sparsity)
     return ToxicityModel(tuple(terms.filter(weights > 0).to_pylist()), tuple(weights[weights > 0].tolist()), bias)
 
 
@@ -164,19 +162,36 @@ def _distinct_uses(words: Words, wanted: np.ndarray) -> tuple[np.ndarray, np.nda
     return uses // size**2, uses % size
 
 
-def _count_matrix(texts: pa.Array, terms: pa.Array) -> np.ndarray:
-    _, rows, columns, counts = _count_terms(texts, terms)
-    matrix = np.zeros((len(texts), len(terms)), np.int8)
-    matrix[rows, columns] = counts
-    return matrix
+def _count_changes(before: pa.Array, after: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, columns and values of the counts in `before` less those in `after`, where they differ."""
+    _, rows, columns, counts = _count_terms(pa.concat_arrays([before, after]), terms)
+    width = max(1, len(terms))
+    cells, places = np.unique(rows % len(before) * width + columns, return_inverse=True)
+    changes = np.bincount(places, np.where(rows < len(before), counts, -counts))
+    return *np.divmod(cells[changes != 0], width), changes[changes != 0]
+
+
+def _packed_rows(height: int, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One binary value for each of `height` rows, from cells in the order of their rows."""
+    cells = np.empty(len(rows), CELL)
+    cells["column"], cells["count"] = columns, counts
+    return pack(cells, np.bincount(rows, minlength=height))
+
+
+def _sparse_matrix(packed: pa.ChunkedArray, width: int) -> SparseMatrix:
+    """Packed rows rearranged by column, a slice at a time so that the working arrays stay small."""
 
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for span in bounded_spans(packed):
+            cells, lengths = unpack(packed[span], CELL)
+            yield span.start + owners_of(lengths), cells["column"], cells["count"]
 
-def _packed_rows(matrix: np.ndarray) -> pa.Array:
-    return pack(matrix, np.full(len(matrix), matrix.shape[1]))
+    sizes = sum((np.bincount(columns, minlength=width) for _, columns, _ in parts()), np.zeros(width, np.int64))
+    return SparseMatrix.from_cells(len(packed), sizes, parts())
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, staging: Staging) -> pa.Array:
-    """The terms whose excess in toxic texts is least likely to be chance, the strongest first.
+def _telling_terms(examples: DataFrame, staging: Staging) -> pa.Array:
+    """All terms whose excess in toxic texts is unlikely to be chance, the strongest first.
 
     A beginning is left out where one longer term accounts for it, since it would only catch harmless words.
     """
@@ -196,7 +211,7 @@ def _telling_terms(examples: DataFrame, max_terms: int, staging: Staging) -> pa.
     share = (toxic + clean) / (all_toxic + all_clean)
     evidence = 2 * (_surprise(toxic, share * all_toxic) + _surprise(clean, share * all_clean))
     telling = counts.where((F.col("toxic_texts") > 1) & (toxic > share * all_toxic) & (evidence > MIN_EVIDENCE))
-    strongest = telling.orderBy(evidence.desc(), F.length("term").desc(), "term").limit(max_terms)
+    strongest = telling.orderBy(evidence.desc(), F.length("term").desc(), "term")
     found = dict(strongest.select("term", "toxic").collect())
     beginnings = ((term[:stop], count) for term, count in found.items() for stop in range(len(term)))
     explained = {stem for stem, count in beginnings if count >= EXPLAINED_SHARE * found.get(stem, 0)}
@@ -210,10 +225,10 @@ def _surprise(observed: Column, expected: Column) -> Column:
 def _example_counts(examples: DataFrame, terms: pa.Array) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
-            counts = _packed_rows(_count_matrix(batch["text"], terms))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "counts": counts})
+            counts = _packed_rows(len(batch), *_count_terms(batch["text"], terms)[1:])
+            yield pa.record_batch({"digest": batch["digest"], "label": batch["label"], "counts": counts})
 
-    return examples.mapInArrow(count, examples.select("doc_id", "label", F.lit(b"").alias("counts")).schema)
+    return examples.mapInArrow(count, examples.select("digest", "label", F.lit(b"").alias("counts")).schema)
 
 
 def _pair_differences(examples: DataFrame, terms: pa.Array, identity_terms: Sequence[Sequence[str]]) -> DataFrame:
@@ -224,7 +239,8 @@ def _pair_differences(examples: DataFrame, terms: pa.Array, identity_terms: Sequ
         for batch in bounded_batches(batches, "text"):
             if pairs := list(swap.pairs(batch["text"])):
                 draws, sentences, swapped = map(pa.array, zip(*pairs))
-                change = _count_matrix(sentences, terms) - _count_matrix(swapped, terms)
-                yield pa.record_batch({"draw": draws, "counts": _packed_rows(change)}).filter(change.any(axis=1))
+                rows, columns, changes = _count_changes(sentences, swapped, terms)
+                counts = _packed_rows(len(pairs), rows, columns, changes)
+                yield pa.record_batch({"draw": draws, "counts": counts}).take(np.unique(rows))
 
     return examples.select("text").mapInArrow(compare, "draw long, counts binary")

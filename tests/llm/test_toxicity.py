@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -43,6 +44,36 @@ def test_pairing_clears_neutral_mentions_and_still_finds_abuse(biased, model):
     assert min(paired[2:]) > 0.5
 
 
+def made_up_words(rng: random.Random, count: int) -> list[str]:
+    return ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
+def test_copies_of_a_long_toxic_text_teach_what_one_does(spark, biased):
+    documents, labels = biased
+    others = documents.count()
+    long = " ".join([*made_up_words(random.Random(17), 600), INSULTS[0]])
+
+    def fitted(copies: int):
+        ids = range(others, others + copies)
+        texts = documents.union(spark.createDataFrame([(i, long) for i in ids], DOCUMENTS))
+        flags = labels.union(spark.createDataFrame([(i, 1) for i in ids], FLAGS))
+        return fit_toxicity_model(texts, flags, identity_terms=GROUPS, max_examples=others + 1)
+
+    flooded = fitted(others // 2)
+    assert flooded.probabilities(pa.array([f"that {insult}" for insult in INSULTS])).min() > 0.5
+    assert flooded == fitted(1)
+
+
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    rng = random.Random(18)
+    insults = made_up_words(rng, 1_200)
+    texts = [f"{insult} {i}" for insult in insults for i in range(7)] + [prose(rng, 12) for _ in range(4_000)]
+    labels = spark.createDataFrame([(i, int(i < 7 * len(insults))) for i in range(len(texts))], FLAGS)
+    model = fit_toxicity_model(documents_of(spark, texts), labels)
+    assert (model.probabilities(pa.array(insults)) > 0.5).all()
+    assert model.probabilities(pa.array([prose(rng, 12)]))[0] < 0.5
+
+
 def test_sentences_are_swapped_within_a_kind():
     swap = IdentitySwap([("Elf", "dwarf"), ("tall", "short")])
     pairs = [pair[1:] for pair in swap.pairs(pa.array(["A tall Elf! The shelf. No one", "shelves", None]))]
