@@ -8,13 +8,16 @@ descending hashes, and only those that pass all three filters are verified on th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.llm.columns import hash_bucket
 from jobtide.llm.components import connected_components
 from jobtide.llm.shingles import Similarity, screen, set_digest, shingle_sets, sketch_sets
 from jobtide.llm.staging import Staging, temporary_staging
-from jobtide.runtime import broadcast_if_small, materialize
+from jobtide.runtime import broadcast_if_small, materialize, task_slots
 
 # Shingles in at most this many sets count as equally rare, so that only the others' counts need be joined back.
 RARE_SETS = 4
+# The sets that share a shingle are paired in blocks of about this many.
+BLOCK_SETS = 256
 
 
 def similar_text_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -32,21 +35,38 @@ def similar_text_groups(documents: DataFrame, similarity: Similarity = Similarit
 
 
 def similar_text_links(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The matches that hold the groups together: `doc_id`, the smaller `other_id`, and their exact `jaccard` index.
+    """Every match between different sets: `doc_id`, the smaller `other_id`, and their exact `jaccard` index.
 
-    They show why a document is in its group. A text is linked with the first one of the same set, and different
-    sets are linked where the join compared them and found them similar. These links connect each group of
-    `similar_text_groups`, but are not all of its pairs. A text that stands alone has none, and odd rows are
-    treated as they are there.
+    A set goes by its first text. Each further text of the same set is linked with that one, and shares its matches.
+    All candidates are verified, so work and result grow with the square of a group of near copies. A text that
+    stands alone has no link, and odd rows are treated as in `similar_text_groups`.
     """
     with temporary_staging(documents.sparkSession, "jaccard") as staging:
         members, originals, sets = _distinct_sets(documents, similarity, staging)
-        _, links = _components_and_links(sets, similarity, staging)
-        near = links.select(F.greatest("node", "other"), F.least("node", "other"), "jaccard").distinct()
+        near = _all_links(sets, similarity, staging)
         equal = members.join(originals, "digest").where(F.col("doc_id") != F.col("node"))
         return materialize(near.union(equal.select("doc_id", "node", F.lit(1.0))).toDF("doc_id", "other_id", "jaccard"))
 
 
+def similar_text_link_counts(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Each `doc_id` with `n_links`: how many other documents have a similar text, equal ones included.
+
+    It costs what `similar_text_links` does, as equal sets are counted without forming their pairs. A null or empty
+    text has no links, and odd rows are treated as in `similar_text_groups`.
+    """
+    with temporary_staging(documents.sparkSession, "jaccard") as staging:
+        members, originals, sets = _distinct_sets(documents, similarity, staging)
+        placed = staging.store(members.join(originals, "digest", "left").select("doc_id", "node"), "nodes")
+        copies = staging.store(placed.dropna().groupBy("node").count(), "copies")
+        both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
+        ends = _all_links(sets, similarity, staging).select(both_ways)
+        near = ends.join(copies.withColumnRenamed("node", "other"), "other").select("node", "count")
+        totals = near.union(copies.select("node", F.col("count") - 1)).groupBy("node").agg(F.sum("count").alias("n"))
+        linked = placed.dropna().join(staging.store(totals, "totals"), "node").select("doc_id", "n")
+        alone = placed.where(F.col("node").isNull()).select("doc_id", F.lit(0))
+        return materialize(linked.union(alone).toDF("doc_id", "n_links"))
+
+
 def drop_similar_texts(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `documents`, with all its columns, for each group of `similar_text_groups`: that of the smallest id.
 
@@ -67,7 +87,7 @@ def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The groups, with the `digest` of each id's set and the `n_rows` that have the id."""
     with temporary_staging(documents.sparkSession, "jaccard") as staging:
         members, originals, sets = _distinct_sets(documents, similarity, staging)
-        components, _ = _components_and_links(sets, similarity, staging)
+        components = _components(sets, similarity, staging)
         groups = originals.join(components, "node", "left").select("digest", "component", "node")
         component = F.coalesce("component", "node", "doc_id").alias("component_id")
         placed = members.join(groups, "digest", "left")
@@ -97,8 +117,8 @@ def _whole_sets(texts: DataFrame, suspects: DataFrame, similarity: Similarity) -
     return chosen.select(F.col("doc_id").alias("node"), "shingles")
 
 
-def _components_and_links(sets: DataFrame, similarity: Similarity, staging: Staging) -> tuple[DataFrame, DataFrame]:
-    """The stored components of the sets, and their verified links, which cost nothing more unless they are read."""
+def _components(sets: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+    """The stored components of the sets. Candidates that a hub already connects need not be verified for them."""
     postings = _shared_postings(staging.store(_rarest_prefixes(sets, similarity, staging), "prefixes"), staging)
     spokes = postings.where((F.col("node") != F.col("hub.node")) & _within_reach("hub"))
     spokes = staging.store(spokes.select("node", F.col("hub.node").alias("other")).distinct(), "spokes")
@@ -106,8 +126,28 @@ def _components_and_links(sets: DataFrame, similarity: Similarity, staging: Stag
 
     bridges = staging.store(_between_components(postings, stars, staging), "bridges")
     links = staging.store(_verify(bridges, sets, similarity).drop("jaccard"), "links")
-    components = stars if links.isEmpty() else connected_components(stars.union(links), staging)
-    return components, _verify(spokes.union(links), sets, similarity)
+    return stars if links.isEmpty() else connected_components(stars.union(links), staging)
+
+
+def _all_links(sets: DataFrame, similarity: Similarity, staging: Staging) -> DataFrame:
+    """`node`, the smaller `other` and `jaccard` of all similar pairs of sets.
+
+    The entries of a shingle are hashed into blocks. Each pair of blocks is a tile with a join key of its own, so
+    the pairs of a common shingle are spread over many tasks.
+    """
+    postings = _shared_postings(staging.store(_rarest_prefixes(sets, similarity, staging), "prefixes"), staging)
+    blocks = postings.groupBy("shingle").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    entries, block = postings.join(staging.store(blocks, "blocks"), "shingle"), hash_bucket(F.col("blocks"), "node")
+    onward, so_far = F.explode(F.sequence(block, F.col("blocks") - 1)), F.explode(F.sequence(F.lit(0), block))
+    fields, tile, tasks = ("node", "size", "reach"), ["shingle", "low", "high"], task_slots(sets.sparkSession)
+    ours = entries.select("shingle", block.alias("low"), onward.alias("high"), *fields)
+    theirs = entries.select("shingle", so_far.alias("low"), block.alias("high"), F.struct(*fields).alias("partner"))
+    pairs = ours.repartition(tasks, *tile).join(theirs.repartition(tasks, *tile).hint("merge"), tile)
+
+    ends = F.col("node"), F.col("partner.node")
+    pairs = pairs.where(((F.col("low") < F.col("high")) | (ends[0] > ends[1])) & _within_reach("partner"))
+    candidates = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other")).distinct()
+    return _verify(staging.store(candidates, "candidates"), sets, similarity)
 
 
 def _prefix_length(size: Column, similarity: Similarity) -> Column:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobtide.llm import jaccard
-from jobtide.llm.jaccard import drop_similar_texts, similar_text_groups, similar_text_links
+from jobtide.llm.jaccard import drop_similar_texts, similar_text_groups, similar_text_link_counts, similar_text_links
 from jobtide.llm.queries import Corpus, document_groups
 from jobtide.llm.shingles import ShingleSets, Similarity
 from tests.llm.support import DOCUMENTS, documents_of, prose, smallest_linked, words_of
@@ -76,6 +76,25 @@ def test_links_have_exact_indices_and_connect_every_group(spark):
     assert roots == {doc_id: root for doc_id, _, root in brute_force(texts)}
 
 
+def test_edits_of_one_original_are_linked_with_each_other(spark):
+    original = prose(random.Random(9), 100)
+    texts = [original, *(f"{original} edit{i}" for i in range(11))]
+    links = similar_text_links(documents_of(spark, texts)).collect()
+    assert sorted((link.other_id, link.doc_id) for link in links) == list(combinations(range(len(texts)), 2))
+
+
+def test_link_counts_equal_brute_force_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 3)
+    texts = tangled_texts(10)
+    sets, expected = [shingles_of(text, 5) for text in texts], [0] * len(texts)
+    for a, b in combinations(range(len(texts)), 2):
+        if sets[a] and 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]):
+            expected[a] += 1
+            expected[b] += 1
+    frame = spark.createDataFrame([*enumerate(texts), *enumerate(texts[:20]), (None, "a b")], DOCUMENTS)
+    assert sorted(similar_text_link_counts(frame).collect()) == list(enumerate(expected))
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long = prose(random.Random(3), 60_000)
     rows = [
