@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.llm.jaccard import drop_similar_texts
 from jobtide.llm.language import keep_languages
 from jobtide.llm.mixing import fit_mixture
-from jobtide.llm.queries import DOMAIN_WEIGHTS, LANGUAGES, TOXIC_SCORE, Corpus, packing_plan
+from jobtide.llm.packing import pack_pieces
+from jobtide.llm.queries import DOMAIN_WEIGHTS, LANGUAGES, SEQUENCE_TOKENS, TOXIC_SCORE, Corpus, document_pieces
 from jobtide.llm.staging import SMALL_BATCHES, Staging
 
 # The share of the tokens that the mixture keeps. It repeats no document, so weights are met by leaving some out.
@@ -43,8 +44,11 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into training sequences, and return one row per piece. A null text is its end token alone."""
-    return packing_plan(docs)
+    """Pack every row into training sequences, and return one row per piece, with its place and its token `ids`.
+
+    `assemble_sequences` makes one row per sequence of them. A null text is its end token alone.
+    """
+    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -61,14 +61,19 @@ class Corpus:
         return DomainClassifier.fit(documents, rated.select("doc_id", domain.alias("label")), list(DOMAIN_WEIGHTS))
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids.
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of each document, with their token `ids` and a checksum of those.
 
     `tokenizer_dir` defaults to the environment variable TOKENIZER_DIR.
     """
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE
     pieces = tokenize_into_pieces(documents, tokenizer_file, SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes, with a checksum in place of its ids."""
+    return pack_pieces(document_pieces(documents, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """The stages on the sample corpus, with made-up documents planted in it."""
 
+import zlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from jobtide.llm.queries import DOMAIN_WEIGHTS, Corpus
+from jobtide.llm.packing import assemble_sequences
+from jobtide.llm.queries import DOMAIN_WEIGHTS, Corpus, packing_plan
 from jobtide.llm.staging import Staging
+from jobtide.llm.tokenization import ID_BYTES
 from tests.llm.support import DOCUMENTS
 
 TOXIC, FOREIGN, NULL, EMPTY, COPY, NEAR_COPY, LONG = range(10**6, 10**6 + 7)
@@ -78,6 +81,15 @@ def test_every_drawn_document_is_packed(stages):
     assert ids_of(stages["packing"].where("piece = 0")) == ids_of(stages["mixing"])
 
 
+def test_the_sequences_hold_the_tokens_of_every_piece(stages):
+    sequences = dict(assemble_sequences(stages["packing"]).select("sequence_id", "ids").collect())
+    plan = packing_plan(stages["mixing"]).collect()
+    assert sum(map(len, sequences.values())) == ID_BYTES * sum(piece.length for piece in plan) > 0
+    for piece in plan:
+        ids = sequences[piece.sequence_id][ID_BYTES * piece.offset : ID_BYTES * (piece.offset + piece.length)]
+        assert zlib.crc32(ids) == piece.ids_crc32
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, sample_data, tmp_path):
     for name in ("documents", "labels"):
         Corpus(spark, sample_data)[name].limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
