@@ -18,11 +18,19 @@ class Rule(NamedTuple):
 # From the fewest demands on a user to the most.
 CATEGORIES = ("public_domain", "permissive", "weak_copyleft", "copyleft", "no_derivatives", "non_commercial")
 
-# A sentence is looked at only if it holds one of these, in any case. Each known sentence does.
-LEGAL_WORDS = (
-    r"licen[sc]|copyright|©|reserved|permission|warrant|distribut|endorse|public\s+domain|creative\s+commons"
-    r"|(?:released|available|published|provided|offered|shared)\W+under"
-)
+# These are sought in the text as it stands, in any case, so anything that normalising blanks may part two words.
+_GAP = r"[\W_]+"
+# One of these makes a sentence a legal one, even if its wording is not known.
+LEGAL_TERMS = (
+    r"licen[sc]|copyright|©|reserved|permission|warrant|distribut|endorse|public domain|creative commons"
+    r"|(?:released|available|published|provided|offered|shared) under"
+).replace(" ", _GAP)
+# Ordinary prose has these too, so they count only as part of a known wording.
+_EVERYDAY_PHRASES = (
+    r"modify it under|subject to the terms of|governed by|provided|copy of the gnu|unencumbered"
+).replace(" ", _GAP)
+# A sentence is looked at only if it holds one of these. Each known sentence does.
+LEGAL_WORDS = f"{LEGAL_TERMS}|{_EVERYDAY_PHRASES}"
 
 # The words that put a work under a licence, up to where the licence's name begins.
 GRANT = (

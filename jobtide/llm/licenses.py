@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.license_rules import CATEGORIES, DENIAL, LEGAL_WORDS, RULES, SENTENCES, Rule
+from jobtide.llm.license_rules import CATEGORIES, DENIAL, LEGAL_TERMS, LEGAL_WORDS, RULES, SENTENCES, Rule
 
 UNKNOWN, DENIED, RESERVED = "unknown", "denied", "rights-reserved"
 
@@ -56,10 +56,14 @@ def _sentence_ids(text: Column, sentences: Mapping[str, str]) -> Column:
     legal = f"(?i){LEGAL_WORDS}"
     chosen = F.filter(F.split(text, SENTENCE_END), lambda sentence: sentence.rlike(legal))
     known = F.transform(F.transform(chosen, _normalise), lambda sentence: _identify(sentence, sentences))
-    ids = F.transform(known, lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN])))
+    ids = F.zip_with(chosen, known, _mark_unknown)
     return F.when(text.rlike(legal), F.flatten(ids)).otherwise(F.array().cast("array<string>"))
 
 
+def _mark_unknown(sentence: Column, found: Column) -> Column:
+    return F.when((F.size(found) == 0) & sentence.rlike(f"(?i){LEGAL_TERMS}"), F.lit([UNKNOWN])).otherwise(found)
+
+
 def _normalise(sentence: Column) -> Column:
     spelled = F.regexp_replace(F.regexp_replace(F.lower(sentence), "licenc", "licens"), "©", " copyright ")
     return F.trim(F.regexp_replace(spelled, r"[^\p{L}0-9]+", " "))

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from jobtide.llm.license_rules import SENTENCES
 from jobtide.llm.licenses import scan_licenses
 from jobtide.llm.queries import Corpus, document_licenses
 from tests.llm.support import DOCUMENTS, documents_of, uses_python
@@ -40,6 +41,10 @@ CASES = {
     MIT_PERMISSION + AS_IS: (["MIT-0"], "permissive"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "They compared the MIT License with others.": ([], "unknown"),
+    "You may modify it under the terms of the GNU GPL v3.": (["GPL-3.0"], "copyleft"),
+    "This work is governed by CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "non_commercial"),
+    "This file is subject to the terms\n * of the MPL 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "The town is governed by a council, which provided the hall.": ([], "none"),
     "Er kam mit dem Zug.": ([], "none"),
     "word " * 300_000 + "\nLicensed under CC BY 4.0.": (["CC-BY-4.0"], "permissive"),
     "": ([], "none"),
@@ -64,6 +69,24 @@ def test_sentences_are_identified_in_their_order(scanned):
     assert scanned["This file is not licensed under the MIT License."].sentence_ids == ["denied"]
 
 
+def test_every_wording_is_found_alone_whatever_parts_its_words(spark):
+    verbs = ("licensed", "released", "distributed", "available", "published", "provided", "offered", "shared")
+    openings = [f"{verb} under" for verb in (*verbs, "modify it", "licenses this file to you")]
+    openings += ["subject to the terms of", "governed by", "spdx license identifier", "license"]
+    dedications = ("released into", "dedicated to", "placed in", "placed into")
+    examples = {name: [wording] for name, wording in SENTENCES.items() if not name.startswith("grant:")} | {
+        "grant:MIT": [f"{opening} mit" for opening in openings],
+        "copyright": ["copyright 1999", "copyright c 2020", "© 2020"],
+        "isc-permission": ["permission to use copy modify and or distribute this software for any purpose"],
+        "public-domain": [f"{dedication} the public domain" for dedication in dedications],
+        "as-is": ["provided as is", "distributed on an as is basis"],
+    }
+    gaps = (" ", "\n * ", "-", "_")
+    expected = {text.replace(" ", gap): name for name, texts in examples.items() for text in texts for gap in gaps}
+    rows = scan_licenses(documents_of(spark, expected)).collect()
+    assert [row.text for row in rows if expected[row.text] not in row.sentence_ids] == []
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = spark.createDataFrame([(None, "All rights reserved.")] * 2, DOCUMENTS)
     result = scan_licenses(rows.withColumns({"licenses": F.lit(1), "sentence_ids": F.lit("x"), "note": F.lit("kept")}))
