@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from jobtide.runtime import run_together
 from jobtide.sources.partitions import Partition, folder_keys, partition_folders
 from jobtide.sources.storage import Location, SharedPath
-from jobtide.sources.tables import Table
+from jobtide.sources.tables import FILE_OPTIONS, Table
 
 TARGET_FILE_BYTES = 256 << 20
 
@@ -72,4 +72,4 @@ def _rewrite(folder: SharedPath, version: Table, files: int) -> None:
     in_files = StructType([field for field in version.schema if field.name not in version.partition_by])
     target = version.root / "/".join(folder.uri.rsplit("/", len(version.partition_by))[1:])
     rows = version.spark.read.schema(in_files).parquet(folder.uri)
-    rows.coalesce(files).write.parquet(target.uri, compression="snappy")
+    rows.coalesce(files).write.options(**FILE_OPTIONS).parquet(target.uri)

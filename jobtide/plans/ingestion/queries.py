@@ -9,6 +9,7 @@ from jobtide.operators import raw_files
 from jobtide.operators.columns import join_on_keys
 from jobtide.operators.movements import is_legacy_hire
 from jobtide.plans.dataset import Dataset, Workspace
+from jobtide.runtime import materialize_in_bounded_tasks
 from jobtide.sources import archives, delimited
 from jobtide.sources.files import list_files
 from jobtide.sources.json_dictionaries import write_documents
@@ -124,13 +125,14 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         table.append(legacy.where(load), clustered=True)
     files = compaction.compact(spark, target)
 
-    distinct = table.read().groupBy(*LEGACY.bronze_columns).agg(F.count("*").alias("copies"))
+    stored = table.read()
+    distinct = stored.groupBy(*LEGACY.bronze_columns).agg(F.count("*").alias("copies"))
     deliveries = distinct.groupBy(*DELIVERY).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
         F.sum(F.when(is_legacy_hire(), F.col("copies")).otherwise(0)).alias("admissoes"),
     )
-    return join_on_keys(deliveries, files, LEGACY.partition_by)
+    return join_on_keys(materialize_in_bounded_tasks(deliveries, stored.count()), files, LEGACY.partition_by)
 
 
 def archives_to_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:

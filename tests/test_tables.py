@@ -3,6 +3,7 @@
 import os
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -148,6 +149,18 @@ def test_compaction_follows_the_target_size(spark, table, fragmented, tmp_path):
     assert compact(spark, str(tmp_path), target_bytes=size - 1).where("part IS NULL").first().files_after == 2
 
 
+def test_appended_and_compacted_files_can_be_shared_out_among_tasks(spark, tmp_path):
+    def row_groups():
+        footers = map(pq.read_metadata, data_files(table))
+        return [[footer.row_group(at).num_rows for at in range(footer.num_row_groups)] for footer in footers]
+
+    table = Table.ensure(spark, str(tmp_path), SCHEMA, ["part"])
+    table.append(spark.range(0, 600_000, 1, 2).selectExpr("int(id) AS id", "'01' AS part"), clustered=True)
+    assert row_groups() == 2 * [[250_000, 50_000]]
+    compact(spark, str(tmp_path))
+    assert row_groups() == [[250_000, 250_000, 100_000]]
+
+
 @pytest.mark.parametrize("steps", [1, 2, 3])
 def test_a_stopped_compaction_loses_and_doubles_nothing(spark, table, fragmented, tmp_path, database, steps):
     name = table.register(database, "t")
