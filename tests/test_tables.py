@@ -1,6 +1,8 @@
 """Stored tables, their catalog entries and their compaction, also when a job is stopped halfway."""
 
 import os
+import time
+from contextlib import ExitStack
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from jobtide.jobs.compaction import CompactionError, compact, superseded_folders
 from jobtide.sources.catalog import create_database, run_sql
-from jobtide.sources.tables import Table
+from jobtide.sources.tables import OPEN_FILES, Table
 from tests.support.frames import assert_same_rows, data_files, physical_plan, read_tree, stop_after_steps
 
 SCHEMA = "id int, part string"
@@ -33,6 +35,21 @@ def fragmented(table, frame):
     return ROWS + 2 * ROWS[1:]
 
 
+@pytest.fixture
+def long_load(spark, tmp_path):
+    """One task's 90,000 rows of three mixed partitions, which fail unless their files are begun before they end."""
+
+    def watch(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while len(set(tmp_path.glob("**/_temporary/**/part-*.parquet"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError("the task holds its rows back")
+            time.sleep(0.05)
+
+    return spark.range(0, 90_000, 1, 1).selectExpr("int(id) AS id", "string(id % 3) AS part").mapInArrow(watch, SCHEMA)
+
+
 def test_folder_text_reads_back_unchanged(spark, table, tmp_path):
     assert_same_rows(Table.open(spark, str(tmp_path)).read(), ROWS)
     assert set(table.partition_folders()) == {(part,) for _, part in ROWS}
@@ -85,6 +102,29 @@ def test_rows_are_appended_wherever_their_partition_is_now(spark, table, frame,
         assert_same_rows(rows, [ROWS[1], (4, "01"), *extra])
 
 
+def test_an_append_writes_rows_as_they_come(table, long_load):
+    table.append(long_load, clustered=True)
+    assert_same_rows(table.read(), ROWS + [(number, str(number % 3)) for number in range(90_000)])
+
+
+def test_a_task_with_more_partitions_than_open_files_writes_one_file_for_each(spark, frame, tmp_path):
+    table = Table.ensure(spark, str(tmp_path), SCHEMA, ["part"])
+    rows = [(number, str(number % 20)) for number in range(100)]
+    table.append(frame([(-1, ""), *rows, (-2, None)]), clustered=True)
+    assert_same_rows(table.read(), [(-1, None), *rows, (-2, None)])
+    assert len(data_files(table)) == 21
+
+
+def test_a_write_that_ends_leaves_an_overlapping_one_its_open_files(spark):
+    key, other = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
+    with ExitStack() as first:
+        first.enter_context(OPEN_FILES.held(spark))
+        with OPEN_FILES.held(spark), OPEN_FILES.held(other):
+            first.close()
+            assert spark.conf.get(key) == other.conf.get(key) == "16"
+    assert spark.conf.get(key) == other.conf.get(key) == "0"
+
+
 def test_tasks_that_a_killed_application_finished_are_not_committed_by_the_next_append(spark, frame, tmp_path):
     table = Table.ensure(spark, str(tmp_path), SCHEMA, ["part"])
     frame(ROWS).write.partitionBy("part").parquet(str(tmp_path / "_temporary/0/task_20200101000000_0001_m_000000"))
