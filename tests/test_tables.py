@@ -82,6 +82,11 @@ def test_a_stopped_overwrite_leaves_every_partition_whole_for_sql(spark, table,
     assert_same_rows(spark.table(name), rebuilt)
 
 
+def test_an_overwrite_writes_rows_as_they_come(table, long_load, tmp_path):
+    Table.overwrite(long_load, str(tmp_path), ["part"], clustered=True)
+    assert_same_rows(table.read(), [(number, str(number % 3)) for number in range(90_000)])
+
+
 def test_a_failed_overwrite_leaves_the_earlier_table(spark, table, tmp_path):
     with pytest.raises(Exception, match="failed on purpose"):
         Table.overwrite(spark.range(2).selectExpr("string(raise_error('failed on purpose')) AS id"), str(tmp_path))
