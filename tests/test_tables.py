@@ -5,6 +5,7 @@ import time
 from contextlib import ExitStack
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -16,6 +17,7 @@ from tests.support.frames import assert_same_rows, data_files, physical_plan, re
 
 SCHEMA = "id int, part string"
 ROWS = [(1, "01"), (2, "a/b: 100% = [x]"), (3, None)]
+MIXED_ROWS = [(number, str(number % 20)) for number in range(4000)]
 
 
 @pytest.fixture
@@ -50,6 +52,21 @@ def long_load(spark, tmp_path):
     return spark.range(0, 90_000, 1, 1).selectExpr("int(id) AS id", "string(id % 3) AS part").mapInArrow(watch, SCHEMA)
 
 
+@pytest.fixture
+def mixed_load(spark, tmp_path_factory, setting):
+    """`MIXED_ROWS` in a file that is padded to 1 MB for every 100 of them, and split as that of a huge table is."""
+    setting("spark.sql.files.minPartitionNum", "1")
+    path = tmp_path_factory.mktemp("load") / "rows.parquet"
+    rows = pa.Table.from_pylist([{"id": number, "part": part, "padding": 10_000 * "x"} for number, part in MIXED_ROWS])
+    pq.write_table(rows, path, row_group_size=100, compression="none", use_dictionary=False)
+    return spark.read.parquet(str(path)).selectExpr("int(id) AS id", "part")
+
+
+def most_rows_written_by_a_task(table: Table) -> int:
+    """The files of one task have the same name in every partition."""
+    return max(task["count"] for task in table.read("_metadata.file_name").groupBy("file_name").count().collect())
+
+
 def test_folder_text_reads_back_unchanged(spark, table, tmp_path):
     assert_same_rows(Table.open(spark, str(tmp_path)).read(), ROWS)
     assert set(table.partition_folders()) == {(part,) for _, part in ROWS}
@@ -87,6 +104,16 @@ def test_an_overwrite_writes_rows_as_they_come(table, long_load, tmp_path):
     assert_same_rows(table.read(), [(number, str(number % 3)) for number in range(90_000)])
 
 
+@pytest.mark.parametrize(("split", "most_rows"), [("128m", 1700), ("4m", 500)])
+def test_an_overwrite_of_many_partitions_sorts_in_bounded_tasks(spark, mixed_load, tmp_path, setting, split, most_rows):
+    setting("spark.sql.files.maxPartitionBytes", split)
+    before = spark.conf.getAll
+    table = Table.overwrite(mixed_load, str(tmp_path), ["part"], clustered=True)
+    assert_same_rows(table.read(), MIXED_ROWS)
+    assert most_rows_written_by_a_task(table) <= most_rows
+    assert spark.conf.getAll == before
+
+
 def test_a_failed_overwrite_leaves_the_earlier_table(spark, table, tmp_path):
     with pytest.raises(Exception, match="failed on purpose"):
         Table.overwrite(spark.range(2).selectExpr("string(raise_error('failed on purpose')) AS id"), str(tmp_path))
@@ -120,6 +147,13 @@ def test_a_task_with_more_partitions_than_open_files_writes_one_file_for_each(sp
     assert len(data_files(table)) == 21
 
 
+def test_an_append_to_several_versions_sorts_in_bounded_tasks(table, frame, mixed_load):
+    table.replace_partitions({("01",)}, frame(ROWS[:1]))
+    table.append(mixed_load, clustered=True)
+    assert_same_rows(table.read(), ROWS + MIXED_ROWS)
+    assert most_rows_written_by_a_task(table) <= 1700
+
+
 def test_a_write_that_ends_leaves_an_overlapping_one_its_open_files(spark):
     key, other = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
     with ExitStack() as first:
