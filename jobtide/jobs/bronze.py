@@ -49,7 +49,10 @@ class Bronze:
         return materialize(sources.join(held, "file_path", "left").where(~loaded.eqNullSafe(True)))
 
     def load(self, pending: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> None:
-        """Give the `pending` sources the rows that `rows_of` reads, or none if they have a `status` but 'ok'."""
+        """Give the `pending` sources the rows that `rows_of` reads, or none if they have a `status` but 'ok'.
+
+        Sources that have delivery columns must give only rows of that delivery.
+        """
         was = F.col("held.status")
         status = F.col("status") if "status" in pending.columns else F.lit("ok")
         interrupted = (was == LOADING) & (F.col("held.version") == F.col("version"))
@@ -62,11 +65,15 @@ class Bronze:
             self.ledger.record(pending.where(outdated).select(*entries.columns, F.lit(CLEARING).alias("status")))
             self.table.delete(pending.where(outdated).select(as_source))
         self.ledger.record(entries.withColumn("status", F.lit(LOADING)))
-        rows = rows_of(pending.where(status == "ok").drop("held", "version"))
-        if to_finish:
-            landed = self.table.read().join(pending.where(interrupted).select(as_source), SOURCE_PATH, "left_semi")
-            rows = self.table.still_missing(rows, landed)
-        self.table.append(rows, clustered=True)
+
+        def missing_rows(sources: DataFrame) -> DataFrame:
+            rows = rows_of(sources.drop("held", "version"))
+            if not to_finish:
+                return rows
+            landed = self.table.read().join(sources.where(interrupted).select(as_source), SOURCE_PATH, "left_semi")
+            return self.table.still_missing(rows, landed)
+
+        self.table.append_from(pending.where(status == "ok"), missing_rows)
         self.ledger.record(pending.select(*entries.columns, status.alias("status")))
 
     def load_files(self, manifest: DataFrame, tree: Location) -> None:

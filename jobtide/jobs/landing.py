@@ -65,18 +65,23 @@ def with_archive_status(found: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def delivered_text_files(members: DataFrame) -> DataFrame:
-    """The manifest of extracted movement files, with their archive as the source and its delivery.
+    """The manifest of extracted movement files, with their archive as the source and its delivery."""
+    files = archives.extracted_text_files(members).withColumns(delivery_of("archive_path"))
+    return files.withColumnRenamed("archive_path", SOURCE_PATH)
+
+
+def delivery_of(archive_path: str) -> dict[str, Column]:
+    """The delivery columns of an archive, from the named column with its path.
 
     The year is the archive's year folder. The month stands next to that year further down its path: after
     it in a current folder (yyyyMM), before it in a legacy name (MMyyyy).
     """
 
     def found(pattern: str, group: int) -> Column:
-        return F.nullif(F.regexp_extract("archive_path", r"\A[^/]+/([0-9]{4})/" + pattern, group), F.lit(""))
+        return F.nullif(F.regexp_extract(archive_path, r"\A[^/]+/([0-9]{4})/" + pattern, group), F.lit(""))
 
     month = F.coalesce(found(r"\1([0-9]{2})/", 2), found(r".*?(0[1-9]|1[0-2])\1", 2), F.lit(UNKNOWN_MONTH))
-    files = archives.extracted_text_files(members).withColumns(dict(zip(DELIVERY, (found("", 1), month))))
-    return files.withColumnRenamed("archive_path", SOURCE_PATH)
+    return dict(zip(DELIVERY, (found("", 1), month)))
 
 
 def _once_per_version(

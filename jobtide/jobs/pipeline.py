@@ -189,7 +189,7 @@ def _load_bronze(
             held = landing.select_source_files(bronze.ledger.read().where(F.col("status") != REMOVED), *years)
             gone = held.join(archives, "file_path", "left_anti").select("file_path", F.lit(REMOVED), F.lit(REMOVED))
             archives = archives.union(gone)
-        pending = bronze.pending(archives)
+        pending = bronze.pending(archives).withColumns(landing.delivery_of("file_path"))
         bronze.load(pending, partial(bronze.rows_of_archives, members=members, tree=lake.uncompressed))
         bronze.register(database)
         return _actions(archives, pending)

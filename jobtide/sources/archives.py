@@ -9,6 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +28,7 @@ MEMBERS = "file_path string, member_path string, status string, size_bytes bigin
 # An archive's members go into a folder of its name plus this suffix, so equal member names stay apart.
 FOLDER_SUFFIX = ".d"
 TYPICAL_COMPRESSION = 8
+OUTCOMES_PER_BATCH = 1000
 
 
 def is_archive() -> Column:
@@ -67,9 +69,10 @@ def _for_each_file(
     with scratch_folder(target) as drafts:
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for file in rows_of(batches):
-                outcomes = work(file["file_path"], source, target, drafts)
-                yield pa.RecordBatch.from_pylist([file | outcome for outcome in outcomes], arrow_schema)
+            files = rows_of(batches)
+            outcomes = (file | outcome for file in files for outcome in work(file["file_path"], source, target, drafts))
+            while rows := list(islice(outcomes, OUTCOMES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         return materialize(manifest.select("file_path").repartition(tasks, "file_path").mapInArrow(run, schema))
 

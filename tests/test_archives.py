@@ -30,6 +30,14 @@ def test_unpacking_agrees_with_another_reader(spark, data_dir):
     assert_same_rows(queries.unpack_archives(spark, data_dir), expected)
 
 
+def test_members_are_all_listed_if_they_fill_several_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobtide.sources.archives.OUTCOMES_PER_BATCH", 2)
+    archives = dict.fromkeys((f"{number}.7z" for number in range(7)), pack(spark, MEMBERS)) | {"empty.7z": b""}
+    expected = [row for path, content in archives.items() for row in member_rows(path, FILES if content else None)]
+    members = landing.unpack_archives(spark, write_tree(tmp_path / "raw", archives), str(tmp_path / "zone"))
+    assert_same_rows(members, expected)
+
+
 @pytest.mark.parametrize("method", ["COPY", "LZMA", "LZMA2"])
 def test_members_larger_than_a_chunk_come_back_in_chunks(spark, method):
     files = {

@@ -17,7 +17,7 @@ from jobtide.plans.forecasts.queries import monthly_lake_refresh
 from jobtide.plans.ingestion import queries
 from jobtide.plans.statements import all_statements
 from jobtide.plans.streams.queries import stream_archives_to_bronze
-from jobtide.sources import archives, delimited
+from jobtide.sources import archives, delimited, tables
 from jobtide.sources.storage import SharedPath
 from jobtide.sources.tables import Table
 from tests.support import duck
@@ -146,6 +146,30 @@ def test_bronze_follows_archives_that_are_mended_changed_damaged_or_withdrawn(sp
     assert sync(changed=two)["changed"][1:] == (3, 2)
 
 
+def test_redelivered_records_are_written_without_a_snapshot_and_once_after_a_stop(spark, tmp_path, database):
+    def sync(**hires):
+        files = {
+            f"legacy/{name[1:]}/{name}.7z": pack(spark, {"a.txt": b"Saldo Mov\n;\n\n" + b"1\n" * count})
+            for name, count in hires.items()
+        }
+        return pipeline.sync_archives(spark, write_tree(tmp_path / "source", files), str(tmp_path / "lake"), database)
+
+    def append_and_stop(table, rows, clustered=False, append=Table.append):
+        append(table, rows, clustered)
+        if clustered and "saldo_mov" in rows.columns:
+            raise Stopped
+
+    sync(a2015=1, b2015=1, a2016=1)
+    with mock.patch.object(tables, "materialize", wraps=tables.materialize) as snapshot:
+        sync(a2015=2)
+        with mock.patch.object(Table, "append", append_and_stop), pytest.raises(Stopped):
+            sync(a2016=3, c2015=4)
+        report = {Path(row.archive_path).stem: row[2:] for row in sync().collect()}
+    assert report == {"a2015": (3, 2), "b2015": (2, 1), "c2015": (5, 4), "a2016": (4, 3)}
+    assert spark.table(f"{database}.bronze_legacy").count() == 14
+    assert not any("saldo_mov" in call.args[0].columns for call in snapshot.call_args_list)
+
+
 def test_a_refresh_equals_a_rebuild_and_keeps_both_editions_even_after_a_stop(spark, tmp_path, database):
     lake, codes = pipeline.Lake(SharedPath.of(spark, str(tmp_path / "lake"))), dictionary(spark)
     february = {"competenciamov": "202002", "partition_1": "02"}

@@ -134,6 +134,41 @@ def test_rows_are_appended_wherever_their_partition_is_now(spark, table, frame,
         assert_same_rows(rows, [ROWS[1], (4, "01"), *extra])
 
 
+@pytest.mark.parametrize("known", [["id", "part"], ["id"]])
+def test_rows_of_sources_are_appended_wherever_their_partition_is_now(spark, table, frame, database, known):
+    name = table.register(database, "t")
+    table.replace_partitions({("01",)}, frame([(4, "01")]))
+    table.replace_partitions({(None,)}, frame([]))
+    extra = [(5, "01"), (5, "01"), (6, None), (7, "new"), (8, ROWS[1][1])]
+    rows = frame([*extra, (9, "")])
+    table.append_from(rows.select(known), lambda sources: rows.join(sources.select("id"), "id", "left_semi"))
+    for found in (table.read(), spark.table(name)):
+        assert_same_rows(found, [ROWS[1], (4, "01"), *extra, (9, None)])
+
+
+@pytest.mark.parametrize(("limit", "join"), [(3, "BroadcastHashJoin"), (-1, "SortMergeJoin")])
+@pytest.mark.parametrize("unwanted", [[1], [None], [1, 1, 2, 3, 9], [None, 1, 2, 3, 4]])
+def test_a_delete_shuffles_rows_only_for_long_lists_of_keys(frame, tmp_path, setting, unwanted, limit, join):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(1, "a"), (1, "a"), (2, "a"), (2, "a"), (None, "a"), (3, "a"), (1, None), (None, None), (4, "b")]
+    table = Table.overwrite(frame(rows), str(tmp_path), ["part"])
+    other_files = data_files(table, "b")
+    with (
+        mock.patch("jobtide.sources.tables.FEW_KEYS", limit),
+        mock.patch.object(Table, "replace_partitions", autospec=True, side_effect=Table.replace_partitions) as rewrite,
+    ):
+        table.delete(frame([(number, None) for number in unwanted]).select("id"))
+    assert_same_rows(table.read(), [row for row in rows if row[0] not in unwanted])
+    assert data_files(table, "b") == (set() if 4 in unwanted else other_files)
+    assert join in physical_plan(rewrite.call_args.args[2])
+
+
+def test_deleting_nothing_writes_nothing(table, frame):
+    files = data_files(table)
+    table.delete(frame([]).select("id"))
+    assert data_files(table) == files
+
+
 def test_an_append_writes_rows_as_they_come(table, long_load):
     table.append(long_load, clustered=True)
     assert_same_rows(table.read(), ROWS + [(number, str(number % 3)) for number in range(90_000)])
