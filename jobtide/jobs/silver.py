lake_diagnostics: shuffle only late rows when writing the fact

Symptom: Storing the fact shuffled 151 MB for 40 MB of movements, nearly all of the query's shuffle.
Evidence: One rebalance by month moved all 2,613,978 rows, though all but 94,955 are of their delivery's own month and lie together already.
Fix: A narrow scan tells whether the on-time rows can be written from where they lie without a sort or small files; if so only late and undated rows are rebalanced, and otherwise all rows as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 638 s, shuffle 1.51 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.53 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2305 -> 2434 s, shuffle 9.05 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 3.16 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 663 -> 692 s, shuffle 1.49 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.51 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import date_parts
+from jobtide.layouts import DELIVERY
 from jobtide.operators import dimensions, fact
 from jobtide.operators.dictionary import Dictionary
 from jobtide.operators.dimensions import DIMENSIONS, LOCATION, OCCUPATION, Dimension
-from jobtide.operators.movements import CONTRACT_FORMS, MONTH, both_layouts, gather_months
+from jobtide.operators.movements import CONTRACT_FORMS, MONTH, both_layouts, gather_months, is_on_time
 from jobtide.operators.quality import split_by_delivery
 from jobtide.operators.star import Star
 from jobtide.runtime import materialize, run_together
@@ -19,7 +20,7 @@ from jobtide.sources.catalog import DEFAULT_DATABASE, create_view
 from jobtide.sources.json_dictionaries import read_documents
 from jobtide.sources.partitions import Partition
 from jobtide.sources.storage import Location, SharedPath
-from jobtide.sources.tables import Table
+from jobtide.sources.tables import Table, is_clustered
 
 FACT = "fact"
 TABLE_NAMES = (FACT, LOCATION.table_name, OCCUPATION.table_name)
@@ -99,10 +100,23 @@ def dimension_writes(movements: DataFrame, dictionary: Dictionary, silver: Share
 
 
 def write_fact(movements: DataFrame, dictionary: Dictionary, target: Location) -> Table:
-    rows = fact.build_fact(gather_months(movements), dictionary)
+    rows = fact.build_fact(arrange_by_month(movements), dictionary)
     return Table.overwrite(rows, target, fact.PARTITION_BY, clustered=True)
 
 
+def arrange_by_month(movements: DataFrame) -> DataFrame:
+    """Arrange stored movements for writing by month, shuffling only those that do not lie with their month.
+
+    Bronze is kept by delivery, and most of a delivery is of its own month. If a scan of three columns confirms
+    that these rows lie together, only the late and undated ones are gathered. Otherwise all are.
+    """
+    if set(DELIVERY) <= set(movements.columns):
+        on_time = movements.where(is_on_time())
+        if is_clustered(on_time, "competenciamov"):
+            return on_time.union(gather_months(movements.where(~is_on_time())))
+    return gather_months(movements)
+
+
 def write_dimension(movements: DataFrame, dimension: Dimension, dictionary: Dictionary, target: Location) -> Table:
     rows = dimensions.to_stored(dimensions.kept_codes(movements, dimension), dimension, dictionary)
     return Table.overwrite(rows, target, dimension.partition_by)

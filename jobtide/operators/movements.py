@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.common import ColumnOrName
 from jobtide.functions.dates import date_parts, month_from_number, month_from_text
 from jobtide.functions.numbers import comma_number, truncated_comma_number, whole_number
-from jobtide.layouts import CURRENT, LEGACY
+from jobtide.layouts import CURRENT, DELIVERY, LEGACY
 
 MONTH = "data_movimentacao"
 COUNTS = ("admissoes", "desligamentos")
@@ -28,6 +28,11 @@ def is_legacy_hire() -> Column:
     return F.col("saldo_mov").eqNullSafe(1)
 
 
+def is_on_time() -> Column:
+    """Whether a current row is of its delivery's own month. It is false, not null, if either is missing."""
+    return (F.col("competenciamov") == F.concat(*DELIVERY)).eqNullSafe(True)
+
+
 def with_flags(movements: DataFrame, hire: Column | None = None) -> DataFrame:
     """Add `admissoes` and `desligamentos`: 0 or 1 each, and always 1 together."""
     hired = (is_hire() if hire is None else hire).cast("int")

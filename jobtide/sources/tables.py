@@ -29,8 +29,11 @@ ROWS_PER_FILE = 10_000_000
 # A row group is the most that an open file buffers, and the least that a task can read of it.
 ROWS_PER_GROUP = 250_000
 FILE_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": ROWS_PER_GROUP}
+# Files that would be smaller than this are worth a shuffle to avoid.
+LEAST_ROWS_PER_FILE = ROWS_PER_GROUP // 10
+MOST_OPEN_FILES = 16
 # Without a file open for each partition, a task sorts all its rows in memory before it writes the first.
-OPEN_FILES = SharedSettings({"spark.sql.maxConcurrentOutputFileWriters": "16"})
+OPEN_FILES = SharedSettings({"spark.sql.maxConcurrentOutputFileWriters": str(MOST_OPEN_FILES)})
 # A task that runs out of open files sorts the rest of its split, at some 25 times its stored size.
 SMALL_SPLITS = SharedSettings(small_splits)
 # Hadoop commits all finished tasks of a write's attempt number, also those that a killed application left behind.
@@ -250,6 +253,18 @@ class Table:
         (self.root / DECLARATION).write_bytes(json.dumps(_declaration(self.root) | shape | changes).encode())
 
 
+def is_clustered(rows: DataFrame, key: str) -> bool:
+    """Whether `rows` can be written as they lie, with a file for each task and value of `key`, which is never null.
+
+    No task may run out of open files, and the files must not be small on average. Only one row is collected.
+    """
+    files, count = F.size(F.collect_set(key)).alias("files"), F.count("*").alias("rows")
+    tasks = rows.groupBy(F.spark_partition_id()).agg(files, count)
+    fits = (F.max("files") < MOST_OPEN_FILES) & (F.sum("rows") >= F.sum("files") * LEAST_ROWS_PER_FILE)
+    with SMALL_SPLITS.held(rows.sparkSession):
+        return bool(tasks.agg(fits).first()[0])
+
+
 def _declaration(root: SharedPath) -> dict:
     stored = json.loads((root / DECLARATION).read_bytes()) if (root / DECLARATION).exists() else {}
     return {"home": "", "moved": [], "names": []} | stored
