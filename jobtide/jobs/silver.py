fact_apply_reissues: copy kept rows without a shuffle

Symptom: Building the fact and merging reissues into it shuffled 306 MB for 44 MB of input, 155 MB of it in the merge.
Evidence: The merge rebalanced all 1,870,287 labelled rows of the touched months, though only 267,546 were incoming and the rest were read from their month's folder.
Fix: Kept rows go straight to the new files, and only incoming rows and those of files under 256 KB are rebalanced; a long list of deliveries, twelve a year, is broadcast so that matching it moves no row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 865 -> 910 s, shuffle 3.16 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.89 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3304 -> 3391 s, shuffle 18.97 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 5.33 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 872 -> 820 s, shuffle 3.13 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.86 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,7 +20,7 @@ from jobtide.sources.catalog import DEFAULT_DATABASE, create_view
 from jobtide.sources.json_dictionaries import read_documents
 from jobtide.sources.partitions import Partition
 from jobtide.sources.storage import Location, SharedPath
-from jobtide.sources.tables import Table, is_clustered
+from jobtide.sources.tables import LEAST_FILE_BYTES, Table, is_clustered
 
 FACT = "fact"
 TABLE_NAMES = (FACT, LOCATION.table_name, OCCUPATION.table_name)
@@ -172,11 +172,16 @@ def replace_deliveries(stored: Table, incoming: DataFrame) -> set[Partition]:
 
     A delivery holds late reports of earlier months, so its old and its new rows together decide which
     partitions are touched. The result equals a rebuild, however often the same rows come in.
+
+    The rows that stay are read partition by partition, and so are copied without a shuffle. Only those of small
+    files are rebalanced with the incoming ones, so that such files do not pile up from one delivery to the next.
     """
-    replaced, kept = split_by_delivery(stored.read(), incoming)
+    replaced, kept = split_by_delivery(stored.read("*", "_metadata"), incoming)
     touched = stored.partitions_of(replaced.unionByName(incoming, allowMissingColumns=True))
-    merged = kept.where(stored.in_partitions(touched)).unionByName(incoming, allowMissingColumns=True)
-    stored.replace_partitions(touched, merged)
+    kept, is_small = kept.where(stored.in_partitions(touched)), F.col("_metadata.file_size") < LEAST_FILE_BYTES
+    loose, settled = (kept.where(files).drop("_metadata") for files in (is_small, ~is_small))
+    gathered = loose.unionByName(incoming, allowMissingColumns=True).hint("rebalance", *stored.partition_by)
+    stored.replace_partitions(touched, settled.unionByName(gathered, allowMissingColumns=True), clustered=True)
     return touched
 
 

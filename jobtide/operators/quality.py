@@ -92,12 +92,12 @@ def split_by_delivery(rows: DataFrame, reissues: DataFrame, listed: int = 100) -
     """The rows whose delivery occurs in `reissues`, and the other rows.
 
     Up to `listed` deliveries become a filter, which lets the scan skip folders and row groups. More than
-    that are matched by a join.
+    that are broadcast, as a year has only twelve. Either way the rows stay in the tasks that read them.
     """
     deliveries = reissues.select(*DELIVERY).distinct()
     few = deliveries.take(listed + 1)
     if len(few) > listed:
-        return tuple(join_on_keys(rows, deliveries, DELIVERY, how) for how in ("left_semi", "left_anti"))
+        return tuple(join_on_keys(rows, F.broadcast(deliveries), DELIVERY, how) for how in ("left_semi", "left_anti"))
     year, month = map(F.col, DELIVERY)
     reissued = reduce(or_, (year.eqNullSafe(first) & month.eqNullSafe(second) for first, second in few), F.lit(False))
     return rows.where(reissued), rows.where(~reissued)

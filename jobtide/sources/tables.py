@@ -31,6 +31,7 @@ ROWS_PER_GROUP = 250_000
 FILE_OPTIONS = {"compression": "snappy", "parquet.block.row.count.limit": ROWS_PER_GROUP}
 # Files that would be smaller than this are worth a shuffle to avoid.
 LEAST_ROWS_PER_FILE = ROWS_PER_GROUP // 10
+LEAST_FILE_BYTES = 256 << 10
 MOST_OPEN_FILES = 16
 # Without a file open for each partition, a task sorts all its rows in memory before it writes the first.
 OPEN_FILES = SharedSettings({"spark.sql.maxConcurrentOutputFileWriters": str(MOST_OPEN_FILES)})
@@ -137,11 +138,11 @@ class Table:
             return rows
         return rows.exceptAll(landed.select(*rows.columns)).hint("rebalance", *self.partition_by)
 
-    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame) -> None:
+    def replace_partitions(self, partitions: Collection[Partition], rows: DataFrame, clustered: bool = False) -> None:
         """Put `rows`, which may be read from this table, in place of `partitions` and of those that they are in."""
         if partitions:
             with self.replacing(partitions) as version:
-                version.append(rows)
+                version.append(rows, clustered)
 
     def delete(self, unwanted: DataFrame) -> None:
         """Remove the rows that equal one of `unwanted` in its columns, rewriting only their partitions.
